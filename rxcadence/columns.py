@@ -46,3 +46,8 @@ def quoted(names: Iterable[str]) -> list[str]:
 def array_of(names: Iterable[str], data_type: str = "double") -> str:
     """SQL for the named columns as one array."""
     return f"CAST(array({', '.join(quoted(names))}) AS array<{data_type}>)"
+
+
+def names_array(names: Iterable[str]) -> str:
+    """SQL for the names themselves as an array of text."""
+    return f"CAST(array({', '.join(map(repr, names))}) AS array<string>)"

@@ -19,11 +19,13 @@ def company_key(name: Column | str) -> Column:
 
     A missing name and the placeholder "NA" both give "unknown". Accents stay as they are.
     """
-    named = F.regexp_replace(_or_unknown(name), rf"(?is)\A(.*?){_word('na')}", f"$1{UNKNOWN}")
-    words = F.regexp_replace(F.lower(named), rf"[^{WORD_CHARACTERS}\p{{IsWhite_Space}}&]+", "")
-    spaced = F.regexp_replace(words, r"\p{IsWhite_Space}+", " ")
+    # The match runs to the end of the name, so that only the first placeholder is replaced.
+    placeholder = rf"(?s)[nN][aA](?<![{WORD_CHARACTERS}]..)(?![{WORD_CHARACTERS}])(.*)"
+    named = F.lower(F.regexp_replace(_or_unknown(name), placeholder, f"{UNKNOWN}$1"))
+    words = F.regexp_replace(named, rf"[^a-z {WORD_CHARACTERS}\p{{IsWhite_Space}}&]", "")
+    spaced = F.regexp_replace(F.concat(F.lit(" "), words), r"\p{IsWhite_Space}+", " ")
     spelled = F.replace(spaced, F.lit("&"), F.lit("and"))
-    bare = F.regexp_replace(spelled, _word("|".join(LEGAL_FORMS)), "")
+    bare = F.regexp_replace(spelled, f" (?:{'|'.join(LEGAL_FORMS)})(?![^ ])", " ")
     return F.replace(F.trim(bare), F.lit(" "), F.lit("_"))
 
 
@@ -34,7 +36,15 @@ def product_key(name: Column | str) -> Column:
     """
     underscore = F.lit("_")
     joined = F.regexp_replace(F.lower(F.btrim(_or_unknown(name), underscore)), r"[ -+.]", "_")
-    return F.btrim(F.regexp_replace(joined, r"(?s)\A(.*?)_{2,}", "$1_"), underscore)
+    return F.btrim(F.regexp_replace(joined, r"(?s)__+(.*)", "_$1"), underscore)
+
+
+NAME_KEYS = {
+    "product_company": company_key,
+    "main_supplier": company_key,
+    "product_basename": product_key,
+    "moltext": product_key,
+}
 
 
 def snake_case(header: Column | str) -> Column:
@@ -44,7 +54,3 @@ def snake_case(header: Column | str) -> Column:
 
 def _or_unknown(name: Column | str) -> Column:
     return F.coalesce(name, F.lit(UNKNOWN))
-
-
-def _word(pattern: str) -> str:
-    return rf"(?<![{WORD_CHARACTERS}])(?:{pattern})(?![{WORD_CHARACTERS}])"

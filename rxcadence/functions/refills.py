@@ -17,7 +17,7 @@ TRENDS = {"improving": 1, "stable": 0, "declining": -1}
 
 
 def refill_verdict(early: float = EARLY_RATIO, late: float = LATE_RATIO) -> dict[str, Column]:
-    """Judge `days_since_prev` against `prev_median_dot`. Without a usable ratio nothing is flagged."""
+    """Compare `days_since_prev` with `prev_median_dot`. Without a ratio, nothing is flagged."""
     ratio = "try_divide(days_since_prev, prev_median_dot)"
     return {
         "refill_ratio": F.expr(ratio),

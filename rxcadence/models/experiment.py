@@ -14,11 +14,11 @@ from rxcadence.models.growth import Setting
 from rxcadence.models.losses import LogisticLoss, Loss
 from rxcadence.models.reduction import Components
 from rxcadence.models.search import Ranking, rank_on_hold_out
-from rxcadence.models.shapley import Explainer, summarize_attributions
+from rxcadence.models.shapley import explain, summarize_attributions
 from rxcadence.models.shards import ShardedRows
 from rxcadence.models.trees import Ensemble, gain_importance
 from rxcadence.operators.metrics import class_metrics, exact_auc
-from rxcadence.operators.training import LABELLED_ROW, labelled_features
+from rxcadence.operators.training import LABELLED_ROW, build_training_table
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import OrderData, small_table
 from rxcadence.sources.workspace import materialize
@@ -40,10 +40,15 @@ class Experiment:
     def on_activity(
         cls, data: OrderData, output: OutputFolder, customer_features: DataFrame | None = None
     ) -> Experiment:
-        """Order features split by customer, with category codes learned from the train rows only."""
-        table = labelled_features(data, split=True, customer_features=customer_features)
-        encoded = table.encoded(output, learn_where="split = 'train'")
-        return cls(materialize(encoded.rows.drop("transaction_dte")), table.features, output)
+        """Order features split by customer, with category codes learned from train rows only."""
+        table = build_training_table(
+            data,
+            output,
+            split=True,
+            learn_where="split = 'train'",
+            customer_features=customer_features,
+        )
+        return cls(materialize(table.rows.drop("transaction_dte")), table.features, output)
 
     def of(self, *splits: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*splits))
@@ -62,10 +67,12 @@ class Experiment:
         with self._sharded() as sharded:
             return self._train(sharded, setting, stop_early, loss)
 
-    def search(self, settings: Sequence[Setting], refit: bool) -> tuple[Ensemble, Ranking]:
+    def search(
+        self, settings: Sequence[Setting], one_by_one: bool, refit: bool
+    ) -> tuple[Ensemble, Ranking]:
         """Rank settings by validation ROC AUC and save the best model, fitted anew if `refit`."""
         with self._sharded() as sharded:
-            ranking, model = rank_on_hold_out(sharded, settings, VALIDATION_PART)
+            ranking, model = rank_on_hold_out(sharded, settings, VALIDATION_PART, one_by_one)
             if refit:
                 return self._train(sharded, ranking.best, True, LogisticLoss)[0], ranking
         self.save_model(model, ranking.best)
@@ -76,7 +83,8 @@ class Experiment:
         spark = self.output.spark
         trees = self.output.write_table("saved_trees", model.to_table(spark).coalesce(1))
         parameters = ((name, float(value)) for name, value in asdict(setting).items())
-        self.output.write_report("setting", small_table(spark, parameters, "name string, value double"))
+        report = small_table(spark, parameters, "name string, value double")
+        self.output.write_report("setting", report)
         self.output.write_report("top_features", gain_importance(trees))
 
     def report_auc(self, scored: DataFrame, score: str) -> None:
@@ -89,9 +97,9 @@ class Experiment:
 
     def report_attributions(self, model: Ensemble, split: str, background: str | None) -> None:
         """Rank features by their effect on one split, against another or the training cover."""
-        explainer = Explainer(model, self.of(background) if background else None)
-        summary = summarize_attributions(explainer.explain(self.of(split), self.key))
-        self.output.write_report("attribution_summary", summary)
+        against = self.of(background) if background else None
+        explained = explain(model, self.of(split), self.key, against)
+        self.output.write_report("attribution_summary", summarize_attributions(explained))
 
     def _sharded(self) -> ShardedRows:
         """The train and validation rows. Test rows never reach the fitting."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import PCA
@@ -38,7 +38,8 @@ class Scaling:
         vector = array_to_vector(F.expr(array_of(features)))
         summary = Summarizer.metrics("count", "mean", "variance").summary(vector)
         count, means, sample_variances = rows.select(summary).first()[0]
-        means, deviations = means.toArray(), np.sqrt(sample_variances.toArray() * (count - 1) / count)
+        means = means.toArray()
+        deviations = np.sqrt(sample_variances.toArray() * (count - 1) / count)
         varies = deviations > _ROUNDING_NOISE * np.maximum(1, np.abs(means))
         return cls(features, means, varies / np.where(varies, deviations, 1))
 
@@ -93,10 +94,10 @@ class Components:
         return [f"pc{number}" for number in range(1, len(self.loadings) + 1)]
 
     def leading(self, count: int) -> Components:
-        return replace(self, loadings=self.loadings[:count], variance_ratios=self.variance_ratios[:count])
+        return Components(self.scaling, self.loadings[:count], self.variance_ratios[:count])
 
     def explaining(self, share: float) -> Components:
-        """The fewest components that explain over `share` of the variance; none if there is none."""
+        """The fewest components that explain over `share` of the variance, if there is any."""
         too_few = np.count_nonzero(self.variance_ratios.cumsum() <= share)
         return self.leading(too_few + 1 if self.variance_ratios.any() else 0)
 
@@ -105,7 +106,8 @@ class Components:
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """Add `scores`, an array with one entry per component."""
-        scores = matrix_column(rows.sparkSession, self.scaling.features, self.scores, "array<double>")
+        features = self.scaling.features
+        scores = matrix_column(rows.sparkSession, features, self.scores, "array<double>")
         return rows.withColumn("scores", scores)
 
     def projected(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

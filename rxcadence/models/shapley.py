@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxcadence.columns import array_of
+from rxcadence.columns import array_of, names_array, quoted
 from rxcadence.models.matrices import as_matrix, matrix_column
 from rxcadence.models.trees import LEAF, Ensemble, Tree
 from rxcadence.operators.ordering import with_tolerant_rank
 from rxcadence.session import ship_package
+from rxcadence.sources.workspace import materialize
 
-# Every task holds one number per leaf and pattern, so larger models are refused.
-MAX_PATTERNS = 2**27
+# Tasks hold one number per leaf and pattern. A model with more is explained in several passes.
+PATTERNS_PER_PASS = 2**24
 
 
 class _Path(NamedTuple):
@@ -43,62 +44,49 @@ class _Path(NamedTuple):
         return pattern.astype(np.intp)
 
 
-class Explainer:
-    """Splits each margin into `base_value` and one attribution per feature.
+def explain(
+    model: Ensemble,
+    rows: DataFrame,
+    keys: Sequence[str],
+    background: DataFrame | None = None,
+    only: str | None = None,
+) -> DataFrame:
+    """Split each row's margin into `base_value` and one `attribution` per `feature`.
 
-    Absent features follow the `background` rows, or without them the trees' training cover.
+    Absent features follow the `background` rows, or without them the trees' training cover. With
+    `only`, just that feature's attributions are worked out; all features still count as players.
     """
-
-    def __init__(self, model: Ensemble, background: DataFrame | None = None):
-        self.features = list(model.features)
-        self._paths = [path for tree in model.trees for path in _paths(tree)]
-        if sum(1 << len(path.intervals) for path in self._paths) > MAX_PATTERNS:
-            raise ValueError("the model has too many or too deep trees to be explained exactly")
+    features = list(model.features)
+    if only is not None and only not in features:
+        raise ValueError(f"the model has no feature {only!r}")
+    names = features if only is None else [only]
+    wanted = {features.index(name): place for place, name in enumerate(names)}
+
+    rows, base_value = rows.selectExpr(*quoted(dict.fromkeys([*keys, *features]))), 0.0
+    for number, paths in enumerate(_passes(model)):
         if background is None:
-            self._chances = [_cover_chances(path) for path in self._paths]
+            chances = [_cover_chances(path) for path in paths]
         else:
-            self._chances = _background_chances(self._paths, self.features, background)
-        self.base_value = math.fsum(
-            path.value * chance[-1] for path, chance in zip(self._paths, self._chances)
-        )
-
-    def explain(self, rows: DataFrame, keys: Sequence[str], only: str | None = None) -> DataFrame:
-        """One row per row and feature, with `feature_value`, `attribution` and `base_value`.
-
-        With `only`, just that feature's attributions are worked out; all still count as players.
-        """
-        if only is not None and only not in self.features:
-            raise ValueError(f"the model has no feature {only!r}")
-        names = self.features if only is None else [only]
-        wanted = {self.features.index(name): place for place, name in enumerate(names)}
-        compute = functools.partial(self._attributions, wanted)
-        shares = matrix_column(rows.sparkSession, self.features, compute, "array<double>")
-        per_row = rows.select(*keys, F.expr(f"{array_of(names)} AS inputs"), shares.alias("shares"))
-        return per_row.selectExpr(*keys, "inputs", "posexplode(shares) AS (place, share)").select(
-            *keys,
-            F.lit(names).cast("array<string>")[F.col("place")].alias("feature"),
-            F.expr("inputs[place] AS feature_value"),
-            F.expr("share AS attribution"),
-            F.lit(self.base_value).alias("base_value"),
-        )
-
-    def _attributions(self, wanted: dict[int, int], matrix: np.ndarray) -> np.ndarray:
-        result = np.zeros((len(wanted), matrix.shape[1]))
-        for path, chance in zip(self._paths, self._chances):
-            if wanted.keys().isdisjoint(path.intervals):
-                continue
-            # Reversing the chances turns each set of features into the set of all others.
-            worths = path.value * chance[::-1]
-            by_pattern = _subset_sums(_shapley_weights(len(path.intervals)) * worths)
-            patterns = path.patterns(matrix)
-            for feature, shares in zip(path.intervals, by_pattern):
-                if feature in wanted:
-                    result[wanted[feature]] += shares.take(patterns)
-        return result
+            chances = _background_chances(paths, features, background)
+        base_value += math.fsum(path.value * chance[-1] for path, chance in zip(paths, chances))
+        compute = functools.partial(_attributions, paths, chances, wanted)
+        shares = matrix_column(rows.sparkSession, features, compute, "array<double>")
+        if number:
+            rows, shares = materialize(rows), F.zip_with("_shares", shares, lambda a, b: a + b)
+        rows = rows.withColumn("_shares", shares)
+
+    per_row = rows.selectExpr(*keys, f"{array_of(names)} AS inputs", "_shares")
+    return per_row.selectExpr(*keys, "inputs", "posexplode(_shares) AS (place, share)").selectExpr(
+        *keys,
+        f"{names_array(names)}[place] AS feature",
+        "inputs[place] AS feature_value",
+        "share AS attribution",
+        f"{base_value!r}D AS base_value",
+    )
 
 
 def summarize_attributions(explained: DataFrame) -> DataFrame:
-    """Rank the features of `Explainer.explain` by their mean absolute attribution."""
+    """Rank the features of `explain` by their mean absolute attribution."""
     means = explained.groupBy("feature").agg(
         F.expr("avg(abs(attribution)) AS mean_abs_attribution"),
         F.expr("avg(attribution) AS mean_attribution"),
@@ -107,6 +95,34 @@ def summarize_attributions(explained: DataFrame) -> DataFrame:
     return ranked.select("feature", "feature_rank", "mean_abs_attribution", "mean_attribution")
 
 
+def _attributions(
+    paths: list[_Path], chances: list[np.ndarray], wanted: dict[int, int], matrix: np.ndarray
+) -> np.ndarray:
+    result = np.zeros((len(wanted), matrix.shape[1]))
+    for path, chance in zip(paths, chances):
+        if wanted.keys().isdisjoint(path.intervals):
+            continue
+        # Reversing the chances turns each set of features into the set of all others.
+        worths = path.value * chance[::-1]
+        by_pattern = _subset_sums(_shapley_weights(len(path.intervals)) * worths)
+        patterns = path.patterns(matrix)
+        for feature, shares in zip(path.intervals, by_pattern):
+            if feature in wanted:
+                result[wanted[feature]] += shares.take(patterns)
+    return result
+
+
+def _passes(model: Ensemble) -> Iterator[list[_Path]]:
+    paths, patterns = [], 0
+    for path in (path for tree in model.trees for path in _paths(tree)):
+        if patterns >= PATTERNS_PER_PASS:
+            yield paths
+            paths, patterns = [], 0
+        paths.append(path)
+        patterns += 1 << len(path.intervals)
+    yield paths
+
+
 def _paths(tree: Tree) -> Iterator[_Path]:
     pending = [(0, {})]
     while pending:

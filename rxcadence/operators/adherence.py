@@ -1,4 +1,4 @@
-"""Judge refills against the typical supply of the product bought before."""
+"""Measure refills against the typical supply of the product bought before."""
 
 from __future__ import annotations
 
@@ -51,7 +51,8 @@ def approx_supply_stats(purchases: DataFrame, rank_error: float = 0.001) -> Data
 
 def with_verdicts(history: DataFrame, supply: Lookup) -> DataFrame:
     """Add `prev_median_dot` and the refill verdict to rows of `with_previous_purchase`."""
-    names = {key: f"supply_{key}" for key in PRODUCT} | {"median_dot_per_product": "prev_median_dot"}
+    names = {key: f"supply_{key}" for key in PRODUCT}
+    names["median_dot_per_product"] = "prev_median_dot"
     supplied = supply.attach(history, "left", columns=["median_dot_per_product"], rename=names)
     return supplied.withColumns(refill_verdict())
 

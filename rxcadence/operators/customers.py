@@ -189,7 +189,9 @@ def _zero_filled_statistics(history: DataFrame) -> DataFrame:
         *_ordering_habits(),
         *adherence_measures(),
         *_switch_affinity_moments(),
-        F.expr("bigint(datediff(max(transaction_dte), min(transaction_dte))) AS customer_lifetime_days"),
+        F.datediff(F.max("transaction_dte"), F.min("transaction_dte"))
+        .cast("bigint")
+        .alias("customer_lifetime_days"),
         F.expr("count(transaction_dte) AS frequency"),
         F.expr("median(days_since_prev) AS median_days_between_orders"),
         F.expr("stddev_samp(days_since_prev) AS std_days_between_orders"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rxcadence.columns import COMPLAINT_PREFIX
+from rxcadence.columns import COMPLAINT_PREFIX, array_of, names_array
 from rxcadence.functions.names import UNKNOWN
 from rxcadence.operators.features import columns_of_type
 from rxcadence.operators.ordering import with_group_position
@@ -18,7 +18,7 @@ from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import small_table
 
 # What one value takes in an in-memory index, beyond its text.
-_BYTES_PER_ENTRY = 16
+_BYTES_PER_ENTRY = 128
 
 
 def category_columns(rows: DataFrame) -> list[str]:
@@ -27,12 +27,36 @@ def category_columns(rows: DataFrame) -> list[str]:
     return [name for name in text_columns if not name.startswith(COMPLAINT_PREFIX)]
 
 
+def category_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct pairs of `column_name` and `value`, from one scan. Null counts as "Unknown"."""
+    cells = rows.selectExpr(f"posexplode({array_of(columns, 'string')}) AS (place, value)")
+    return (
+        cells.selectExpr("place", f"coalesce(value, '{UNKNOWN}') AS value")
+        .distinct()
+        .selectExpr(f"{names_array(columns)}[place] AS column_name", "value")
+    )
+
+
 def vocabulary_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's nulls, and its distinct values to about 1%, from one fixed-size sketch each."""
-    sketch = f"hll_sketch_agg(xxhash64(coalesce(value, '{UNKNOWN}')), 14)"
-    return _stacked(rows, columns).groupBy("column_name").agg(
-        F.expr("count_if(value IS NULL) AS null_count"),
-        F.expr(f"hll_sketch_estimate({sketch}) AS approx_values"),
+    """Each column's nulls, and its distinct values to about 1%.
+
+    Every task boils its rows down to one fixed-size sketch per column, so no value is shuffled.
+    """
+    per_column = (
+        f"struct('{name}' AS column_name, count_if(`{name}` IS NULL) AS nulls,"
+        f" hll_sketch_agg(xxhash64(coalesce(`{name}`, '{UNKNOWN}')), 14) AS sketch)"
+        for name in columns
+    )
+    return (
+        rows.groupBy(F.spark_partition_id())
+        .agg(F.expr(f"array({', '.join(per_column)}) AS sketches"))
+        .selectExpr("inline(sketches)")
+        .unionByName(_column_table(rows.sparkSession, columns), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.expr("zeroifnull(sum(nulls)) AS null_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_values"),
+        )
     )
 
 
@@ -49,12 +73,17 @@ class CategoryCodes:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], output: OutputFolder) -> CategoryCodes:
         """Learn the codes of all `columns` in one scan, and save them in `output`."""
-        values = _stacked(rows, columns).fillna(UNKNOWN, "value").distinct()
+        return cls.from_values(category_values(rows, columns), columns, output)
+
+    @classmethod
+    def from_values(
+        cls, values: DataFrame, columns: Sequence[str], output: OutputFolder
+    ) -> CategoryCodes:
+        """Like `fit`, from a table in the form of `category_values`."""
         codes = with_group_position(values, ["column_name"], ["value"]).selectExpr(
             "column_name", "value", "position - 1 AS code"
         )
-        names = small_table(rows.sparkSession, zip(columns), "column_name string")
-        output.write_table("category_columns", names.coalesce(1))
+        output.write_table("category_columns", _column_table(output.spark, columns).coalesce(1))
         return cls(output.write_table("category_codes", codes), columns)
 
     @classmethod
@@ -89,7 +118,8 @@ class CategoryCodes:
                 return f"`{name}`"
             failure = f"raise_error(concat('unseen value in {name}: ', `{name}_text`))"
             unseen = failure if strict else f"{spare[name]}L"
-            return f"if(`{name}_index` < {spare[name]}, bigint(`{name}_index`), {unseen}) AS `{name}`"
+            index = f"`{name}_index`"
+            return f"if({index} < {spare[name]}, bigint({index}), {unseen}) AS `{name}`"
 
         return coded.selectExpr(*map(final, rows.columns))
 
@@ -122,9 +152,5 @@ class CategoryCodes:
         return indexer.fit(values)
 
 
-def _stacked(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of `column_name` and `value` for each cell of `columns`."""
-    if not columns:
-        return small_table(rows.sparkSession, [], "column_name string, value string")
-    as_text = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in columns))
-    return as_text.unpivot([], None, "column_name", "value")
+def _column_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    return small_table(spark, zip(columns), "column_name string")

@@ -20,11 +20,13 @@ def product_catalog(articles: DataFrame, molecules: DataFrame) -> Lookup:
     lines, saves a shuffle of the lines and lets a stream be enriched without state.
     """
     matches = Window.partitionBy("official_pharmacode").orderBy(*ARTICLE, *MOLECULE)
-    numbered = _catalog_rows(articles, molecules).withColumn("match_no", F.row_number().over(matches))
-    return Lookup(numbered, ["official_pharmacode"])
+    rows = _catalog_rows(articles, molecules).withColumn("match_no", F.row_number().over(matches))
+    return Lookup(rows, ["official_pharmacode"])
 
 
-def enrich(lines: DataFrame, catalog: Lookup, class_column: str = "product_atc_ephmra") -> DataFrame:
+def enrich(
+    lines: DataFrame, catalog: Lookup, class_column: str = "product_atc_ephmra"
+) -> DataFrame:
     """One row per line and catalog match. Lines without a match or a drug class are lost."""
     classified = lines.where(_HAS_CLASSES).withColumns(
         {
@@ -56,7 +58,8 @@ def stage_audit(data: OrderData) -> DataFrame:
     all_matches = _catalog_rows(data.articles, data.molecules).groupBy("official_pharmacode").agg(
         F.expr("count(*) AS matches")
     )
-    fan_out = Lookup(article_matches.join(all_matches, "official_pharmacode"), ["official_pharmacode"])
+    key = ["official_pharmacode"]
+    fan_out = Lookup(article_matches.join(all_matches, key), key)
 
     # Each stage: what a line needs in order to pass it, and how many rows the line is by then.
     stages = {

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType
 
-from rxcadence.columns import CUSTOMER_PRODUCT, PREVIOUS_PURCHASE, ROW_KEY, VERDICT
-from rxcadence.functions.names import company_key, product_key
+from rxcadence.columns import CUSTOMER_PRODUCT, PREVIOUS_PURCHASE, ROW_KEY, VERDICT, quoted
+from rxcadence.functions.names import NAME_KEYS
 from rxcadence.functions.refills import prevailing_trend, switch_scores
 from rxcadence.operators.adherence import HAS_PRODUCT, summarize_adherence, typical_supply
 from rxcadence.operators.customers import product_range, stored_history
@@ -21,25 +21,36 @@ from rxcadence.operators.trends import composite_trends, latest_date, trend_risk
 LABEL_SOURCE = "days_since_last_order"
 
 
-def line_features(enriched: DataFrame, customer_facts: DataFrame | None = None) -> DataFrame:
-    """The enriched rows with customer and product, with all features and clean names added.
+class LineFeatures:
+    """The features of the enriched rows that have a customer and a product.
 
-    The features are worked out on seven narrow columns. The wide rows are shuffled only once, on
-    their own key, to receive them. The columns of `customer_facts`, a table with one row per
-    customer, travel along without a further join of the lines.
+    They are worked out on seven narrow columns. The wide rows are shuffled only once, on their own
+    key, to receive them. The columns of `customer_facts`, a table with one row per customer, travel
+    along without a further join of the lines.
     """
-    bought = purchases(enriched)
-    supply = typical_supply(bought)
-    history = stored_history(bought, supply)
-    summaries = Lookup(_summaries(history, supply, customer_facts), CUSTOMER_PRODUCT)
-    per_line = history.where(HAS_PRODUCT).selectExpr(
-        *ROW_KEY, *CUSTOMER_PRODUCT, "mixed_dot", *PREVIOUS_PURCHASE, *VERDICT
-    )
-    features = (
-        summaries.attach(per_line).withColumns(switch_scores()).drop(*CUSTOMER_PRODUCT, "mixed_dot")
-    )
-    wide = enriched.where(f"cust_no IS NOT NULL AND {HAS_PRODUCT}").join(features, list(ROW_KEY))
-    return with_product_keys(with_company_keys(zero_filled(wide, exempt=[LABEL_SOURCE])))
+
+    def __init__(self, enriched: DataFrame, customer_facts: DataFrame | None = None):
+        bought = purchases(enriched)
+        supply = typical_supply(bought)
+        history = stored_history(bought, supply)
+        self.lines = enriched.where(f"cust_no IS NOT NULL AND {HAS_PRODUCT}")
+        self.refills = history.where(HAS_PRODUCT).selectExpr(
+            *ROW_KEY, *CUSTOMER_PRODUCT, "mixed_dot", *PREVIOUS_PURCHASE, *VERDICT
+        )
+        self.summaries = Lookup(_summaries(history, supply, customer_facts), CUSTOMER_PRODUCT)
+        self._measures = self.summaries.attach(self.refills).withColumns(switch_scores())
+
+    def table(self) -> DataFrame:
+        """All columns of the lines and all features, with 0 for null numbers and clean names."""
+        measures = self._measures.drop(*CUSTOMER_PRODUCT, "mixed_dot")
+        wide = self.lines.join(measures, list(ROW_KEY))
+        return with_name_keys(zero_filled(wide, exempt=[LABEL_SOURCE]))
+
+    def select(self, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the `table`. The lines are not joined unless a column needs them."""
+        is_enough = set(columns) <= set(self._measures.columns)
+        rows = zero_filled(self._measures) if is_enough else self.table()
+        return rows.selectExpr(*quoted(columns))
 
 
 def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:
@@ -48,18 +59,15 @@ def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:
 
 def zero_filled(rows: DataFrame, exempt: Collection[str] = ()) -> DataFrame:
     """Turn numeric nulls into 0. Text, dates and NaN stay as they are."""
-    filled = set(columns_of_type(rows, NumericType)).difference(exempt)
-    return rows.selectExpr(
-        *(f"coalesce(`{name}`, 0) AS `{name}`" if name in filled else f"`{name}`" for name in rows.columns)
-    )
-
-
-def with_company_keys(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: company_key(name) for name in ("product_company", "main_supplier")})
+    filled = set(quoted(set(columns_of_type(rows, NumericType)).difference(exempt)))
+    names = quoted(rows.columns)
+    return rows.selectExpr(*(f"zeroifnull({n}) AS {n}" if n in filled else n for n in names))
 
 
-def with_product_keys(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: product_key(name) for name in ("product_basename", "moltext")})
+def with_name_keys(rows: DataFrame) -> DataFrame:
+    """Replace whichever company, product and molecule names `rows` have by their keys."""
+    present = set(rows.columns)
+    return rows.withColumns({name: key(name) for name, key in NAME_KEYS.items() if name in present})
 
 
 def _summaries(history: DataFrame, supply: Lookup, customer_facts: DataFrame | None) -> DataFrame:

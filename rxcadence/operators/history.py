@@ -19,12 +19,22 @@ def with_last_known(rows: DataFrame, by: Sequence[str], values: Mapping[str, Col
     tasks handle. Each slice is then opened by a temporary row that holds the last values of the
     slices before it, so that a single window pass is exact for all rows.
     """
-    sliced = _with_slice(rows, by).withColumns(dict(values))
 
     def last_before(window: Window) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.last(name, ignorenulls=True).over(earlier) for name in values}
 
+    heavy = heavy_keys(
+        rows,
+        by,
+        F.expr("double(min(line_id)) AS _first_id"),
+        F.expr("double(max(line_id)) - min(line_id) + 1 AS _id_span"),
+    )
+    rows = rows.withColumns(dict(values))
+    if heavy is None:
+        return rows.withColumns(last_before(Window.partitionBy(*by).orderBy(*HISTORY_ORDER)))
+
+    sliced = _with_slice(rows, by, heavy)
     place = f"struct({', '.join(HISTORY_ORDER)})"
     openers = (
         sliced.where("_slice IS NOT NULL")
@@ -63,7 +73,7 @@ def with_previous_purchase(
         *purchases.columns,
         *(f"_previous.{name} AS prev_{name}" for name in previous),
         *(f"_supply.{name} AS supply_{name}" for name in supply),
-        "bigint(datediff(transaction_dte, _previous.transaction_dte)) AS days_since_prev",
+        "bigint(extract(DAY FROM transaction_dte - _previous.transaction_dte)) AS days_since_prev",
     )
 
 
@@ -78,17 +88,11 @@ def with_switch_affinity(purchases: DataFrame) -> DataFrame:
     return means.attach(with_previous_purchase(purchases)).withColumns(switch_scores())
 
 
-def _with_slice(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_slice(rows: DataFrame, by: Sequence[str], heavy: DataFrame) -> DataFrame:
     """Add `_slice`, which rises along a heavy history and is null in all others.
 
     Slices are days, and ranges of line_id within a day, so even a single huge day is divided.
     """
-    heavy = heavy_keys(
-        rows,
-        by,
-        F.expr("double(min(line_id)) AS _first_id"),
-        F.expr("double(max(line_id)) - min(line_id) + 1 AS _id_span"),
-    )
     id_range = "floor((line_id - _first_id) / _id_span * _slices)"
     return (
         rows.withColumn("_key", F.struct(*by))

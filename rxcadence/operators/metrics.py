@@ -53,7 +53,8 @@ def sketched_auc(
             " transform(other, q -> struct(q, 0 AS side))))"
         )
         places = f"transform({merged}, (point, place) -> abs(point.side) * place)"
-        return f"aggregate({places}, {-points * (points - 1) // 2}L, (total, place) -> total + place)"
+        among_active = points * (points - 1) // 2
+        return f"(aggregate({places}, 0L, (total, place) -> total + place) - {among_active})"
 
     sketches = scored.groupBy(*by).agg(
         F.expr(f"sum({label}) AS active_scores"),
@@ -84,7 +85,9 @@ def class_metrics(
             F.expr(f"count_if({label} = {value}) AS {support}"),
         ]
         divisors = {"precision": called, "recall": support, "f1": f"({called} + {support}) / 2"}
-        formulas.append({name: f"zeroifnull(try_divide({hits}, {d}))" for name, d in divisors.items()})
+        formulas.append(
+            {name: f"zeroifnull(try_divide({hits}, {size}))" for name, size in divisors.items()}
+        )
 
     def line(title: str, weight_0: str, weight_1: str, support: str) -> str:
         means = (
@@ -111,7 +114,9 @@ def idle_days_metrics(
     scored: DataFrame, by: Sequence[str], truth: str, predicted: str, limit: float = ACTIVE_DAYS
 ) -> DataFrame:
     """The error of predicted idle days, and the quality of the activity flags they imply."""
-    flagged = scored.withColumns({"_true": is_active(truth, limit), "_flag": is_active(predicted, limit)})
+    flagged = scored.withColumns(
+        {"_true": is_active(truth, limit), "_flag": is_active(predicted, limit)}
+    )
     recalls = "avg(_flag) FILTER (WHERE _true = 1) + avg(1 - _flag) FILTER (WHERE _true = 0)"
     return flagged.groupBy(*by).agg(
         F.expr("count(*) AS scores"),

@@ -23,7 +23,7 @@ _ROW_NUMBER_BITS = 33
 
 
 def with_position(rows: DataFrame, order: SortKeys) -> DataFrame:
-    """Sort `rows`; add their `position`, from 1 without gaps, and the count of `all_rows`."""
+    """Sort `rows` and add their `position`, from 1 without gaps."""
     ranged = _sorted_ranges(rows, order).withColumn(
         "_index", F.expr(f"monotonically_increasing_id() & {2**_ROW_NUMBER_BITS - 1}")
     )
@@ -33,11 +33,8 @@ def with_position(rows: DataFrame, order: SortKeys) -> DataFrame:
     for number in range(max(sizes, default=0) + 1):
         starts.append(f"{total + 1}L")
         total += sizes.get(number, 0)
-    return ranged.selectExpr(
-        "* EXCEPT (_range, _index)",
-        f"array({', '.join(starts)})[_range] + _index AS position",
-        f"{total}L AS all_rows",
-    )
+    position = F.expr(f"array({', '.join(starts)})[_range] + _index")
+    return ranged.withColumn("position", position).drop("_range", "_index")
 
 
 def with_running_totals(
@@ -50,13 +47,12 @@ def with_running_totals(
     ranged = _sorted_ranges(rows, [*by, *order]).withColumn("_piece", F.struct(*by, "_range"))
     piece = Window.partitionBy("_piece")
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {}
-    for measure in measures:
-        before, elsewhere = (F.zeroifnull(f"_{part}_{measure}") for part in ("before", "elsewhere"))
-        totals[f"running_{measure}"] = F.sum(measure).over(so_far) + before
-        totals[f"total_{measure}"] = F.sum(measure).over(piece) + elsewhere
-    shifted = ranged.join(F.broadcast(_piece_offsets(ranged, by, measures)), "_piece", "left")
-    return shifted.withColumns(totals).select(*rows.columns, *totals)
+    totals = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
+    totals |= {f"total_{name}": F.sum(name).over(piece) for name in measures}
+    if ranged.rdd.getNumPartitions() > 1:
+        ranged = ranged.join(F.broadcast(_piece_offsets(ranged, by, measures)), "_piece", "left")
+        totals = {name: own + F.zeroifnull(f"_other_{name}") for name, own in totals.items()}
+    return ranged.withColumns(totals).select(*rows.columns, *totals)
 
 
 def with_group_position(rows: DataFrame, by: Sequence[str], order: SortKeys) -> DataFrame:
@@ -76,7 +72,8 @@ def median_and_mean(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     def value_at(rank: str) -> str:
         return f"min(value) FILTER (WHERE running_occurrences >= {rank})"
 
-    lower, upper = value_at("(total_occurrences + 1) DIV 2"), value_at("total_occurrences DIV 2 + 1")
+    lower = value_at("(total_occurrences + 1) DIV 2")
+    upper = value_at("total_occurrences DIV 2 + 1")
     return (
         with_running_totals(counts, by, ["value"], ["occurrences"])
         .groupBy(*by)
@@ -98,11 +95,11 @@ def with_tolerant_rank(
 ) -> DataFrame:
     """Rank a table with one row per model feature by falling `size`. Near ties go by `name`."""
     falling = Window.partitionBy(*by).orderBy(size.desc(), name)
-    steps_down = F.lag(size).over(falling) - size > TIE_TOLERANCE
+    by_tier = Window.partitionBy(*by).orderBy("_tier", name)
     return (
-        rows.withColumn("_steps_down", steps_down)
+        rows.withColumn("_steps_down", F.lag(size).over(falling) - size > TIE_TOLERANCE)
         .withColumn("_tier", F.count_if("_steps_down").over(falling))
-        .withColumn(rank_column, F.row_number().over(Window.partitionBy(*by).orderBy("_tier", name)))
+        .withColumn(rank_column, F.row_number().over(by_tier))
         .drop("_steps_down", "_tier")
     )
 
@@ -114,15 +111,15 @@ def _sorted_ranges(rows: DataFrame, order: SortKeys) -> DataFrame:
 
 
 def _piece_offsets(ranged: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """What lies before and outside each piece of a group that spans several ranges.
+    """For each piece of a group that spans several ranges, what the other pieces add to it.
 
     Only the first and the last group of a range can do so: at most two rows per partition.
     """
     group = Window.partitionBy(*(f"_piece.{key}" for key in by))
     earlier = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = [F.count("*").over(group).alias("_pieces")]
-    for measure in measures:
-        offsets.append(F.sum(measure).over(earlier).alias(f"_before_{measure}"))
-        offsets.append((F.sum(measure).over(group) - F.col(measure)).alias(f"_elsewhere_{measure}"))
-    sums = ranged.groupBy("_piece").agg(*(F.sum(measure).alias(measure) for measure in measures))
+    for name in measures:
+        offsets.append(F.sum(name).over(earlier).alias(f"_other_running_{name}"))
+        offsets.append((F.sum(name).over(group) - F.col(name)).alias(f"_other_total_{name}"))
+    sums = ranged.groupBy("_piece").agg(*(F.sum(name).alias(name) for name in measures))
     return sums.select("_piece", *offsets).where("_pieces > 1")

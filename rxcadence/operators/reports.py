@@ -53,7 +53,8 @@ def adherence_by_company(refills: DataFrame, spellings: DataFrame) -> DataFrame:
         F.expr("count(spelling.product_company) AS spellings")
     )
     cleaned = names.attach(with_spelling(refills).drop("product_company"))
-    return variants.join(cleaned.groupBy("product_company").agg(*_refill_totals()), "product_company")
+    totals = cleaned.groupBy("product_company").agg(*_refill_totals())
+    return variants.join(totals, "product_company")
 
 
 def adherence_by_month_and_class(refills: DataFrame) -> DataFrame:

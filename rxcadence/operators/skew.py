@@ -4,41 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from rxcadence.sources.workspace import materialize_with_size
 
 SLICE_ROWS_SETTING = "spark.rxcadence.minSliceRows"
 BROADCAST_BYTES_SETTING = "spark.rxcadence.maxBroadcastBytes"
-DEFAULT_SLICE_ROWS = 10_000
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
+DEFAULT_SLICE_ROWS = 20_000
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
-# A slice holds at least this fraction of its table, which bounds the number of heavy keys.
-SMALLEST_SLICE_SHARE = 1 / 100_000
+MAX_HEAVY_KEYS = 50_000
 STREAM_SLICES = 32
 
+# A table whose files are this many times smaller than the limit fits without being measured.
+_SAFE_COMPRESSION = 128
+
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of stored data that may be sent to every executor."""
+    """The most bytes of uncompressed rows that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame | None:
     """The keys too large for one task: `_key`, the number of `_slices` to cut, and any `facts`.
 
-    Each of them holds over `SMALLEST_SLICE_SHARE` of the rows, so the result has fewer than
-    100,000 rows however large the input is, and is safe to broadcast.
+    Slices grow with the data, such that there are never over `MAX_HEAVY_KEYS` heavy keys and the
+    result is safe to broadcast. Every key that is not listed fits one slice. None if all do.
     """
-    least_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *facts)
-    total = rows.selectExpr("count(*)").scalar()
-    slice_rows = F.greatest(total * SMALLEST_SLICE_SHARE, F.lit(least_rows))
-    return (
-        sizes.withColumns({"_key": F.struct(*keys), "_slices": F.ceil(F.col("_rows") / slice_rows)})
-        .where("_slices > 1")
-        .drop("_rows", *keys)
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    largest = (
+        rows.groupBy(*keys)
+        .agg(F.expr("count(*) AS _rows"), *facts)
+        .where(f"_rows > {least_rows}")
+        .orderBy(F.desc("_rows"))
+        .limit(MAX_HEAVY_KEYS)
+        .toArrow()
     )
+    if not largest.num_rows:
+        return None
+    slice_rows = max(least_rows, pc.sum(largest["_rows"]).as_py() // MAX_HEAVY_KEYS)
+    sliced = {"_key": F.struct(*keys), "_slices": F.expr(f"ceil(_rows / {slice_rows})")}
+    return spark.createDataFrame(largest).withColumns(sliced).drop("_rows", *keys)
 
 
 class Lookup:
@@ -48,9 +58,12 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, size = materialize_with_size(table)
+        self.table, stored_bytes = materialize_with_size(table)
         self.keys = list(keys)
-        self.is_small = size <= broadcast_limit(table.sparkSession)
+        limit = broadcast_limit(table.sparkSession)
+        self.is_small = stored_bytes * _SAFE_COMPRESSION <= limit or (
+            stored_bytes <= limit and _uncompressed_bytes(self.table) <= limit
+        )
 
     def attach(
         self,
@@ -76,18 +89,28 @@ class Lookup:
         return _salted_join(rows, table, keys, how, salt_by)
 
 
+def _uncompressed_bytes(table: DataFrame) -> int:
+    sizes = [f"{8 * (len(table.columns) + 1)}L"] + [
+        f"zeroifnull(octet_length(string(`{field.name}`)))"
+        for field in table.schema
+        if not isinstance(field.dataType, (NumericType, DateType, BooleanType))
+    ]
+    return table.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").first()[0]
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt_by: str
 ) -> DataFrame:
     if rows.isStreaming:
         # A stream's heavy keys cannot be counted in advance, so every key is spread.
         rows, table = (side.withColumn("_slices", F.lit(STREAM_SLICES)) for side in (rows, table))
-    else:
-        heavy = F.broadcast(heavy_keys(rows, keys))
+    elif (heavy := heavy_keys(rows, keys)) is not None:
         rows, table = (
-            side.withColumn("_key", F.struct(*keys)).join(heavy, "_key", "left")
+            side.withColumn("_key", F.struct(*keys)).join(F.broadcast(heavy), "_key", "left")
             for side in (rows, table)
         )
+    else:
+        return rows.join(table, keys, how)
     slices = F.expr("coalesce(_slices, 1L)")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), slices))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -1,12 +1,17 @@
 """Random but repeatable samples, splits and folds of exact sizes.
 
-Keys are put in the order of a seeded hash and cut by position. The outcome depends on the set of
-keys and the seed alone, not on the order or partitioning of the input.
+Each key draws a lot, which is a seeded hash of it, and the keys are divided in the order of their
+lots. The outcome depends on the set of keys and the seed alone, not on the input's order or
+partitioning. A split is a column expression, so any table with the key gets it without a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from fractions import Fraction
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxcadence.columns import LABEL
@@ -15,43 +20,71 @@ from rxcadence.operators.ordering import with_position
 SEED = 42
 SPLITS = ("train", "validation", "test")
 
+_LOT_BITS = 64
+BUCKET_BITS = 16
+
+
+class Lottery:
+    """The lots of a table's unique `key`. Finding the lowest ones neither sorts nor shuffles it.
+
+    Lots are counted by their leading bits. The bucket that a cut falls into is counted again by
+    the next bits, until it is small enough to be sorted.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, draw: int | str):
+        self._lot = F.xxhash64(F.lit(draw), key)
+        self._lots = rows.select(self._lot.alias("lot"))
+        self._buckets = _count_buckets(self._lots, _LOT_BITS - BUCKET_BITS)
+        self.size = int(self._buckets[1].sum())
+
+    def among_first(self, count: int) -> Column:
+        """Whether a row's key has one of the `count` lowest lots."""
+        if not 0 < count < self.size:
+            return F.lit(count > 0)
+        lots = self._lots
+        for shift in range(_LOT_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
+            buckets, sizes = self._buckets if lots is self._lots else _count_buckets(lots, shift)
+            place = np.searchsorted(sizes.cumsum(), count)
+            lots = lots.where(f"shiftright(lot, {shift}) = {buckets[place]}")
+            count -= int(sizes[:place].sum())
+            if sizes[place] <= 2**BUCKET_BITS:
+                break
+        return self._lot <= lots.orderBy("lot").offset(count - 1).first().lot
+
 
-def with_customer_split(
+def customer_split(
     customers: DataFrame, train: float = 0.7, validation: float = 0.2, seed: int = SEED
-) -> DataFrame:
-    """Add `split` to a table with one row per customer. Sizes round down; test takes the rest."""
-    train_size, validation_size = (f"floor({share}D * all_rows)" for share in (train, validation))
-    return _shuffled(customers, "cust_no", seed).selectExpr(
-        *customers.columns, _cut(train_size, validation_size)
-    )
+) -> Column:
+    """The set of a `cust_no`, given one row per customer. Sizes round down; test takes the rest."""
+    lottery = Lottery(customers, "cust_no", seed)
+    return _three_sets(lottery, int(train * lottery.size), int(validation * lottery.size))
 
 
-def with_row_split(rows: DataFrame, key: str, held_out: float = 0.4, seed: int = SEED) -> DataFrame:
-    """Add `split` to rows with a unique `key`. Validation and test halve the held-out share."""
-    held = f"ceil({held_out}BD * all_rows)"
-    return _shuffled(rows, key, seed).selectExpr(
-        *rows.columns, _cut(f"all_rows - {held}", f"floor({held} / 2)")
-    )
+def row_split(rows: DataFrame, key: str, held_out: float = 0.4, seed: int = SEED) -> Column:
+    """The set of a row by its unique `key`. The held-out share and its test half round up."""
+    lottery = Lottery(rows, key, seed)
+    held = _share_rounded_up(held_out, lottery.size)
+    return _three_sets(lottery, lottery.size - held, held // 2)
 
 
-def with_sample_flag(customers: DataFrame, share: float = 0.1, seed: int = SEED) -> DataFrame:
-    """Mark `share` of the customers, rounded up, as `sampled`. The draw is not that of the split."""
-    return _shuffled(customers, "cust_no", f"sample {seed}").selectExpr(
-        *customers.columns, f"position <= ceil({share}BD * all_rows) AS sampled"
-    )
+def customer_sample(customers: DataFrame, share: float = 0.1, seed: int = SEED) -> Column:
+    """Whether a `cust_no` is among `share` of the customers. The draw is not that of the split."""
+    lottery = Lottery(customers, "cust_no", f"sample {seed}")
+    return lottery.among_first(_share_rounded_up(share, lottery.size))
 
 
 def with_stratified_fold(
     customers: DataFrame, folds: int = 3, label: str = LABEL, seed: int = SEED
 ) -> DataFrame:
     """Deal customers out to folds, label by label. Sizes differ by at most one, also per label."""
-    return _shuffled(customers, "cust_no", f"fold {seed}", label).selectExpr(
+    drawn = customers.withColumn("_lot", F.xxhash64(F.lit(f"fold {seed}"), "cust_no"))
+    return with_position(drawn, [label, "_lot"]).selectExpr(
         *customers.columns, f"int((position - 1) % {folds:d}) AS fold"
     )
 
 
 def split_balance(customers: DataFrame) -> DataFrame:
-    """Size and label balance of all three splits, from customers with `line_count` and label."""
+    """Size and label balance of all three sets, from customers with `line_count` and label."""
 
     def summary(split: str) -> str:
         def total(value: str) -> str:
@@ -68,14 +101,18 @@ def split_balance(customers: DataFrame) -> DataFrame:
     return summaries.selectExpr("inline(splits)")
 
 
-def _shuffled(rows: DataFrame, key: str, draw: int | str, *strata: str) -> DataFrame:
-    drawn = rows.withColumn("_lot", F.xxhash64(F.lit(draw), key))
-    return with_position(drawn, [*strata, "_lot", key])
+def _count_buckets(lots: DataFrame, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes = lots.groupBy(F.shiftright("lot", shift).alias("bucket")).count()
+    return tuple(column.to_numpy() for column in sizes.toArrow().sort_by("bucket").columns)
 
 
-def _cut(train_size: str, validation_size: str) -> str:
+def _three_sets(lottery: Lottery, train_size: int, validation_size: int) -> Column:
     return (
-        f"CASE WHEN position <= {train_size} THEN 'train'"
-        f" WHEN position <= {train_size} + {validation_size} THEN 'validation'"
-        " ELSE 'test' END AS split"
+        F.when(lottery.among_first(train_size), "train")
+        .when(lottery.among_first(train_size + validation_size), "validation")
+        .otherwise("test")
     )
+
+
+def _share_rounded_up(share: float, size: int) -> int:
+    return math.ceil(Fraction(str(share)) * size)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
 from rxcadence.columns import HISTORY_ORDER, LABEL, ROW_KEY, array_of, quoted
-from rxcadence.operators.adherence import HAS_PRODUCT
+from rxcadence.functions.names import NAME_KEYS
 from rxcadence.operators.cohorts import without_complaints
 from rxcadence.operators.customers import customer_labels
-from rxcadence.operators.encoding import CategoryCodes, category_columns
-from rxcadence.operators.enrichment import enrich_orders, purchases
-from rxcadence.operators.features import LABEL_SOURCE, columns_of_type, line_features
+from rxcadence.operators.encoding import CategoryCodes, category_columns, category_values
+from rxcadence.operators.enrichment import enrich_orders
+from rxcadence.operators.features import LABEL_SOURCE, LineFeatures, columns_of_type
 from rxcadence.operators.ordering import with_group_position
-from rxcadence.operators.splits import with_customer_split
+from rxcadence.operators.splits import customer_split
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import OrderData
 from rxcadence.sources.workspace import materialize
@@ -31,7 +32,11 @@ NOT_FEATURES = frozenset(
     + ("product_atc", "dominant_refill_trend")
 )
 
-_PACKED_TYPES = {"category_codes": "bigint", "integer_features": "bigint", "double_features": "double"}
+_PACKED_TYPES = {
+    "category_codes": "bigint",
+    "integer_features": "bigint",
+    "double_features": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -65,11 +70,6 @@ class TrainingTable:
         """The same table, computed once for several passes over it."""
         return self.with_rows(materialize(self.rows))
 
-    def encoded(self, output: OutputFolder, learn_where: str = "true") -> TrainingTable:
-        """Encode the categories, with codes learned from some of the rows and saved in `output`."""
-        codes = CategoryCodes.fit(self.rows.where(learn_where), self.categories, output)
-        return self.with_rows(codes.apply(self.rows))
-
     def packed(self, *more_columns: str) -> DataFrame:
         """Keys and label, with the features in one array per kind."""
         kinds = zip(_PACKED_TYPES.items(), (self.categories, self.integers, self.doubles))
@@ -99,29 +99,49 @@ class TrainingTable:
                 LABEL,
                 *(f"steps.{name} AS {name}" for name in ROW_KEY),
                 *(
-                    f"transform(steps[0].{name}, (_, i) -> transform(steps, step -> step.{name}[i]))"
-                    f" AS {name}"
+                    f"transform(steps[0].{name},"
+                    f" (_, i) -> transform(steps, step -> step.{name}[i])) AS {name}"
                     for name in _PACKED_TYPES
                 ),
             )
         )
 
 
-def labelled_features(
-    data: OrderData, split: bool = False, customer_features: DataFrame | None = None
+def build_training_table(
+    data: OrderData,
+    output: OutputFolder,
+    *,
+    split: bool = False,
+    learn_where: str = "true",
+    customer_features: DataFrame | None = None,
 ) -> TrainingTable:
-    """The order features with their customer's label, stored, and with categories still as text.
+    """The order features with their customer's label, and with codes in place of categories.
 
-    With `split`, customers are also divided into train, validation and test. The columns of
-    `customer_features`, a table with one row per customer, become further features.
+    With `split`, the customers are divided into train, validation and test. The codes are learned
+    from the customers that meet `learn_where`, such as "split = 'train'", and saved in `output`.
+    The numbers in `customer_features`, a table with one row per customer, become features too.
     """
-    enriched = enrich_orders(data._replace(lines=without_complaints(data.lines)))
-    customers = customer_labels(data.lines).select("cust_no", LABEL)
-    if split:
-        buyers = purchases(enriched).where(HAS_PRODUCT).select("cust_no").distinct()
-        customers = with_customer_split(customers.join(buyers, "cust_no"))
+    facts = customer_labels(data.lines).select("cust_no", LABEL)
     if customer_features is not None:
-        customers = customers.join(customer_features, "cust_no", "left")
-    table = TrainingTable.of(line_features(enriched, customers))
-    kept = (*LABELLED_ROW, "transaction_dte", *(["split"] if split else []), *table.features)
-    return table.with_rows(table.rows.selectExpr(*quoted(kept))).stored()
+        facts = facts.join(customer_features, "cust_no", "left")
+    features = LineFeatures(without_complaints(enrich_orders(data)), facts)
+    added = {}
+    if split:
+        customers = materialize(features.summaries.table.select("cust_no").distinct())
+        added["split"] = customer_split(customers)
+    table = TrainingTable.of(features.table())
+    sources = [rows.withColumns(added) for rows in (features.lines, features.refills)]
+    values = _category_values([rows.where(learn_where) for rows in sources], table.categories)
+    codes = CategoryCodes.from_values(values, table.categories, output)
+    kept = table.rows.selectExpr(*quoted((*LABELLED_ROW, "transaction_dte", *table.features)))
+    return table.with_rows(codes.apply(kept).withColumns(added))
+
+
+def _category_values(sources: Sequence[DataFrame], categories: Sequence[str]) -> DataFrame:
+    """The feature table's category values, taken from the tables it is joined from.
+
+    That way the wide table is built only once, and names are cleaned per spelling, not per row.
+    """
+    found = (category_values(rows, sorted(set(categories) & set(rows.columns))) for rows in sources)
+    keys = (F.when(F.col("column_name") == name, key("value")) for name, key in NAME_KEYS.items())
+    return reduce(DataFrame.union, found).withColumn("value", F.coalesce(*keys, "value")).distinct()

@@ -39,7 +39,9 @@ def train_sentiment_model(
     return rated
 
 
-def complaint_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def complaint_sentiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every customer's sentiment from their complaint texts; neutral if they have none."""
     _, model = _trained(data_dir, OutputFolder(spark, output_dir, "complaint_sentiment"))
     return sentiment.customer_sentiment(read_lines(spark, data_dir), model)
@@ -48,5 +50,5 @@ def complaint_sentiment(spark: SparkSession, data_dir: str, output_dir: str | No
 def _trained(data_dir: str, output: OutputFolder) -> tuple[DataFrame, PipelineModel]:
     examples = sentiment.rated_texts(read_table(output.spark, data_dir, "complaint_labels"))
     model = sentiment.fit_sentiment(examples.where("split = 'train'"))
-    model.write().overwrite().save(output.path("sentiment_model"))
+    output.write("sentiment_model", model.save)
     return examples, model

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxcadence.columns import AFFINITY
 from rxcadence.functions.activity import DEFAULT_AS_OF
 from rxcadence.operators import customers
+from rxcadence.operators.adherence import HAS_PRODUCT
 from rxcadence.plans.lines import read_lines, read_purchases
 from rxcadence.sources.outputs import OutputFolder
 
@@ -19,6 +20,12 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return breadth.select("cust_no", "total_products", *AFFINITY)
 
 
+def most_purchased_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most bought drug classes: all that tie, and how many they bought in all."""
+    known = read_purchases(spark, data_dir).where(HAS_PRODUCT)
+    return customers.product_range(known).select("cust_no", *customers.FAVOURITES)
+
+
 def activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's active and inactive flag, from the idle days on their latest line."""
     return customers.customer_labels(read_lines(spark, data_dir))
@@ -41,7 +48,9 @@ def customer_profile_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.extended_profile(read_purchases(spark, data_dir))
 
 
-def customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and return the full table of 28 customer features."""
     features = customers.full_profile(read_purchases(spark, data_dir))
     output = OutputFolder(spark, output_dir, "customer_features")

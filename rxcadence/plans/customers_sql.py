@@ -6,7 +6,8 @@ _STEPS = f"""{REFILL_STEPS_SQL},
 favourites AS (
     SELECT cust_no, count(*) AS unique_products,
            list(product_atc ORDER BY product_atc) FILTER (WHERE is_top) AS most_purchased_product
-    FROM (SELECT cust_no, product_atc, count(*) = max(count(*)) OVER (PARTITION BY cust_no) AS is_top
+    FROM (SELECT cust_no, product_atc,
+                 count(*) = max(count(*)) OVER (PARTITION BY cust_no) AS is_top
           FROM refills GROUP BY cust_no, product_atc)
     GROUP BY cust_no),
 filled AS (
@@ -32,6 +33,7 @@ filled AS (
 """
 
 PRODUCT_AFFINITY_SQL = f"{REFILL_STEPS_SQL} SELECT * FROM affinity"
+FAVOURITE_CLASSES_SQL = f"{_STEPS} SELECT * FROM favourites"
 ACTIVITY_LABELS_SQL = f"{REFILL_STEPS_SQL} SELECT * FROM labels"
 
 RECENCY_TARGET_SQL = f"""{REFILL_STEPS_SQL}

@@ -44,7 +44,8 @@ SELECT model_name, set_name, class_label, p AS "precision", r AS recall, f AS f1
        members AS support, accuracy
 FROM classes
 UNION ALL
-SELECT model_name, set_name, 'macro avg', avg(p), avg(r), avg(f), sum(members)::BIGINT, max(accuracy)
+SELECT model_name, set_name, 'macro avg', avg(p), avg(r), avg(f),
+       sum(members)::BIGINT, max(accuracy)
 FROM classes WHERE flagged + members > 0 GROUP BY model_name, set_name
 UNION ALL
 SELECT model_name, set_name, 'weighted avg', weighted_avg(p, members), weighted_avg(r, members),
@@ -57,7 +58,8 @@ SELECT model_name, set_name, count(*) AS scores,
        avg(abs(days_since_last_order - predicted_days)) AS mean_absolute_error,
        avg(((days_since_last_order <= 180) = (predicted_days <= 180))::INT) AS flag_accuracy,
        (avg((predicted_days <= 180)::INT) FILTER (WHERE days_since_last_order <= 180)
-        + avg((predicted_days > 180)::INT) FILTER (WHERE days_since_last_order > 180)) / 2 AS flag_auc
+        + avg((predicted_days > 180)::INT) FILTER (WHERE days_since_last_order > 180)
+       ) / 2 AS flag_auc
 FROM events WHERE predicted_days IS NOT NULL AND days_since_last_order IS NOT NULL GROUP BY ALL
 """
 

@@ -17,6 +17,7 @@ from rxcadence.sources.exports import (
     parse_molecules,
     parse_orders,
     read_raw_lines,
+    read_wide_orders,
 )
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import OrderData
@@ -58,6 +59,13 @@ def export_damage_report(spark: SparkSession, exports: Exports) -> DataFrame:
     return damage_per_file(_raw_orders(spark, exports))
 
 
+def rejected_master_records(spark: SparkSession, exports: Exports) -> DataFrame:
+    """The article and molecule records that the scans reject, with their place and the reason."""
+    articles = parse_articles(read_raw_lines(spark, _locate(exports).articles))
+    molecules = parse_molecules(read_raw_lines(spark, _locate(exports).molecules))
+    return articles.rejected.unionByName(molecules.rejected)
+
+
 def load_exports(
     spark: SparkSession,
     exports: Exports,
@@ -81,12 +89,27 @@ def load_order_exports(
     excluded_type: str | None = "Device",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store `load_exports` as input tables for the other jobs, the lines by customer and date."""
+    """Store `load_exports` as input for other jobs. Returns the lines by customer and date."""
     output = OutputFolder(spark, output_dir, "load_order_exports")
     data = load_exports(spark, exports, segment, excluded_type, output.root)
-    output.write_table("articles", data.articles)
-    output.write_table("molecules", data.molecules)
-    return output.write_table("order_lines", data.lines).orderBy(*LINE_ORDER)
+    return output.write_order_data(data).lines.orderBy(*LINE_ORDER)
+
+
+def load_wide_exports(
+    spark: SparkSession,
+    exports: ExportLocations,
+    multi_line: bool = False,
+    date_format: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store exports whose order files have any number of columns as input for other jobs."""
+    output = OutputFolder(spark, output_dir, "load_wide_exports")
+    data = OrderData(
+        lines=read_wide_orders(spark, exports.orders, multi_line, date_format),
+        articles=scan_articles(spark, exports, output_dir=output.root),
+        molecules=scan_molecules(spark, exports, output_dir=output.root),
+    )
+    return output.write_order_data(data).lines
 
 
 def preprocess_segment_exports(

@@ -41,6 +41,19 @@ def _accepted(table: str, fields: dict[str, str]) -> str:
           AND {_bad_cells(fields, "bigint", "double")} = 0)"""
 
 
+def _rejected(table: str, fields: dict[str, str]) -> str:
+    reasons = " ".join(
+        f"WHEN cells[{n}] IS NOT NULL AND {_typed(f'cells[{n}]', kind)} IS NULL"
+        f" THEN '{name} is not a {kind}'"
+        for n, (name, kind) in enumerate(fields.items(), start=1)
+    )
+    return f"""
+        SELECT file_name, line_no,
+               CASE WHEN len(cells) > {len(fields)} THEN 'more than {len(fields)} fields'
+                    {reasons} END AS reason, raw_line
+        FROM {_split(table)} WHERE {_IS_RECORD} AND reason IS NOT NULL"""
+
+
 ORDERS_WITH_FILE_SQL = f"""
 SELECT line_id, {_columns(ORDER_FIELDS)}, file_name FROM {_split("order_csv")} WHERE {_IS_RECORD}
 """
@@ -56,6 +69,10 @@ MOLECULES_SQL = f"""
 SELECT line_id, art_anr, moltext, mono_combi FROM {_accepted("molecule_csv", MOLECULE_FIELDS)}
 """
 
+REJECTED_RECORDS_SQL = f"""
+{_rejected("article_csv", ARTICLE_FIELDS)} UNION ALL {_rejected("molecule_csv", MOLECULE_FIELDS)}
+"""
+
 EXPORT_DAMAGE_SQL = f"""
 SELECT file_name, count(fields) AS records,
        count(*) FILTER (WHERE fields < 15) AS short_records,

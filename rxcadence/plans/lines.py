@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from rxcadence.columns import ENRICHED_LINE, ROW_KEY
 from rxcadence.operators import cohorts
 from rxcadence.operators.enrichment import enrich_orders, purchases, stage_audit
-from rxcadence.operators.features import with_company_keys, with_product_keys
+from rxcadence.operators.features import with_name_keys
 from rxcadence.operators.ordering import with_position
-from rxcadence.operators.splits import with_sample_flag
+from rxcadence.operators.splits import customer_sample
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_order_data, read_table
+from rxcadence.sources.workspace import materialize
 
 _SUMMARY = ("cust_no", "transaction_dte", "pharm_no", "mixed_dot")
 
@@ -44,15 +45,18 @@ def filter_cohort(
 ) -> DataFrame:
     """The order lines of a study cohort. A parameter of None switches its test off."""
     cohort = cohorts.in_cohort(read_lines(spark, data_dir), start_date, address_type, segment)
-    return cohort.select(
-        "line_id", "cust_no", "transaction_dte", "adr_typ", "product_segment", "pharm_no", "mixed_dot"
-    )
+    tested = ("transaction_dte", "adr_typ", "product_segment")
+    return cohort.select("line_id", "cust_no", *tested, "pharm_no", "mixed_dot")
 
 
-def exclude_customers(spark: SparkSession, data_dir: str, product_type: str = "Device") -> DataFrame:
+def exclude_customers(
+    spark: SparkSession, data_dir: str, product_type: str = "Device"
+) -> DataFrame:
     """The order lines of the customers who never bought `product_type`."""
     kept = cohorts.without_buyers_of(read_lines(spark, data_dir), product_type)
-    return kept.select("line_id", "cust_no", "transaction_dte", "pharm_no", "product_type", "mixed_dot")
+    return kept.select(
+        "line_id", "cust_no", "transaction_dte", "pharm_no", "product_type", "mixed_dot"
+    )
 
 
 def sort_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,12 +81,11 @@ def tiny_customer_sample(
     """
     data = read_order_data(spark, data_dir)
     known = data.lines.where("cust_no IS NOT NULL")
-    customers = with_sample_flag(known.groupBy("cust_no").agg(F.count("*").alias("line_count")), share)
-    output = OutputFolder(spark, output_dir, "tiny_customer_sample")
-    output.write_table("order_lines", cohorts.of_customers(known, customers.where("sampled")))
-    output.write_table("articles", data.articles)
-    output.write_table("molecules", data.molecules)
-    return customers
+    sizes = materialize(known.groupBy("cust_no").agg(F.count("*").alias("line_count")))
+    sampled = customer_sample(sizes, share)
+    sample = data._replace(lines=known.where(sampled))
+    OutputFolder(spark, output_dir, "tiny_customer_sample").write_order_data(sample)
+    return sizes.withColumn("sampled", sampled)
 
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +101,10 @@ def enrichment_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's manufacturer and supplier as comparable keys without legal forms."""
     names = read_lines(spark, data_dir).select("line_id", "product_company", "main_supplier")
-    return with_company_keys(names)
+    return with_name_keys(names)
 
 
 def normalize_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enriched row's product and molecule name as lower-case keys."""
     enriched = enrich_orders(read_order_data(spark, data_dir))
-    return with_product_keys(enriched.select(*ROW_KEY, "product_basename", "moltext"))
+    return with_name_keys(enriched.select(*ROW_KEY, "product_basename", "moltext"))

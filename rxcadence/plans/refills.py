@@ -8,7 +8,7 @@ from rxcadence import columns
 from rxcadence.functions.refills import prevailing_trend
 from rxcadence.operators import adherence, trends
 from rxcadence.operators.enrichment import enrich_orders
-from rxcadence.operators.features import line_features
+from rxcadence.operators.features import LineFeatures
 from rxcadence.operators.history import with_previous_purchase, with_switch_affinity
 from rxcadence.plans.lines import read_purchases
 from rxcadence.sources.outputs import OutputFolder
@@ -90,7 +90,7 @@ def refill_trend(spark: SparkSession, data_dir: str, days: int = trends.RECENT_D
 
 
 def composite_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A customer's adherence combined with the steadiness of their gaps, per product and overall."""
+    """A customer's adherence combined with the steadiness of their gaps, by product and overall."""
     bought = read_purchases(spark, data_dir)
     scored = trends.composite_trends(adherence.judged_refills(bought), trends.latest_date(bought))
     return scored.select(
@@ -121,6 +121,6 @@ def dominant_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order lines with all features added, and return the main columns of that table."""
-    features = line_features(enrich_orders(read_order_data(spark, data_dir)))
+    features = LineFeatures(enrich_orders(read_order_data(spark, data_dir))).table()
     output = OutputFolder(spark, output_dir, "order_features")
     return output.write_table("order_features", features).selectExpr(*MAIN_FEATURES)

@@ -157,7 +157,8 @@ FROM known QUALIFY transaction_dte >= latest_date - 240
 """
 
 TREND_COUNTS_SQL = f"""{REFILL_STEPS_SQL}
-SELECT cust_no, refill_trend, trend_label, sum(row_count)::BIGINT AS "count" FROM trends GROUP BY ALL
+SELECT cust_no, refill_trend, trend_label, sum(row_count)::BIGINT AS "count"
+FROM trends GROUP BY ALL
 """
 
 TREND_HISTOGRAM_SQL = f"""

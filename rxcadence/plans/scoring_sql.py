@@ -18,13 +18,15 @@ cells AS MATERIALIZED (
           ON COLUMNS(* EXCLUDE (line_id, match_no)) INTO NAME feature VALUE cell)
     WHERE feature IN (SELECT feature FROM nodes)),
 visits AS (
-    SELECT line_id, match_no, unnest((SELECT list(tree_id) FROM saved_trees)) AS tree_id, 0 AS node_no
+    SELECT line_id, match_no, unnest((SELECT list(tree_id) FROM saved_trees)) AS tree_id,
+           0 AS node_no
     FROM purchases
     UNION ALL
     SELECT line_id, match_no, tree_id, CASE WHEN cell < threshold THEN left_no ELSE right_no END
     FROM visits JOIN nodes USING (tree_id, node_no) JOIN cells USING (line_id, match_no, feature))
 SELECT line_id, match_no, cust_no, sum(leaf_value) AS margin,
-       1 / (1 + exp(-margin)) AS probability_reorder, (probability_reorder > 0.5)::INT AS prediction,
+       1 / (1 + exp(-margin)) AS probability_reorder,
+       (probability_reorder > 0.5)::INT AS prediction,
        (probability_reorder >= 0.7::DOUBLE)::INT AS flag_reorder
 FROM visits JOIN nodes USING (tree_id, node_no) JOIN purchases USING (line_id, match_no)
 GROUP BY line_id, match_no, cust_no

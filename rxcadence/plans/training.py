@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from rxcadence.columns import LABEL
 from rxcadence.models.reduction import Components, Scaling
 from rxcadence.operators import splits
+from rxcadence.operators.adherence import HAS_PRODUCT
 from rxcadence.operators.customers import customer_labels
 from rxcadence.operators.encoding import CategoryCodes, category_columns, vocabulary_sizes
 from rxcadence.operators.ordering import with_tolerant_rank
-from rxcadence.operators.training import LABELLED_ROW, TrainingTable, labelled_features
-from rxcadence.plans.lines import read_lines
+from rxcadence.operators.training import LABELLED_ROW, TrainingTable, build_training_table
+from rxcadence.plans.lines import read_lines, read_purchases
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_order_data, small_table
+from rxcadence.sources.workspace import materialize
 
 VARIANCE_SHARE = 0.95
 
 
-def fit_label_encoder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_label_encoder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn and store an integer code for every value of every category column."""
     lines = read_lines(spark, data_dir)
     output = OutputFolder(spark, output_dir, "fit_label_encoder")
@@ -39,7 +43,8 @@ def apply_label_encoder(
     lines = read_lines(spark, data_dir)
     categories = category_columns(lines)
     output = OutputFolder(spark, output_dir, "apply_label_encoder")
-    codes = CategoryCodes.fit(lines.where(F.col("transaction_dte") < learn_before), categories, output)
+    earlier = lines.where(F.col("transaction_dte") < learn_before)
+    codes = CategoryCodes.fit(earlier, categories, output)
     return codes.apply(lines.select("line_id", *categories), strict)
 
 
@@ -51,19 +56,33 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_customer(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """Divide the customers 70/20/10 into train, validation and test."""
-    customers = read_lines(spark, data_dir).select("cust_no").dropna().distinct()
-    return splits.with_customer_split(customers, seed=seed)
+    known = read_lines(spark, data_dir).where("cust_no IS NOT NULL")
+    customers = materialize(known.select("cust_no").distinct())
+    return customers.withColumn("split", splits.customer_split(customers, seed=seed))
 
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """Divide the order lines 60/20/20 into train, validation and test."""
-    return splits.with_row_split(read_lines(spark, data_dir).select("line_id"), "line_id", seed=seed)
+    lines = read_lines(spark, data_dir).select("line_id")
+    return lines.withColumn("split", splits.row_split(lines, "line_id", seed=seed))
 
 
 def split_summary(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """The size and label balance of each set of `split_by_customer`."""
-    customers = customer_labels(read_lines(spark, data_dir), F.count("*").alias("line_count"))
-    return splits.split_balance(splits.with_customer_split(customers, seed=seed))
+    line_count = F.count("*").alias("line_count")
+    customers = materialize(customer_labels(read_lines(spark, data_dir), line_count))
+    split = splits.customer_split(customers, seed=seed)
+    return splits.split_balance(customers.withColumn("split", split))
+
+
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows and customers per set and label, without building any features."""
+    known = read_purchases(spark, data_dir).where(HAS_PRODUCT)
+    labels = customer_labels(read_lines(spark, data_dir)).select("cust_no", LABEL)
+    customers = materialize(known.groupBy("cust_no").count().join(labels, "cust_no"))
+    return customers.groupBy(splits.customer_split(customers).alias("split"), LABEL).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("customers")
+    )
 
 
 def stratified_customer_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
@@ -79,7 +98,7 @@ def training_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def save_splits(data_dir: str, output: OutputFolder) -> TrainingTable:
     """Split the training table by customer, store the three sets as CSV and read them back."""
-    table = labelled_features(read_order_data(output.spark, data_dir), split=True).encoded(output)
+    table = build_training_table(read_order_data(output.spark, data_dir), output, split=True)
     output.write_splits(table.rows.drop("transaction_dte"))
     return table.with_rows(output.read_splits())
 
@@ -89,12 +108,17 @@ def write_splits(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return save_splits(data_dir, OutputFolder(spark, output_dir, "write_splits")).packed("split")
 
 
-def customer_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's history as aligned lists, one per feature, for sequence models."""
-    return _encoded_table(data_dir, OutputFolder(spark, output_dir, "customer_sequences")).sequences()
+    output = OutputFolder(spark, output_dir, "customer_sequences")
+    return _encoded_table(data_dir, output).sequences()
 
 
-def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assemble_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One feature vector per training row. The names of its entries are stored in their order."""
     output = OutputFolder(spark, output_dir, "assemble_features")
     table = _encoded_table(data_dir, output)
@@ -134,7 +158,8 @@ def pca_top_loadings(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The features that weigh most in each of the leading components of `pca_variance`."""
-    _, fitted = _reduce(data_dir, VARIANCE_SHARE, OutputFolder(spark, output_dir, "pca_top_loadings"))
+    output = OutputFolder(spark, output_dir, "pca_top_loadings")
+    _, fitted = _reduce(data_dir, VARIANCE_SHARE, output)
     loadings = fitted.leading(components).loading_table(spark)
     return (
         with_tolerant_rank(loadings, ["component"], F.abs("weight"), "feature", "loading_rank")
@@ -144,7 +169,7 @@ def pca_top_loadings(
 
 
 def _encoded_table(data_dir: str, output: OutputFolder) -> TrainingTable:
-    return labelled_features(read_order_data(output.spark, data_dir)).encoded(output)
+    return build_training_table(read_order_data(output.spark, data_dir), output)
 
 
 def _reduce(data_dir: str, share: float, output: OutputFolder) -> tuple[TrainingTable, Components]:

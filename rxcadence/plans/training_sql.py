@@ -59,12 +59,14 @@ def _codes(condition: str) -> str:
 
 CATEGORY_CODES_SQL = _codes("true")
 
+_CODE_OF_COLUMN = "max(coalesce(code, spare, 0)) FILTER (WHERE column_name = '#') AS #"
+
 ENCODED_LINES_SQL = f"""
 WITH codes AS ({_codes("transaction_dte < DATE '2023-01-01'")}),
 spares AS (SELECT column_name, count(*) AS spare FROM codes GROUP BY column_name)
-SELECT line_id,
-       {_each("max(coalesce(code, spare, 0)) FILTER (WHERE column_name = '#') AS #", _LINE_CATEGORIES)}
-FROM {_cells("true")} LEFT JOIN codes USING (column_name, value) LEFT JOIN spares USING (column_name)
+SELECT line_id, {_each(_CODE_OF_COLUMN, _LINE_CATEGORIES)}
+FROM {_cells("true")}
+LEFT JOIN codes USING (column_name, value) LEFT JOIN spares USING (column_name)
 GROUP BY line_id
 """
 

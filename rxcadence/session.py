@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import threading
 import uuid
 from pathlib import Path
 
@@ -16,11 +17,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature build compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Boosting runs hundreds of short Python tasks, and TCP can stall each of them for 40 ms.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a call site for each column expression slows down building wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _applications_with_package: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -33,12 +39,11 @@ def build_session(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
-    package = Path(__file__).parent
-    # A package imported from an archive came with --py-files and is on the executors already.
-    if package.is_dir():
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        # A package imported from an archive came with --py-files and is on the executors already.
+        if context.applicationId in _applications_with_package or not package.is_dir():
+            return
         archive = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{package.name}-tasks")
         context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
-    _applications_with_package.add(context.applicationId)
+        _applications_with_package.add(context.applicationId)

@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import small_table
-from rxcadence.sources.workspace import matching_paths
+from rxcadence.sources.versions import current_versions, write_version
 
 SNAPSHOT_INTERVAL = 50
 
 
 class AppendTable:
-    """One folder per batch. A batch counts once Spark has marked its folder as complete."""
+    """One folder per batch. A batch counts once it is written completely."""
 
     def __init__(self, output: OutputFolder, name: str, schema: str | StructType):
         self.spark = output.spark
@@ -26,7 +26,7 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return self._complete("changes")
+        return sorted(self._folders("changes"))
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch unless it is complete already. Returns the stored batch."""
@@ -38,20 +38,19 @@ class AppendTable:
         """The table as the batches numbered below `before` left it."""
         return self._read("changes", [n for n in self.batches() if n < before]).drop("batch")
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}/batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+    def _folders(self, kind: str) -> dict[int, str]:
+        found = current_versions(self.spark, f"{self.path}/{kind}/*")
+        return {int(batch): path for batch, path in found.items()}
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{kind}/batch={batch}")
+        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        write_version(self.spark, f"{self.path}/{kind}/{batch}", numbered.write.parquet)
 
     def _read(self, kind: str, batches: list[int]) -> DataFrame:
-        schema, folder = f"{self.schema}, batch bigint", f"{self.path}/{kind}"
+        schema = f"{self.schema}, batch bigint"
         if not batches:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches))
+        return self.spark.read.schema(schema).parquet(*map(self._folders(kind).get, batches))
 
 
 class UpsertTable(AppendTable):
@@ -76,7 +75,7 @@ class UpsertTable(AppendTable):
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         stored = super().add(batch, rows)
         is_due = (self.batches().index(batch) + 1) % self.snapshot_interval == 0
-        if is_due and batch not in self._complete("snapshots"):
+        if is_due and batch not in self._folders("snapshots"):
             self._write("snapshots", batch, self.read(before=batch + 1))
         return stored
 
@@ -85,7 +84,7 @@ class UpsertTable(AppendTable):
         return self.add(batch, rows.subtract(self.read(before=batch)))
 
     def read(self, before: float = math.inf) -> DataFrame:
-        snapshot = [n for n in self._complete("snapshots") if n < before][-1:]
+        snapshot = sorted(n for n in self._folders("snapshots") if n < before)[-1:]
         later = [n for n in self.batches() if max(snapshot, default=-math.inf) < n < before]
         rows = self._read("snapshots", snapshot).unionByName(self._read("changes", later))
         if len(snapshot + later) > 1:

@@ -18,7 +18,7 @@ from rxcadence.functions.cells import CELL_FORMS, field_count, text_cells, typed
 from rxcadence.functions.names import snake_case
 from rxcadence.operators.ordering import with_running_totals
 from rxcadence.operators.skew import Lookup
-from rxcadence.sources.tables import table_path
+from rxcadence.sources.tables import small_table, table_path
 from rxcadence.sources.workspace import materialize
 
 # The fields of each export, in the order in which they are written.
@@ -95,6 +95,28 @@ def parse_orders(raw: DataFrame, *keep: str, date_format: str | None = None) ->
     return cells.select("line_id", *_typed_fields(ORDER_FIELDS, date_format), *keep)
 
 
+def read_wide_orders(
+    spark: SparkSession, location: str, multi_line: bool = False, date_format: str | None = None
+) -> DataFrame:
+    """Read order files with any columns leniently, naming them after their common header.
+
+    The columns of `ORDER_FIELDS` get their declared type, and the others the one that fits the
+    first records. With `multi_line`, quoted text may span lines, but a file is read by one task.
+    """
+    files = spark.read.csv(str(location), header=True, escape='"', multiLine=multi_line)
+    titles = small_table(spark, zip(files.columns), "title string")
+    cells = files.toDF(*(name for (name,) in titles.select(snake_case("title")).collect()))
+    sample = cells.limit(INFERENCE_RECORDS).unpivot([], None, "name", "cell")
+    inferred = _narrowest_types(sample, ["name"], date_format).select("name", "data_type")
+    types = dict(inferred.collect()) | ORDER_FIELDS
+    typed = (
+        typed_cell(cells[name], types.get(name, "string"), date_format).alias(name)
+        for name in cells.columns
+    )
+    # The files have no key. Storing the lines keeps the one given here the same for all readers.
+    return materialize(cells.select(F.monotonically_increasing_id().alias("line_id"), *typed))
+
+
 def parse_articles(raw: DataFrame, strict: bool = False) -> ValidatedExport:
     """The article master. A record with a bad number or too many fields is rejected whole."""
     return _validate(raw, ARTICLE_FIELDS, ["pharmacode", *ARTICLE], strict)
@@ -141,22 +163,15 @@ def infer_fields(raw: DataFrame, records: int = INFERENCE_RECORDS) -> DataFrame:
         .agg(F.expr("min_by(raw_line, line_id) AS raw_line"))
         .withColumn("fields", field_count("raw_line"))
     )
-    names = [f"cell_{number}" for number in range(headers.selectExpr("max(fields)").first()[0] or 1)]
+    widest = headers.selectExpr("max(fields)").first()[0] or 1
+    names = [f"cell_{number}" for number in range(widest)]
 
     def one_row_per_cell(lines: DataFrame, *keep: str) -> DataFrame:
         cells = lines.select("file_name", *keep, text_cells("raw_line", names).alias("cells"))
         return cells.selectExpr("file_name", *keep, "posexplode(array(cells.*)) AS (index, cell)")
 
-    evidence = (
-        one_row_per_cell(_first_records(raw, records))
-        .where("cell IS NOT NULL")
-        .groupBy("file_name", "index")
-        .agg(
-            F.expr("count(*) AS filled_cells"),
-            *(F.count(typed_cell(F.col("cell"), name)).alias(f"{name}s") for name in CELL_FORMS),
-        )
-    )
-    narrowest = " ".join(f"WHEN {name}s THEN '{name}'" for name in CELL_FORMS)
+    sample = one_row_per_cell(_first_records(raw, records))
+    evidence = _narrowest_types(sample, ["file_name", "index"])
     return (
         one_row_per_cell(headers, "fields")
         .where("index < fields")
@@ -165,12 +180,23 @@ def infer_fields(raw: DataFrame, records: int = INFERENCE_RECORDS) -> DataFrame:
             "file_name",
             F.expr("index + 1 AS position"),
             snake_case(F.expr("coalesce(cell, '')")).alias("column_name"),
-            F.expr(f"CASE filled_cells {narrowest} ELSE 'string' END AS data_type"),
+            F.expr("coalesce(data_type, 'string') AS data_type"),
             F.expr("zeroifnull(filled_cells) AS filled_cells"),
         )
     )
 
 
+def _narrowest_types(cells: DataFrame, by: list[str], date_format: str | None = None) -> DataFrame:
+    """Per group, the number of `filled_cells` and the first `data_type` that fits them all."""
+    filled = F.count("cell")
+    fits = (
+        F.when(F.count(typed_cell(cells.cell, name, date_format)) == filled, name)
+        for name in CELL_FORMS
+    )
+    data_type = F.coalesce(*fits, F.lit("string")).alias("data_type")
+    return cells.where("cell IS NOT NULL").groupBy(*by).agg(filled.alias("filled_cells"), data_type)
+
+
 def _with_cells(raw: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     return raw.withColumn("cells", text_cells("raw_line", fields))
 
@@ -195,7 +221,7 @@ def _validate(
         if data_type != "string":
             reason = reason.when(_is_bad(name, data_type), f"{name} is not a {data_type}")
     checked = _with_cells(raw.where(_IS_RECORD), fields).withColumn("reason", reason)
-    rejected = checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "raw_line")
+    rejected = checked.dropna(subset="reason").select("file_name", "line_no", "reason", "raw_line")
     if strict and (first := rejected.orderBy("file_name", "line_no").first()):
         raise RejectedRecordError(f"{first.file_name}, line {first.line_no}: {first.reason}")
     accepted = checked.where("reason IS NULL").select(
@@ -209,7 +235,7 @@ def _first_records(raw: DataFrame, count: int) -> DataFrame:
 
     Records are counted in stretches of doubling length. Only the stretches needed are ranked.
     """
-    records = raw.where(_IS_RECORD).withColumn("stretch", F.expr("floor(log2(greatest(line_no, 1)))"))
+    records = raw.where(_IS_RECORD).selectExpr("*", "floor(log2(greatest(line_no, 1))) AS stretch")
     in_file = Window.partitionBy("file_name")
     needed = (
         records.groupBy("file_name", "stretch")
@@ -226,7 +252,7 @@ def _first_records(raw: DataFrame, count: int) -> DataFrame:
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of text files. Large files stay split into blocks, and no text is shuffled."""
+    """Number the lines of text files. Large files stay split into blocks; no text is shuffled."""
     block = ["file_path", "block_start"]
     lines = materialize(
         text.selectExpr(

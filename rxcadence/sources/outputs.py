@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxcadence.sources.tables import read_table, table_path
+from rxcadence.sources.tables import ORDER_TABLES, OrderData
+from rxcadence.sources.versions import current_version, write_version
 from rxcadence.sources.workspace import fresh_path
 
 log = logging.getLogger(__name__)
@@ -21,30 +23,48 @@ CSV_OPTIONS = {
 
 
 class OutputFolder:
-    """Each output is a named subfolder. A rerun replaces that output and touches nothing else.
+    """Each output is a named subfolder, in which a rerun's version replaces the one before.
 
-    Without a `path`, the job gets a new folder of its own in the shared workspace.
+    The folder is created if it is missing. Without a `path`, the job gets a new one of its own in
+    the shared workspace.
     """
 
     def __init__(self, spark: SparkSession, path: str | None, job: str = "job"):
         self.spark = spark
         self.root = str(path).rstrip("/") if path else fresh_path(spark, job)
-        log.info("The outputs of %s are in %s", job, self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def write(self, name: str, save: Callable[[str], None]) -> str:
+        """Replace an output by what `save` writes to the path it is given. Returns that path."""
+        path = write_version(self.spark, self.path(name), save)
+        log.info("Saved %s in %s", name, path)
+        return path
+
+    def has(self, name: str) -> bool:
+        return current_version(self.spark, self.path(name)) is not None
+
+    def current(self, name: str) -> str:
+        """The path of an output's current version."""
+        path = current_version(self.spark, self.path(name))
+        if path is None:
+            raise FileNotFoundError(f"{self.root} has no complete output named {name}")
+        return path
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save `rows` in the layout of an input table and return what was saved."""
-        path = table_path(self.root, name)
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Save `rows` as Parquet and return what was saved."""
+        return self.spark.read.schema(rows.schema).parquet(self.write(name, rows.write.parquet))
 
     def read_table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.spark.read.parquet(self.current(name))
+
+    def write_order_data(self, data: OrderData) -> OrderData:
+        """Save the three order tables, so that this folder can be the input of other jobs."""
+        return OrderData(*map(self.write_table, ORDER_TABLES, data))
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
+        self.write(name, rows.write.options(**CSV_OPTIONS).csv)
 
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Save a few rows for people to read, such as a model's metrics, as a single CSV file."""
@@ -52,11 +72,15 @@ class OutputFolder:
 
     def write_splits(self, rows: DataFrame) -> None:
         """Save one CSV output per value of `split` in a single pass, and their schema."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.options(**CSV_OPTIONS).partitionBy("split").csv(self.path("splits"))
-        self.write_table("splits_schema", rows.where("false"))
+
+        def save(path: str) -> None:
+            rows.write.options(**CSV_OPTIONS).partitionBy("split").csv(f"{path}/sets")
+            rows.where("false").write.parquet(f"{path}/schema")
+
+        self.write("splits", save)
 
     def read_splits(self) -> DataFrame:
         """Load the saved splits with their types. A filter on `split` reads only that output."""
-        reader = self.spark.read.schema(self.read_table("splits_schema").schema)
-        return reader.options(**CSV_OPTIONS, mode="FAILFAST").csv(self.path("splits"))
+        path = self.current("splits")
+        reader = self.spark.read.schema(self.spark.read.parquet(f"{path}/schema").schema)
+        return reader.options(**CSV_OPTIONS, mode="FAILFAST").csv(f"{path}/sets")

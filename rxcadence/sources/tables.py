@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxcadence.sources.versions import current_version
+from rxcadence.sources.workspace import matching_paths
+
+ORDER_TABLES = ("order_lines", "articles", "molecules")
+
 
 class OrderData(NamedTuple):
     """Order lines with the two master tables that describe their products."""
@@ -24,16 +29,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read the file or folder `<name>.parquet`, or else what a job saved there under that name."""
+    path = table_path(data_dir, name)
+    if not matching_paths(spark, path):
+        path = current_version(spark, f"{data_dir}/{name}") or path
+    return spark.read.parquet(path)
 
 
 def read_order_data(spark: SparkSession, data_dir: str) -> OrderData:
-    return OrderData(
-        lines=read_table(spark, data_dir, "order_lines"),
-        articles=read_table(spark, data_dir, "articles"),
-        molecules=read_table(spark, data_dir, "molecules"),
-    )
+    return OrderData(*(read_table(spark, data_dir, name) for name in ORDER_TABLES))
 
 
 def stream_table(

@@ -29,7 +29,8 @@ _PROFILE_SCHEMA = (
     "cust_no bigint, first_order_date date, last_order_date date, unique_products bigint,"
     " most_purchased_product array<string>, avg_mixed_dot double, std_mixed_dot double,"
     " avg_days_between_orders double, overall_adherence_score double,"
-    " unique_therapeutic_classes bigint, total_products_bought bigint, product_affinity_score double"
+    " unique_therapeutic_classes bigint, total_products_bought bigint,"
+    " product_affinity_score double"
 )
 
 
@@ -57,7 +58,7 @@ class ProfileStore:
         if load in applied:
             return
         if applied and load < applied[-1]:
-            raise ValueError(f"load {load} comes before load {applied[-1]}, which is applied already")
+            raise ValueError(f"load {load} comes before load {applied[-1]}, which is applied")
         with scratch_scope(lines.sparkSession):
             arrived = self.history.add(load, purchases(enrich(lines, self.catalog)))
             self.counts.add(load, supply_counts(arrived))

@@ -1,4 +1,4 @@
-"""Judge refills as order lines arrive, and correct verdicts when a late line fills a gap.
+"""Flag refills as order lines arrive, and correct verdicts when a late line fills a gap.
 
 A line may be late by any amount, so whole histories must stay at hand. They are kept in a stored
 table rather than in per-customer stream state, which one very large customer would overflow.
@@ -52,7 +52,8 @@ def stream_refill_adherence(
     data = read_order_data(spark, data_dir)
     catalog = product_catalog(data.articles, data.molecules)
     supply = supply or typical_supply(purchases(enrich(data.lines, catalog)))
-    stream = purchases(enrich(stream_table(spark, data_dir, "order_lines", files_per_batch), catalog))
+    lines = stream_table(spark, data_dir, "order_lines", files_per_batch)
+    stream = purchases(enrich(lines, catalog))
     history = AppendTable(output, "refill_history", stream.schema)
     verdicts = UpsertTable(output, "refill_adherence", REFILL_SCHEMA, ROW_KEY)
 

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,13 @@ def assert_same_rows(
             assert _is_close(found[name], value, tolerance), f"{name}: {found} != {wanted}"
 
 
+def pairwise_auc(labels, scores) -> float | None:
+    """The ROC AUC by its definition, from all pairs of an active and another row."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    differences = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(differences).mean() + 1) / 2) if differences.size else None
+
+
 def _plain(data_type: pa.DataType):
     if pa.types.is_list(data_type):
         return [_plain(data_type.value_type)]
