@@ -48,6 +48,7 @@ def array_of(names: Iterable[str], data_type: str = "double") -> str:
     return f"CAST(array({', '.join(quoted(names))}) AS array<{data_type}>)"
 
 
-def names_array(names: Iterable[str]) -> str:
-    """SQL for the names themselves as an array of text."""
-    return f"CAST(array({', '.join(map(repr, names))}) AS array<string>)"
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for a literal array of texts. They are written in hex, so none needs escaping."""
+    literals = (f"X'{text.encode().hex()}'" for text in texts)
+    return f"CAST(array({', '.join(literals)}) AS array<string>)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from rxcadence.columns import array_of
 from rxcadence.session import ship_package
 
+BLOCK_ROWS = 65_536
+
 
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """A batch of feature arrays as a matrix with one contiguous row per feature."""
@@ -25,7 +28,7 @@ def matrix_column(
     function: Callable[[np.ndarray], np.ndarray],
     result_type: str,
 ) -> Column:
-    """A column that `function` computes from the features-by-rows matrix of each batch.
+    """A column that `function` computes from the features-by-rows matrix of each block.
 
     It returns a vector for `result_type` "double", or a matrix of the same layout for
     "array<double>".
@@ -33,11 +36,47 @@ def matrix_column(
     ship_package(spark)
     width = len(features)
 
-    def apply(vectors: pa.Array) -> pa.Array:
-        result = function(as_matrix(vectors, width))
-        if result.ndim == 1:
-            return pa.array(result)
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(result)
-        return pa.ListArray.from_arrays(offsets, result.T.ravel())
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for result in map(function, _blocks(batches, width)):
+            if result.ndim == 1:
+                yield pa.array(result)
+            else:
+                offsets = np.arange(result.shape[1] + 1, dtype=np.int32) * len(result)
+                yield pa.ListArray.from_arrays(offsets, result.T.ravel())
 
     return F.arrow_udf(apply, result_type)(F.expr(array_of(features)))
+
+
+def matrix_total(
+    rows: DataFrame,
+    features: Sequence[str],
+    function: Callable[[np.ndarray], np.ndarray],
+    size: int,
+) -> np.ndarray:
+    """The sum of `function`, a vector of `size` numbers, over the matrices of all rows.
+
+    Each task adds up its own blocks, and Spark merges the tasks' sums cell by cell.
+    """
+    ship_package(rows.sparkSession)
+    width = len(features)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(function, _blocks((batch[0] for batch in batches), width)), np.zeros(size))
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "amount": total[cells]})
+
+    parts = rows.selectExpr(array_of(features)).mapInArrow(add_up, "cell bigint, amount double")
+    cells, amounts = parts.groupBy("cell").sum("amount").toArrow().columns
+    return np.bincount(cells, amounts, size).astype(float)
+
+
+def _blocks(batches: Iterator[pa.ListArray], width: int) -> Iterator[np.ndarray]:
+    """Join Spark's batches into matrices large enough to be worth a walk through a model."""
+    waiting: list[np.ndarray] = []
+    for batch in batches:
+        waiting.append(as_matrix(batch, width))
+        if sum(matrix.shape[1] for matrix in waiting) >= BLOCK_ROWS:
+            yield np.hstack(waiting)
+            waiting = []
+    if waiting:
+        yield np.hstack(waiting)

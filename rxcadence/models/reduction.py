@@ -6,14 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxcadence.columns import array_of
-from rxcadence.models.matrices import matrix_column
+from rxcadence.models.matrices import matrix_column, matrix_total
 from rxcadence.operators.ordering import TIE_TOLERANCE
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import small_table
@@ -33,13 +30,13 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
         """Learn means and population deviations in one pass."""
-        if rows.isEmpty():
-            return cls(features, np.zeros(len(features)), np.zeros(len(features)))
-        vector = array_to_vector(F.expr(array_of(features)))
-        summary = Summarizer.metrics("count", "mean", "variance").summary(vector)
-        count, means, sample_variances = rows.select(summary).first()[0]
-        means = means.toArray()
-        deviations = np.sqrt(sample_variances.toArray() * (count - 1) / count)
+        return cls.from_moments(features, *_moments(rows, features))
+
+    @classmethod
+    def from_moments(
+        cls, features: Sequence[str], means: np.ndarray, covariance: np.ndarray
+    ) -> Scaling:
+        deviations = np.sqrt(covariance.diagonal().clip(min=0))
         varies = deviations > _ROUNDING_NOISE * np.maximum(1, np.abs(means))
         return cls(features, means, varies / np.where(varies, deviations, 1))
 
@@ -61,16 +58,14 @@ class Components:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Components:
         """Find all components of the standardized features. The largest loading is positive."""
-        scaling = Scaling.fit(rows, features)
-        if not scaling.factors.any():
-            return cls(scaling, np.eye(len(features)), np.zeros(len(features)))
-        vectors = rows.select(array_to_vector(scaling.column()).alias("vector"))
-        fitted = PCA(k=len(features), inputCol="vector", outputCol="scores").fit(vectors)
-        loadings = fitted.pc.toArray().T
+        means, covariance = _moments(rows, features)
+        scaling = Scaling.from_moments(features, means, covariance)
+        variances, vectors = np.linalg.eigh(covariance * np.outer(scaling.factors, scaling.factors))
+        variances, loadings = variances[::-1].clip(min=0), vectors.T[::-1]
         sizes = np.abs(loadings)
         leaders = (sizes >= sizes.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1)
         signs = np.sign(loadings[np.arange(len(loadings)), leaders])
-        return cls(scaling, loadings * signs[:, None], fitted.explainedVariance.toArray())
+        return cls(scaling, loadings * signs[:, None], variances / (variances.sum() or 1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Components:
@@ -128,3 +123,23 @@ class Components:
             for feature, weight in zip(self.scaling.features, weights)
         )
         return small_table(spark, rows, "component int, feature string, weight double")
+
+
+def _moments(rows: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the population covariance matrix, from a single pass over the rows.
+
+    Products are summed around one of the rows, so that large values such as product numbers do
+    not swamp their own spread.
+    """
+    width = len(features) + 1
+    some_row = rows.selectExpr(array_of(features)).first()
+    origin = np.array(some_row[0]) if some_row else np.zeros(len(features))
+
+    def products(matrix: np.ndarray) -> np.ndarray:
+        with_ones = np.vstack([np.ones(matrix.shape[1]), matrix - origin[:, None]])
+        return (with_ones @ with_ones.T).ravel()
+
+    sums = matrix_total(rows, features, products, width * width).reshape(width, width)
+    averages = sums / max(sums[0, 0], 1)
+    shift = averages[0, 1:]
+    return origin + shift, averages[1:, 1:] - np.outer(shift, shift)

@@ -13,35 +13,45 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxcadence.columns import array_of, names_array, quoted
-from rxcadence.models.matrices import as_matrix, matrix_column
+from rxcadence.columns import array_of, quoted, text_array
+from rxcadence.models.matrices import matrix_column, matrix_total
 from rxcadence.models.trees import LEAF, Ensemble, Tree
 from rxcadence.operators.ordering import with_tolerant_rank
-from rxcadence.session import ship_package
 from rxcadence.sources.workspace import materialize
 
 # Tasks hold one number per leaf and pattern. A model with more is explained in several passes.
 PATTERNS_PER_PASS = 2**24
 
 
-class _Path(NamedTuple):
-    """A leaf's value, and per feature on its path the interval and the share of cover within it."""
+@dataclass
+class _Leaf:
+    """`intervals` gives each feature on the path its bounds and the share of cover within them.
+
+    `chances` tells for each set of these features, as a bit pattern, how likely all of them fit.
+    """
 
     value: float
     intervals: dict[int, tuple[float, float, float]]
+    chances: np.ndarray | None = None
+
+    @property
+    def pattern_count(self) -> int:
+        return 1 << len(self.intervals)
 
     def patterns(self, matrix: np.ndarray) -> np.ndarray:
-        pattern = np.zeros(matrix.shape[1], np.uint32)
+        pattern = np.zeros(matrix.shape[1], np.intp)
         for bit, (feature, (low, high, _)) in enumerate(self.intervals.items()):
-            pattern += ((low <= matrix[feature]) & (matrix[feature] < high)) * np.uint32(1 << bit)
-        return pattern.astype(np.intp)
+            pattern += ((low <= matrix[feature]) & (matrix[feature] < high)) << bit
+        return pattern
+
+
+_Trees = list[tuple[Tree, list[_Leaf]]]
 
 
 def explain(
@@ -54,22 +64,25 @@ def explain(
     """Split each row's margin into `base_value` and one `attribution` per `feature`.
 
     Absent features follow the `background` rows, or without them the trees' training cover. With
-    `only`, just that feature's attributions are worked out; all features still count as players.
+    `only`, just that feature's attributions are returned; all features still count as players.
     """
     features = list(model.features)
     if only is not None and only not in features:
         raise ValueError(f"the model has no feature {only!r}")
     names = features if only is None else [only]
-    wanted = {features.index(name): place for place, name in enumerate(names)}
+    wanted = [features.index(name) for name in names]
 
     rows, base_value = rows.selectExpr(*quoted(dict.fromkeys([*keys, *features]))), 0.0
-    for number, paths in enumerate(_passes(model)):
+    for number, trees in enumerate(_passes(model)):
+        leaves = [leaf for _, leaves in trees for leaf in leaves]
         if background is None:
-            chances = [_cover_chances(path) for path in paths]
+            chances = map(_cover_chances, leaves)
         else:
-            chances = _background_chances(paths, features, background)
-        base_value += math.fsum(path.value * chance[-1] for path, chance in zip(paths, chances))
-        compute = functools.partial(_attributions, paths, chances, wanted)
+            chances = _background_chances(trees, features, background)
+        for leaf, leaf_chances in zip(leaves, chances):
+            leaf.chances = leaf_chances
+        base_value += math.fsum(leaf.value * leaf.chances[-1] for leaf in leaves)
+        compute = functools.partial(_attributions, trees, wanted)
         shares = matrix_column(rows.sparkSession, features, compute, "array<double>")
         if number:
             rows, shares = materialize(rows), F.zip_with("_shares", shares, lambda a, b: a + b)
@@ -78,7 +91,7 @@ def explain(
     per_row = rows.selectExpr(*keys, f"{array_of(names)} AS inputs", "_shares")
     return per_row.selectExpr(*keys, "inputs", "posexplode(_shares) AS (place, share)").selectExpr(
         *keys,
-        f"{names_array(names)}[place] AS feature",
+        f"{text_array(names)}[place] AS feature",
         "inputs[place] AS feature_value",
         "share AS attribution",
         f"{base_value!r}D AS base_value",
@@ -95,41 +108,41 @@ def summarize_attributions(explained: DataFrame) -> DataFrame:
     return ranked.select("feature", "feature_rank", "mean_abs_attribution", "mean_attribution")
 
 
-def _attributions(
-    paths: list[_Path], chances: list[np.ndarray], wanted: dict[int, int], matrix: np.ndarray
-) -> np.ndarray:
+def _attributions(trees: _Trees, wanted: list[int], matrix: np.ndarray) -> np.ndarray:
     result = np.zeros((len(wanted), matrix.shape[1]))
-    for path, chance in zip(paths, chances):
-        if wanted.keys().isdisjoint(path.intervals):
-            continue
-        # Reversing the chances turns each set of features into the set of all others.
-        worths = path.value * chance[::-1]
-        by_pattern = _subset_sums(_shapley_weights(len(path.intervals)) * worths)
-        patterns = path.patterns(matrix)
-        for feature, shares in zip(path.intervals, by_pattern):
-            if feature in wanted:
-                result[wanted[feature]] += shares.take(patterns)
+    for tree, leaves in trees:
+        distinct, group = tree.alike_rows(matrix)
+        per_group = np.zeros(distinct.shape)
+        for leaf in leaves:
+            # Reversing the chances turns each set of features into the set of all others.
+            worths = leaf.value * leaf.chances[::-1]
+            by_pattern = _subset_sums(_shapley_weights(len(leaf.intervals)) * worths)
+            per_group[list(leaf.intervals)] += by_pattern.take(leaf.patterns(distinct), axis=1)
+        for total, shares in zip(result, per_group[wanted]):
+            if shares.any():
+                total += shares.take(group)
     return result
 
 
-def _passes(model: Ensemble) -> Iterator[list[_Path]]:
-    paths, patterns = [], 0
-    for path in (path for tree in model.trees for path in _paths(tree)):
+def _passes(model: Ensemble) -> Iterator[_Trees]:
+    trees, patterns = [], 0
+    for tree in model.trees:
         if patterns >= PATTERNS_PER_PASS:
-            yield paths
-            paths, patterns = [], 0
-        paths.append(path)
-        patterns += 1 << len(path.intervals)
-    yield paths
+            yield trees
+            trees, patterns = [], 0
+        leaves = list(_leaves(tree))
+        trees.append((tree, leaves))
+        patterns += sum(leaf.pattern_count for leaf in leaves)
+    yield trees
 
 
-def _paths(tree: Tree) -> Iterator[_Path]:
+def _leaves(tree: Tree) -> Iterator[_Leaf]:
     pending = [(0, {})]
     while pending:
         node, intervals = pending.pop()
         feature, threshold = int(tree.feature[node]), float(tree.threshold[node])
         if feature == LEAF:
-            yield _Path(float(tree.value[node]), intervals)
+            yield _Leaf(float(tree.value[node]), intervals)
             continue
         low, high, share = intervals.get(feature, (-math.inf, math.inf, 1.0))
         sides = ((low, min(high, threshold)), (max(low, threshold), high))
@@ -138,41 +151,31 @@ def _paths(tree: Tree) -> Iterator[_Path]:
             pending.append((child, intervals | {feature: (*bounds, within)}))
 
 
-def _cover_chances(path: _Path) -> np.ndarray:
-    """For each set of the path's features, as a bit pattern, the chance that all of them fit."""
+def _cover_chances(leaf: _Leaf) -> np.ndarray:
     chances = np.ones(1)
-    for _, _, share in path.intervals.values():
+    for _, _, share in leaf.intervals.values():
         chances = np.concatenate([chances, chances * share])
     return chances
 
 
 def _background_chances(
-    paths: list[_Path], features: list[str], background: DataFrame
-) -> list[np.ndarray]:
-    """Like `_cover_chances`, as shares of the background rows."""
-    ship_package(background.sparkSession)
-    starts = np.cumsum([0, *(1 << len(path.intervals) for path in paths)])
-
-    def count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(starts[-1], np.int64)
-        for batch in batches:
-            matrix = as_matrix(batch[0], len(features))
-            for path, start, end in zip(paths, starts, starts[1:]):
-                counts[start:end] += np.bincount(path.patterns(matrix), minlength=end - start)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": seen, "rows": counts[seen]})
-
-    counted = (
-        background.selectExpr(array_of(features))
-        .mapInArrow(count_patterns, "cell bigint, rows bigint")
-        .groupBy("cell")
-        .agg(F.sum("rows").alias("rows"))
-        .toArrow()
-    )
-    counts = np.zeros(starts[-1])
-    counts[counted["cell"].to_numpy()] = counted["rows"].to_numpy()
-    per_path = (counts[start:end] for start, end in zip(starts, starts[1:]))
-    return [_subset_sums(rows[None, ::-1])[0, ::-1] / max(rows.sum(), 1) for rows in per_path]
+    trees: _Trees, features: list[str], background: DataFrame
+) -> Iterator[np.ndarray]:
+    sizes = [leaf.pattern_count for _, leaves in trees for leaf in leaves]
+
+    def count_patterns(matrix: np.ndarray) -> np.ndarray:
+        counts = [np.zeros(0)]
+        for tree, leaves in trees:
+            distinct, group = tree.alike_rows(matrix)
+            members = np.bincount(group)
+            for leaf in leaves:
+                counts.append(np.bincount(leaf.patterns(distinct), members, leaf.pattern_count))
+        return np.concatenate(counts)
+
+    counted = matrix_total(background, features, count_patterns, sum(sizes))
+    for rows in np.split(counted, np.cumsum(sizes[:-1], dtype=int)):
+        # A row fits a set of features if its pattern is a superset of it.
+        yield _subset_sums(rows[None, ::-1])[0, ::-1] / max(rows.sum(), 1)
 
 
 @functools.cache

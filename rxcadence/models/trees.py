@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,19 @@ class Tree(NamedTuple):
             node = self.children.take(node + node + goes_right)
         return node
 
+    def alike_rows(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Group rows that no split tells apart. Returns one row per group, and each row's group."""
+        group = np.zeros(matrix.shape[1], np.int64)
+        splits = np.flatnonzero(self.feature != LEAF)
+        for first in range(0, len(splits), 32):
+            sides = np.zeros(len(group), np.uint32)
+            for node in splits[first : first + 32]:
+                sides += sides + (matrix[self.feature[node]] >= self.threshold[node])
+            group = pd.factorize(group << 32 | sides)[0]
+        members = np.zeros(group.max(initial=-1) + 1, np.intp)
+        members[group] = np.arange(len(group))
+        return matrix.take(members, axis=1), group
+
     def rolled_up(self, per_leaf: np.ndarray) -> np.ndarray:
         """Extend sums over the leaves to all nodes. Children must follow their parents."""
         sums, children = per_leaf.tolist(), self.children.tolist()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rxcadence.columns import COMPLAINT_PREFIX, array_of, names_array
+from rxcadence.columns import COMPLAINT_PREFIX, array_of, text_array
 from rxcadence.functions.names import UNKNOWN
 from rxcadence.operators.features import columns_of_type
 from rxcadence.operators.ordering import with_group_position
@@ -19,6 +21,8 @@ from rxcadence.sources.tables import small_table
 
 # What one value takes in an in-memory index, beyond its text.
 _BYTES_PER_ENTRY = 128
+# Up to this many values, searching a literal array is quicker than an index.
+_LITERALS = 16
 
 
 def category_columns(rows: DataFrame) -> list[str]:
@@ -33,7 +37,7 @@ def category_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         cells.selectExpr("place", f"coalesce(value, '{UNKNOWN}') AS value")
         .distinct()
-        .selectExpr(f"{names_array(columns)}[place] AS column_name", "value")
+        .selectExpr(f"{text_array(columns)}[place] AS column_name", "value")
     )
 
 
@@ -97,59 +101,72 @@ class CategoryCodes:
         """Encode the learned columns of `rows` in place and leave all others unchanged.
 
         An unseen value gets its column's spare code, the number of learned values. With `strict`
-        it stops the job instead. The smallest vocabularies are looked up in memory, as many as
-        fit the broadcast limit together. Each of the others is joined.
+        it stops the job instead.
+
+        A join per column would copy each wide row dozens of times. So tiny vocabularies become
+        literals, others are looked up together in Arrow batches, and only those that exceed the
+        broadcast limit are joined.
         """
-        columns = [name for name in self.columns if name in rows.columns]
-        spare, in_memory = self._measure(columns)
-        coded = rows.selectExpr(
-            "*", *(f"coalesce(string(`{name}`), '{UNKNOWN}') AS `{name}_text`" for name in columns)
-        )
-        if in_memory:
-            coded = self._indexer(in_memory).transform(coded)
-        for name in (name for name in columns if name not in in_memory):
-            vocabulary = self.table.where(F.col("column_name") == name).selectExpr(
-                f"value AS `{name}_text`", f"code AS `{name}_index`"
-            )
-            coded = Lookup(vocabulary, [f"{name}_text"]).attach(coded, "left", salt_by=salt_by)
-
-        def final(name: str) -> str:
-            if name not in spare:
-                return f"`{name}`"
-            failure = f"raise_error(concat('unseen value in {name}: ', `{name}_text`))"
-            unseen = failure if strict else f"{spare[name]}L"
-            index = f"`{name}_index`"
-            return f"if({index} < {spare[name]}, bigint({index}), {unseen}) AS `{name}`"
-
-        return coded.selectExpr(*map(final, rows.columns))
-
-    def _measure(self, columns: list[str]) -> tuple[dict[str, int], list[str]]:
-        """Each column's number of values, and the columns that fit into memory together."""
-        sizes = self.table.groupBy("column_name").agg(
+        present = rows.columns
+        sizes, in_memory = self._load([name for name in self.columns if name in present])
+        texts = {name: f"coalesce(string(`{name}`), '{UNKNOWN}')" for name in sizes}
+        batched = {name: values for name, values in in_memory.items() if len(values) > _LITERALS}
+        if batched:
+            cells = F.expr(f"array({', '.join(map(texts.get, batched))})")
+            rows = rows.withColumn("_codes", _batch_lookup(list(batched.values()))(cells))
+
+        encoded = {}
+        for name, text in texts.items():
+            if name in batched:
+                code = f"nullif(_codes[{list(batched).index(name)}], -1)"
+            elif name in in_memory:
+                values = text_array(in_memory[name].tolist())
+                code = f"nullif(array_position({values}, {text}), 0) - 1"
+            else:
+                code = f"`_code_{name}`"
+                entries = self.table.where(F.col("column_name") == name)
+                lookup = Lookup(entries.selectExpr("value AS _text", f"code AS {code}"), ["_text"])
+                keyed = rows.withColumn("_text", F.expr(text))
+                rows = lookup.attach(keyed, "left", salt_by=salt_by)
+            failure = f"raise_error(concat('unseen value in {name}: ', {text}))"
+            encoded[name] = f"coalesce({code}, {failure if strict else sizes[name]}) AS `{name}`"
+        return rows.selectExpr(*(encoded.get(name, f"`{name}`") for name in present))
+
+    def _load(self, columns: list[str]) -> tuple[dict[str, int], dict[str, pa.Array]]:
+        """Each column's number of values, and the smallest vocabularies that fit the limit."""
+        measured = self.table.groupBy("column_name").agg(
             F.expr("count(*) AS entries"),
             F.expr(f"sum(octet_length(value) + {_BYTES_PER_ENTRY}) AS bytes"),
         )
-        spare, in_memory = dict.fromkeys(columns, 0), []
+        sizes, fitting = dict.fromkeys(columns, 0), set(columns)
         room = broadcast_limit(self.table.sparkSession)
-        for size in sorted(sizes.collect(), key=lambda size: (size.bytes, size.column_name)):
-            if size.column_name in spare:
-                spare[size.column_name] = size.entries
+        for size in sorted(measured.collect(), key=lambda size: (size.bytes, size.column_name)):
+            if size.column_name in sizes:
+                sizes[size.column_name] = size.entries
                 room -= size.bytes
-                if room >= 0:
-                    in_memory.append(size.column_name)
-        return spare, in_memory
-
-    def _indexer(self, columns: list[str]):
-        values = self.table.selectExpr(
-            *(f"if(column_name = '{name}', value, NULL) AS `{name}_text`" for name in columns)
-        )
-        indexer = StringIndexer(
-            inputCols=values.columns,
-            outputCols=[f"{name}_index" for name in columns],
-            stringOrderType="alphabetAsc",
-            handleInvalid="keep",
-        )
-        return indexer.fit(values)
+                if room < 0:
+                    fitting.remove(size.column_name)
+        wanted = self.table.where(f"array_contains({text_array(sorted(fitting))}, column_name)")
+        entries = wanted.toArrow().sort_by("code")
+        return sizes, {
+            name: entries.filter(pc.field("column_name") == name)["value"].combine_chunks()
+            for name in sorted(fitting)
+        }
+
+
+def _batch_lookup(vocabularies: list[pa.Array]):
+    """A function from an array of texts, one per vocabulary, to their codes; -1 if unseen."""
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        cells = texts.flatten()
+        starts = np.arange(len(texts) + 1, dtype=np.int32) * len(vocabularies)
+        codes = [
+            pc.index_in(cells.take(starts[:-1] + place), values).fill_null(-1)
+            for place, values in enumerate(vocabularies)
+        ]
+        return pa.ListArray.from_arrays(starts, np.column_stack(codes).astype(np.int64).ravel())
+
+    return F.arrow_udf(look_up, "array<bigint>")
 
 
 def _column_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:

@@ -108,7 +108,7 @@ def test_attributions_are_exact(model, rows, trees, records, background_size):
 
 def test_a_large_model_is_explained_in_several_passes(model, rows, monkeypatch):
     at_once = shapley.explain(model, rows, ["id"], rows)
-    monkeypatch.setattr(shapley, "PATTERNS_PER_PASS", 100)
+    monkeypatch.setattr(shapley, "PATTERNS_PER_PASS", 20)
     assert_same_rows(shapley.explain(model, rows, ["id"], rows), at_once)
 
 
