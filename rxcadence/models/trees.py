@@ -35,15 +35,20 @@ class Tree(NamedTuple):
     gain: np.ndarray | None = None
     cover: np.ndarray | None = None
 
-    def leaves_of(self, matrix: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    def leaves_of(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf of each row of a features-by-rows matrix. Below the threshold means left."""
-        rows = np.arange(matrix.shape[1])
-        node = np.zeros_like(rows) if start is None else start
-        offset = self.feature * len(rows)
-        while (cell := offset.take(node)).max(initial=-1) >= 0:
-            goes_right = matrix.take(cell + rows) >= self.threshold.take(node)
-            node = self.children.take(node + node + goes_right)
-        return node
+        features, thresholds, children = (column.tolist() for column in self[:3])
+        numbers = np.arange(len(features), dtype=np.min_scalar_type(len(features)))
+
+        def reached_from(node: int) -> np.ndarray:
+            if features[node] == LEAF:
+                return numbers[node : node + 1]
+            left, right = map(reached_from, children[node])
+            # Arithmetic on narrow integers is several times quicker than gathering or np.where.
+            goes_right = matrix[features[node]] >= thresholds[node]
+            return left + goes_right.view(np.uint8) * (right - left)
+
+        return np.zeros(matrix.shape[1], np.intp) + reached_from(0)
 
     def alike_rows(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Group rows that no split tells apart. Returns one row per group, and each row's group."""

@@ -24,18 +24,20 @@ def product_catalog(articles: DataFrame, molecules: DataFrame) -> Lookup:
     return Lookup(rows, ["official_pharmacode"])
 
 
-def enrich(
-    lines: DataFrame, catalog: Lookup, class_column: str = "product_atc_ephmra"
-) -> DataFrame:
-    """One row per line and catalog match. Lines without a match or a drug class are lost."""
-    classified = lines.where(_HAS_CLASSES).withColumns(
+def classified(lines: DataFrame, class_column: str = "product_atc_ephmra") -> DataFrame:
+    """The lines that have both drug classes, with `product_atc` and a default DOT per unit."""
+    return lines.where(_HAS_CLASSES).withColumns(
         {
             "official_pharmacode": F.expr("bigint(official_pharmacode)"),
             "product_atc": F.substring(class_column, 1, CLASS_LENGTH),
             "product_dot_unit_pcg": F.expr("coalesce(product_dot_unit_pcg, 1D)"),
         }
     )
-    return catalog.attach(classified)
+
+
+def enrich(lines: DataFrame, catalog: Lookup) -> DataFrame:
+    """One row per line and catalog match. Lines without a match or a drug class are lost."""
+    return catalog.attach(classified(lines))
 
 
 def enrich_orders(data: OrderData) -> DataFrame:

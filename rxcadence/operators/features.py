@@ -12,10 +12,11 @@ from rxcadence.functions.names import NAME_KEYS
 from rxcadence.functions.refills import prevailing_trend, switch_scores
 from rxcadence.operators.adherence import HAS_PRODUCT, summarize_adherence, typical_supply
 from rxcadence.operators.customers import product_range, stored_history
-from rxcadence.operators.enrichment import purchases
+from rxcadence.operators.enrichment import classified, enrich, product_catalog, purchases
 from rxcadence.operators.history import mean_supply
 from rxcadence.operators.skew import Lookup
 from rxcadence.operators.trends import composite_trends, latest_date, trend_risk
+from rxcadence.sources.tables import OrderData
 
 # Null must stay null here: 0 idle days would label the customer as active.
 LABEL_SOURCE = "days_since_last_order"
@@ -29,22 +30,29 @@ class LineFeatures:
     along without a further join of the lines.
     """
 
-    def __init__(self, enriched: DataFrame, customer_facts: DataFrame | None = None):
-        bought = purchases(enriched)
+    def __init__(self, data: OrderData, customer_facts: DataFrame | None = None):
+        self._catalog = product_catalog(data.articles, data.molecules)
+        self._lines = classified(data.lines).where(f"cust_no IS NOT NULL AND {HAS_PRODUCT}")
+        bought = purchases(enrich(data.lines, self._catalog))
         supply = typical_supply(bought)
         history = stored_history(bought, supply)
-        self.lines = enriched.where(f"cust_no IS NOT NULL AND {HAS_PRODUCT}")
         self.refills = history.where(HAS_PRODUCT).selectExpr(
             *ROW_KEY, *CUSTOMER_PRODUCT, "mixed_dot", *PREVIOUS_PURCHASE, *VERDICT
         )
         self.summaries = Lookup(_summaries(history, supply, customer_facts), CUSTOMER_PRODUCT)
         self._measures = self.summaries.attach(self.refills).withColumns(switch_scores())
 
+    def enriched(self) -> DataFrame:
+        """The rows of the `table` without any features, and with names as they were typed."""
+        return self._catalog.attach(self._lines)
+
     def table(self) -> DataFrame:
         """All columns of the lines and all features, with 0 for null numbers and clean names."""
         measures = self._measures.drop(*CUSTOMER_PRODUCT, "mixed_dot")
-        wide = self.lines.join(measures, list(ROW_KEY))
-        return with_name_keys(zero_filled(wide, exempt=[LABEL_SOURCE]))
+        # Both sides grow with the data, and file sizes understate them: neither may be broadcast.
+        wide = self._lines.join(measures.hint("merge"), "line_id")
+        described = self._catalog.attach(wide, also_on=["match_no"])
+        return with_name_keys(zero_filled(described, exempt=[LABEL_SOURCE]))
 
     def select(self, columns: Sequence[str]) -> DataFrame:
         """Some columns of the `table`. The lines are not joined unless a column needs them."""

@@ -72,14 +72,16 @@ class Lookup:
         *,
         columns: Sequence[str] | None = None,
         rename: dict[str, str] | None = None,
+        also_on: Sequence[str] = (),
         salt_by: str = "line_id",
     ) -> DataFrame:
         """Join the table onto `rows`; `how` is inner, left, left_semi or left_anti.
 
         `columns` limits what is attached, and `rename` gives keys or columns the names they
-        have in the result. `salt_by` names a column of `rows` that varies within a heavy key.
+        have in the result. `also_on` adds join keys. `salt_by` names a column of `rows` that
+        varies within a heavy key.
         """
-        table, keys = self.table, self.keys
+        table, keys = self.table, [*self.keys, *also_on]
         if columns is not None:
             table = table.select(*keys, *columns)
         if rename:

@@ -15,7 +15,6 @@ from rxcadence.functions.names import NAME_KEYS
 from rxcadence.operators.cohorts import without_complaints
 from rxcadence.operators.customers import customer_labels
 from rxcadence.operators.encoding import CategoryCodes, category_columns, category_values
-from rxcadence.operators.enrichment import enrich_orders
 from rxcadence.operators.features import LABEL_SOURCE, LineFeatures, columns_of_type
 from rxcadence.operators.ordering import with_group_position
 from rxcadence.operators.splits import customer_split
@@ -124,13 +123,13 @@ def build_training_table(
     facts = customer_labels(data.lines).select("cust_no", LABEL)
     if customer_features is not None:
         facts = facts.join(customer_features, "cust_no", "left")
-    features = LineFeatures(without_complaints(enrich_orders(data)), facts)
+    features = LineFeatures(data._replace(lines=without_complaints(data.lines)), facts)
     added = {}
     if split:
         customers = materialize(features.summaries.table.select("cust_no").distinct())
         added["split"] = customer_split(customers)
     table = TrainingTable.of(features.table())
-    sources = [rows.withColumns(added) for rows in (features.lines, features.refills)]
+    sources = [rows.withColumns(added) for rows in (features.enriched(), features.refills)]
     values = _category_values([rows.where(learn_where) for rows in sources], table.categories)
     codes = CategoryCodes.from_values(values, table.categories, output)
     kept = table.rows.selectExpr(*quoted((*LABELLED_ROW, "transaction_dte", *table.features)))

@@ -1,4 +1,4 @@
-"""Jobs that start from the raw CSV exports."""
+"""Jobs that start from the raw CSV exports. They take their folder, or `ExportLocations`."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def scan_articles(
     spark: SparkSession, exports: Exports, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Parse the article master. Bad records are reported, or with `strict` stop the job."""
-    export = parse_articles(read_raw_lines(spark, _locate(exports).articles), strict)
+    export = parse_articles(read_raw_lines(spark, _locate(spark, exports).articles), strict)
     return _accepted(export, "articles", OutputFolder(spark, output_dir, "scan_articles"))
 
 
@@ -43,7 +43,7 @@ def scan_molecules(
     spark: SparkSession, exports: Exports, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Parse the molecule export. Bad records are reported, or with `strict` stop the job."""
-    export = parse_molecules(read_raw_lines(spark, _locate(exports).molecules), strict)
+    export = parse_molecules(read_raw_lines(spark, _locate(spark, exports).molecules), strict)
     return _accepted(export, "molecules", OutputFolder(spark, output_dir, "scan_molecules"))
 
 
@@ -61,8 +61,8 @@ def export_damage_report(spark: SparkSession, exports: Exports) -> DataFrame:
 
 def rejected_master_records(spark: SparkSession, exports: Exports) -> DataFrame:
     """The article and molecule records that the scans reject, with their place and the reason."""
-    articles = parse_articles(read_raw_lines(spark, _locate(exports).articles))
-    molecules = parse_molecules(read_raw_lines(spark, _locate(exports).molecules))
+    articles = parse_articles(read_raw_lines(spark, _locate(spark, exports).articles))
+    molecules = parse_molecules(read_raw_lines(spark, _locate(spark, exports).molecules))
     return articles.rejected.unionByName(molecules.rejected)
 
 
@@ -129,12 +129,14 @@ def preprocess_segment_exports(
     return output.write_table("customer_features", FEATURE_PRESETS[preset](bought))
 
 
-def _locate(exports: Exports) -> ExportLocations:
-    return exports if isinstance(exports, ExportLocations) else ExportLocations.under(exports)
+def _locate(spark: SparkSession, exports: Exports) -> ExportLocations:
+    if isinstance(exports, ExportLocations):
+        return exports
+    return ExportLocations.under(spark, exports)
 
 
 def _raw_orders(spark: SparkSession, exports: Exports) -> DataFrame:
-    return read_raw_lines(spark, _locate(exports).orders)
+    return read_raw_lines(spark, _locate(spark, exports).orders)
 
 
 def _accepted(export: ValidatedExport, name: str, output: OutputFolder) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rxcadence import columns
 from rxcadence.functions.refills import prevailing_trend
 from rxcadence.operators import adherence, trends
-from rxcadence.operators.enrichment import enrich_orders
 from rxcadence.operators.features import LineFeatures
 from rxcadence.operators.history import with_previous_purchase, with_switch_affinity
 from rxcadence.plans.lines import read_purchases
@@ -121,6 +120,6 @@ def dominant_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order lines with all features added, and return the main columns of that table."""
-    features = LineFeatures(enrich_orders(read_order_data(spark, data_dir))).table()
+    features = LineFeatures(read_order_data(spark, data_dir)).table()
     output = OutputFolder(spark, output_dir, "order_features")
     return output.write_table("order_features", features).selectExpr(*MAIN_FEATURES)

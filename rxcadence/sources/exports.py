@@ -19,7 +19,7 @@ from rxcadence.functions.names import snake_case
 from rxcadence.operators.ordering import with_running_totals
 from rxcadence.operators.skew import Lookup
 from rxcadence.sources.tables import small_table, table_path
-from rxcadence.sources.workspace import materialize
+from rxcadence.sources.workspace import matching_paths, materialize
 
 # The fields of each export, in the order in which they are written.
 ORDER_FIELDS = {
@@ -68,9 +68,17 @@ class ExportLocations(NamedTuple):
     molecules: str
 
     @classmethod
-    def under(cls, data_dir: str) -> ExportLocations:
-        names = ("order_csv", "article_csv", "molecule_csv")
-        return cls(*(table_path(data_dir, name) for name in names))
+    def under(cls, spark: SparkSession, folder: str) -> ExportLocations:
+        """The exports in one folder: each a table or a subfolder. Loose CSV files are orders."""
+
+        def locate(name: str) -> str:
+            places = (table_path(folder, name), f"{folder}/{name}")
+            return next((place for place in places if matching_paths(spark, place)), places[0])
+
+        orders, articles, molecules = map(locate, ("order_csv", "article_csv", "molecule_csv"))
+        if not matching_paths(spark, orders):
+            orders = f"{folder}/*.csv"
+        return cls(orders, articles, molecules)
 
 
 class RejectedRecordError(ValueError):

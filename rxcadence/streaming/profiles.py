@@ -91,7 +91,10 @@ def incremental_customer_profile(
     output_dir: str | None = None,
     first_before: datetime.date = datetime.date(2023, 11, 1),
 ) -> DataFrame:
-    """Apply all monthly loads that `output_dir` lacks, and return the stored profiles."""
+    """Apply all monthly loads that `output_dir` lacks, and return the stored profiles.
+
+    A month is applied only once, so its lines must all be there when the job first sees it.
+    """
     data = read_order_data(spark, data_dir)
     output = OutputFolder(spark, output_dir, "incremental_customer_profile")
     store = ProfileStore(output, product_catalog(data.articles, data.molecules))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxcadence.columns import HISTORY_ORDER, REFILL, ROW_KEY
-from rxcadence.operators.adherence import HAS_PRODUCT, typical_supply, with_verdicts
+from rxcadence.columns import HISTORY_ORDER, PRODUCT, REFILL, ROW_KEY
+from rxcadence.operators.adherence import HAS_PRODUCT, supply_counts, supply_stats, with_verdicts
 from rxcadence.operators.enrichment import enrich, product_catalog, purchases
 from rxcadence.operators.history import with_previous_purchase
 from rxcadence.operators.skew import Lookup
@@ -42,16 +42,18 @@ def stream_refill_adherence(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    supply: Lookup | None = None,
 ) -> DataFrame:
     """Upsert new and corrected refill verdicts batch by batch, and return the stored table.
 
-    The product medians stand still. They are `supply`, or else those of all lines present now.
+    The product medians stand still. They are those of the lines present at the first run.
     """
     output = OutputFolder(spark, output_dir, "stream_refill_adherence")
     data = read_order_data(spark, data_dir)
     catalog = product_catalog(data.articles, data.molecules)
-    supply = supply or typical_supply(purchases(enrich(data.lines, catalog)))
+    if not output.has("product_medians"):
+        counts = supply_counts(purchases(enrich(data.lines, catalog)))
+        output.write_table("product_medians", supply_stats(counts))
+    supply = Lookup(output.read_table("product_medians"), PRODUCT)
     lines = stream_table(spark, data_dir, "order_lines", files_per_batch)
     stream = purchases(enrich(lines, catalog))
     history = AppendTable(output, "refill_history", stream.schema)

@@ -133,6 +133,8 @@ def test_lines_of_files_that_are_read_in_blocks_keep_their_numbers(spark, rough_
     stored = load(rough_dir, "order_csv")
     assert_same_rows(raw.drop_columns("line_id"), stored.drop_columns("line_id"))
     assert sorted(raw["line_id"].to_pylist()) == list(range(1, stored.num_rows + 1))
+    expected = run_sql(exports_sql.ORDERS_SQL, rough_dir).drop_columns("line_id")
+    assert_same_rows(exports.scan_orders(spark, folder).drop("line_id"), expected)
 
 
 def test_loaded_exports_are_sorted_and_stored_with_their_rejects(spark, rough_dir, tmp_path):
