@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,6 +41,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release(blocks: RDD) -> None:
+    """Drop the cache and the checkpoint of an RDD that nothing will be computed from again."""
+    blocks.unpersist()
+    if written := blocks.getCheckpointFile():
+        file_system, location = _resolve(SparkSession.active(), written)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet scratch table, so that readers can prune and filter it."""
     return materialize_with_size(rows)[0]
