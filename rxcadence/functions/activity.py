@@ -7,8 +7,10 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Idle days up to which a customer is active, and beyond which they are inactive.
 ACTIVE_DAYS = 180
 INACTIVE_DAYS = 365
+# The probability from which a reorder is flagged, and the day on which idle days are counted.
 REORDER_PROBABILITY = 0.7
 DEFAULT_AS_OF = datetime.date(2024, 1, 1)
 

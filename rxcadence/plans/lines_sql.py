@@ -1,8 +1,10 @@
 """The results of the order line jobs, stated in DuckDB SQL."""
 
+from rxcadence.functions.names import LEGAL_FORMS
+
 _WORD = r"\pL\pM\p{Nd}\p{Pc}"
 _SPACE = r"\t-\r\x{85}\pZ"
-_LEGAL_FORMS = "ag|gmbh|sa|ltd|inc|co|corporation|llc|sarl|bv|kg|se|nv|plc|limited"
+_LEGAL_FORMS = "|".join(LEGAL_FORMS)
 _HISTORY_ORDER = "cust_no NULLS FIRST, transaction_dte NULLS FIRST, line_id"
 
 

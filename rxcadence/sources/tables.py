@@ -28,12 +28,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the file or folder `<name>.parquet`, or else what a job saved there under that name."""
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder `<name>.parquet`, or else what a job saved there under that name."""
     path = table_path(data_dir, name)
-    if not matching_paths(spark, path):
-        path = current_version(spark, f"{data_dir}/{name}") or path
-    return spark.read.parquet(path)
+    if matching_paths(spark, path):
+        return path
+    return current_version(spark, f"{data_dir}/{name}") or path
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(locate_table(spark, data_dir, name))
 
 
 def read_order_data(spark: SparkSession, data_dir: str) -> OrderData:
@@ -50,7 +54,8 @@ def stream_table(
     # By default the source ignores files stamped over a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # The source refuses the plain path of a single file, but takes a glob that matches only it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    folder, _, table = locate_table(spark, data_dir, name).rpartition("/")
+    return reader.parquet(f"{folder}/{{{table}}}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

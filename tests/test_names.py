@@ -1,9 +1,9 @@
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rxcadence.functions.names import company_key, product_key, snake_case
 from rxcadence.plans.lines_sql import company_key_sql, product_key_sql
-from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import small_table
 from tests.comparing import assert_same_rows, run_sql
 
@@ -59,9 +59,9 @@ PIECES = ["na", "NA", "ag", "Co", "x", "ü", "\u0301", "7", "$1", *" \t\n\u00a0_
 
 
 @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=100, unique=True))
-def test_keys_of_arbitrary_names_match_their_sql(spark, names):
-    output = OutputFolder(spark, None)
-    rows = output.write_table("names", small_table(spark, zip(names), "name string"))
+def test_keys_of_arbitrary_names_match_their_sql(spark, tmp_path, names):
+    rows = small_table(spark, zip(names), "name string")
+    pq.write_table(rows.toArrow(), tmp_path / "names.parquet")
     keys = rows.select("name", company_key("name").alias("c"), product_key("name").alias("p"))
     sql = f"SELECT name, {company_key_sql('name')} AS c, {product_key_sql('name')} AS p FROM names"
-    assert_same_rows(keys, run_sql(sql, output.root))
+    assert_same_rows(keys, run_sql(sql, tmp_path))
