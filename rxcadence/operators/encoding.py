@@ -47,7 +47,7 @@ def vocabulary_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Every task boils its rows down to one fixed-size sketch per column, so no value is shuffled.
     """
     per_column = (
-        f"struct('{name}' AS column_name, count_if(`{name}` IS NULL) AS nulls,"
+        f"struct('{name}' AS column_name, count(*) - count(`{name}`) AS nulls,"
         f" hll_sketch_agg(xxhash64(coalesce(`{name}`, '{UNKNOWN}')), 14) AS sketch)"
         for name in columns
     )

@@ -52,7 +52,7 @@ class LineFeatures:
         # Both sides grow with the data, and file sizes understate them: neither may be broadcast.
         wide = self._lines.join(measures.hint("merge"), "line_id")
         described = self._catalog.attach(wide, also_on=["match_no"])
-        return with_name_keys(zero_filled(described, exempt=[LABEL_SOURCE]))
+        return with_name_keys(zero_filled(described, exempt=[*ROW_KEY, LABEL_SOURCE]))
 
     def select(self, columns: Sequence[str]) -> DataFrame:
         """Some columns of the `table`. The lines are not joined unless a column needs them."""

@@ -25,11 +25,9 @@ from rxcadence.sources.workspace import materialize
 LABELLED_ROW = (*ROW_KEY, "cust_no", LABEL)
 SEQUENCE_CHUNK = 1_000
 
-# Keys, the label and what gives it away, and texts that only repeat other features.
-NOT_FEATURES = frozenset(
-    (*LABELLED_ROW, "split", "inactive_flag", LABEL_SOURCE, "days_since_prev")
-    + ("product_atc", "dominant_refill_trend")
-)
+_GIVE_LABEL_AWAY = ("inactive_flag", LABEL_SOURCE, "days_since_prev")
+_REPEAT_OTHER_FEATURES = ("product_atc", "dominant_refill_trend")
+NOT_FEATURES = frozenset((*LABELLED_ROW, "split", *_GIVE_LABEL_AWAY, *_REPEAT_OTHER_FEATURES))
 
 _PACKED_TYPES = {
     "category_codes": "bigint",
@@ -75,21 +73,25 @@ class TrainingTable:
         arrays = (f"{array_of(columns, kind)} AS {name}" for (name, kind), columns in kinds)
         return self.rows.selectExpr(*LABELLED_ROW, *arrays, *more_columns)
 
-    def assembled(self, *more_columns: str) -> DataFrame:
+    def assembled(self) -> DataFrame:
         """Keys and label, with all features in one array of doubles."""
-        vector = f"{array_of(self.features)} AS features"
-        return self.rows.selectExpr(*LABELLED_ROW, vector, *more_columns)
+        return self.rows.selectExpr(*LABELLED_ROW, f"{array_of(self.features)} AS features")
 
     def sequences(self, chunk_rows: int = SEQUENCE_CHUNK) -> DataFrame:
         """Each history as aligned lists, one per feature, continued every `chunk_rows` rows."""
         keys = self.rows.select("cust_no", *HISTORY_ORDER)
-        places = with_group_position(keys, ["cust_no"], HISTORY_ORDER).selectExpr(
-            *ROW_KEY, "position", f"int((position - 1) DIV {chunk_rows:d}) AS chunk_no"
+        # A line's matches are neighbours. Joining by line alone reuses the wide rows' partitioning.
+        starts = (
+            with_group_position(keys, ["cust_no"], HISTORY_ORDER)
+            .where("match_no = 1")
+            .selectExpr("line_id", "position - 1 AS rows_before")
         )
         step = f"struct(position, {', '.join((*ROW_KEY, *_PACKED_TYPES))})"
         return (
             self.packed()
-            .join(places, list(ROW_KEY))
+            .join(starts, "line_id")
+            .withColumn("position", F.expr("rows_before + match_no"))
+            .withColumn("chunk_no", F.expr(f"int((position - 1) DIV {chunk_rows:d})"))
             .groupBy("cust_no", "chunk_no", LABEL)
             .agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
             .selectExpr(
