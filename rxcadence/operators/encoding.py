@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rxcadence.columns import COMPLAINT_PREFIX, array_of, text_array
+from rxcadence.columns import COMPLAINT_PREFIX, array_of, quoted, text_array
 from rxcadence.functions.names import UNKNOWN
 from rxcadence.operators.features import columns_of_type
 from rxcadence.operators.ordering import with_group_position
 from rxcadence.operators.skew import Lookup, broadcast_limit
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import small_table
+from rxcadence.sources.workspace import materialize
 
 # What one value takes in an in-memory index, beyond its text.
 _BYTES_PER_ENTRY = 128
-# Up to this many values, searching a literal array is quicker than an index.
-_LITERALS = 16
+
+_Vocabularies = Mapping[str, Mapping[str, int]]
 
 
 def category_columns(rows: DataFrame) -> list[str]:
@@ -31,14 +31,15 @@ def category_columns(rows: DataFrame) -> list[str]:
     return [name for name in text_columns if not name.startswith(COMPLAINT_PREFIX)]
 
 
-def category_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct pairs of `column_name` and `value`, from one scan. Null counts as "Unknown"."""
-    cells = rows.selectExpr(f"posexplode({array_of(columns, 'string')}) AS (place, value)")
-    return (
-        cells.selectExpr("place", f"coalesce(value, '{UNKNOWN}') AS value")
-        .distinct()
-        .selectExpr(f"{text_array(columns)}[place] AS column_name", "value")
-    )
+def category_values(rows: DataFrame, columns: Sequence[str], *facts: Column) -> DataFrame:
+    """The distinct pairs of `column_name` and `value`, from one scan. Null counts as "Unknown".
+
+    `facts` are aggregates over the rows in which a value occurs.
+    """
+    cells = rows.selectExpr("*", f"posexplode({array_of(columns, 'string')}) AS (_place, _cell)")
+    pair = ("_place", F.expr(f"coalesce(_cell, '{UNKNOWN}') AS value"))
+    values = cells.groupBy(*pair).agg(*facts) if facts else cells.select(*pair).distinct()
+    return values.selectExpr(f"{text_array(columns)}[_place] AS column_name", "*").drop("_place")
 
 
 def vocabulary_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -97,76 +98,92 @@ class CategoryCodes:
         columns = [row.column_name for row in saved.read_table("category_columns").collect()]
         return cls(saved.read_table("category_codes"), columns)
 
+    def with_spellings(self, spellings: DataFrame) -> CategoryCodes:
+        """The same codes for raw texts, given each `spelling` of a `column_name` and `value`."""
+        coded = spellings.join(self.table, ["column_name", "value"])
+        table = materialize(coded.selectExpr("column_name", "spelling AS value", "code"))
+        return CategoryCodes(table, self.columns)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The values in `rows` that have no code of their own, each with its `row_count`."""
+        present = [name for name in rows.columns if name in self.columns]
+        values = category_values(rows, present, F.count("*").alias("row_count"))
+        return values.join(self.table, ["column_name", "value"], "left_anti")
+
     def apply(self, rows: DataFrame, strict: bool = False, salt_by: str = "line_id") -> DataFrame:
         """Encode the learned columns of `rows` in place and leave all others unchanged.
 
         An unseen value gets its column's spare code, the number of learned values. With `strict`
         it stops the job instead.
 
-        A join per column would copy each wide row dozens of times. So tiny vocabularies become
-        literals, others are looked up together in Arrow batches, and only those that exceed the
-        broadcast limit are joined.
+        A join per column would copy each wide row dozens of times. So the columns are looked up
+        together in Arrow batches, and only vocabularies beyond the broadcast limit are joined.
         """
         present = rows.columns
-        sizes, in_memory = self._load([name for name in self.columns if name in present])
-        texts = {name: f"coalesce(string(`{name}`), '{UNKNOWN}')" for name in sizes}
-        batched = {name: values for name, values in in_memory.items() if len(values) > _LITERALS}
-        if batched:
-            cells = F.expr(f"array({', '.join(map(texts.get, batched))})")
-            rows = rows.withColumn("_codes", _batch_lookup(list(batched.values()))(cells))
+        learned = [name for name in present if name in self.columns]
+        fallbacks = {name: None if strict else self._spare_code(name) for name in learned}
+        small = {name: codes for name, codes in self._small_vocabularies.items() if name in learned}
+        if small:
+            cells = (F.expr(f"string({name})") for name in quoted(small))
+            rows = rows.withColumn("_codes", _batch_lookup(small, fallbacks)(*cells))
 
         encoded = {}
-        for name, text in texts.items():
-            if name in batched:
-                code = f"nullif(_codes[{list(batched).index(name)}], -1)"
-            elif name in in_memory:
-                values = text_array(in_memory[name].tolist())
-                code = f"nullif(array_position({values}, {text}), 0) - 1"
-            else:
+        for name in learned:
+            text, code = f"coalesce(string(`{name}`), '{UNKNOWN}')", f"_codes.`{name}`"
+            if name not in small:
                 code = f"`_code_{name}`"
                 entries = self.table.where(F.col("column_name") == name)
                 lookup = Lookup(entries.selectExpr("value AS _text", f"code AS {code}"), ["_text"])
                 keyed = rows.withColumn("_text", F.expr(text))
                 rows = lookup.attach(keyed, "left", salt_by=salt_by)
-            failure = f"raise_error(concat('unseen value in {name}: ', {text}))"
-            encoded[name] = f"coalesce({code}, {failure if strict else sizes[name]}) AS `{name}`"
+                code = code if strict else f"coalesce({code}, {fallbacks[name]})"
+            if strict:
+                code = f"coalesce({code}, raise_error(concat('unseen value in {name}: ', {text})))"
+            encoded[name] = f"{code} AS `{name}`"
         return rows.selectExpr(*(encoded.get(name, f"`{name}`") for name in present))
 
-    def _load(self, columns: list[str]) -> tuple[dict[str, int], dict[str, pa.Array]]:
-        """Each column's number of values, and the smallest vocabularies that fit the limit."""
+    def _spare_code(self, name: str) -> int:
+        return self._sizes[name].spare_code if name in self._sizes else 0
+
+    @cached_property
+    def _sizes(self) -> dict[str, Row]:
+        """The `spare_code` and the `bytes` in memory of each column that has learned values."""
         measured = self.table.groupBy("column_name").agg(
-            F.expr("count(*) AS entries"),
+            F.expr("max(code) + 1 AS spare_code"),
             F.expr(f"sum(octet_length(value) + {_BYTES_PER_ENTRY}) AS bytes"),
         )
-        sizes, fitting = dict.fromkeys(columns, 0), set(columns)
+        return {size.column_name: size for size in measured.collect()}
+
+    @cached_property
+    def _small_vocabularies(self) -> _Vocabularies:
+        """The codes of the smallest columns that together fit the broadcast limit."""
+        vocabularies = {name: {} for name in self.columns}
         room = broadcast_limit(self.table.sparkSession)
-        for size in sorted(measured.collect(), key=lambda size: (size.bytes, size.column_name)):
-            if size.column_name in sizes:
-                sizes[size.column_name] = size.entries
-                room -= size.bytes
-                if room < 0:
-                    fitting.remove(size.column_name)
-        wanted = self.table.where(f"array_contains({text_array(sorted(fitting))}, column_name)")
-        entries = wanted.toArrow().sort_by("code")
-        return sizes, {
-            name: entries.filter(pc.field("column_name") == name)["value"].combine_chunks()
-            for name in sorted(fitting)
-        }
-
-
-def _batch_lookup(vocabularies: list[pa.Array]):
-    """A function from an array of texts, one per vocabulary, to their codes; -1 if unseen."""
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        cells = texts.flatten()
-        starts = np.arange(len(texts) + 1, dtype=np.int32) * len(vocabularies)
-        codes = [
-            pc.index_in(cells.take(starts[:-1] + place), values).fill_null(-1)
-            for place, values in enumerate(vocabularies)
-        ]
-        return pa.ListArray.from_arrays(starts, np.column_stack(codes).astype(np.int64).ravel())
-
-    return F.arrow_udf(look_up, "array<bigint>")
+        for size in sorted(self._sizes.values(), key=lambda size: (size.bytes, size.column_name)):
+            room -= size.bytes
+            if room < 0:
+                del vocabularies[size.column_name]
+        fitting = self.table.where(f"array_contains({text_array(vocabularies)}, column_name)")
+        entries = fitting.select("column_name", "value", "code").toArrow().to_pydict()
+        for name, value, code in zip(*entries.values()):
+            vocabularies[name][value] = code
+        return vocabularies
+
+
+def _batch_lookup(vocabularies: _Vocabularies, fallbacks: Mapping[str, int | None]):
+    """A function from one text column per vocabulary to a struct of their codes."""
+
+    def codes_of(name: str, texts: pa.Array) -> pa.Array:
+        packed = texts.fill_null(UNKNOWN).dictionary_encode()
+        distinct = packed.dictionary.to_numpy(zero_copy_only=False)
+        codes = [vocabularies[name].get(text, fallbacks[name]) for text in distinct]
+        return pa.array(codes, pa.int64()).take(packed.indices)
+
+    def look_up(*columns: pa.Array) -> pa.Array:
+        names = list(vocabularies)
+        return pa.StructArray.from_arrays(list(map(codes_of, names, columns)), names)
+
+    return F.arrow_udf(look_up, ", ".join(f"{name} bigint" for name in quoted(vocabularies)))
 
 
 def _column_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType
@@ -22,44 +23,56 @@ from rxcadence.sources.tables import OrderData
 LABEL_SOURCE = "days_since_last_order"
 
 
+@dataclass(frozen=True)
 class LineFeatures:
-    """The features of the enriched rows that have a customer and a product.
+    """The parts of the feature table, for the enriched rows that have a customer and a product.
 
-    They are worked out on seven narrow columns. The wide rows are shuffled only once, on their own
-    key, to receive them. The columns of `customer_facts`, a table with one row per customer, travel
-    along without a further join of the lines.
+    The `measures` of each row are its `refills` joined with the `summaries` per customer and
+    product. They are worked out on seven narrow columns. The wide `lines` are shuffled only once,
+    on their own key, to receive them.
     """
 
-    def __init__(self, data: OrderData, customer_facts: DataFrame | None = None):
-        self._catalog = product_catalog(data.articles, data.molecules)
-        self._lines = classified(data.lines).where(f"cust_no IS NOT NULL AND {HAS_PRODUCT}")
-        bought = purchases(enrich(data.lines, self._catalog))
+    lines: DataFrame
+    catalog: Lookup
+    refills: DataFrame
+    summaries: DataFrame
+    measures: DataFrame
+
+    @classmethod
+    def of(cls, data: OrderData, customer_facts: DataFrame | None = None) -> LineFeatures:
+        """Compute the features. `customer_facts`, with one row per customer, adds to them."""
+        catalog = product_catalog(data.articles, data.molecules)
+        bought = purchases(enrich(data.lines, catalog))
         supply = typical_supply(bought)
         history = stored_history(bought, supply)
-        self.refills = history.where(HAS_PRODUCT).selectExpr(
+        refills = history.where(HAS_PRODUCT).selectExpr(
             *ROW_KEY, *CUSTOMER_PRODUCT, "mixed_dot", *PREVIOUS_PURCHASE, *VERDICT
         )
-        self.summaries = Lookup(_summaries(history, supply, customer_facts), CUSTOMER_PRODUCT)
-        self._measures = self.summaries.attach(self.refills).withColumns(switch_scores())
-
-    def enriched(self) -> DataFrame:
-        """The rows of the `table` without any features, and with names as they were typed."""
-        return self._catalog.attach(self._lines)
+        summaries = Lookup(_summaries(history, supply, customer_facts), CUSTOMER_PRODUCT)
+        measures = summaries.attach(refills).withColumns(switch_scores())
+        lines = classified(data.lines).where(f"cust_no IS NOT NULL AND {HAS_PRODUCT}")
+        return cls(lines, catalog, refills, summaries.table, measures)
 
     def table(self) -> DataFrame:
         """All columns of the lines and all features, with 0 for null numbers and clean names."""
-        measures = self._measures.drop(*CUSTOMER_PRODUCT, "mixed_dot")
-        # Both sides grow with the data, and file sizes understate them: neither may be broadcast.
-        wide = self._lines.join(measures.hint("merge"), "line_id")
-        described = self._catalog.attach(wide, also_on=["match_no"])
-        return with_name_keys(zero_filled(described, exempt=[*ROW_KEY, LABEL_SOURCE]))
+        return with_name_keys(self.joined())
 
     def select(self, columns: Sequence[str]) -> DataFrame:
         """Some columns of the `table`. The lines are not joined unless a column needs them."""
-        is_enough = set(columns) <= set(self._measures.columns)
-        rows = zero_filled(self._measures) if is_enough else self.table()
+        is_enough = set(columns) <= set(self.measures.columns)
+        rows = zero_filled(self.measures) if is_enough else self.table()
         return rows.selectExpr(*quoted(columns))
 
+    def joined(self, without: Collection[str] = ()) -> DataFrame:
+        """The `table` with names as they were typed, less the columns in `without`."""
+        lines = _bundled(self.lines.drop(*without), "_line", ("line_id", "official_pharmacode"))
+        measures = self.measures.drop(*CUSTOMER_PRODUCT, "mixed_dot", *without)
+        # Both sides grow with the data, and file sizes understate them: neither may be broadcast.
+        wide = lines.join(_bundled(measures, "_measures", ROW_KEY).hint("merge"), "line_id")
+        described = self.catalog.attach(wide, also_on=["match_no"])
+        flat = described.select("*", "_line.*", "_measures.*").drop("_line", "_measures")
+        return zero_filled(flat, exempt=[*ROW_KEY, LABEL_SOURCE])
+
 
 def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
@@ -78,6 +91,12 @@ def with_name_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: key(name) for name, key in NAME_KEYS.items() if name in present})
 
 
+def _bundled(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """The `keys`, and all other columns as one struct, which a join copies in a single piece."""
+    others = quoted(column for column in rows.columns if column not in keys)
+    return rows.selectExpr(*keys, f"struct({', '.join(others)}) AS {name}")
+
+
 def _summaries(history: DataFrame, supply: Lookup, customer_facts: DataFrame | None) -> DataFrame:
     """Everything that is the same for all purchases of one product by one customer."""
     refills = history.where(HAS_PRODUCT)

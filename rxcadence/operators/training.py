@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from rxcadence.columns import HISTORY_ORDER, LABEL, ROW_KEY, array_of, quoted
 from rxcadence.functions.names import NAME_KEYS
@@ -17,6 +17,7 @@ from rxcadence.operators.customers import customer_labels
 from rxcadence.operators.encoding import CategoryCodes, category_columns, category_values
 from rxcadence.operators.features import LABEL_SOURCE, LineFeatures, columns_of_type
 from rxcadence.operators.ordering import with_group_position
+from rxcadence.operators.skew import Lookup
 from rxcadence.operators.splits import customer_split
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import OrderData
@@ -27,7 +28,8 @@ SEQUENCE_CHUNK = 1_000
 
 _GIVE_LABEL_AWAY = ("inactive_flag", LABEL_SOURCE, "days_since_prev")
 _REPEAT_OTHER_FEATURES = ("product_atc", "dominant_refill_trend")
-NOT_FEATURES = frozenset((*LABELLED_ROW, "split", *_GIVE_LABEL_AWAY, *_REPEAT_OTHER_FEATURES))
+_LEFT_OUT = (*_GIVE_LABEL_AWAY, *_REPEAT_OTHER_FEATURES)
+NOT_FEATURES = frozenset((*LABELLED_ROW, "split", *_LEFT_OUT))
 
 _PACKED_TYPES = {
     "category_codes": "bigint",
@@ -125,24 +127,47 @@ def build_training_table(
     facts = customer_labels(data.lines).select("cust_no", LABEL)
     if customer_features is not None:
         facts = facts.join(customer_features, "cust_no", "left")
-    features = LineFeatures(data._replace(lines=without_complaints(data.lines)), facts)
+    features = LineFeatures.of(data._replace(lines=without_complaints(data.lines)), facts)
     added = {}
     if split:
-        customers = materialize(features.summaries.table.select("cust_no").distinct())
+        customers = materialize(features.summaries.select("cust_no").distinct())
         added["split"] = customer_split(customers)
-    table = TrainingTable.of(features.table())
-    sources = [rows.withColumns(added) for rows in (features.enriched(), features.refills)]
-    values = _category_values([rows.where(learn_where) for rows in sources], table.categories)
-    codes = CategoryCodes.from_values(values, table.categories, output)
-    kept = table.rows.selectExpr(*quoted((*LABELLED_ROW, "transaction_dte", *table.features)))
-    return table.with_rows(codes.apply(kept).withColumns(added))
-
-
-def _category_values(sources: Sequence[DataFrame], categories: Sequence[str]) -> DataFrame:
-    """The feature table's category values, taken from the tables it is joined from.
-
-    That way the wide table is built only once, and names are cleaned per spelling, not per row.
+    table = TrainingTable.of(features.joined())
+    sources = [features.catalog.attach(features.lines), features.refills]
+    sources = [rows.withColumns(added) for rows in sources]
+    codes = _learn_codes(sources, table.categories, learn_where, output)
+    rows = _encoded(features, codes).joined(without=(*_LEFT_OUT, "prev_transaction_dte"))
+    kept = rows.selectExpr(*quoted((*LABELLED_ROW, "transaction_dte", *table.features)))
+    return table.with_rows(kept.withColumns(added))
+
+
+def _learn_codes(
+    sources: Sequence[DataFrame], categories: Sequence[str], learn_where: str, output: OutputFolder
+) -> CategoryCodes:
+    """Save the feature table's codes, learned from the tables that it is joined from.
+
+    The saved codes are for clean names, the returned ones for names as they were typed. A name is
+    thus cleaned once per spelling, not once per row.
     """
-    found = (category_values(rows, sorted(set(categories) & set(rows.columns))) for rows in sources)
+    is_learned = F.expr(f"bool_or({learn_where}) AS is_learned")
+    found = (
+        category_values(rows, sorted(set(categories) & set(rows.columns)), is_learned)
+        for rows in sources
+    )
     keys = (F.when(F.col("column_name") == name, key("value")) for name, key in NAME_KEYS.items())
-    return reduce(DataFrame.union, found).withColumn("value", F.coalesce(*keys, "value")).distinct()
+    cleaned = {"spelling": F.col("value"), "value": F.coalesce(*keys, "value")}
+    spellings = materialize(reduce(DataFrame.union, found).withColumns(cleaned))
+    values = spellings.where("is_learned").select("column_name", "value").distinct()
+    return CategoryCodes.from_values(values, categories, output).with_spellings(spellings)
+
+
+def _encoded(features: LineFeatures, codes: CategoryCodes) -> LineFeatures:
+    """Encode the parts before they are joined, so that no text goes through the wide shuffle."""
+    lines = codes.apply(features.lines)
+    catalog = codes.apply(features.catalog.table, salt_by="official_pharmacode")
+    return replace(
+        features,
+        lines=lines.selectExpr("transaction_dte", *quoted(columns_of_type(lines, NumericType))),
+        catalog=Lookup(catalog, features.catalog.keys),
+        measures=codes.apply(features.measures),
+    )

@@ -120,6 +120,6 @@ def dominant_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order lines with all features added, and return the main columns of that table."""
-    features = LineFeatures(read_order_data(spark, data_dir)).table()
+    features = LineFeatures.of(read_order_data(spark, data_dir)).table()
     output = OutputFolder(spark, output_dir, "order_features")
     return output.write_table("order_features", features).selectExpr(*MAIN_FEATURES)
