@@ -24,6 +24,7 @@ MODELS = {
     "sentiment": modelling.sentiment_activity_model,
     "cross-validated": modelling.cross_validated_model,
     "recency": modelling.recency_model_job,
+    "dropout": modelling.dropout_forecast,
 }
 
 

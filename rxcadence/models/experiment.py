@@ -89,7 +89,7 @@ class Experiment:
 
     def report_auc(self, scored: DataFrame, score: str) -> None:
         held_out = scored.where("split <> 'train'")
-        self.output.write_report("roc_auc", exact_auc(held_out, ["split"], score))
+        self.output.write_report("roc_auc", exact_auc(held_out, ["split"], score, self.label))
 
     def report_classes(self, scored: DataFrame, prediction: Column, label: str = LABEL) -> None:
         metrics = class_metrics(scored.where("split <> 'train'"), ["split"], prediction, label)

@@ -1,0 +1,37 @@
+"""Who stops ordering: profiles as of one day, labelled by what happened after that day."""
+
+from __future__ import annotations
+
+import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxcadence.functions.activity import ACTIVE_DAYS, days_until
+from rxcadence.operators.customers import full_profile
+
+DROPOUT = "dropout_flag"
+
+
+def active_profiles(purchases: DataFrame, day: datetime.date) -> DataFrame:
+    """The full profile and `idle_days` of each customer who is active on `day`.
+
+    Only purchases dated before that day count, also for product medians and trends.
+    """
+    profiles = full_profile(purchases.where(F.col("transaction_dte") < day))
+    idle = profiles.withColumn("idle_days", days_until(day, "last_order_date"))
+    return idle.where(F.col("idle_days") <= ACTIVE_DAYS)
+
+
+def observed_dropouts(purchases: DataFrame, as_of: datetime.date, horizon: int) -> DataFrame:
+    """The `active_profiles` of `horizon` days before `as_of`, flagged if no purchase followed."""
+    if horizon < 1:
+        raise ValueError("the horizon must be at least one day")
+    cut_off = as_of - datetime.timedelta(days=horizon)
+    date = F.col("transaction_dte")
+    returned = purchases.where((date >= cut_off) & (date < as_of)).select("cust_no").distinct()
+    return (
+        active_profiles(purchases, cut_off)
+        .join(returned.withColumn(DROPOUT, F.lit(0)), "cust_no", "left")
+        .fillna({DROPOUT: 1})
+    )

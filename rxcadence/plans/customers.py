@@ -7,9 +7,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxcadence.columns import AFFINITY
-from rxcadence.functions.activity import DEFAULT_AS_OF
+from rxcadence.functions.activity import ACTIVE_DAYS, DEFAULT_AS_OF
 from rxcadence.operators import customers
 from rxcadence.operators.adherence import HAS_PRODUCT
+from rxcadence.operators.dropout import observed_dropouts
 from rxcadence.plans.lines import read_lines, read_purchases
 from rxcadence.sources.outputs import OutputFolder
 
@@ -55,3 +56,13 @@ def customer_features(
     features = customers.full_profile(read_purchases(spark, data_dir))
     output = OutputFolder(spark, output_dir, "customer_features")
     return output.write_table("customer_features", features)
+
+
+def dropout_examples(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime.date = DEFAULT_AS_OF,
+    horizon: int = ACTIVE_DAYS,
+) -> DataFrame:
+    """The features of those active `horizon` days ago, and whether they bought nothing since."""
+    return observed_dropouts(read_purchases(spark, data_dir), as_of, horizon)

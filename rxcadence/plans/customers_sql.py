@@ -71,3 +71,18 @@ SELECT cust_no, mean_adherence_score, total_early_refills, total_late_refills, m
        avg_switch_affinity, std_switch_affinity, risk.* EXCLUDE (cust_no)
 FROM filled JOIN favourites USING (cust_no) JOIN affinity USING (cust_no) JOIN risk USING (cust_no)
 """
+
+_CUT_OFF = "(DATE '2024-01-01' - 180)"
+
+DROPOUT_EXAMPLES_SQL = f"""
+WITH returned AS (
+        {REFILL_STEPS_SQL}
+        SELECT DISTINCT cust_no FROM enriched
+        WHERE transaction_dte >= {_CUT_OFF} AND transaction_dte < DATE '2024-01-01'),
+     earlier_lines AS (FROM order_lines WHERE transaction_dte < {_CUT_OFF}),
+     profiles AS (WITH order_lines AS (FROM earlier_lines) FROM ({CUSTOMER_FEATURES_SQL}))
+SELECT profiles.*, {_CUT_OFF} - last_order_date AS idle_days,
+       (returned.cust_no IS NULL)::INTEGER AS dropout_flag
+FROM profiles LEFT JOIN returned ON profiles.cust_no = returned.cust_no
+WHERE idle_days <= 180
+"""

@@ -21,6 +21,7 @@ from rxcadence.sources.tables import read_order_data, small_table
 from rxcadence.sources.workspace import materialize
 
 VARIANCE_SHARE = 0.95
+LEARN_BEFORE = datetime.date(2023, 1, 1)
 
 
 def fit_label_encoder(
@@ -35,17 +36,29 @@ def fit_label_encoder(
 def apply_label_encoder(
     spark: SparkSession,
     data_dir: str,
-    learn_before: datetime.date = datetime.date(2023, 1, 1),
+    learn_before: datetime.date = LEARN_BEFORE,
     strict: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Encode all lines with codes learned from earlier ones. Unseen values get a spare code."""
     lines = read_lines(spark, data_dir)
-    categories = category_columns(lines)
     output = OutputFolder(spark, output_dir, "apply_label_encoder")
-    earlier = lines.where(F.col("transaction_dte") < learn_before)
-    codes = CategoryCodes.fit(earlier, categories, output)
-    return codes.apply(lines.select("line_id", *categories), strict)
+    codes = _earlier_codes(lines, learn_before, output)
+    return codes.apply(lines.select("line_id", *codes.columns), strict)
+
+
+def unseen_categories(
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: datetime.date = LEARN_BEFORE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The values that `apply_label_encoder` has no code for, to tell when to learn codes anew."""
+    lines = read_lines(spark, data_dir)
+    output = OutputFolder(spark, output_dir, "unseen_categories")
+    date = F.col("transaction_dte")
+    later = lines.where(date.isNull() | (date >= learn_before))
+    return _earlier_codes(lines, learn_before, output).unseen(later)
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +181,11 @@ def pca_top_loadings(
     )
 
 
+def _earlier_codes(lines: DataFrame, before: datetime.date, output: OutputFolder) -> CategoryCodes:
+    earlier = lines.where(F.col("transaction_dte") < before)
+    return CategoryCodes.fit(earlier, category_columns(lines), output)
+
+
 def _encoded_table(data_dir: str, output: OutputFolder) -> TrainingTable:
     return build_training_table(read_order_data(output.spark, data_dir), output)
 

@@ -59,6 +59,13 @@ def _codes(condition: str) -> str:
 
 CATEGORY_CODES_SQL = _codes("true")
 
+UNSEEN_CATEGORIES_SQL = f"""
+SELECT column_name, value, count(*) AS row_count
+FROM {_cells("true")}
+ANTI JOIN ({_codes("transaction_dte < DATE '2023-01-01'")}) USING (column_name, value)
+GROUP BY column_name, value
+"""
+
 _CODE_OF_COLUMN = "max(coalesce(code, spare, 0)) FILTER (WHERE column_name = '#') AS #"
 
 ENCODED_LINES_SQL = f"""
