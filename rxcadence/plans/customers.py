@@ -13,6 +13,7 @@ from rxcadence.operators.adherence import HAS_PRODUCT
 from rxcadence.operators.dropout import observed_dropouts
 from rxcadence.plans.lines import read_lines, read_purchases
 from rxcadence.sources.outputs import OutputFolder
+from rxcadence.sources.workspace import frees_scratch
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,7 @@ def customer_profile_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.extended_profile(read_purchases(spark, data_dir))
 
 
+@frees_scratch
 def customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from rxcadence.operators.cohorts import DEFAULT_SEGMENT, in_segment, of_customer
 from rxcadence.plans.lines import read_lines
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_table
-from rxcadence.sources.workspace import materialize
+from rxcadence.sources.workspace import frees_scratch, materialize
 
 TRUTH = "days_since_last_order"
 MODEL_AND_SET = ("model_name", "set_name")
@@ -80,6 +80,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_outcomes(scored, ["model_name"], "probability")
 
 
+@frees_scratch
 def model_test_report(
     spark: SparkSession,
     data_dir: str,

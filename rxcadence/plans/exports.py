@@ -21,7 +21,7 @@ from rxcadence.sources.exports import (
 )
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import OrderData
-from rxcadence.sources.workspace import materialize
+from rxcadence.sources.workspace import frees_scratch, materialize
 
 Exports = str | ExportLocations
 
@@ -82,6 +82,7 @@ def load_exports(
     )
 
 
+@frees_scratch
 def load_order_exports(
     spark: SparkSession,
     exports: Exports,
@@ -95,6 +96,7 @@ def load_order_exports(
     return output.write_order_data(data).lines.orderBy(*LINE_ORDER)
 
 
+@frees_scratch
 def load_wide_exports(
     spark: SparkSession,
     exports: ExportLocations,
@@ -112,6 +114,7 @@ def load_wide_exports(
     return output.write_order_data(data).lines
 
 
+@frees_scratch
 def preprocess_segment_exports(
     spark: SparkSession,
     exports: Exports,

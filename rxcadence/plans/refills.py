@@ -12,6 +12,7 @@ from rxcadence.operators.history import with_previous_purchase, with_switch_affi
 from rxcadence.plans.lines import read_purchases
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_order_data
+from rxcadence.sources.workspace import frees_scratch
 
 MAIN_FEATURES = (
     *columns.ENRICHED_LINE,
@@ -118,6 +119,7 @@ def dominant_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence_risk(spark, data_dir).withColumns(labels).select("cust_no", *labels)
 
 
+@frees_scratch
 def order_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the order lines with all features added, and return the main columns of that table."""
     features = LineFeatures.of(read_order_data(spark, data_dir)).table()

@@ -18,7 +18,7 @@ from rxcadence.operators.training import LABELLED_ROW, TrainingTable, build_trai
 from rxcadence.plans.lines import read_lines, read_purchases
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_order_data, small_table
-from rxcadence.sources.workspace import materialize
+from rxcadence.sources.workspace import frees_scratch, materialize
 
 VARIANCE_SHARE = 0.95
 LEARN_BEFORE = datetime.date(2023, 1, 1)
@@ -116,6 +116,7 @@ def save_splits(data_dir: str, output: OutputFolder) -> TrainingTable:
     return table.with_rows(output.read_splits())
 
 
+@frees_scratch
 def write_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store train, validation and test sets as CSV, and return them as they were read back."""
     return save_splits(data_dir, OutputFolder(spark, output_dir, "write_splits")).packed("split")
@@ -147,6 +148,7 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return table.rows.select(*LABELLED_ROW, scaling.column().alias("features"))
 
 
+@frees_scratch
 def pca_variance(
     spark: SparkSession, data_dir: str, share: float = VARIANCE_SHARE, output_dir: str | None = None
 ) -> DataFrame:
@@ -163,6 +165,7 @@ def pca_project(
     return components.with_scores(table.rows).select(*LABELLED_ROW, "scores")
 
 
+@frees_scratch
 def pca_top_loadings(
     spark: SparkSession,
     data_dir: str,

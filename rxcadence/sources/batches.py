@@ -54,7 +54,7 @@ class AppendTable:
 
 
 class UpsertTable(AppendTable):
-    """A keyed table in which a later batch's row replaces an earlier one.
+    """A table with non-null keys, in which a later batch's row replaces an earlier one.
 
     A batch writes only its changed rows. Now and then a snapshot of the whole table is added, so
     that readers merge a bounded number of batches.
@@ -84,10 +84,15 @@ class UpsertTable(AppendTable):
         return self.add(batch, rows.subtract(self.read(before=batch)))
 
     def read(self, before: float = math.inf) -> DataFrame:
+        """The newest row per key. While the changes are few, the large base is not shuffled."""
+        batches = [n for n in self.batches() if n < before]
         snapshot = sorted(n for n in self._folders("snapshots") if n < before)[-1:]
-        later = [n for n in self.batches() if max(snapshot, default=-math.inf) < n < before]
-        rows = self._read("snapshots", snapshot).unionByName(self._read("changes", later))
-        if len(snapshot + later) > 1:
+        first = snapshot or batches[:1]
+        rows = self._read("snapshots" if snapshot else "changes", first)
+        if later := [n for n in batches if n > first[0]]:
+            changes = self._read("changes", later)
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("batch", "_age")
+            newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            unchanged = rows.join(changes, self.keys, "left_anti")
+            rows = newest.drop("_age").unionByName(unchanged)
+        return rows.drop("batch")

@@ -5,9 +5,10 @@ Intermediate results stored here survive the loss of any executor.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -86,6 +87,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in its own `scratch_scope`. Its result must not read any scratch table."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system Spark can read."""
     file_system, location = _resolve(spark, pattern)

@@ -76,11 +76,11 @@ def _neighbours(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """
     place = f"struct({', '.join(HISTORY_ORDER)})"
     firsts = Lookup(arrived.groupBy("cust_no").agg(F.expr(f"min({place}) AS first")), ["cust_no"])
-    theirs = firsts.attach(earlier)
+    theirs = materialize(firsts.attach(earlier))
     leading = (
         theirs.where(f"{place} < first")
         .groupBy("cust_no", F.expr(HAS_PRODUCT))
         .agg(F.expr(f"max_by(struct({', '.join(earlier.columns)}), {place}) AS purchase"))
         .select("purchase.*")
     )
-    return materialize(theirs.where(f"{place} > first").drop("first").unionByName(leading))
+    return theirs.where(f"{place} > first").drop("first").unionByName(leading)

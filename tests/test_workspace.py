@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
+from rxcadence.plans.customers import customer_features
 from rxcadence.sources import workspace
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_table
@@ -38,6 +39,14 @@ def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
     assert not inside.exists()
 
 
+def test_a_job_with_a_stored_result_leaves_no_scratch_tables(spark, rough_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("scratch-*"))
+    stored = customer_features(spark, rough_dir, str(tmp_path))
+    assert set(shared.glob("scratch-*")) == before
+    assert stored.count() > 0
+
+
 def test_only_a_complete_rerun_replaces_an_output(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
