@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import logging
 from collections.abc import Sequence
 
@@ -50,6 +51,10 @@ def build_parser() -> argparse.ArgumentParser:
     options = export_command(load)
     options.add_argument("--multi-line", action="store_true", help="quoted text may span lines")
     options.add_argument("--date-format", help="a second way to write dates, such as dd.MM.yyyy")
+    options.add_argument("--segment", help="keep only this product segment")
+    options.add_argument("--start-date", type=datetime.date.fromisoformat, help="first order day")
+    options.add_argument("--address-type", help="keep only this address type")
+    options.add_argument("--exclude-type", help="drop the customers who bought this product type")
 
     options = export_command(preprocess)
     options.add_argument("--segment", **segment)
@@ -74,7 +79,15 @@ def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn CSV exports with any order columns into the input tables of the other commands."""
     locations = ExportLocations(options.orders, options.articles, options.molecules)
     return exports.load_wide_exports(
-        spark, locations, options.multi_line, options.date_format, options.output
+        spark,
+        locations,
+        options.multi_line,
+        options.date_format,
+        options.output,
+        segment=options.segment,
+        start_date=options.start_date,
+        address_type=options.address_type,
+        excluded_type=options.exclude_type,
     )
 
 

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rxcadence.operators.cohorts import DEFAULT_SEGMENT, LINE_ORDER, in_segment, without_buyers_of
+from rxcadence.operators.cohorts import (
+    DEFAULT_SEGMENT,
+    LINE_ORDER,
+    in_cohort,
+    in_segment,
+    without_buyers_of,
+)
 from rxcadence.operators.customers import FEATURE_PRESETS
 from rxcadence.operators.enrichment import enrich_orders, purchases
 from rxcadence.sources.exports import (
@@ -103,11 +111,20 @@ def load_wide_exports(
     multi_line: bool = False,
     date_format: str | None = None,
     output_dir: str | None = None,
+    *,
+    segment: str | None = None,
+    start_date: datetime.date | None = None,
+    address_type: str | None = None,
+    excluded_type: str | None = None,
 ) -> DataFrame:
-    """Store exports whose order files have any number of columns as input for other jobs."""
+    """Store exports whose order files have any number of columns as input for other jobs.
+
+    The keyword arguments narrow the lines to a cohort, less its buyers of `excluded_type`.
+    """
     output = OutputFolder(spark, output_dir, "load_wide_exports")
+    lines = read_wide_orders(spark, exports.orders, multi_line, date_format)
     data = OrderData(
-        lines=read_wide_orders(spark, exports.orders, multi_line, date_format),
+        lines=without_buyers_of(in_cohort(lines, start_date, address_type, segment), excluded_type),
         articles=scan_articles(spark, exports, output_dir=output.root),
         molecules=scan_molecules(spark, exports, output_dir=output.root),
     )

@@ -158,3 +158,21 @@ def test_preprocessing_csv_files_replaces_the_earlier_table(spark, rough_dir, tm
     main(arguments)
     expected = run_sql(exports_sql.SEGMENT_CUSTOMER_FEATURES_SQL, rough_dir)
     assert_same_rows(load(arguments[2], "customer_features"), expected)
+
+
+def test_loading_csv_files_can_narrow_them_to_a_cohort(spark, rough_dir, tmp_path):
+    arguments = ["load", "--output", str(tmp_path / "tables")]
+    for export in ("order", "article", "molecule"):
+        folder = write_csv_files(rough_dir, f"{export}_csv", tmp_path / export)
+        arguments += [f"--{export}s", folder]
+    arguments += ["--segment", "140:Diabetes", "--start-date", "2022-01-01"]
+    main([*arguments, "--address-type", "HOME", "--exclude-type", "Device"])
+    cohort = f"""
+        WITH cohort AS (
+            SELECT * EXCLUDE (line_id) FROM ({exports_sql.ORDERS_SQL})
+            WHERE product_segment = '140:Diabetes' AND transaction_dte >= DATE '2022-01-01'
+              AND adr_typ = 'HOME' AND cust_no IS NOT NULL)
+        FROM cohort ANTI JOIN (FROM cohort WHERE product_type = 'Device') USING (cust_no)"""
+    expected = run_sql(cohort, rough_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(load(arguments[2], "order_lines").drop_columns("line_id"), expected)
