@@ -68,11 +68,11 @@ class Experiment:
             return self._train(sharded, setting, stop_early, loss)
 
     def search(
-        self, settings: Sequence[Setting], one_by_one: bool, refit: bool
+        self, settings: Sequence[Setting], exact: bool, refit: bool
     ) -> tuple[Ensemble, Ranking]:
         """Rank settings by validation ROC AUC and save the best model, fitted anew if `refit`."""
         with self._sharded() as sharded:
-            ranking, model = rank_on_hold_out(sharded, settings, VALIDATION_PART, one_by_one)
+            ranking, model = rank_on_hold_out(sharded, settings, VALIDATION_PART, exact)
             if refit:
                 return self._train(sharded, ranking.best, True, LogisticLoss)[0], ranking
         self.save_model(model, ranking.best)
