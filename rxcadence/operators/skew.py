@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from rxcadence.sources.workspace import materialize_with_size
+from rxcadence.sources.workspace import materialize_with_total
 
 SLICE_ROWS_SETTING = "spark.rxcadence.minSliceRows"
 BROADCAST_BYTES_SETTING = "spark.rxcadence.maxBroadcastBytes"
@@ -19,9 +19,6 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 MAX_HEAVY_KEYS = 50_000
 STREAM_SLICES = 32
 
-# A table whose files are this many times smaller than the limit fits without being measured.
-_SAFE_COMPRESSION = 128
-
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of uncompressed rows that may be sent to every executor."""
@@ -52,18 +49,15 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], *facts: Column) -> DataFram
 
 
 class Lookup:
-    """A table to be joined onto many rows. It is stored first, so that its size is known.
+    """A table to be joined onto many rows. It is stored first, and measured on the way.
 
     Within the broadcast limit, the rows are not shuffled at all. Beyond it, heavy keys are salted.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, stored_bytes = materialize_with_size(table)
+        self.table, uncompressed_bytes = materialize_with_total(table, _row_bytes(table))
         self.keys = list(keys)
-        limit = broadcast_limit(table.sparkSession)
-        self.is_small = stored_bytes * _SAFE_COMPRESSION <= limit or (
-            stored_bytes <= limit and _uncompressed_bytes(self.table) <= limit
-        )
+        self.is_small = uncompressed_bytes <= broadcast_limit(table.sparkSession)
 
     def attach(
         self,
@@ -91,13 +85,13 @@ class Lookup:
         return _salted_join(rows, table, keys, how, salt_by)
 
 
-def _uncompressed_bytes(table: DataFrame) -> int:
+def _row_bytes(table: DataFrame) -> Column:
     sizes = [f"{8 * (len(table.columns) + 1)}L"] + [
         f"zeroifnull(octet_length(string(`{field.name}`)))"
         for field in table.schema
         if not isinstance(field.dataType, (NumericType, DateType, BooleanType))
     ]
-    return table.selectExpr(f"zeroifnull(sum({' + '.join(sizes)}))").first()[0]
+    return F.expr(" + ".join(sizes))
 
 
 def _salted_join(

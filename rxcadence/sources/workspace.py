@@ -13,9 +13,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
@@ -51,26 +53,34 @@ def release(blocks: RDD) -> None:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet scratch table, so that readers can prune and filter it."""
-    return materialize_with_size(rows)[0]
+    """Compute `rows` once into a Parquet scratch table, so that readers can prune and filter it.
 
+    The table is removed when the application ends, or earlier by an enclosing `scratch_scope`.
+    """
+    return _store(rows, _scoped_tables.get())
 
-def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also tell how many bytes the table takes.
 
-    The table is removed when the application ends, or earlier by an enclosing `scratch_scope`.
+def materialize_with_total(rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also sum `amount`, or count the rows, while they are written."""
+    observation = Observation()
+    total = F.count(F.lit(1)) if amount is None else F.sum(amount)
+    table = materialize(rows.observe(observation, total.alias("total")))
+    return table, observation.get["total"] or 0
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the disk that was needed to get there.
+
+    Shuffle files go as soon as their query ends, and the scratch tables of `build` at the end.
     """
-    spark = rows.sparkSession
-    path = fresh_path(spark, "scratch")
-    rows.write.parquet(path)
-    file_system, location = _resolve(spark, path)
-    scope = _scoped_tables.get()
-    if scope is None:
-        file_system.deleteOnExit(location)
-    else:
-        scope.append(path)
-    size = file_system.getContentSummary(location).getLength()
-    return spark.read.schema(rows.schema).parquet(path), size
+    outer_scope = _scoped_tables.get()
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(build(), outer_scope)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
 
 
 @contextmanager
@@ -110,6 +120,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = fresh_path(spark, "scratch")
+    rows.write.parquet(path)
+    if scope is None:
+        file_system, location = _resolve(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        scope.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
