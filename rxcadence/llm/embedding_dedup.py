@@ -160,7 +160,9 @@ def _tiles(index: DataFrame, block_rows: int) -> tuple[GroupedData, GroupedData]
         own = f"pmod(xxhash64(id), {side}_blocks) AS {side}_block"
         partners = f"explode(sequence(0L, {other_side}_blocks - 1)) AS {other_side}_block"
         shared = ("label", "list_no", "id", "copies", "vector")
-        return rows.selectExpr(*shared, *columns, own, partners).groupBy(*_TILE)
+        copies = rows.selectExpr(*shared, *columns, own, partners)
+        # Renaming gives the two sides columns of their own, which a cogroup needs.
+        return copies.toDF(*copies.columns).groupBy(*_TILE)
 
     members = dealt(sized.where("list_no = own_list"), "member", "seeker", "codes", "error")
     return dealt(sized, "seeker", "member", "own_list"), members
