@@ -24,6 +24,9 @@ LEAF = -1
 # Every scoring task holds the whole model, so a saved one is refused beyond this size.
 MAX_NODES = 2_000_000
 
+# Up to this size, testing every split on every row is quicker than following each row's path.
+_MOST_NODES_TO_SWEEP = 255
+
 
 class Tree(NamedTuple):
     """One entry per node, the root first. A leaf has feature `LEAF` and is its own child."""
@@ -37,6 +40,11 @@ class Tree(NamedTuple):
 
     def leaves_of(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf of each row of a features-by-rows matrix. Below the threshold means left."""
+        if len(self.feature) > _MOST_NODES_TO_SWEEP:
+            rows, nodes = np.arange(matrix.shape[1]), np.zeros(matrix.shape[1], np.intp)
+            while (self.feature.take(nodes) != LEAF).any():
+                nodes = self.step_down(matrix, rows, nodes)
+            return nodes
         features, thresholds, children = (column.tolist() for column in self[:3])
         numbers = np.arange(len(features), dtype=np.min_scalar_type(len(features)))
 
@@ -50,6 +58,11 @@ class Tree(NamedTuple):
 
         return np.zeros(matrix.shape[1], np.intp) + reached_from(0)
 
+    def step_down(self, matrix: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move some `rows` of the matrix from their `nodes` to a child. Those in a leaf stay."""
+        tested = matrix.take((self.feature * matrix.shape[1]).take(nodes) + rows)
+        return self.children.take(2 * nodes + (tested >= self.threshold.take(nodes)))
+
     def alike_rows(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Group rows that no split tells apart. Returns one row per group, and each row's group."""
         group = np.zeros(matrix.shape[1], np.int64)
@@ -101,8 +114,12 @@ class Ensemble:
         return total
 
     def with_margin(self, rows: DataFrame, column: str = "margin") -> DataFrame:
-        """Score `rows`, which hold the model's features as columns without nulls."""
-        margin = matrix_column(rows.sparkSession, self.features, self.margins, "double")
+        """Score `rows` by the columns that the model names. Null counts as 0, as in training."""
+
+        def score(matrix: np.ndarray) -> np.ndarray:
+            return self.margins(np.nan_to_num(matrix))
+
+        margin = matrix_column(rows.sparkSession, self.features, score, "double")
         return rows.withColumn(column, margin)
 
     def with_probability(self, rows: DataFrame, column: str) -> DataFrame:
