@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +46,23 @@ def matrix_column(
     return F.arrow_udf(apply, result_type)(F.expr(array_of(features)))
 
 
+def matrix_rows(
+    rows: DataFrame,
+    features: Sequence[str],
+    function: Callable[[np.ndarray], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """The rows of `schema` that `function` makes from the matrix of each block."""
+    ship_package(rows.sparkSession)
+    width = len(features)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in _blocks((batch[0] for batch in batches), width):
+            yield from function(matrix)
+
+    return rows.selectExpr(array_of(features)).mapInArrow(apply, schema)
+
+
 def matrix_total(
     rows: DataFrame,
     features: Sequence[str],

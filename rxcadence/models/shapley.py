@@ -6,6 +6,8 @@ value if the row fits the whole set, times the chance that the other features fi
 
 That chance comes from the training cover, or from the patterns of background rows. Spark counts
 those patterns in one pass, so the background may be a whole table and no rows are ever paired.
+Tasks get only the trees and the counts of patterns that occur. They work out a leaf's table of
+chances when they reach it, and drop it again.
 """
 
 from __future__ import annotations
@@ -13,32 +15,29 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxcadence.columns import array_of, quoted, text_array
-from rxcadence.models.matrices import matrix_column, matrix_total
+from rxcadence.models.matrices import matrix_column, matrix_rows
 from rxcadence.models.trees import LEAF, Ensemble, Tree
 from rxcadence.operators.ordering import with_tolerant_rank
 from rxcadence.sources.workspace import materialize
 
-# Tasks hold one number per leaf and pattern. A model with more is explained in several passes.
-PATTERNS_PER_PASS = 2**24
+# Tasks hold one count for each pattern that the background shows at a leaf. A model with more of
+# those is explained in several passes.
+PATTERNS_PER_PASS = 2**22
 
 
-@dataclass
-class _Leaf:
-    """`intervals` gives each feature on the path its bounds and the share of cover within them.
-
-    `chances` tells for each set of these features, as a bit pattern, how likely all of them fit.
-    """
+class _Leaf(NamedTuple):
+    """`intervals` gives each feature on the path its bounds and the share of cover within them."""
 
     value: float
     intervals: dict[int, tuple[float, float, float]]
-    chances: np.ndarray | None = None
 
     @property
     def pattern_count(self) -> int:
@@ -51,7 +50,14 @@ class _Leaf:
         return pattern
 
 
-_Trees = list[tuple[Tree, list[_Leaf]]]
+class _Background(NamedTuple):
+    """The `counts` of a tree's ascending `cells`, which number the patterns of leaf after leaf."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+
+_Trees = list[tuple[Tree, _Background | None]]
 
 
 def explain(
@@ -73,15 +79,10 @@ def explain(
     wanted = [features.index(name) for name in names]
 
     rows, base_value = rows.selectExpr(*quoted(dict.fromkeys([*keys, *features]))), 0.0
-    for number, trees in enumerate(_passes(model)):
-        leaves = [leaf for _, leaves in trees for leaf in leaves]
-        if background is None:
-            chances = map(_cover_chances, leaves)
-        else:
-            chances = _background_chances(trees, features, background)
-        for leaf, leaf_chances in zip(leaves, chances):
-            leaf.chances = leaf_chances
-        base_value += math.fsum(leaf.value * leaf.chances[-1] for leaf in leaves)
+    by_cover = [[(tree, None) for tree in model.trees]]
+    for number, trees in enumerate(by_cover if background is None else _passes(model, background)):
+        leaves = (pair for tree in trees for pair in _leaves_with_chances(*tree))
+        base_value += math.fsum(leaf.value * chances[-1] for leaf, chances in leaves)
         compute = functools.partial(_attributions, trees, wanted)
         shares = matrix_column(rows.sparkSession, features, compute, "array<double>")
         if number:
@@ -110,12 +111,12 @@ def summarize_attributions(explained: DataFrame) -> DataFrame:
 
 def _attributions(trees: _Trees, wanted: list[int], matrix: np.ndarray) -> np.ndarray:
     result = np.zeros((len(wanted), matrix.shape[1]))
-    for tree, leaves in trees:
+    for tree, background in trees:
         distinct, group = tree.alike_rows(matrix)
         per_group = np.zeros(distinct.shape)
-        for leaf in leaves:
+        for leaf, chances in _leaves_with_chances(tree, background):
             # Reversing the chances turns each set of features into the set of all others.
-            worths = leaf.value * leaf.chances[::-1]
+            worths = leaf.value * chances[::-1]
             by_pattern = _subset_sums(_shapley_weights(len(leaf.intervals)) * worths)
             per_group[list(leaf.intervals)] += by_pattern.take(leaf.patterns(distinct), axis=1)
         for total, shares in zip(result, per_group[wanted]):
@@ -124,16 +125,39 @@ def _attributions(trees: _Trees, wanted: list[int], matrix: np.ndarray) -> np.nd
     return result
 
 
-def _passes(model: Ensemble) -> Iterator[_Trees]:
-    trees, patterns = [], 0
-    for tree in model.trees:
+def _passes(model: Ensemble, background: DataFrame) -> Iterator[_Trees]:
+    """Count the background's patterns in one pass, and hand them out a few trees at a time."""
+    count = functools.partial(_count_patterns, model.trees)
+    partial_counts = matrix_rows(background, model.features, count, "tree long, cell long, n double")
+    counted = materialize(partial_counts.groupBy("tree", "cell").agg(F.sum("n").alias("n")))
+    sizes = dict(counted.groupBy("tree").count().collect())
+
+    def with_backgrounds(first: int, end: int) -> _Trees:
+        some = counted.where(F.col("tree").between(first, end - 1)).toArrow()
+        in_order = some.sort_by([("tree", "ascending"), ("cell", "ascending")])
+        trees, cells, counts = (column.to_numpy() for column in in_order.columns)
+        cuts = np.searchsorted(trees, np.arange(first + 1, end))
+        backgrounds = map(_Background, np.split(cells, cuts), np.split(counts, cuts))
+        return list(zip(model.trees[first:end], backgrounds))
+
+    first = patterns = 0
+    for number in range(len(model.trees)):
         if patterns >= PATTERNS_PER_PASS:
-            yield trees
-            trees, patterns = [], 0
-        leaves = list(_leaves(tree))
-        trees.append((tree, leaves))
-        patterns += sum(leaf.pattern_count for leaf in leaves)
-    yield trees
+            yield with_backgrounds(first, number)
+            first, patterns = number, 0
+        patterns += sizes.get(number, 0)
+    yield with_backgrounds(first, len(model.trees))
+
+
+def _count_patterns(trees: Sequence[Tree], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for number, tree in enumerate(trees):
+        distinct, group = tree.alike_rows(matrix)
+        sizes = np.bincount(group)
+        counts = np.concatenate(
+            [np.bincount(leaf.patterns(distinct), sizes, leaf.pattern_count) for leaf in _leaves(tree)]
+        )
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"tree": np.full(len(cells), number), "cell": cells, "n": counts[cells]})
 
 
 def _leaves(tree: Tree) -> Iterator[_Leaf]:
@@ -158,24 +182,21 @@ def _cover_chances(leaf: _Leaf) -> np.ndarray:
     return chances
 
 
-def _background_chances(
-    trees: _Trees, features: list[str], background: DataFrame
-) -> Iterator[np.ndarray]:
-    sizes = [leaf.pattern_count for _, leaves in trees for leaf in leaves]
-
-    def count_patterns(matrix: np.ndarray) -> np.ndarray:
-        counts = [np.zeros(0)]
-        for tree, leaves in trees:
-            distinct, group = tree.alike_rows(matrix)
-            members = np.bincount(group)
-            for leaf in leaves:
-                counts.append(np.bincount(leaf.patterns(distinct), members, leaf.pattern_count))
-        return np.concatenate(counts)
-
-    counted = matrix_total(background, features, count_patterns, sum(sizes))
-    for rows in np.split(counted, np.cumsum(sizes[:-1], dtype=int)):
+def _leaves_with_chances(
+    tree: Tree, background: _Background | None
+) -> Iterator[tuple[_Leaf, np.ndarray]]:
+    """Each leaf, and for each set of its features, as a bit pattern, how likely all of them fit."""
+    first_cell = 0
+    for leaf in _leaves(tree):
+        if background is None:
+            yield leaf, _cover_chances(leaf)
+            continue
+        cells, counts = background
+        own = slice(*np.searchsorted(cells, [first_cell, first_cell + leaf.pattern_count]))
+        rows = np.bincount(cells[own] - first_cell, counts[own], leaf.pattern_count)
+        first_cell += leaf.pattern_count
         # A row fits a set of features if its pattern is a superset of it.
-        yield _subset_sums(rows[None, ::-1])[0, ::-1] / max(rows.sum(), 1)
+        yield leaf, _subset_sums(rows[None, ::-1])[0, ::-1] / max(rows.sum(), 1)
 
 
 @functools.cache

@@ -2,13 +2,15 @@
 
 import itertools
 import math
+import pickle
 import random
 
+import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
 from rxcadence.models import shapley
-from rxcadence.models.trees import TREE_SCHEMA, Ensemble
+from rxcadence.models.trees import LEAF, TREE_SCHEMA, Ensemble, Tree
 from rxcadence.plans import scoring, scoring_sql
 from rxcadence.sources.tables import small_table
 from tests.comparing import assert_same_rows, run_sql
@@ -112,6 +114,29 @@ def test_a_large_model_is_explained_in_several_passes(model, rows, monkeypatch):
     assert_same_rows(shapley.explain(model, rows, ["id"], rows), at_once)
 
 
+@pytest.mark.parametrize("has_background", [False, True])
+def test_tasks_get_no_table_of_all_patterns_of_a_deep_model(spark, monkeypatch, has_background):
+    generator, nodes = np.random.default_rng(5), np.arange(2**11 - 1)
+    level = np.log2(nodes + 1).astype(int)
+    children = np.where((level < 10)[:, None], 2 * nodes[:, None] + [1, 2], nodes[:, None])
+    values, names = generator.normal(size=len(nodes)), [f"x{number}" for number in range(10)]
+    tree = Tree(np.where(level < 10, level, LEAF), 0.0 * nodes, children, values, None, 0.5**level)
+    matrix, sent, column = generator.normal(size=(10, 8)), [], shapley.matrix_column
+    schema = ", ".join(f"{name} double" for name in ["id", *names])
+    table = small_table(spark, ([n, *row] for n, row in enumerate(matrix.T.tolist())), schema)
+
+    def measuring(spark, features, function, result_type):
+        sent.append(len(pickle.dumps(function)))
+        return column(spark, features, function, result_type)
+
+    monkeypatch.setattr(shapley, "matrix_column", measuring)
+    model = Ensemble(names, [tree])
+    explained = shapley.explain(model, table, ["id"], table if has_background else None).toPandas()
+    totals = explained.groupby("id").attribution.sum() + explained.base_value[0]
+    assert_allclose(totals, model.margins(matrix))
+    assert sum(sent) < 8 * 4**10 / 20
+
+
 def test_an_unknown_feature_is_refused(model, rows):
     with pytest.raises(ValueError, match="no feature 'z'"):
         shapley.explain(model, rows, ["id"], only="z")
