@@ -71,8 +71,13 @@ def product_range(purchases: DataFrame) -> DataFrame:
             F.expr(f"sum(count) FILTER (WHERE {HAS_PRODUCT}) AS known"),
         )
     )
-    return per_class.groupBy("cust_no").agg(
-        F.expr("sum(products) AS total_products"),
+    products = F.expr("sum(products) AS total_products")
+    return per_class.groupBy("cust_no").agg(products, *class_breadth())
+
+
+def class_breadth() -> list[Column]:
+    """Aggregates over a customer's classes, each `bought` so often, and `known` with a product."""
+    return [
         F.expr("count(*) AS unique_therapeutic_classes"),
         F.expr("sum(bought) AS total_products_bought"),
         F.expr("1 - 1 / count(*) AS product_affinity_score"),
@@ -82,7 +87,7 @@ def product_range(purchases: DataFrame) -> DataFrame:
             "sort_array(filter(collect_list(struct(known, product_atc)),"
             " class -> class.known = max(known)).product_atc) AS most_purchased_product"
         ),
-    )
+    ]
 
 
 def stored_history(purchases: DataFrame, supply: Lookup | None = None) -> DataFrame:

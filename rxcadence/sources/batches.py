@@ -5,18 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import small_table
 from rxcadence.sources.versions import current_versions, write_version
+from rxcadence.sources.workspace import matching_paths
 
 SNAPSHOT_INTERVAL = 50
+BATCHES_PER_MERGE = 16
+CUSTOMER_BUCKETS = 16
 
 
-class AppendTable:
+class BatchTable:
     """One folder per batch. A batch counts once it is written completely."""
 
     def __init__(self, output: OutputFolder, name: str, schema: str | StructType):
@@ -24,19 +27,22 @@ class AppendTable:
         self.path = output.path(name)
         self.schema = schema if isinstance(schema, str) else schema.toDDL()
 
-    def batches(self) -> list[int]:
+    def batches(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        return sorted(self._folders("changes"))
+        return sorted(number for number in self._folders("changes") if number < before)
 
     def add(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch unless it is complete already. Returns the stored batch."""
         if batch not in self.batches():
             self._write("changes", batch, rows)
-        return self._read("changes", [batch]).drop("batch")
+        self._compact(batch, place=len(self.batches(before=batch + 1)))
+        return self.batch(batch)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as the batches numbered below `before` left it."""
-        return self._read("changes", [n for n in self.batches() if n < before]).drop("batch")
+    def batch(self, number: int) -> DataFrame:
+        return self._read([self._folders("changes")[number]]).drop("batch")
+
+    def _compact(self, batch: int, place: int) -> None:
+        """Keep the number of folders to read small. `batch` is the table's batch no. `place`."""
 
     def _folders(self, kind: str) -> dict[int, str]:
         found = current_versions(self.spark, f"{self.path}/{kind}/*")
@@ -44,16 +50,62 @@ class AppendTable:
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        write_version(self.spark, f"{self.path}/{kind}/{batch}", numbered.write.parquet)
+        write_version(self.spark, f"{self.path}/{kind}/{batch}", lambda to: self._save(numbered, to))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
-    def _read(self, kind: str, batches: list[int]) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
-        if not batches:
+        if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folders(kind).get, batches))
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+class AppendTable(BatchTable):
+    """A table of all batches' rows.
+
+    Every 16 batches are merged into one folder, every 16 of those into another, and so on. So a
+    row is rewritten, and a reader opens folders, only in proportion to the logarithm of their number.
+    """
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as the batches numbered below `before` left it."""
+        return self._read(self._cover(self.batches(before))).drop("batch")
+
+    def _compact(self, batch: int, place: int) -> None:
+        if _merged_span(place) > 1 and batch not in self._folders("merged"):
+            folders = self._cover(self.batches(batch + 1), skipped=place - _merged_span(place))
+            self._write("merged", batch, self._read(folders))
+
+    def _cover(self, batches: list[int], skipped: int = 0) -> list[str]:
+        """The fewest folders that hold the table's first `batches`, less the `skipped` ones."""
+        single, merged, folders = self._folders("changes"), self._folders("merged"), []
+        place = len(batches)
+        while place > skipped:
+            last = batches[place - 1]
+            folders.append(merged.get(last, single[last]))
+            place -= _merged_span(place) if last in merged else 1
+        return folders
 
 
-class UpsertTable(AppendTable):
+class CustomerTable(AppendTable):
+    """An `AppendTable` whose folders are divided by a hash of `cust_no`, and sorted by it."""
+
+    def read_buckets_of(self, customers: DataFrame, before: float = math.inf) -> DataFrame:
+        """Like `read`, but only the files that can hold rows of these customers."""
+        wanted = {f"bucket={n}" for (n,) in customers.select(_bucket()).distinct().collect()}
+        folders = self._cover(self.batches(before)) if wanted else []
+        present = (path for folder in folders for path in matching_paths(self.spark, f"{folder}/*"))
+        return self._read([p for p in present if p.rpartition("/")[2] in wanted]).drop("batch")
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        # Rebalancing gives a large bucket, or a large customer, to several tasks.
+        dealt = rows.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", "cust_no").write.partitionBy("bucket").parquet(path)
+
+
+class UpsertTable(BatchTable):
     """A table with non-null keys, in which a later batch's row replaces an earlier one.
 
     A batch writes only its changed rows. Now and then a snapshot of the whole table is added, so
@@ -72,27 +124,36 @@ class UpsertTable(AppendTable):
         self.keys = list(keys)
         self.snapshot_interval = snapshot_interval
 
-    def add(self, batch: int, rows: DataFrame) -> DataFrame:
-        stored = super().add(batch, rows)
-        is_due = (self.batches().index(batch) + 1) % self.snapshot_interval == 0
-        if is_due and batch not in self._folders("snapshots"):
-            self._write("snapshots", batch, self.read(before=batch + 1))
-        return stored
-
     def add_changed(self, batch: int, rows: DataFrame) -> DataFrame:
         """Like `add`, but leaves out the rows that the table holds already."""
         return self.add(batch, rows.subtract(self.read(before=batch)))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The newest row per key. While the changes are few, the large base is not shuffled."""
-        batches = [n for n in self.batches() if n < before]
-        snapshot = sorted(n for n in self._folders("snapshots") if n < before)[-1:]
-        first = snapshot or batches[:1]
-        rows = self._read("snapshots" if snapshot else "changes", first)
-        if later := [n for n in batches if n > first[0]]:
-            changes = self._read("changes", later)
+        batches, folders = self.batches(before), self._folders("changes")
+        snapshots = {n: path for n, path in self._folders("snapshots").items() if n < before}
+        first = sorted(snapshots)[-1:] or batches[:1]
+        rows = self._read([snapshots.get(number, folders[number]) for number in first])
+        if later := [folders[number] for number in batches if number > first[0]]:
+            changes = self._read(later)
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
             unchanged = rows.join(changes, self.keys, "left_anti")
             rows = newest.drop("_age").unionByName(unchanged)
         return rows.drop("batch")
+
+    def _compact(self, batch: int, place: int) -> None:
+        if place % self.snapshot_interval == 0 and batch not in self._folders("snapshots"):
+            self._write("snapshots", batch, self.read(before=batch + 1))
+
+
+def _merged_span(place: int) -> int:
+    """How many batches a merge at this place covers: the highest power of 16 that divides it."""
+    span = 1
+    while place % (span * BATCHES_PER_MERGE) == 0:
+        span *= BATCHES_PER_MERGE
+    return span
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("cust_no"), F.lit(CUSTOMER_BUCKETS))

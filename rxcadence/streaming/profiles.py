@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxcadence.columns import PRODUCT
-from rxcadence.operators.adherence import supply_counts, supply_stats
+from rxcadence.columns import CUSTOMER_PRODUCT, PRODUCT
+from rxcadence.operators import tallies
+from rxcadence.operators.adherence import HAS_PRODUCT, with_verdicts
 from rxcadence.operators.cohorts import of_customers
-from rxcadence.operators.customers import basic_profile
 from rxcadence.operators.enrichment import enrich, product_catalog, purchases
+from rxcadence.operators.history import with_previous_purchase
 from rxcadence.operators.skew import Lookup
 from rxcadence.sources.batches import AppendTable, UpsertTable
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_order_data
 from rxcadence.sources.workspace import materialize, scratch_scope
+from rxcadence.streaming.history import PRODUCT_SCHEMA, Arrival, ProductMedians, PurchaseHistory
 
 FIRST_LOAD = 0
 
-_PRODUCT_SCHEMA = "pharm_no bigint, product_atc string"
-_PURCHASE_SCHEMA = (
-    "line_id bigint, match_no int, cust_no bigint, transaction_dte date,"
-    f" {_PRODUCT_SCHEMA}, mixed_dot double"
-)
 _PROFILE_SCHEMA = (
     "cust_no bigint, first_order_date date, last_order_date date, unique_products bigint,"
     " most_purchased_product array<string>, avg_mixed_dot double, std_mixed_dot double,"
@@ -35,54 +32,78 @@ _PROFILE_SCHEMA = (
 
 
 class ProfileStore:
-    """The profiles, with the purchases and product medians that a later load builds on."""
+    """The profiles, with all that a later load builds on.
+
+    A ledger names the lines of each batch before anything else is written, and the profiles are
+    written last. So no line is taken in twice, and a batch that was stopped can be finished.
+    """
 
     def __init__(self, output: OutputFolder, catalog: Lookup):
         self.catalog = catalog
-        self.history = AppendTable(output, "profile_history", _PURCHASE_SCHEMA)
-        self.counts = AppendTable(
-            output, "supply_counts", f"{_PRODUCT_SCHEMA}, value double, occurrences bigint"
-        )
-        self.medians = UpsertTable(
-            output, "product_medians", f"{_PRODUCT_SCHEMA}, median_dot_per_product double", PRODUCT
-        )
+        self.ledger = AppendTable(output, "loaded_lines", "load int, line_id bigint")
+        self.history, self.medians = PurchaseHistory(output, "profile"), ProductMedians(output)
+        self.buyers = AppendTable(output, "product_buyers", f"cust_no bigint, {PRODUCT_SCHEMA}")
+        self.tallies = UpsertTable(output, "class_tallies", tallies.TALLY_SCHEMA, tallies.TALLY_KEY)
         self.profiles = UpsertTable(output, "customer_profiles", _PROFILE_SCHEMA, ["cust_no"])
 
-    def apply(self, load: int, lines: DataFrame) -> None:
-        """Take in one load of order lines, unless it has been taken in before.
+    def lines_per_load(self) -> dict[int, int]:
+        return dict(self.ledger.read().groupBy("load").count().collect())
 
-        Only customers with new lines, or with a product whose median moved, are profiled again.
-        The profiles are written last, so a load that was stopped halfway is simply finished.
-        """
-        applied = self.profiles.batches()
-        if load in applied:
-            return
-        if applied and load < applied[-1]:
-            raise ValueError(f"load {load} comes before load {applied[-1]}, which is applied")
+    def apply(self, load: int, lines: DataFrame) -> None:
+        """Take in the lines of a load that have not been taken in before, as a further batch."""
+        if self._unfinished():
+            raise ValueError("an earlier batch was stopped; finish it with `resume` first")
+        seen = self.ledger.read().where(F.col("load") == load)
+        new = lines.select("line_id").join(seen, "line_id", "left_anti")
+        if not new.isEmpty():
+            batch, is_whole = len(self.ledger.batches()), seen.isEmpty()
+            named = self.ledger.add(batch, new.withColumn("load", F.lit(load)))
+            self._take_in(batch, lines if is_whole else lines.join(named, "line_id", "left_semi"))
+
+    def resume(self, lines: DataFrame) -> None:
+        """Finish a batch that was stopped, if there is one. `lines` must include its lines."""
+        for batch in self._unfinished():
+            self._take_in(batch, lines.join(self.ledger.batch(batch), "line_id", "left_semi"))
+
+    def _unfinished(self) -> set[int]:
+        return set(self.ledger.batches()) - set(self.profiles.batches())
+
+    def _take_in(self, batch: int, lines: DataFrame) -> None:
         with scratch_scope(lines.sparkSession):
-            arrived = self.history.add(load, purchases(enrich(lines, self.catalog)))
-            self.counts.add(load, supply_counts(arrived))
-            stats = supply_stats(self.counts.read(before=load + 1))
-            supply = Lookup(stats.drop("mean_dot_per_product"), PRODUCT)
-            moved = self.medians.add_changed(load, supply.table)
-            affected = self._histories_touched(load, arrived, moved) if applied else arrived
-            self.profiles.add_changed(load, basic_profile(affected, supply))
-
-    def _histories_touched(self, load: int, arrived: DataFrame, moved: DataFrame) -> DataFrame:
-        everything = self.history.read(before=load + 1)
-        repriced = Lookup(moved, PRODUCT).attach(everything, "left_semi")
-        return materialize(of_customers(everything, arrived.unionByName(repriced)))
-
-
-def monthly_loads(lines: DataFrame, first_before: datetime.date) -> Iterator[tuple[int, DataFrame]]:
-    """The lines loaded before a date as `FIRST_LOAD`, then each later month's, numbered yyyymm."""
+            arrival = self.history.add(batch, purchases(enrich(lines, self.catalog)))
+            bought = arrival.purchases.where(HAS_PRODUCT).select(*CUSTOMER_PRODUCT)
+            self.buyers.add(batch, bought.distinct())
+            self.medians.count(batch, arrival.purchases)
+            updated = self._updated_tallies(batch, arrival, *self.medians.update(batch))
+            profiles = tallies.profile_from_tallies(self.tallies.add(batch, updated))
+            self.profiles.add(batch, profiles)
+
+    def _updated_tallies(
+        self, batch: int, arrival: Arrival, supply: Lookup, moved: DataFrame
+    ) -> DataFrame:
+        """All tallies of the customers whom a batch affects.
+
+        Most are continued from their last purchases. A history is read again only for a late line,
+        or for a product in it whose median moved.
+        """
+        repriced = Lookup(moved, PRODUCT).attach(self.buyers.read(batch), salt_by="cust_no")
+        redone = materialize(arrival.late_customers.union(repriced.select("cust_no")).distinct())
+        counted = arrival.purchases.unionByName(self.history.of(redone, before=batch))
+        leading = arrival.last_purchases.join(redone, "cust_no", "left_anti")
+        rows = counted.withColumn("is_counted", F.lit(True)).unionByName(leading, True)
+        judged = with_verdicts(with_previous_purchase(materialize(rows)).where("is_counted"), supply)
+        continued = of_customers(self.tallies.read(batch), leading, salt_by="product_atc")
+        return tallies.added_tallies(tallies.class_tallies(judged).unionByName(continued))
+
+
+def lines_of_load(lines: DataFrame, load: int, first_before: datetime.date) -> DataFrame:
+    """The lines loaded before a date for `FIRST_LOAD`, or else the later ones of month yyyymm."""
     start = f"TIMESTAMP_NTZ '{first_before}'"
-    yield FIRST_LOAD, lines.where(f"loaded_at < {start}")
-    later = lines.where(f"loaded_at >= {start}")
-    for (month,) in sorted(later.selectExpr("trunc(loaded_at, 'month')").distinct().collect()):
-        begin = f"TIMESTAMP_NTZ '{month}'"
-        in_month = f"loaded_at >= {begin} AND loaded_at < {begin} + INTERVAL 1 MONTH"
-        yield month.year * 100 + month.month, later.where(in_month)
+    if load == FIRST_LOAD:
+        return lines.where(f"loaded_at < {start}")
+    month = f"TIMESTAMP_NTZ '{datetime.date(*divmod(load, 100), 1)}'"
+    later = lines.where(f"loaded_at >= greatest({start}, {month})")
+    return later.where(f"loaded_at < {month} + INTERVAL 1 MONTH")
 
 
 def incremental_customer_profile(
@@ -91,13 +112,19 @@ def incremental_customer_profile(
     output_dir: str | None = None,
     first_before: datetime.date = datetime.date(2023, 11, 1),
 ) -> DataFrame:
-    """Apply all monthly loads that `output_dir` lacks, and return the stored profiles.
+    """Apply all that `output_dir` lacks of each monthly load, and return the stored profiles.
 
-    A month is applied only once, so its lines must all be there when the job first sees it.
+    Lines may still arrive for a month that was applied. Keep `first_before` the same in every run.
     """
     data = read_order_data(spark, data_dir)
     output = OutputFolder(spark, output_dir, "incremental_customer_profile")
     store = ProfileStore(output, product_catalog(data.articles, data.molecules))
-    for load, lines in monthly_loads(data.lines, first_before):
-        store.apply(load, lines)
+    store.resume(data.lines)
+    month = "year(loaded_at) * 100 + month(loaded_at)"
+    load_of_line = F.expr(f"if(loaded_at < TIMESTAMP_NTZ '{first_before}', {FIRST_LOAD}, {month})")
+    present, taken = dict(data.lines.groupBy(load_of_line).count().collect()), store.lines_per_load()
+    if any(count > present.get(load, 0) for load, count in taken.items()):
+        raise ValueError("a load has lost lines since it was applied, or first_before has changed")
+    for load in sorted(load for load, count in present.items() if count != taken.get(load)):
+        store.apply(load, lines_of_load(data.lines, load, first_before))
     return store.profiles.read()

@@ -1,29 +1,37 @@
-"""Flag refills as order lines arrive, and correct verdicts when a late line fills a gap.
-
-A line may be late by any amount, so whole histories must stay at hand. They are kept in a stored
-table rather than in per-customer stream state, which one very large customer would overflow.
-"""
+"""Flag refills as order lines arrive, and correct verdicts when a late line fills a gap."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxcadence.columns import HISTORY_ORDER, PRODUCT, REFILL, ROW_KEY
-from rxcadence.operators.adherence import HAS_PRODUCT, supply_counts, supply_stats, with_verdicts
+from rxcadence.columns import PRODUCT, REFILL, ROW_KEY, VERDICT
+from rxcadence.operators.adherence import HAS_PRODUCT, with_verdicts
 from rxcadence.operators.enrichment import enrich, product_catalog, purchases
 from rxcadence.operators.history import with_previous_purchase
 from rxcadence.operators.skew import Lookup
-from rxcadence.sources.batches import AppendTable, UpsertTable
+from rxcadence.sources.batches import UpsertTable
 from rxcadence.sources.outputs import OutputFolder
-from rxcadence.sources.tables import read_order_data, stream_table
+from rxcadence.sources.tables import read_table, stream_table
 from rxcadence.sources.workspace import materialize, scratch_scope
+from rxcadence.streaming.history import (
+    PLACE,
+    ProductMedians,
+    PurchaseHistory,
+    first_places,
+    last_purchases,
+)
 from rxcadence.streaming.ingest import drain
 
-REFILL_SCHEMA = (
+# A verdict is stored with the product whose median it used, so that it can be judged again.
+_SUPPLY = [f"supply_{name}" for name in PRODUCT]
+_STORED_SCHEMA = (
     "line_id bigint, match_no int, cust_no bigint, transaction_dte date, pharm_no bigint,"
     " product_atc string, days_since_prev bigint, prev_median_dot double, refill_ratio double,"
-    " early_refill_flag int, late_refill_flag int, adherence_score double"
+    " early_refill_flag int, late_refill_flag int, adherence_score double,"
+    " supply_pharm_no bigint, supply_product_atc string"
 )
 
 
@@ -34,7 +42,7 @@ def revised_refills(earlier: DataFrame, arrived: DataFrame, supply: Lookup) -> D
         rows = rows.unionByName(_neighbours(earlier, arrived).withColumn("is_new", F.lit(False)))
     history = with_previous_purchase(rows, carry=["is_new"])
     changed = history.where(f"{HAS_PRODUCT} AND (is_new OR prev_is_new OR supply_is_new)")
-    return with_verdicts(changed, supply).selectExpr(*REFILL)
+    return with_verdicts(changed, supply).selectExpr(*REFILL, *_SUPPLY)
 
 
 def stream_refill_adherence(
@@ -42,45 +50,47 @@ def stream_refill_adherence(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    refresh_medians: bool = True,
 ) -> DataFrame:
     """Upsert new and corrected refill verdicts batch by batch, and return the stored table.
 
-    The product medians stand still. They are those of the lines present at the first run.
+    A run first counts the new lines, and the medians over all lines then stand still for that run.
+    Stored verdicts whose median has moved are corrected, which takes one scan of them. Without
+    `refresh_medians` that is spared: a product keeps the median that it first had.
     """
     output = OutputFolder(spark, output_dir, "stream_refill_adherence")
-    data = read_order_data(spark, data_dir)
-    catalog = product_catalog(data.articles, data.molecules)
-    if not output.has("product_medians"):
-        counts = supply_counts(purchases(enrich(data.lines, catalog)))
-        output.write_table("product_medians", supply_stats(counts))
-    supply = Lookup(output.read_table("product_medians"), PRODUCT)
-    lines = stream_table(spark, data_dir, "order_lines", files_per_batch)
-    stream = purchases(enrich(lines, catalog))
-    history = AppendTable(output, "refill_history", stream.schema)
-    verdicts = UpsertTable(output, "refill_adherence", REFILL_SCHEMA, ROW_KEY)
+    catalog = product_catalog(*(read_table(spark, data_dir, n) for n in ("articles", "molecules")))
+    medians, history = ProductMedians(output), PurchaseHistory(output, "refill")
+    verdicts = UpsertTable(output, "refill_adherence", _STORED_SCHEMA, ROW_KEY)
 
     def revise(rows: DataFrame, batch: int) -> None:
         with scratch_scope(spark):
-            arrived = history.add(batch, rows)
-            verdicts.add(batch, revised_refills(history.read(before=batch), arrived, supply))
+            supply, moved = medians.update(batch, only_new=not refresh_medians)
+            arrived, last, late = history.add(batch, rows)
+            earlier = last.join(late, "cust_no", "left_anti").unionByName(history.of(late, batch))
+            revised = revised_refills(earlier, arrived, supply)
+            if refresh_medians and verdicts.batches(before=batch) and not moved.isEmpty():
+                revised = materialize(revised)
+                others = _judged_again(verdicts.read(before=batch), moved, supply)
+                revised = revised.unionByName(others.join(revised, list(ROW_KEY), "left_anti"))
+            verdicts.add(batch, revised)
 
-    drain(stream.writeStream.foreachBatch(revise), output, "refill_adherence")
-    return verdicts.read()
+    def run(name: str, handle_batch: Callable[[DataFrame, int], None], files: int | None) -> None:
+        stream = purchases(enrich(stream_table(spark, data_dir, "order_lines", files), catalog))
+        drain(stream.writeStream.foreachBatch(handle_batch), output, name)
 
+    run("supply_counts", lambda rows, batch: medians.count(batch, rows), None)
+    run("refill_adherence", revise, files_per_batch)
+    return verdicts.read().select(*REFILL)
 
-def _neighbours(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earlier purchases that matter to the arrived ones.
 
-    These are all that follow a customer's first arrival, and the two that it looks back at: the
-    last one before it with a product and the last one without.
-    """
-    place = f"struct({', '.join(HISTORY_ORDER)})"
-    firsts = Lookup(arrived.groupBy("cust_no").agg(F.expr(f"min({place}) AS first")), ["cust_no"])
-    theirs = materialize(firsts.attach(earlier))
-    leading = (
-        theirs.where(f"{place} < first")
-        .groupBy("cust_no", F.expr(HAS_PRODUCT))
-        .agg(F.expr(f"max_by(struct({', '.join(earlier.columns)}), {place}) AS purchase"))
-        .select("purchase.*")
-    )
-    return theirs.where(f"{place} > first").drop("first").unionByName(leading)
+def _judged_again(stored: DataFrame, moved: DataFrame, supply: Lookup) -> DataFrame:
+    products = Lookup(moved.select(*PRODUCT).toDF(*_SUPPLY), _SUPPLY)
+    return with_verdicts(products.attach(stored, "left_semi").drop(*VERDICT), supply)
+
+
+def _neighbours(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier purchases that follow a customer's first arrival, and those it looks back at."""
+    theirs = materialize(Lookup(first_places(arrived), ["cust_no"]).attach(earlier))
+    leading = last_purchases(theirs.where(f"{PLACE} < first").drop("first"))
+    return theirs.where(f"{PLACE} > first").drop("first").unionByName(leading)

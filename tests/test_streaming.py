@@ -1,7 +1,9 @@
 """However lines arrive, and wherever a job is stopped, it must end with the batch result."""
 
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 from rxcadence.operators.adherence import typical_supply
 from rxcadence.operators.enrichment import product_catalog
 from rxcadence.plans import customers_sql, exports_sql, lines_sql, refills_sql
-from rxcadence.sources.batches import AppendTable, UpsertTable
+from rxcadence.sources import batches
+from rxcadence.sources.batches import BatchTable, CustomerTable, UpsertTable
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_order_data, small_table
 from rxcadence.streaming import activity, ingest, profiles, verdicts
+from rxcadence.streaming.history import ProductMedians
 from tests.building import PURCHASE_SCHEMA, copy_tables, day, load
 from tests.comparing import assert_same_rows, run_sql
 
@@ -29,12 +33,15 @@ class Arrivals:
     def deliver(self, *numbers: int) -> None:
         for number in numbers:
             rows = list(range(number, self.table.num_rows, 3))
-            pq.write_table(self.table.take(rows), self.folder / f"delivery-{number}.parquet")
+            self.deliver_rows(self.table.take(rows), number)
+
+    def deliver_rows(self, rows: pa.Table, number: int) -> None:
+        pq.write_table(rows, self.folder / f"delivery-{number}.parquet")
 
 
 def stop_after_writing(monkeypatch, table: str, batch: int) -> None:
     """Make the job fail right after it has stored a batch, before it can note its progress."""
-    add = AppendTable.add
+    add = BatchTable.add
 
     def add_then_stop(self, number, rows):
         stored = add(self, number, rows)
@@ -42,7 +49,7 @@ def stop_after_writing(monkeypatch, table: str, batch: int) -> None:
             raise InterruptedError("stopped by the test")
         return stored
 
-    monkeypatch.setattr(AppendTable, "add", add_then_stop)
+    monkeypatch.setattr(BatchTable, "add", add_then_stop)
 
 
 @pytest.mark.parametrize(
@@ -100,7 +107,7 @@ def test_a_late_line_revises_only_the_verdicts_that_look_back_at_it(spark):
 
 def test_profiles_follow_each_load_and_survive_a_stop(spark, rough_dir, tmp_path, monkeypatch):
     arguments = (spark, rough_dir, str(tmp_path), day("2023-12-10"))
-    stop_after_writing(monkeypatch, "product_medians", batch=202312)
+    stop_after_writing(monkeypatch, "product_medians", batch=1)
     with pytest.raises(InterruptedError):
         profiles.incremental_customer_profile(*arguments)
     monkeypatch.undo()
@@ -115,20 +122,80 @@ def test_profiles_follow_each_load_and_survive_a_stop(spark, rough_dir, tmp_path
     expected = run_sql(customers_sql.BASIC_PROFILE_SQL, rough_dir)
     assert_same_rows(profiles.incremental_customer_profile(*arguments), expected)
     files = sorted(tmp_path.rglob("*"))
-    store.apply(202312, data.lines)
+    store.apply(202312, profiles.lines_of_load(data.lines, 202312, day("2023-12-10")))
     assert sorted(tmp_path.rglob("*")) == files
-    upserted = load(tmp_path, "customer_profiles/changes/202312")
+    upserted = load(tmp_path, "customer_profiles/changes/1")
     assert 0 < upserted.num_rows < expected.num_rows
-    with pytest.raises(ValueError, match="comes before"):
-        store.apply(202311, data.lines)
+    with pytest.raises(ValueError, match="first_before has changed"):
+        profiles.incremental_customer_profile(*arguments[:3], day("2023-11-01"))
+
+
+RESUMABLE = [
+    pytest.param(verdicts.stream_refill_adherence, refills_sql.REFILL_ADHERENCE_SQL, id="refills"),
+    pytest.param(
+        partial(profiles.incremental_customer_profile, first_before=day("2023-12-01")),
+        customers_sql.BASIC_PROFILE_SQL,
+        id="profiles",
+    ),
+]
+
+
+@pytest.mark.parametrize("job, sql", RESUMABLE)
+def test_a_run_after_more_lines_of_the_month_and_a_new_product(spark, rough_dir, tmp_path, job, sql):
+    arrivals = Arrivals(rough_dir, tmp_path / "data", "order_lines")
+    is_early = "loaded_at < '2023-12-15' AND pharm_no IS DISTINCT FROM 5100000"
+    for number, wanted in enumerate([is_early, f"NOT ({is_early}) AND loaded_at < '2024-01-01'"]):
+        arrivals.deliver_rows(run_sql(f"FROM order_lines WHERE {wanted}", rough_dir), number)
+        stored = job(spark, arrivals.data_dir, str(tmp_path / "out"))
+        assert_same_rows(stored, run_sql(sql, arrivals.data_dir))
+
+
+@pytest.mark.parametrize("job, sql", RESUMABLE)
+def test_lines_that_arrive_in_order_read_no_old_history(spark, rough_dir, tmp_path, job, sql):
+    arrivals, output = Arrivals(rough_dir, tmp_path / "data", "order_lines"), tmp_path / "out"
+    arrivals.deliver_rows(run_sql("FROM order_lines WHERE loaded_at < '2023-12-01'", rough_dir), 0)
+    job(spark, arrivals.data_dir, str(output))
+    old_files = list(output.glob("*_history/**/*.parquet"))
+    for file in old_files:
+        # Made-up content: any attempt to read the file fails.
+        file.write_text("spoiled")
+    next_orders = """
+        SELECT * REPLACE (-line_id AS line_id, DATE '2023-12-20' AS transaction_dte,
+                          TIMESTAMP '2023-12-21' AS loaded_at, -pharm_no AS pharm_no)
+        FROM order_lines WHERE line_id % 40 = 1"""
+    arrivals.deliver_rows(run_sql(next_orders, rough_dir), 1)
+    assert old_files
+    assert_same_rows(job(spark, arrivals.data_dir, str(output)), run_sql(sql, arrivals.data_dir))
+
+
+def test_medians_can_stand_still_while_new_products_get_theirs(spark, tmp_path):
+    medians = ProductMedians(OutputFolder(spark, str(tmp_path)))
+    for batch, sold in enumerate([[(10, 30.0)], [(10, 90.0), (20, 28.0)]]):
+        rows = ((1, 1, 7, None, product, "A10", days) for product, days in sold)
+        medians.count(batch, small_table(spark, rows, PURCHASE_SCHEMA))
+        supply, _ = medians.update(batch, only_new=True)
+    assert sorted(supply.table.collect()) == [(10, "A10", 30.0), (20, "A10", 28.0)]
+    assert medians.update(2)[1].collect() == [(10, "A10", 60.0)]
+
+
+def test_histories_are_merged_in_tiers_and_read_by_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_MERGE", 2)
+    table = CustomerTable(OutputFolder(spark, str(tmp_path)), "table", "cust_no bigint, n int")
+    for number in range(5):
+        table.add(10 * number, spark.range(4).selectExpr("id AS cust_no", f"{number} AS n"))
+    assert sorted(table.read().collect()) == [(c, n) for c in range(4) for n in range(5)]
+    assert table.read(before=30).count() == 12
+    own = table.read_buckets_of(spark.range(1).toDF("cust_no"))
+    assert own.where("cust_no = 0").count() == 5
+    assert len(own.inputFiles()) == 2 < len(table.read().inputFiles())
 
 
 def test_later_batches_replace_rows_across_snapshots(spark, tmp_path):
     schema = "key int, value string"
     table = UpsertTable(OutputFolder(spark, str(tmp_path)), "table", schema, ["key"], 2)
     assert table.read().count() == 0
-    batches = {0: [(1, "a"), (2, "a")], 5: [(2, "b")], 7: [(1, None), (3, "c")]}
-    for number, rows in batches.items():
+    changes = {0: [(1, "a"), (2, "a")], 5: [(2, "b")], 7: [(1, None), (3, "c")]}
+    for number, rows in changes.items():
         table.add(number, small_table(spark, rows, schema))
     table.add(5, small_table(spark, [(2, "replayed")], schema))
     (tmp_path / "table/changes/9/v000001").mkdir(parents=True)
