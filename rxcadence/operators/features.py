@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from rxcadence.columns import CUSTOMER_PRODUCT, PREVIOUS_PURCHASE, ROW_KEY, VERDICT, quoted
@@ -18,6 +19,7 @@ from rxcadence.operators.history import mean_supply
 from rxcadence.operators.skew import Lookup
 from rxcadence.operators.trends import composite_trends, latest_date, trend_risk
 from rxcadence.sources.tables import OrderData
+from rxcadence.sources.workspace import materialize
 
 # Null must stay null here: 0 idle days would label the customer as active.
 LABEL_SOURCE = "days_since_last_order"
@@ -42,7 +44,7 @@ class LineFeatures:
     def of(cls, data: OrderData, customer_facts: DataFrame | None = None) -> LineFeatures:
         """Compute the features. `customer_facts`, with one row per customer, adds to them."""
         catalog = product_catalog(data.articles, data.molecules)
-        bought = purchases(enrich(data.lines, catalog))
+        bought = materialize(purchases(enrich(data.lines, catalog)))
         supply = typical_supply(bought)
         history = stored_history(bought, supply)
         refills = history.where(HAS_PRODUCT).selectExpr(
@@ -55,7 +57,9 @@ class LineFeatures:
 
     def table(self) -> DataFrame:
         """All columns of the lines and all features, with 0 for null numbers and clean names."""
-        return with_name_keys(self.joined())
+        molecule_key = NAME_KEYS["moltext"]("moltext")
+        catalog = Lookup(self.catalog.table.withColumn("moltext", molecule_key), self.catalog.keys)
+        return replace(self, lines=with_name_keys(self.lines), catalog=catalog).joined()
 
     def select(self, columns: Sequence[str]) -> DataFrame:
         """Some columns of the `table`. The lines are not joined unless a column needs them."""
@@ -86,9 +90,16 @@ def zero_filled(rows: DataFrame, exempt: Collection[str] = ()) -> DataFrame:
 
 
 def with_name_keys(rows: DataFrame) -> DataFrame:
-    """Replace whichever company, product and molecule names `rows` have by their keys."""
-    present = set(rows.columns)
-    return rows.withColumns({name: key(name) for name, key in NAME_KEYS.items() if name in present})
+    """Replace whichever company, product and molecule names the lines `rows` have by their keys.
+
+    Cleaning takes several regular expressions, so each combination of spellings is cleaned once.
+    """
+    names = [name for name in NAME_KEYS if name in rows.columns]
+    spelled = rows.withColumn("_names", F.struct(*names))
+    keys = F.struct(*(NAME_KEYS[name](f"_names.{name}").alias(name) for name in names))
+    cleaned = Lookup(spelled.select("_names").distinct().withColumn("_keys", keys), ["_names"])
+    columns = (f"_keys.{name}" if name in names else f"`{name}`" for name in rows.columns)
+    return cleaned.attach(spelled).select(*columns)
 
 
 def _bundled(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxcadence.operators.skew import Lookup
 from rxcadence.sources.workspace import checkpoint
 
 SortKeys = Sequence[str | Column]
@@ -24,7 +25,7 @@ _ROW_NUMBER_BITS = 33
 
 def with_position(rows: DataFrame, order: SortKeys) -> DataFrame:
     """Sort `rows` and add their `position`, from 1 without gaps."""
-    ranged = _sorted_ranges(rows, order).withColumn(
+    ranged = _numbered(rows.repartitionByRange(*order).sortWithinPartitions(*order)).withColumn(
         "_index", F.expr(f"monotonically_increasing_id() & {2**_ROW_NUMBER_BITS - 1}")
     )
     # One row per range, so this is bounded by the number of partitions.
@@ -44,21 +45,28 @@ def with_running_totals(
 
     Null is a group value like any other. The measures must not be null.
     """
-    ranged = _sorted_ranges(rows, [*by, *order]).withColumn("_piece", F.struct(*by, "_range"))
-    piece = Window.partitionBy("_piece")
+    ranged = _numbered(rows.repartitionByRange(*by, *order))
+    piece = Window.partitionBy("_range", *by)
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {f"running_{name}": F.sum(name).over(so_far) for name in measures}
     totals |= {f"total_{name}": F.sum(name).over(piece) for name in measures}
-    if ranged.rdd.getNumPartitions() > 1:
-        ranged = ranged.join(F.broadcast(_piece_offsets(ranged, by, measures)), "_piece", "left")
-        totals = {name: own + F.zeroifnull(f"_other_{name}") for name, own in totals.items()}
-    return ranged.withColumns(totals).select(*rows.columns, *totals)
+    if (count := ranged.rdd.getNumPartitions()) <= 1:
+        return ranged.coalesce(1).withColumns(totals).select(*rows.columns, *totals)
+    ranged = ranged.withColumn("_piece", F.struct(*by, "_range"))
+    return (
+        ranged.repartitionById(count, "_range")
+        .withColumns(totals)
+        .join(F.broadcast(_piece_offsets(ranged, by, measures)), "_piece", "left")
+        .select(*rows.columns, *((F.col(n) + F.zeroifnull(f"_other_{n}")).alias(n) for n in totals))
+    )
 
 
 def with_group_position(rows: DataFrame, by: Sequence[str], order: SortKeys) -> DataFrame:
-    """Add each row's `position` within its group, from 1 without gaps."""
-    counted = with_running_totals(rows.withColumn("one", F.lit(1)), by, order, ["one"])
-    return counted.withColumnRenamed("running_one", "position").drop("one", "total_one")
+    """Add each row's `position` within its group, from 1 without gaps. Null is a group too."""
+    placed = with_position(rows, [*by, *order]).withColumn("_group", F.struct(*by))
+    starts = placed.groupBy("_group").agg(F.expr("min(position) - 1 AS _before"))
+    shifted = Lookup(starts, ["_group"]).attach(placed, salt_by="position")
+    return shifted.select(*rows.columns, F.expr("position - _before AS position"))
 
 
 def value_counts(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -104,10 +112,9 @@ def with_tolerant_rank(
     )
 
 
-def _sorted_ranges(rows: DataFrame, order: SortKeys) -> DataFrame:
+def _numbered(ranges: DataFrame) -> DataFrame:
     # Range bounds come from a sample. The checkpoint keeps them equal for every reader and retry.
-    ranged = checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order))
-    return ranged.withColumn("_range", F.spark_partition_id())
+    return checkpoint(ranges).withColumn("_range", F.spark_partition_id())
 
 
 def _piece_offsets(ranged: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,30 +132,41 @@ def build_training_table(
         customers = materialize(features.summaries.select("cust_no").distinct())
         added["split"] = customer_split(customers)
     table = TrainingTable.of(features.joined())
-    sources = [features.catalog.attach(features.lines), features.refills]
-    sources = [rows.withColumns(added) for rows in sources]
-    codes = _learn_codes(sources, table.categories, learn_where, output)
+    sources = [features.catalog.attach(features.lines, "left_semi"), features.refills]
+    is_learned = F.expr(learn_where)
+    marked = (rows.withColumns(added).withColumn("is_learned", is_learned) for rows in sources)
+    codes = _learn_codes(*marked, features.catalog.table, table.categories, output)
     rows = _encoded(features, codes).joined(without=(*_LEFT_OUT, "prev_transaction_dte"))
     kept = rows.selectExpr(*quoted((*LABELLED_ROW, "transaction_dte", *table.features)))
     return table.with_rows(kept.withColumns(added))
 
 
 def _learn_codes(
-    sources: Sequence[DataFrame], categories: Sequence[str], learn_where: str, output: OutputFolder
+    lines: DataFrame,
+    refills: DataFrame,
+    catalog: DataFrame,
+    categories: Sequence[str],
+    output: OutputFolder,
 ) -> CategoryCodes:
     """Save the feature table's codes, learned from the tables that it is joined from.
 
     The saved codes are for clean names, the returned ones for names as they were typed. A name is
-    thus cleaned once per spelling, not once per row.
+    thus cleaned once per spelling, not once per row. Likewise, the pharmacodes are listed with the
+    lines' own values, and the catalog's values then come from one row per article sold.
     """
-    is_learned = F.expr(f"bool_or({learn_where}) AS is_learned")
-    found = (
-        category_values(rows, sorted(set(categories) & set(rows.columns)), is_learned)
-        for rows in sources
-    )
+
+    def values_in(rows: DataFrame, *also: str) -> DataFrame:
+        columns = [*sorted(set(categories) & set(rows.columns)), *also]
+        return category_values(rows, columns, F.expr("bool_or(is_learned) AS is_learned"))
+
+    code = "official_pharmacode"
+    listed = values_in(lines.withColumn(code, F.col(code).cast("string")), code)
+    own = materialize(listed.union(values_in(refills)))
+    sold = own.where(F.col("column_name") == code).withColumn(code, F.col("value").try_cast("long"))
+    found = own.where(F.col("column_name") != code).union(values_in(catalog.join(sold, code)))
     keys = (F.when(F.col("column_name") == name, key("value")) for name, key in NAME_KEYS.items())
     cleaned = {"spelling": F.col("value"), "value": F.coalesce(*keys, "value")}
-    spellings = materialize(reduce(DataFrame.union, found).withColumns(cleaned))
+    spellings = materialize(found.withColumns(cleaned))
     values = spellings.where("is_learned").select("column_name", "value").distinct()
     return CategoryCodes.from_values(values, categories, output).with_spellings(spellings)
 

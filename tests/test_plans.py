@@ -2,11 +2,14 @@
 
 import re
 
+from rxcadence.operators import ordering
 from rxcadence.operators.features import LineFeatures
 from rxcadence.plans import lines, training
+from rxcadence.sources import workspace
 from rxcadence.sources.batches import UpsertTable
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_order_data
+from tests.building import session_settings
 
 
 def steps(rows, capsys) -> list[str]:
@@ -31,7 +34,30 @@ def test_wide_rows_are_shuffled_once_on_their_own_key(spark, rough_dir, capsys):
     plan = steps(LineFeatures.of(read_order_data(spark, rough_dir)).table(), capsys)
     (shuffle,) = (step for step in named(plan, "Exchange") if "_line#" in step)
     assert "hashpartitioning(line_id" in shuffle
-    assert not any("Python" in step for step in plan)
+    assert not any("Python" in step or "regexp_replace" in step for step in plan)
+
+
+def test_all_refill_measures_come_from_one_scan_of_the_lines(spark, rough_dir, monkeypatch):
+    sources, store = [], workspace._store
+
+    def noting_sources(rows, scope):
+        sources.extend(rows.inputFiles())
+        return store(rows, scope)
+
+    monkeypatch.setattr(workspace, "_store", noting_sources)
+    sources += LineFeatures.of(read_order_data(spark, rough_dir)).measures.inputFiles()
+    assert sum("order_lines" in path for path in sources) == 1
+
+
+def test_ranges_are_sorted_once_and_never_hashed_together(spark, capsys):
+    rows = spark.range(1_000).selectExpr("id % 3 AS name", "id AS step")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        positions = steps(ordering.with_group_position(rows, ["name"], ["step"]), capsys)
+        totals = steps(ordering.with_running_totals(rows, ["name"], ["step"], ["step"]), capsys)
+    assert not named(positions, "Exchange") and not named(positions, "Sort")
+    (shuffle,) = (step for step in named(totals, "Exchange") if "REPARTITION" in step)
+    assert "hashpartitioning" not in shuffle
+    assert not any("hashpartitioning(_range" in step for step in totals)
 
 
 def test_categories_are_encoded_before_the_shuffle(spark, rough_dir, capsys):

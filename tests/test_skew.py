@@ -42,6 +42,11 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
         assert not Lookup(table, ["id"]).is_small
 
 
+def test_a_tiny_file_of_repetitive_rows_over_the_default_limit_is_not_broadcast(spark):
+    table = spark.range(0, 20_000, 1, 1).withColumn("text", F.repeat(F.lit("x"), 10_000))
+    assert not Lookup(table, ["id"]).is_small
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_look_back_equals_a_walk_through_each_history(spark, at_any_size, seed):
     purchases = random_purchases(300, seed)
@@ -75,6 +80,13 @@ def test_positions_follow_the_order_without_gaps(spark, at_any_size):
     )
 
 
+def test_positions_start_anew_in_each_group(spark, at_any_size):
+    rows = [((None, "a", "a", "a", "b")[step % 5], step) for step in range(200)]
+    table = small_table(spark, rows, "name string, step int")
+    for name, step, position in ordering.with_group_position(table, ["name"], ["step"]).collect():
+        assert position == sum(other == name for other, _ in rows[: step + 1])
+
+
 def test_running_totals_continue_across_ranges(spark, at_any_size):
     generator = random.Random(2)
     groups = ["heavy"] * 5 + [None, None, "a", "b"]
