@@ -9,11 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxcadence.functions.activity import DEFAULT_AS_OF
+from rxcadence.models.saved import CUSTOMER_KEY, SavedModel
 from rxcadence.operators.cohorts import DEFAULT_SEGMENT
 from rxcadence.operators.customers import FEATURE_PRESETS
 from rxcadence.plans import evaluation, exports, lines, modelling, scoring
 from rxcadence.session import build_session
 from rxcadence.sources.exports import ExportLocations
+from rxcadence.sources.outputs import OutputFolder
+from rxcadence.sources.tables import read_order_data
 
 PREVIEW_ROWS, PREVIEW_COLUMNS = 10, 8
 
@@ -25,7 +29,7 @@ MODELS = {
     "sentiment": modelling.sentiment_activity_model,
     "cross-validated": modelling.cross_validated_model,
     "recency": modelling.recency_model_job,
-    "dropout": modelling.dropout_forecast,
+    "lapse": modelling.lapse_forecast,
 }
 
 
@@ -49,7 +53,6 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     options = export_command(load)
-    options.add_argument("--multi-line", action="store_true", help="quoted text may span lines")
     options.add_argument("--date-format", help="a second way to write dates, such as dd.MM.yyyy")
     options.add_argument("--segment", help="keep only this product segment")
     options.add_argument("--start-date", type=datetime.date.fromisoformat, help="first order day")
@@ -60,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--segment", **segment)
     options.add_argument("--preset", choices=FEATURE_PRESETS, default="more")
 
+    export_command(features)
+
     options = command(train)
     options.add_argument("--data", **data)
     options.add_argument("--model", choices=MODELS, default="default")
@@ -67,7 +72,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(score)
     options.add_argument("--data", **data)
-    options.add_argument("--model", help="output folder of a classifier")
+    options.add_argument("--model", help="output folder of the train command")
+    options.add_argument(
+        "--as-of",
+        type=datetime.date.fromisoformat,
+        default=DEFAULT_AS_OF,
+        help="the day on which a recency or lapse model judges the customers",
+    )
 
     options = command(report)
     options.add_argument("--data", **data)
@@ -95,10 +106,16 @@ def preprocess(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn the CSV exports into one segment's customer feature table."""
     locations = ExportLocations(options.orders, options.articles, options.molecules)
     return exports.preprocess_segment_exports(
-        spark, locations, options.segment, options.preset, options.output
+        spark, locations, options.segment, options.preset, options.output, by_header=True
     )
 
 
+def features(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn the CSV exports into the feature table with one row per purchase."""
+    locations = ExportLocations(options.orders, options.articles, options.molecules)
+    return exports.preprocess_by_header(spark, locations, options.output)
+
+
 def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train a model and save it with its reports."""
     data_dir = options.data
@@ -109,7 +126,10 @@ def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Score all purchases with a saved classifier."""
+    """Score all purchases or all customers, whichever the saved model was trained on."""
+    if options.model and SavedModel.load(spark, options.model).key == CUSTOMER_KEY:
+        data, output = read_order_data(spark, options.data), OutputFolder(spark, options.output)
+        return scoring.score_customers(data, options.model, options.as_of, output)
     return scoring.saved_model_scores(spark, options.data, options.model, options.output)
 
 

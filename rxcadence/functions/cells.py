@@ -13,7 +13,10 @@ CELL_FORMS = {
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?[0-9]{1,200}(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([0-9]{2}:){2}[0-9]{2}(\.[0-9]+)?",
 }
+# What inference tells apart from text.
+INFERRED_TYPES = ("bigint", "double", "date")
 
 
 def text_cells(line: str, names: Iterable[str]) -> Column:
@@ -22,6 +25,14 @@ def text_cells(line: str, names: Iterable[str]) -> Column:
     return F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
 
 
+def cell_array(line: str, width: int) -> Column:
+    """Like `text_cells`, as an array of the first `width` fields."""
+    names = [f"cell_{number}" for number in range(width)]
+    # As the variable of a lambda, the line is parsed once, however many of its cells are used.
+    parsed = F.array(text_cells(line, names))
+    return F.transform(parsed, lambda cells: F.array(*map(cells.getField, names)))[0]
+
+
 def field_count(line: str) -> Column:
     """One more than the number of commas outside quotes."""
     return F.length(F.regexp_replace(line, '"[^"]*"|[^,"]+|"', "")) + 1

@@ -13,6 +13,7 @@ from rxcadence.models.boosting import PATIENCE, Fit, Fitted, fit_model
 from rxcadence.models.growth import Setting
 from rxcadence.models.losses import LogisticLoss, Loss
 from rxcadence.models.reduction import Components
+from rxcadence.models.saved import save_card
 from rxcadence.models.search import Ranking, rank_on_hold_out
 from rxcadence.models.shapley import explain, summarize_attributions
 from rxcadence.models.shards import ShardedRows
@@ -67,21 +68,20 @@ class Experiment:
         with self._sharded() as sharded:
             return self._train(sharded, setting, stop_early, loss)
 
-    def search(
-        self, settings: Sequence[Setting], exact: bool, refit: bool
-    ) -> tuple[Ensemble, Ranking]:
+    def search(self, settings: Sequence[Setting], refit: bool) -> tuple[Ensemble, Ranking]:
         """Rank settings by validation ROC AUC and save the best model, fitted anew if `refit`."""
         with self._sharded() as sharded:
-            ranking, model = rank_on_hold_out(sharded, settings, VALIDATION_PART, exact)
+            ranking, model = rank_on_hold_out(sharded, settings, VALIDATION_PART)
             if refit:
                 return self._train(sharded, ranking.best, True, LogisticLoss)[0], ranking
         self.save_model(model, ranking.best)
         return model, ranking
 
     def save_model(self, model: Ensemble, setting: Setting) -> None:
-        """Save the trees, their setting and the ten features with the highest gain."""
+        """Save the trees with their card, their setting and the ten features with the highest gain."""
         spark = self.output.spark
         trees = self.output.write_table("saved_trees", model.to_table(spark).coalesce(1))
+        save_card(self.output, self.key, self.features, self.label)
         parameters = ((name, float(value)) for name, value in asdict(setting).items())
         report = small_table(spark, parameters, "name string, value double")
         self.output.write_report("setting", report)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from rxcadence.functions.activity import ACTIVE_DAYS, days_until
 from rxcadence.operators.customers import full_profile
 
-DROPOUT = "dropout_flag"
+LAPSE = "lapse_flag"
+# The features that are shown beside a forecast.
+FORECAST_COLUMNS = ("idle_days", "frequency", "mean_adherence_score", "adherence_risk_score")
 
 
 def active_profiles(purchases: DataFrame, day: datetime.date) -> DataFrame:
@@ -23,7 +25,7 @@ def active_profiles(purchases: DataFrame, day: datetime.date) -> DataFrame:
     return idle.where(F.col("idle_days") <= ACTIVE_DAYS)
 
 
-def observed_dropouts(purchases: DataFrame, as_of: datetime.date, horizon: int) -> DataFrame:
+def observed_lapses(purchases: DataFrame, as_of: datetime.date, horizon: int) -> DataFrame:
     """The `active_profiles` of `horizon` days before `as_of`, flagged if no purchase followed."""
     if horizon < 1:
         raise ValueError("the horizon must be at least one day")
@@ -32,6 +34,6 @@ def observed_dropouts(purchases: DataFrame, as_of: datetime.date, horizon: int)
     returned = purchases.where((date >= cut_off) & (date < as_of)).select("cust_no").distinct()
     return (
         active_profiles(purchases, cut_off)
-        .join(returned.withColumn(DROPOUT, F.lit(0)), "cust_no", "left")
-        .fillna({DROPOUT: 1})
+        .join(returned.withColumn(LAPSE, F.lit(0)), "cust_no", "left")
+        .fillna({LAPSE: 1})
     )

@@ -10,7 +10,7 @@ from rxcadence.columns import AFFINITY
 from rxcadence.functions.activity import ACTIVE_DAYS, DEFAULT_AS_OF
 from rxcadence.operators import customers
 from rxcadence.operators.adherence import HAS_PRODUCT
-from rxcadence.operators.dropout import observed_dropouts
+from rxcadence.operators.lapses import observed_lapses
 from rxcadence.plans.lines import read_lines, read_purchases
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.workspace import frees_scratch
@@ -60,11 +60,11 @@ def customer_features(
     return output.write_table("customer_features", features)
 
 
-def dropout_examples(
+def lapse_examples(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime.date = DEFAULT_AS_OF,
     horizon: int = ACTIVE_DAYS,
 ) -> DataFrame:
     """The features of those active `horizon` days ago, and whether they bought nothing since."""
-    return observed_dropouts(read_purchases(spark, data_dir), as_of, horizon)
+    return observed_lapses(read_purchases(spark, data_dir), as_of, horizon)

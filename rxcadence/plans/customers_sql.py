@@ -74,7 +74,7 @@ FROM filled JOIN favourites USING (cust_no) JOIN affinity USING (cust_no) JOIN r
 
 _CUT_OFF = "(DATE '2024-01-01' - 180)"
 
-DROPOUT_EXAMPLES_SQL = f"""
+LAPSE_EXAMPLES_SQL = f"""
 WITH returned AS (
         {REFILL_STEPS_SQL}
         SELECT DISTINCT cust_no FROM enriched
@@ -82,7 +82,7 @@ WITH returned AS (
      earlier_lines AS (FROM order_lines WHERE transaction_dte < {_CUT_OFF}),
      profiles AS (WITH order_lines AS (FROM earlier_lines) FROM ({CUSTOMER_FEATURES_SQL}))
 SELECT profiles.*, {_CUT_OFF} - last_order_date AS idle_days,
-       (returned.cust_no IS NULL)::INTEGER AS dropout_flag
+       (returned.cust_no IS NULL)::INTEGER AS lapse_flag
 FROM profiles LEFT JOIN returned ON profiles.cust_no = returned.cust_no
 WHERE idle_days <= 180
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,11 @@ from rxcadence.operators.cohorts import (
 )
 from rxcadence.operators.customers import FEATURE_PRESETS
 from rxcadence.operators.enrichment import enrich_orders, purchases
+from rxcadence.operators.features import LineFeatures
 from rxcadence.sources.exports import (
     INFERENCE_RECORDS,
+    NARROW_EXPORTS,
+    WIDE_EXPORTS,
     ExportLocations,
     ValidatedExport,
     damage_per_file,
@@ -25,14 +29,29 @@ from rxcadence.sources.exports import (
     parse_molecules,
     parse_orders,
     read_raw_lines,
-    read_wide_orders,
 )
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import OrderData
+from rxcadence.sources.wide_orders import WideOrders
 from rxcadence.sources.workspace import frees_scratch, materialize
 
 Exports = str | ExportLocations
 
+# What `preprocess_by_header` shows of the table that it writes.
+PREPROCESSED_COLUMNS = """
+    line_id match_no cust_no transaction_dte pharm_no product_atc mixed_dot product_dot_unit_pcg
+    art_anr moltext official_pharmacode days_since_last_order product_company main_supplier
+    product_basename prev_pharm_no prev_product_atc prev_transaction_dte days_since_prev
+    mixed_mean_dot normalized_mixed_dot time_factor product_switch_affinity total_products
+    unique_therapeutic_classes total_products_bought product_affinity_score median_dot_per_product
+    mean_dot_per_product prev_median_dot refill_ratio early_refill_flag late_refill_flag
+    adherence_score mean_adherence_score total_early_refills total_late_refills median_refill_ratio
+    std_dev_refill_ratio mean_refill_gap_overall mean_refill_gap_recent refill_trend
+    composite_adherence_score mean_composite_adherence_score adherence_risk_score district_cde
+    ord_line_type_id product_category_management category_management_level_2 standard_dot
+    fault_dte_1 fault_descr_1 loaded_at
+""".split()
+
 
 def scan_orders(spark: SparkSession, exports: Exports, date_format: str | None = None) -> DataFrame:
     """Parse the order exports leniently: a bad cell becomes null and its record survives."""
@@ -104,11 +123,35 @@ def load_order_exports(
     return output.write_order_data(data).lines.orderBy(*LINE_ORDER)
 
 
+def load_by_header(
+    spark: SparkSession,
+    exports: Exports,
+    output: OutputFolder,
+    date_format: str | None = None,
+    keep_unknown: bool = False,
+) -> OrderData:
+    """Load order files of any width, each by its own header, and the two master tables.
+
+    Quoted text may span lines. The report `order_files` tells each file's absent and unknown
+    columns and how many of its cells were unparsable.
+    """
+    places = _locate(spark, exports, WIDE_EXPORTS)
+    raw = read_raw_lines(spark, places.orders, multi_line=True)
+    orders = WideOrders(raw, date_format=date_format)
+    output.write_csv("order_files", orders.report())
+
+    def master(name: str, parse: Callable[[DataFrame], ValidatedExport]) -> DataFrame:
+        table = read_raw_lines(spark, getattr(places, name))
+        return _accepted(parse(table), name, output) if "raw_line" in table.columns else table
+
+    lines = materialize(orders.lines(keep_unknown))
+    return OrderData(lines, master("articles", parse_articles), master("molecules", parse_molecules))
+
+
 @frees_scratch
 def load_wide_exports(
     spark: SparkSession,
-    exports: ExportLocations,
-    multi_line: bool = False,
+    exports: Exports,
     date_format: str | None = None,
     output_dir: str | None = None,
     *,
@@ -117,20 +160,27 @@ def load_wide_exports(
     address_type: str | None = None,
     excluded_type: str | None = None,
 ) -> DataFrame:
-    """Store exports whose order files have any number of columns as input for other jobs.
+    """Store `load_by_header` as input for other jobs. Unknown columns are kept as text.
 
     The keyword arguments narrow the lines to a cohort, less its buyers of `excluded_type`.
     """
     output = OutputFolder(spark, output_dir, "load_wide_exports")
-    lines = read_wide_orders(spark, exports.orders, multi_line, date_format)
-    data = OrderData(
-        lines=without_buyers_of(in_cohort(lines, start_date, address_type, segment), excluded_type),
-        articles=scan_articles(spark, exports, output_dir=output.root),
-        molecules=scan_molecules(spark, exports, output_dir=output.root),
-    )
+    data = load_by_header(spark, exports, output, date_format, keep_unknown=True)
+    cohort = in_cohort(data.lines, start_date, address_type, segment)
+    data = data._replace(lines=without_buyers_of(cohort, excluded_type))
     return output.write_order_data(data).lines
 
 
+@frees_scratch
+def preprocess_by_header(
+    spark: SparkSession, exports: Exports, output_dir: str | None = None
+) -> DataFrame:
+    """From full-width exports, read as in `load_by_header`, to the saved `order_features`."""
+    output = OutputFolder(spark, output_dir, "preprocess_by_header")
+    table = LineFeatures.of(load_by_header(spark, exports, output)).table()
+    return output.write_table("order_features", table).select(*PREPROCESSED_COLUMNS)
+
+
 @frees_scratch
 def preprocess_segment_exports(
     spark: SparkSession,
@@ -138,21 +188,31 @@ def preprocess_segment_exports(
     segment: str | None = DEFAULT_SEGMENT,
     preset: str = "more",
     output_dir: str | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
-    """From raw exports to one segment's saved customer features: 11 ("less") or 28 ("more")."""
+    """From raw exports to one segment's saved customer features: 11 ("less") or 28 ("more").
+
+    The order files have the 15 standard fields in their fixed order, unless read `by_header`.
+    """
     if preset not in FEATURE_PRESETS:
         raise ValueError(f"preset must be one of {sorted(FEATURE_PRESETS)}, not {preset!r}")
     output = OutputFolder(spark, output_dir, "preprocess_segment_exports")
-    data = load_exports(spark, exports, segment, output_dir=output.root)
+    if by_header:
+        data = load_by_header(spark, _locate(spark, exports), output)
+        data = data._replace(lines=in_segment(data.lines, segment))
+    else:
+        data = load_exports(spark, exports, segment, output_dir=output.root)
     # The features read the purchases several times, and parsing text is the costly part of that.
     bought = materialize(purchases(enrich_orders(data)))
     return output.write_table("customer_features", FEATURE_PRESETS[preset](bought))
 
 
-def _locate(spark: SparkSession, exports: Exports) -> ExportLocations:
+def _locate(
+    spark: SparkSession, exports: Exports, names: tuple[str, ...] = NARROW_EXPORTS
+) -> ExportLocations:
     if isinstance(exports, ExportLocations):
         return exports
-    return ExportLocations.under(spark, exports)
+    return ExportLocations.under(spark, exports, names)
 
 
 def _raw_orders(spark: SparkSession, exports: Exports) -> DataFrame:

@@ -1,9 +1,17 @@
 """The results of the export jobs, stated in DuckDB SQL."""
 
 from rxcadence.plans.customers_sql import CUSTOMER_FEATURES_SQL
+from rxcadence.plans.exports import PREPROCESSED_COLUMNS
+from rxcadence.plans.refills_sql import ORDER_FEATURES_SQL
 from rxcadence.sources.exports import ARTICLE_FIELDS, MOLECULE_FIELDS, ORDER_FIELDS
-
-_FORMS = {"bigint": r"[+-]?\d+", "double": r"[+-]?\d+(\.\d+)?", "date": r"\d{4}-\d\d-\d\d"}
+from rxcadence.sources.wide_orders import WIDE_ORDER_FIELDS
+
+_FORMS = {
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?\d+(\.\d+)?",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+}
 _IS_RECORD = "line_no <> 1 AND raw_line <> ''"
 _CELLS = """[
     nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
@@ -54,6 +62,13 @@ def _rejected(table: str, fields: dict[str, str]) -> str:
         FROM {_split(table)} WHERE {_IS_RECORD} AND reason IS NOT NULL"""
 
 
+def _columns_by_header() -> str:
+    return ", ".join(
+        f"{_typed(f"cells[list_position(names, '{name}')]", kind.removesuffix('_ntz'))} AS {name}"
+        for name, kind in WIDE_ORDER_FIELDS.items()
+    )
+
+
 ORDERS_WITH_FILE_SQL = f"""
 SELECT line_id, {_columns(ORDER_FIELDS)}, file_name FROM {_split("order_csv")} WHERE {_IS_RECORD}
 """
@@ -117,3 +132,22 @@ WITH order_lines AS (FROM ({ORDERS_SQL}) WHERE product_segment = '140:Diabetes')
      molecules AS (SELECT * EXCLUDE (line_id) FROM ({MOLECULES_SQL}))
 SELECT * FROM ({CUSTOMER_FEATURES_SQL})
 """
+
+WIDE_ORDERS_SQL = f"""
+SELECT line_id, {_columns_by_header()}
+FROM {_split("later_order_csv")} JOIN (
+    SELECT file_name,
+           [trim(regexp_replace(lower(t), '[^a-z0-9]+', '_', 'g'), '_') FOR t IN cells] AS names
+    FROM {_split("later_order_csv")} WHERE line_no = 1) USING (file_name)
+WHERE {_IS_RECORD}
+"""
+
+WIDE_ORDER_FEATURES_SQL = f"""
+WITH order_lines AS MATERIALIZED ({WIDE_ORDERS_SQL})
+SELECT {", ".join(PREPROCESSED_COLUMNS)}
+FROM ({ORDER_FEATURES_SQL}) JOIN (
+    SELECT line_id, district_cde, ord_line_type_id, product_category_management,
+           category_management_level_2, coalesce(standard_dot, 0) AS standard_dot, fault_dte_1,
+           fault_descr_1, loaded_at
+    FROM order_lines) USING (line_id)
+"""

@@ -7,18 +7,25 @@ on streams too, and every damaged record can be traced to its place in a file.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxcadence.columns import ARTICLE, MOLECULE
-from rxcadence.functions.cells import CELL_FORMS, field_count, text_cells, typed_cell
+from rxcadence.functions.cells import (
+    INFERRED_TYPES,
+    cell_array,
+    field_count,
+    text_cells,
+    typed_cell,
+)
 from rxcadence.functions.names import snake_case
 from rxcadence.operators.ordering import with_running_totals
 from rxcadence.operators.skew import Lookup
-from rxcadence.sources.tables import small_table, table_path
+from rxcadence.sources.records import join_records
+from rxcadence.sources.tables import table_path
 from rxcadence.sources.workspace import matching_paths, materialize
 
 # The fields of each export, in the order in which they are written.
@@ -56,26 +63,35 @@ MOLECULE_FIELDS = {
     "mono_combi": "string",
 }
 
+# The names of the orders, articles and molecules in a folder of input tables.
+NARROW_EXPORTS = ("order_csv", "article_csv", "molecule_csv")
+WIDE_EXPORTS = ("later_order_csv", "articles", "molecules")
+
 INFERENCE_RECORDS = 5_000
-_IS_RECORD = "line_no <> 1 AND raw_line <> ''"
+IS_RECORD = "line_no <> 1 AND raw_line <> ''"
 
 
 class ExportLocations(NamedTuple):
-    """Where the exports are. Each is a `.parquet` table of raw lines, or CSV files."""
+    """Where the exports are. Each is a `.parquet` table of raw lines, or CSV files.
+
+    The jobs that read orders by their header also take master tables that are parsed already.
+    """
 
     orders: str
     articles: str
     molecules: str
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> ExportLocations:
+    def under(
+        cls, spark: SparkSession, folder: str, names: Sequence[str] = NARROW_EXPORTS
+    ) -> ExportLocations:
         """The exports in one folder: each a table or a subfolder. Loose CSV files are orders."""
 
-        def locate(name: str) -> str:
-            places = (table_path(folder, name), f"{folder}/{name}")
+        def locate(*choices: str) -> str:
+            places = [p for name in choices for p in (table_path(folder, name), f"{folder}/{name}")]
             return next((place for place in places if matching_paths(spark, place)), places[0])
 
-        orders, articles, molecules = map(locate, ("order_csv", "article_csv", "molecule_csv"))
+        orders, articles, molecules = map(locate, names, NARROW_EXPORTS)
         if not matching_paths(spark, orders):
             orders = f"{folder}/*.csv"
         return cls(orders, articles, molecules)
@@ -90,41 +106,24 @@ class ValidatedExport(NamedTuple):
     rejected: DataFrame
 
 
-def read_raw_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The raw lines of a `.parquet` table, or of a UTF-8 CSV file or a folder of such files."""
+def read_raw_lines(spark: SparkSession, location: str, multi_line: bool = False) -> DataFrame:
+    """The raw lines of a `.parquet` table, or of a UTF-8 CSV file or a folder of such files.
+
+    With `multi_line`, the lines of a file that a quoted text spans are one row.
+    """
     if str(location).rstrip("/").endswith(".parquet"):
         return spark.read.parquet(str(location))
+    if multi_line:
+        return materialize(join_records(_number_lines(spark.read.text(str(location), lineSep="\n"))))
     return _number_lines(spark.read.text(str(location)))
 
 
 def parse_orders(raw: DataFrame, *keep: str, date_format: str | None = None) -> DataFrame:
     """Typed order lines, followed by the raw columns in `keep`. An unparsable cell becomes null."""
-    cells = _with_cells(raw.where(_IS_RECORD), ORDER_FIELDS)
+    cells = _with_cells(raw.where(IS_RECORD), ORDER_FIELDS)
     return cells.select("line_id", *_typed_fields(ORDER_FIELDS, date_format), *keep)
 
 
-def read_wide_orders(
-    spark: SparkSession, location: str, multi_line: bool = False, date_format: str | None = None
-) -> DataFrame:
-    """Read order files with any columns leniently, naming them after their common header.
-
-    The columns of `ORDER_FIELDS` get their declared type, and the others the one that fits the
-    first records. With `multi_line`, quoted text may span lines, but a file is read by one task.
-    """
-    files = spark.read.csv(str(location), header=True, escape='"', multiLine=multi_line)
-    titles = small_table(spark, zip(files.columns), "title string")
-    cells = files.toDF(*(name for (name,) in titles.select(snake_case("title")).collect()))
-    sample = cells.limit(INFERENCE_RECORDS).unpivot([], None, "name", "cell")
-    inferred = _narrowest_types(sample, ["name"], date_format).select("name", "data_type")
-    types = dict(inferred.collect()) | ORDER_FIELDS
-    typed = (
-        typed_cell(cells[name], types.get(name, "string"), date_format).alias(name)
-        for name in cells.columns
-    )
-    # The files have no key. Storing the lines keeps the one given here the same for all readers.
-    return materialize(cells.select(F.monotonically_increasing_id().alias("line_id"), *typed))
-
-
 def parse_articles(raw: DataFrame, strict: bool = False) -> ValidatedExport:
     """The article master. A record with a bad number or too many fields is rejected whole."""
     return _validate(raw, ARTICLE_FIELDS, ["pharmacode", *ARTICLE], strict)
@@ -153,7 +152,7 @@ def damage_per_file(raw: DataFrame) -> DataFrame:
     }
     checked = _with_cells(raw, ORDER_FIELDS).select(
         "file_name",
-        F.expr(f"{_IS_RECORD} AS is_record"),
+        F.expr(f"{IS_RECORD} AS is_record"),
         field_count("raw_line").alias("fields"),
         bad_cells("bigint", "double").alias("bad_numbers"),
         bad_cells("date").alias("bad_dates"),
@@ -172,11 +171,10 @@ def infer_fields(raw: DataFrame, records: int = INFERENCE_RECORDS) -> DataFrame:
         .withColumn("fields", field_count("raw_line"))
     )
     widest = headers.selectExpr("max(fields)").first()[0] or 1
-    names = [f"cell_{number}" for number in range(widest)]
 
     def one_row_per_cell(lines: DataFrame, *keep: str) -> DataFrame:
-        cells = lines.select("file_name", *keep, text_cells("raw_line", names).alias("cells"))
-        return cells.selectExpr("file_name", *keep, "posexplode(array(cells.*)) AS (index, cell)")
+        cells = F.posexplode(cell_array("raw_line", widest)).alias("index", "cell")
+        return lines.select("file_name", *keep, cells)
 
     sample = one_row_per_cell(_first_records(raw, records))
     evidence = _narrowest_types(sample, ["file_name", "index"])
@@ -194,12 +192,11 @@ def infer_fields(raw: DataFrame, records: int = INFERENCE_RECORDS) -> DataFrame:
     )
 
 
-def _narrowest_types(cells: DataFrame, by: list[str], date_format: str | None = None) -> DataFrame:
+def _narrowest_types(cells: DataFrame, by: list[str]) -> DataFrame:
     """Per group, the number of `filled_cells` and the first `data_type` that fits them all."""
     filled = F.count("cell")
     fits = (
-        F.when(F.count(typed_cell(cells.cell, name, date_format)) == filled, name)
-        for name in CELL_FORMS
+        F.when(F.count(typed_cell(cells.cell, name)) == filled, name) for name in INFERRED_TYPES
     )
     data_type = F.coalesce(*fits, F.lit("string")).alias("data_type")
     return cells.where("cell IS NOT NULL").groupBy(*by).agg(filled.alias("filled_cells"), data_type)
@@ -228,7 +225,7 @@ def _validate(
     for name, data_type in fields.items():
         if data_type != "string":
             reason = reason.when(_is_bad(name, data_type), f"{name} is not a {data_type}")
-    checked = _with_cells(raw.where(_IS_RECORD), fields).withColumn("reason", reason)
+    checked = _with_cells(raw.where(IS_RECORD), fields).withColumn("reason", reason)
     rejected = checked.dropna(subset="reason").select("file_name", "line_no", "reason", "raw_line")
     if strict and (first := rejected.orderBy("file_name", "line_no").first()):
         raise RejectedRecordError(f"{first.file_name}, line {first.line_no}: {first.reason}")
@@ -243,7 +240,7 @@ def _first_records(raw: DataFrame, count: int) -> DataFrame:
 
     Records are counted in stretches of doubling length. Only the stretches needed are ranked.
     """
-    records = raw.where(_IS_RECORD).selectExpr("*", "floor(log2(greatest(line_no, 1))) AS stretch")
+    records = raw.where(IS_RECORD).selectExpr("*", "floor(log2(greatest(line_no, 1))) AS stretch")
     in_file = Window.partitionBy("file_name")
     needed = (
         records.groupBy("file_name", "stretch")

@@ -21,6 +21,7 @@ TABLES = (
     "articles",
     "molecules",
     "order_csv",
+    "later_order_csv",
     "article_csv",
     "molecule_csv",
     "complaint_labels",
@@ -58,6 +59,15 @@ def copy_tables(source: str | Path, target: Path, **replacements: pa.Table | Non
     return str(target)
 
 
+def write_csv_files(data_dir: str, table: str, folder: Path, line_end: str = "\r\n") -> str:
+    """Write a table of raw lines as the files that it was read from."""
+    folder.mkdir()
+    in_order = load(data_dir, table).to_pandas().sort_values("line_no")
+    for name, lines in in_order.groupby("file_name"):
+        (folder / name).write_bytes("".join(line + line_end for line in lines.raw_line).encode())
+    return str(folder)
+
+
 def overwrite(table: pa.Table, column: str, where, value) -> pa.Table:
     changed = pc.if_else(where, pa.scalar(value, table[column].type), table[column])
     return table.set_column(table.column_names.index(column), column, changed)

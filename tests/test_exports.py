@@ -2,7 +2,6 @@
 
 import csv
 import io
-from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -20,9 +19,8 @@ from rxcadence.sources.exports import (
     parse_molecules,
     parse_orders,
     read_raw_lines,
-    read_wide_orders,
 )
-from tests.building import day, load, raw_lines, read_report, session_settings
+from tests.building import day, load, raw_lines, read_report, session_settings, write_csv_files
 from tests.comparing import assert_same_rows, run_sql
 
 FIELDS = st.lists(st.text(alphabet='a ,"\\#é\t', max_size=6), min_size=1, max_size=6)
@@ -101,31 +99,6 @@ def test_types_are_inferred_from_the_first_records_only(spark):
     ]
 
 
-def test_order_files_with_further_columns(spark, tmp_path):
-    (tmp_path / "orders.csv").write_text(
-        "Mixed DOT,cust_no,Actual DOT/Unit,inv.dte,fault_descr_1,unused\n"
-        '30,n/a,1,03.02.2021,"late,\nand ""wet""",,surplus\n'
-        "28,7,0.5\n"
-    )
-    lines = read_wide_orders(spark, str(tmp_path), multi_line=True, date_format="dd.MM.yyyy")
-    assert lines.orderBy("line_id").drop("line_id").toArrow().to_pydict() == {
-        "mixed_dot": [30.0, 28.0],
-        "cust_no": [None, 7],
-        "actual_dot_unit": [1.0, 0.5],
-        "inv_dte": [day("2021-02-03"), None],
-        "fault_descr_1": ['late,\nand "wet"', None],
-        "unused": [None, None],
-    }
-
-
-def write_csv_files(data_dir: str, table: str, folder: Path) -> str:
-    folder.mkdir()
-    in_order = load(data_dir, table).to_pandas().sort_values("line_no")
-    for name, lines in in_order.groupby("file_name"):
-        (folder / name).write_text("".join(f"{line}\r\n" for line in lines.raw_line), "utf-8")
-    return str(folder)
-
-
 def test_lines_of_files_that_are_read_in_blocks_keep_their_numbers(spark, rough_dir, tmp_path):
     folder = write_csv_files(rough_dir, "order_csv", tmp_path / "orders")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):

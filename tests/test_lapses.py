@@ -1,10 +1,10 @@
-"""Dropout features may see only the days before their cut-off, and labels only those after."""
+"""Lapse features may see only the days before their cut-off, and labels only those after."""
 
 import pytest
 from pytest import approx
 
 from rxcadence.models.growth import Setting
-from rxcadence.operators.dropout import observed_dropouts
+from rxcadence.operators.lapses import observed_lapses
 from rxcadence.plans import customers_sql, modelling
 from rxcadence.sources.tables import small_table
 from tests.building import PURCHASE_SCHEMA, day, read_report
@@ -26,31 +26,34 @@ def test_features_end_and_labels_begin_at_the_cut_off(spark):
         (line_id, 1, customer, day(date), 10, "A10", 30.0 if date and date < "2023-07" else 900.0)
         for line_id, (customer, date) in enumerate(dates)
     ]
-    found = observed_dropouts(small_table(spark, rows, PURCHASE_SCHEMA), day("2023-07-31"), 30)
+    found = observed_lapses(small_table(spark, rows, PURCHASE_SCHEMA), day("2023-07-31"), 30)
     examples = found.collect()
-    outcomes = {row.cust_no: (row.idle_days, row.dropout_flag) for row in examples}
+    outcomes = {row.cust_no: (row.idle_days, row.lapse_flag) for row in examples}
     assert outcomes == {1: (1, 0), 2: (30, 0), 3: (30, 1), 4: (180, 1)}
     assert {(row.total_products_bought, row.avg_order_value) for row in examples} == {(1, 30.0)}
 
 
 def test_an_empty_horizon_is_refused(spark):
     with pytest.raises(ValueError, match="at least one day"):
-        observed_dropouts(small_table(spark, [], PURCHASE_SCHEMA), day("2023-07-31"), 0)
+        observed_lapses(small_table(spark, [], PURCHASE_SCHEMA), day("2023-07-31"), 0)
 
 
-def test_the_forecast_covers_the_active_and_ranks_held_out_dropouts(spark, data_root, tmp_path):
+def test_the_forecast_covers_the_active_and_ranks_held_out_lapses(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
     setting = Setting(trees=5, learning_rate=0.5, max_depth=3)
-    result = modelling.dropout_forecast(spark, data_dir, setting, output_dir=str(tmp_path))
-    active = f"""SELECT cust_no, days_since_last_order AS idle_days, NULL::INTEGER AS dropout_flag
+    result = modelling.lapse_forecast(spark, data_dir, setting, output_dir=str(tmp_path))
+    active = f"""SELECT cust_no, days_since_last_order AS idle_days, NULL::INTEGER AS lapse_flag
                  FROM ({customers_sql.RECENCY_TARGET_SQL}) WHERE idle_days <= 180"""
     expected = run_sql(active, data_dir)
     assert_same_rows(result.where("split = 'forecast'").select(*expected.column_names), expected)
 
     scores = result.toPandas()
-    assert scores.probability_dropout.between(0, 1).all()
+    assert scores.lapse_probability.between(0, 1).all()
+    days = dict(scores.groupby(scores.split == "forecast").as_of.unique().map(list))
+    assert days == {False: [day("2023-07-05")], True: [day("2024-01-01")]}
+    assert len(read_report(spark, tmp_path, "forecast")) == expected.num_rows
     test = scores[scores.split == "test"]
     reported = {row.split: row.roc_auc for row in read_report(spark, tmp_path, "roc_auc")}
     assert set(reported) == {"validation", "test"}
-    assert reported["test"] == approx(pairwise_auc(test.dropout_flag, test.probability_dropout))
+    assert reported["test"] == approx(pairwise_auc(test.lapse_flag, test.lapse_probability))
     assert reported["test"] > 0.7
