@@ -133,7 +133,7 @@ def _repeated_spans(pieces: DataFrame, window: int, shard_bytes: int) -> Iterato
         yield verdicts.where("bytes IS NULL").drop("bytes")
         if not open_bytes:
             return
-        if 2 * open_bytes > total_bytes:
+        if anchor == window and 2 * open_bytes > total_bytes:
             # The slices were too small to hold several copies of what they share.
             shard_bytes *= 2
         pieces, total_bytes = verdicts.where("bytes IS NOT NULL").drop("end"), open_bytes
@@ -203,7 +203,7 @@ def _anchor_changes(data: np.ndarray, window: int, anchor: int) -> tuple[np.ndar
     changes, anchors = [], []
     for first in range(0, len(data) - window + 1, _WINDOWS_IN_CACHE):
         hashes = _string_hashes(data[first : first + _WINDOWS_IN_CACHE + window], anchor)
-        least = _over_windows(np.minimum, hashes, anchor, window)
+        least = _over_windows(np.minimum, hashes, 1, window - anchor + 1)
         ends_run = (least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1])
         starts = np.flatnonzero(np.append(first == 0, ends_run))
         changes.append(starts + first)
@@ -223,7 +223,7 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _over_windows(combine, values: np.ndarray, width: int, wanted_width: int) -> np.ndarray:
-    """Turn a value for each string of `width` bytes into one for longer strings, by doubling."""
+    """From values that each cover `width` positions to values that cover more, by doubling."""
     while width < wanted_width:
         step = min(width, wanted_width - width)
         values, width = combine(values[:-step], values[step:]), width + step

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from rxcadence.llm import repeated_passages
@@ -71,6 +72,15 @@ def test_a_passage_in_most_documents_is_spread_over_shards(spark, at_any_size, m
     assert max(largest_shards) < 600 * len(passage) / 3
 
 
+def test_anchors_are_the_least_hashes_of_their_windows_and_change_rarely():
+    data = np.frombuffer(random.Random(3).randbytes(40_000), np.uint8)
+    starts, anchors = repeated_passages._anchor_changes(data, window=100, anchor=32)
+    hashes = repeated_passages._string_hashes(data, 32)
+    least = np.lib.stride_tricks.sliding_window_view(hashes, 69).min(axis=1)
+    assert np.array_equal(np.repeat(anchors, np.diff(starts, append=len(least))), least)
+    assert len(starts) < len(data) / 30
+
+
 def test_odd_rows_and_columns(spark):
     text = prose(30, random.Random(6))
     rows = [(None, text), (5, text), (5, text), (9, text), (9, "other"), (-3, None)]
