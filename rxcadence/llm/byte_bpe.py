@@ -11,6 +11,7 @@ import base64
 import codecs
 import hashlib
 import struct
+import unicodedata
 from array import array
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, pre_tokenizers
 
 from rxcadence.llm.arrays import byte_view, list_array, offsets_of, portions
 from rxcadence.llm.pieces import PieceMemo, cut_at_safe_spaces
@@ -148,7 +150,8 @@ class Encoder:
 
     def __init__(self, vocabulary: ByteBpe):
         self._processor = SentencePieceProcessor(model_proto=vocabulary.model)
-        self._pre_tokens = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._splitter = pre_tokenizers.Split(Regex(vocabulary.pattern), "removed", invert=True)
         self._whole_tokens = {piece: [rank] for rank, piece in _token_pieces(self._processor)}
         # Only of the standard pattern is it known that a space between words opens a pre-token.
         self._may_cut = vocabulary.pattern == SPLIT_PATTERN
@@ -176,6 +179,13 @@ class Encoder:
         bounds = 4 * offsets_of(list(map(len, ids)))[offsets_of(list(map(len, split)))]
         return [packed[start:end] for start, end in pairwise(bounds.tolist())]
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        if text.isascii() or text.isprintable() or "Cn" not in map(unicodedata.category, text):
+            return self._pattern.findall(text)
+        # Engines differ on the newest code points. There, that of tokenizers agrees with tiktoken.
+        found = self._splitter.pre_tokenize_str(text.encode(errors="replace").decode())
+        return [text[start:end] for _, (start, end) in found]
+
 
 class Decoder:
     """Turns a batch of lists of ids into bytes, by spelling the model's pieces back."""
@@ -200,7 +210,7 @@ class Decoder:
 def _verified_ids(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.Array:
     ids = encoder(texts)
     if not decoder(ids).cast(texts.type).equals(texts):
-        raise ValueError("the ids do not decode to the text; the split pattern must match all of it")
+        raise ValueError("the ids do not decode to the text; the pattern must match all of it")
     return ids
 
 

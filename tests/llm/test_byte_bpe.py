@@ -59,6 +59,13 @@ def test_bytes_that_are_no_valid_text_round_trip(vocabulary):
     assert Decoder(vocabulary)(Encoder(vocabulary)(texts)).equals(texts)
 
 
+def test_any_code_point_is_split_as_by_tiktoken(vocabulary):
+    points = [*range(0, 0xD800, 7), *range(0xE000, 0x40000, 23)]
+    texts = [f"x{chr(point)}'s 1{chr(point)}'t" for point in points]
+    ids = Encoder(vocabulary)(pa.array(texts).cast(pa.binary()))
+    assert ids.to_pylist() == list(map(library_encoding().encode_ordinary, texts))
+
+
 def test_ties_merge_leftmost_and_ranked_pre_tokens_stay_whole():
     encoder = Encoder(ByteBpe.from_ranks(SINGLE_BYTES | {b"aa": 256, b"xyz": 300}))
     ids = encoder(pa.array([b"aaa", b"xyz", b"xyzz"]))
@@ -85,7 +92,8 @@ def test_a_vocabulary_needs_every_byte():
 
 def test_the_audit_digests_ids_and_bytes_of_every_row(spark, vocabulary):
     rows, library = [*enumerate(AWKWARD_TEXTS), (None, "x"), (None, "x")], library_encoding()
-    audited = audit_round_trip(with_clashes(identified(spark, rows), "audit").coalesce(2), vocabulary)
+    clashing = with_clashes(identified(spark, rows), "audit", "n_tokens")
+    audited = audit_round_trip(clashing.coalesce(2), vocabulary)
     for (doc_id, text), found in zip(rows, audited.collect(), strict=True):
         ids = library.encode_ordinary(text or "")
         digests = (sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text or ""))
