@@ -36,11 +36,20 @@ def with_last_known(rows: DataFrame, by: Sequence[str], values: Mapping[str, Col
 
     sliced = _with_slice(rows, by, heavy)
     place = f"struct({', '.join(HISTORY_ORDER)})"
-    openers = (
-        sliced.where("_slice IS NOT NULL")
-        .groupBy(*by, "_slice")
-        .agg(*(F.expr(f"max_by({name}, nvl2({name}, {place}, NULL)) AS {name}") for name in values))
-        .withColumns(last_before(Window.partitionBy(*by).orderBy("_slice")))
+    last_values = [F.expr(f"max_by({n}, nvl2({n}, {place}, NULL)) AS {n}") for n in values]
+    slices = sliced.where("_slice IS NOT NULL").groupBy(*by, "_slice").agg(*last_values)
+
+    # One window runs over a day's slices and another over the days, so neither holds all slices.
+    slices = slices.withColumn("_day", F.struct(*by, "_slice.transaction_dte"))
+    earlier_days = (
+        slices.groupBy(*by, "_day")
+        .agg(*(F.expr(f"max_by({n}, nvl2({n}, _slice, NULL)) AS {n}") for n in values))
+        .withColumns(last_before(Window.partitionBy(*by).orderBy("_day")))
+        .select("_day", F.struct(*values).alias("_before_day"))
+    )
+    within_day = last_before(Window.partitionBy("_day").orderBy("_slice"))
+    openers = slices.join(earlier_days, "_day").select(
+        *by, "_slice", *(F.coalesce(v, f"_before_day.{n}").alias(n) for n, v in within_day.items())
     )
     # Openers have neither date nor line_id, so they sort first.
     return (
