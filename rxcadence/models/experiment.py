@@ -78,7 +78,7 @@ class Experiment:
         return model, ranking
 
     def save_model(self, model: Ensemble, setting: Setting) -> None:
-        """Save the trees with their card, their setting and the ten features with the highest gain."""
+        """Save the trees with their card, their setting and the ten most gainful features."""
         spark = self.output.spark
         trees = self.output.write_table("saved_trees", model.to_table(spark).coalesce(1))
         save_card(self.output, self.key, self.features, self.label)

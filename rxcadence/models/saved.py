@@ -23,7 +23,9 @@ _CARD = "model_card"
 _CARD_SCHEMA = "key array<string>, features array<string>, target string"
 
 
-def save_card(output: OutputFolder, key: Sequence[str], features: Sequence[str], target: str) -> None:
+def save_card(
+    output: OutputFolder, key: Sequence[str], features: Sequence[str], target: str
+) -> None:
     """Note which kind of row the model in `output` scores, from what, and what it predicts."""
     card = small_table(output.spark, [(list(key), list(features), target)], _CARD_SCHEMA)
     output.write_table(_CARD, card)
@@ -54,7 +56,7 @@ class SavedModel:
 
     def require_key(self, key: Sequence[str]) -> None:
         if self.key != tuple(key):
-            raise ValueError(f"the model scores one row per {', '.join(self.key)}, not per {key[0]}")
+            raise ValueError(f"the model scores one row per {self.key[0]}, not per {key[0]}")
 
     def line_features(self, data: OrderData, also: Sequence[str]) -> DataFrame:
         """Each purchase's inputs to the trees, and `also` these columns of its feature table.

@@ -128,8 +128,8 @@ def _attributions(trees: _Trees, wanted: list[int], matrix: np.ndarray) -> np.nd
 def _passes(model: Ensemble, background: DataFrame) -> Iterator[_Trees]:
     """Count the background's patterns in one pass, and hand them out a few trees at a time."""
     count = functools.partial(_count_patterns, model.trees)
-    partial_counts = matrix_rows(background, model.features, count, "tree long, cell long, n double")
-    counted = materialize(partial_counts.groupBy("tree", "cell").agg(F.sum("n").alias("n")))
+    per_block = matrix_rows(background, model.features, count, "tree long, cell long, n double")
+    counted = materialize(per_block.groupBy("tree", "cell").agg(F.sum("n").alias("n")))
     sizes = dict(counted.groupBy("tree").count().collect())
 
     def with_backgrounds(first: int, end: int) -> _Trees:
@@ -152,12 +152,13 @@ def _passes(model: Ensemble, background: DataFrame) -> Iterator[_Trees]:
 def _count_patterns(trees: Sequence[Tree], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
     for number, tree in enumerate(trees):
         distinct, group = tree.alike_rows(matrix)
-        sizes = np.bincount(group)
+        sizes, leaves = np.bincount(group), _leaves(tree)
         counts = np.concatenate(
-            [np.bincount(leaf.patterns(distinct), sizes, leaf.pattern_count) for leaf in _leaves(tree)]
+            [np.bincount(leaf.patterns(distinct), sizes, leaf.pattern_count) for leaf in leaves]
         )
         cells = np.flatnonzero(counts)
-        yield pa.record_batch({"tree": np.full(len(cells), number), "cell": cells, "n": counts[cells]})
+        numbers = np.full(len(cells), number)
+        yield pa.record_batch({"tree": numbers, "cell": cells, "n": counts[cells]})
 
 
 def _leaves(tree: Tree) -> Iterator[_Leaf]:

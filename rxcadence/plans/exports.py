@@ -144,8 +144,8 @@ def load_by_header(
         table = read_raw_lines(spark, getattr(places, name))
         return _accepted(parse(table), name, output) if "raw_line" in table.columns else table
 
-    lines = materialize(orders.lines(keep_unknown))
-    return OrderData(lines, master("articles", parse_articles), master("molecules", parse_molecules))
+    masters = master("articles", parse_articles), master("molecules", parse_molecules)
+    return OrderData(materialize(orders.lines(keep_unknown)), *masters)
 
 
 @frees_scratch

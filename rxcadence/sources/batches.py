@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ class BatchTable:
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
-        write_version(self.spark, f"{self.path}/{kind}/{batch}", lambda to: self._save(numbered, to))
+        write_version(self.spark, f"{self.path}/{kind}/{batch}", partial(self._save, numbered))
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -65,8 +66,8 @@ class BatchTable:
 class AppendTable(BatchTable):
     """A table of all batches' rows.
 
-    Every 16 batches are merged into one folder, every 16 of those into another, and so on. So a
-    row is rewritten, and a reader opens folders, only in proportion to the logarithm of their number.
+    Every 16 batches are merged into one folder, every 16 of those into another, and so on. So the
+    rewrites of a row and the folders that a reader opens grow with the logarithm of the batches.
     """
 
     def read(self, before: float = math.inf) -> DataFrame:

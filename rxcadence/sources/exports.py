@@ -113,9 +113,8 @@ def read_raw_lines(spark: SparkSession, location: str, multi_line: bool = False)
     """
     if str(location).rstrip("/").endswith(".parquet"):
         return spark.read.parquet(str(location))
-    if multi_line:
-        return materialize(join_records(_number_lines(spark.read.text(str(location), lineSep="\n"))))
-    return _number_lines(spark.read.text(str(location)))
+    lines = _number_lines(spark.read.text(str(location), lineSep="\n" if multi_line else None))
+    return materialize(join_records(lines)) if multi_line else lines
 
 
 def parse_orders(raw: DataFrame, *keep: str, date_format: str | None = None) -> DataFrame:

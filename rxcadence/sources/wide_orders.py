@@ -17,17 +17,17 @@ from rxcadence.sources.workspace import materialize
 COMPLAINT_SLOTS = 17
 
 # The codes and texts of a full-width export beyond `ORDER_FIELDS`. Many look like numbers.
-_CODES = (
-    *"title_txt district_cde sex_cde language_cde action_desc orig_ord_type_cde".split(),
-    *"ord_type_cde ord_line_type_id hp_cde shp_type_cde cool_class_cde doc_type_cde".split(),
-    *"line_discount_cde interact_cde pay_rspbl pay_rspbl_type product_unit_container".split(),
-    *"product_unit product_availability product_dispension_type".split(),
-    *"product_dispension_type_class product_class_pcg product_description".split(),
-    *"product_generics_code product_category_management product_therapeutic_index_code".split(),
-    *(f"atc_who_level_{level}" for level in range(1, 6)),
-    *(f"category_management_level_{level}" for level in range(1, 6)),
-    *"iqvia_stop pipeline_actual pipeline_history pipeline_start pipeline_end".split(),
-)
+_CODES = """
+    title_txt district_cde sex_cde language_cde action_desc orig_ord_type_cde ord_type_cde
+    ord_line_type_id hp_cde shp_type_cde cool_class_cde doc_type_cde line_discount_cde interact_cde
+    pay_rspbl pay_rspbl_type product_unit_container product_unit product_availability
+    product_dispension_type product_dispension_type_class product_class_pcg product_description
+    product_generics_code product_category_management product_therapeutic_index_code
+    atc_who_level_1 atc_who_level_2 atc_who_level_3 atc_who_level_4 atc_who_level_5
+    category_management_level_1 category_management_level_2 category_management_level_3
+    category_management_level_4 category_management_level_5
+    iqvia_stop pipeline_actual pipeline_history pipeline_start pipeline_end
+""".split()
 _SUPPLY_MEASURES = ("actual_dot_unit", "standard_dot_unit", "actual_dot", "standard_dot")
 _SLOT = {"cat": "string", "dte": "date", "descr": "string", "src": "string", "corrt": "string"}
 
@@ -87,7 +87,8 @@ class WideOrders:
         No type is guessed, so codes keep their leading zeros. With `keep_unknown`, all other
         columns follow as text.
         """
-        fields = WIDE_ORDER_FIELDS | dict.fromkeys(self._unknown() if keep_unknown else (), "string")
+        unknown = self._unknown() if keep_unknown else []
+        fields = WIDE_ORDER_FIELDS | dict.fromkeys(unknown, "string")
         typed = (self._typed(name, data_type).alias(name) for name, data_type in fields.items())
         return self._cells(fields).select("line_id", *typed)
 
@@ -112,10 +113,9 @@ class WideOrders:
     def _cells(self, fields: Mapping[str, str]) -> DataFrame:
         """Each record's text under the names of `fields`."""
         places = f"transform({text_array(fields)}, name -> int(array_position(names, name) - 1))"
-        layouts = Lookup(self._headers.selectExpr("file_name", f"{places} AS places"), ["file_name"])
-        split = layouts.attach(self._records, "left").withColumn(
-            "cells", cell_array("raw_line", self._width)
-        )
+        layouts = self._headers.selectExpr("file_name", f"{places} AS places")
+        placed = Lookup(layouts, ["file_name"]).attach(self._records, "left")
+        split = placed.withColumn("cells", cell_array("raw_line", self._width))
         named = (f"get(cells, places[{number}]) AS `{name}`" for number, name in enumerate(fields))
         return split.selectExpr("line_id", *{"file_name"}.difference(fields), *named)
 

@@ -66,7 +66,7 @@ class PurchaseHistory:
 
 
 class ProductMedians:
-    """Counts of each product's days of therapy, and the medians that were in force for each batch."""
+    """Counts of each product's days of therapy, and the medians in force for each batch."""
 
     def __init__(self, output: OutputFolder):
         counted = f"{PRODUCT_SCHEMA}, value double, occurrences bigint"
@@ -93,7 +93,7 @@ def first_places(purchases: DataFrame) -> DataFrame:
 
 
 def last_purchases(purchases: DataFrame) -> DataFrame:
-    """All that a further purchase looks back at: the last one with a product and the last without."""
+    """What a further purchase looks back at: the last one with a product and the last without."""
     whole_row = f"struct({', '.join(purchases.columns)})"
     kinds = purchases.groupBy("cust_no", F.expr(HAS_PRODUCT))
     return kinds.agg(F.expr(f"max_by({whole_row}, {PLACE}) AS purchase")).select("purchase.*")

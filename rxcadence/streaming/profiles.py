@@ -90,8 +90,9 @@ class ProfileStore:
         redone = materialize(arrival.late_customers.union(repriced.select("cust_no")).distinct())
         counted = arrival.purchases.unionByName(self.history.of(redone, before=batch))
         leading = arrival.last_purchases.join(redone, "cust_no", "left_anti")
-        rows = counted.withColumn("is_counted", F.lit(True)).unionByName(leading, True)
-        judged = with_verdicts(with_previous_purchase(materialize(rows)).where("is_counted"), supply)
+        marked = counted.withColumn("is_counted", F.lit(True))
+        rows = materialize(marked.unionByName(leading, allowMissingColumns=True))
+        judged = with_verdicts(with_previous_purchase(rows).where("is_counted"), supply)
         continued = of_customers(self.tallies.read(batch), leading, salt_by="product_atc")
         return tallies.added_tallies(tallies.class_tallies(judged).unionByName(continued))
 
@@ -122,7 +123,8 @@ def incremental_customer_profile(
     store.resume(data.lines)
     month = "year(loaded_at) * 100 + month(loaded_at)"
     load_of_line = F.expr(f"if(loaded_at < TIMESTAMP_NTZ '{first_before}', {FIRST_LOAD}, {month})")
-    present, taken = dict(data.lines.groupBy(load_of_line).count().collect()), store.lines_per_load()
+    present = dict(data.lines.groupBy(load_of_line).count().collect())
+    taken = store.lines_per_load()
     if any(count > present.get(load, 0) for load, count in taken.items()):
         raise ValueError("a load has lost lines since it was applied, or first_before has changed")
     for load in sorted(load for load, count in present.items() if count != taken.get(load)):

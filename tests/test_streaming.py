@@ -141,7 +141,7 @@ RESUMABLE = [
 
 
 @pytest.mark.parametrize("job, sql", RESUMABLE)
-def test_a_run_after_more_lines_of_the_month_and_a_new_product(spark, rough_dir, tmp_path, job, sql):
+def test_a_rerun_takes_more_of_the_month_and_a_new_product(spark, rough_dir, tmp_path, job, sql):
     arrivals = Arrivals(rough_dir, tmp_path / "data", "order_lines")
     is_early = "loaded_at < '2023-12-15' AND pharm_no IS DISTINCT FROM 5100000"
     for number, wanted in enumerate([is_early, f"NOT ({is_early}) AND loaded_at < '2024-01-01'"]):

@@ -77,7 +77,7 @@ def test_records_span_lines_and_blocks_but_not_stray_quotes(spark, tmp_path):
     generator, records = random.Random(4), []
     for _ in range(300):
         line = io.StringIO()
-        fields = ("".join(generator.choices('ab,"\n\r', k=generator.randrange(5))) for _ in range(3))
+        fields = ("".join(generator.choices('ab,"\n\r', k=generator.randrange(5))) for _ in "123")
         csv.writer(line).writerow(fields)
         records += [line.getvalue()[:-2]] + ['1,5" needle,x'] * (generator.random() < 0.1)
     records.append('1,"never closed')
@@ -99,7 +99,8 @@ def test_the_features_command_takes_files_with_quoted_line_breaks(spark, rough_d
 def test_the_preprocess_command_follows_the_header(spark, rough_dir, tmp_path):
     arguments = ["preprocess", f"--output={tmp_path}"]
     for export in ("order", "article", "molecule"):
-        arguments += [f"--{export}s", write_csv_files(rough_dir, f"{export}_csv", tmp_path / export)]
+        folder = write_csv_files(rough_dir, f"{export}_csv", tmp_path / export)
+        arguments += [f"--{export}s", folder]
     for file in (tmp_path / "order").iterdir():
         with file.open(newline="") as lines:
             reversed_records = [(record + [""] * 15)[14::-1] for record in csv.reader(lines)]
