@@ -9,7 +9,9 @@ Bounds from the rows' sizes tell which few blocks of that product can hold a lin
    threshold * n - 1 are set aside. So a row is multiplied only within the homes of those columns,
    and a passage that many documents quote brings none of them together.
 
-Equal rows are multiplied once. A large home is cut into blocks, and each pair of them is a tile.
+Equal rows are multiplied once. A large home is cut into blocks, and a tile multiplies two of them.
+The first block meets all others first. In a large group of near copies that connects nearly every
+row, and the tiles among connected rows are then left out, so the work stays linear.
 """
 
 from __future__ import annotations
@@ -20,23 +22,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rxcadence.llm.arrays import byte_view, list_view, offsets_of, sorted_groups, sums_between
-from rxcadence.llm.links import STARS, link_stars, with_links
+from rxcadence.llm.links import STARS, connected_components, link_stars, with_links
 from rxcadence.llm.shared_keys import BLOCK_BYTES, Sharing, apply_with_shared_keys, part_count
 from rxcadence.llm.shingles import ShingleSets, overlap_counts, shingle_sets
 from rxcadence.llm.texts import utf8_bytes
-from rxcadence.sources.workspace import materialize, stored_result
+from rxcadence.operators.skew import Lookup
+from rxcadence.sources.workspace import materialize, materialize_with_total, stored_result
 
 WORDS_PER_SHINGLE = 5
 THRESHOLD = 0.75
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 
 # In a block, a row counts once for each of so many shingles.
-_SHINGLES_PER_BLOCK_ROW = 256
+_SHINGLES_PER_BLOCK_ROW = 1024
+# The first round shuffles each row about twice whatever the blocks' size, so they can be smaller.
+_FIRST_ROUND_SHARE = 1 / 8
 
 _ROWS = "doc_id long, n_shingles long, digest binary, shingles binary, homes array<long>"
 _TILE = ("home", "first_block", "second_block")
@@ -46,14 +51,15 @@ def jaccard_join(
     documents: DataFrame,
     threshold: float = THRESHOLD,
     words_per_shingle: int = WORDS_PER_SHINGLE,
+    count_links: bool = False,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """One row per `doc_id`, with its `n_shingles`, its `component_id` and its `n_links`.
+    """One row per `doc_id`, with its `n_shingles` and its `component_id`.
 
     Words lie between ASCII white space, with A-Z in lower case. Two documents link if their sets of
     shingles have a Jaccard similarity of `threshold` or more, compared in integers. The component
-    is the least id that links lead to. Shingles are compared by 64-bit hashes. No link is missed,
-    whatever `block_rows` is.
+    is the least id that links lead to. Shingles are compared by 64-bit hashes. `count_links` adds
+    each document's `n_links`, for which no tile can be left out. `block_rows` changes no result.
 
     A text with fewer words than a shingle is one shingle. A null text or one without words has
     none, and links with nothing. Rows without an id are left out. Rows that share an id are one
@@ -86,15 +92,9 @@ def jaccard_join(
                 *(F.first(name).alias(name) for name in ("n_shingles", "homes")),
             )
         )
-        tiles = _tile_entries(distinct, block_rows)
-        stars = (
-            tiles.join(rows.selectExpr("doc_id AS id", "shingles").dropna(), "id")
-            .repartition(*_TILE)
-            .sortWithinPartitions(*_TILE)
-            .mapInArrow(partial(_multiply_tiles, threshold=share), STARS)
-        )
+        stars = _stars(distinct, rows, share, count_links, block_rows)
         classes = with_links(_with_representative(rows, distinct), stars, "doc_id")
-        return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+        return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
     return stored_result(spark, join)
 
@@ -124,24 +124,79 @@ def _bounded_rows(sets: ShingleSets, sharing: Sharing, threshold: Fraction) -> p
     )
 
 
-def _tile_entries(distinct: DataFrame, block_rows: int) -> DataFrame:
-    """Each distinct row once for every tile that it is in. A home with a single row has none."""
+def _stars(
+    distinct: DataFrame, rows: DataFrame, threshold: Fraction, count_links: bool, block_rows: int
+) -> DataFrame:
+    """Multiply each home's first block by all its rows, and then what is left to multiply."""
+    shingles = rows.selectExpr("doc_id AS id", "shingles").dropna()
+    multiply = partial(_multiply_tiles, threshold=threshold, only_once=count_links)
+
+    def products(tiles: DataFrame) -> DataFrame:
+        dealt = tiles.join(shingles, "id").repartition(*_TILE)
+        return dealt.sortWithinPartitions(*_TILE).mapInArrow(multiply, STARS)
+
+    entries = _entries(distinct, block_rows * _FIRST_ROUND_SHARE)
+    entries, n_later = materialize_with_total(entries, F.expr("int(block > 0)"))
+    stars = products(_tiles(entries, n_leading=F.lit(1)))
+    if not n_later:
+        return stars
+    stars = materialize(stars)
+    connected = None if count_links else connected_components(stars)
+    tiles = _remaining_tiles(entries.where("block > 0"), connected, block_rows)
+    tiles, n_remaining = materialize_with_total(tiles)
+    return stars.union(products(tiles)) if n_remaining else stars
+
+
+def _entries(distinct: DataFrame, block_rows: float) -> DataFrame:
+    """Each distinct row once for each home that it shares with another, with its block there."""
     entries = distinct.drop("digest").withColumn("home", F.explode("homes"))
-    weight = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_BLOCK_ROW))
-    n_blocks = F.least(F.ceil(weight / block_rows), F.count("*")).alias("n_blocks")
-    homes = entries.groupBy("home").agg(F.count("*").alias("n_rows"), n_blocks).where("n_rows > 1")
-    return (
-        entries.join(materialize(homes), "home")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
-        .withColumn("partner", F.explode(F.expr("sequence(0L, n_blocks - 1)")))
-        .withColumn("first_block", F.least("block", "partner"))
-        .withColumn("second_block", F.greatest("block", "partner"))
-        .drop("n_rows", "n_blocks", "partner")
+    sizes = F.count("*").alias("n_rows"), _block_count(F.lit(True), block_rows).alias("n_blocks")
+    homes = entries.groupBy("home").agg(*sizes).where("n_rows > 1").drop("n_rows")
+    sized = Lookup(homes, ["home"]).attach(entries, salt_by="id")
+    return sized.withColumn("block", F.expr("pmod(xxhash64(id), n_blocks)"))
+
+
+def _remaining_tiles(later: DataFrame, connected: DataFrame | None, block_rows: int) -> DataFrame:
+    """The tiles among the rows outside their home's first block.
+
+    Given what is `connected` so far, the rows of a home's largest component need not meet each
+    other. They get the last blocks, and only the blocks before those lead tiles.
+    """
+    later = later.drop("block", "n_blocks").withColumn("leads", F.lit(True))
+    if connected is not None:
+        later = materialize(later.join(connected.withColumnRenamed("node", "id"), "id", "left"))
+        components = later.dropna(subset="root").groupBy("home", "root").count()
+        largest = components.groupBy("home").agg(F.expr("max(struct(count, root)).root AS largest"))
+        later = Lookup(largest, ["home"]).attach(later, "left", salt_by="id")
+        later = later.withColumn("leads", F.expr("(root = largest) IS NOT TRUE"))
+    leads, lot = F.col("leads"), F.xxhash64("id", "home")
+    counts = later.groupBy("home").agg(
+        _block_count(leads, block_rows).alias("n_leading"),
+        _block_count(~leads, block_rows).alias("n_others"),
+    )
+    n_leading, n_others = F.col("n_leading"), F.col("n_others")
+    block = F.when(leads, F.pmod(lot, n_leading)).otherwise(n_leading + F.pmod(lot, n_others))
+    sized = Lookup(counts.where(n_leading > 0), ["home"]).attach(later, salt_by="id")
+    return _tiles(sized.withColumns({"block": block, "n_blocks": n_leading + n_others}), n_leading)
+
+
+def _block_count(is_counted: Column, block_rows: float) -> Column:
+    weight = F.when(is_counted, F.ceil(F.col("n_shingles") / _SHINGLES_PER_BLOCK_ROW)).otherwise(0)
+    return F.least(F.ceil(F.sum(weight) / block_rows), F.count_if(is_counted))
+
+
+def _tiles(entries: DataFrame, n_leading: Column) -> DataFrame:
+    """Each entry once for every tile that it is in, if the leading blocks meet all blocks."""
+    partners = F.when(F.col("block") < n_leading, F.col("n_blocks")).otherwise(n_leading)
+    return entries.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).selectExpr(
+        *("id", "copies", "n_shingles", "homes", "home", "block"),
+        "least(block, partner) AS first_block",
+        "greatest(block, partner) AS second_block",
     )
 
 
 def _multiply_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, only_once: bool
 ) -> Iterator[pa.RecordBatch]:
     for tile in sorted_groups(batches, _TILE):
         home, first_block, second_block = (tile[name][0].as_py() for name in _TILE)
@@ -152,10 +207,10 @@ def _multiply_tiles(
         if left.num_rows and right.num_rows:
             linked = _similar(left, right, threshold)
             linked = np.triu(linked, 1) if left is right else linked
-            if linked.any():
+            if only_once and linked.any():
                 # A pair that shares several homes is reported by the first of them.
                 linked &= overlap_counts(*(_homes_before(s, home) for s in (left, right))) == 0
-                yield from link_stars(left, right, linked).to_batches()
+            yield from link_stars(left, right, linked).to_batches()
 
 
 def _similar(left: pa.Table, right: pa.Table, threshold: Fraction) -> np.ndarray:

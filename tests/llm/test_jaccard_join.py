@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import chain, combinations
 
 import numpy as np
@@ -12,6 +13,8 @@ from rxcadence.llm.shingles import overlap_counts
 from tests.llm.corpora import AWKWARD_TEXTS, documents, identified, with_clashes, words
 from tests.llm.test_links import least_reachable
 
+counted_join = partial(jaccard_join, count_links=True)
+
 
 def brute_force(texts: list[str | None], percent: int = 75, size: int = 5) -> list[tuple]:
     sets = []
@@ -47,16 +50,44 @@ def varied_corpus() -> list[str | None]:
     return texts
 
 
+@pytest.fixture
+def tile_entries(monkeypatch) -> list[int]:
+    """The number of rows that each round of products is given."""
+    counts, deal = [], module._tiles
+
+    def counted(*arguments):
+        tiles = deal(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(module, "_tiles", counted)
+    return counts
+
+
 @pytest.mark.parametrize("block_rows", [1024, 20])
 def test_links_and_components_equal_brute_force(spark, block_rows):
     texts = varied_corpus()
-    joined = jaccard_join(documents(spark, texts), block_rows=block_rows)
+    joined = counted_join(documents(spark, texts), block_rows=block_rows)
     assert sorted(joined.collect()) == brute_force(texts)
 
 
+def test_leaving_out_tiles_among_connected_rows_changes_no_component(spark):
+    texts = varied_corpus()
+    joined = jaccard_join(documents(spark, texts), block_rows=3)
+    assert sorted(joined.collect()) == [row[:3] for row in brute_force(texts)]
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, tile_entries):
+    generator = random.Random(20)
+    base = words(150, generator)
+    texts = [edited(base, 2, generator) for _ in range(3000)]
+    assert {row.component_id for row in jaccard_join(documents(spark, texts)).collect()} == {0}
+    assert sum(tile_entries) < 8 * len(texts)
+
+
 def test_other_thresholds_and_shingle_sizes_equal_brute_force(spark, as_if_large):
     texts = varied_corpus()
-    joined = jaccard_join(documents(spark, texts), threshold=0.4, words_per_shingle=2)
+    joined = counted_join(documents(spark, texts), threshold=0.4, words_per_shingle=2)
     assert sorted(joined.collect()) == brute_force(texts, 40, 2)
 
 
@@ -67,31 +98,24 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_defined(spark):
         *((5, "twice"), (5, "twice"), (6, "one"), (6, "id"), (None, "twice"), (7, None), (8, None)),
     ]
     clashing = with_clashes(identified(spark, rows), "block", "digest", "component_id", "id")
-    assert sorted(jaccard_join(clashing).collect()) == [
+    assert sorted(counted_join(clashing).collect()) == [
         *((1, 3, 1, 1), (2, 4, 1, 1)),
         *((3, 2, 3, 0), (4, 3, 4, 0)),
         *((5, 1, 5, 0), (6, 2, 6, 0), (7, 0, 7, 0), (8, 0, 8, 0)),
     ]
 
 
-def test_copies_and_a_much_quoted_passage_cause_no_products(spark, monkeypatch):
-    generator, entries, deal = random.Random(10), [], module._tile_entries
-
-    def counted(*arguments):
-        tiles = deal(*arguments)
-        entries.append(tiles.count())
-        return tiles
-
-    monkeypatch.setattr(module, "_tile_entries", counted)
+def test_copies_and_a_much_quoted_passage_cause_no_products(spark, tile_entries):
+    generator = random.Random(10)
     quote, copy = words(60, generator), " ".join(words(50, generator))
     texts = [" ".join(quote + words(40, generator)) for _ in range(200)] + [copy] * 200
-    assert sorted(jaccard_join(documents(spark, texts)).collect()) == brute_force(texts)
-    assert entries == [0]
+    assert sorted(counted_join(documents(spark, texts)).collect()) == brute_force(texts)
+    assert tile_entries == [0]
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, texts):
-    assert sorted(jaccard_join(documents(spark, texts)).collect()) == brute_force(texts)
+    assert sorted(counted_join(documents(spark, texts)).collect()) == brute_force(texts)
 
 
 def test_dense_and_sparse_columns_add_up_to_the_matrix_product():
