@@ -1,8 +1,8 @@
 """Tell blocks of texts which of their hashed keys occur more than once in the whole corpus.
 
 There are far too many keys, such as shingles, to shuffle a row for each. So a block counts its own
-keys and sends each shard of the key space one packed cell, at about five bytes a key. The shards add
-up the counts, and answer only for the keys that repeat. However frequent a key is, it costs one
+keys and sends each shard of the key space one packed cell, at about five bytes a key. The shards
+add up the counts, and answer only for the keys that repeat. However frequent a key is, it costs one
 entry per block.
 """
 
@@ -15,20 +15,21 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from rxcadence.llm.arrays import binary_array, byte_view, offsets_of, run_offsets, scrambled
 from rxcadence.session import ship_package
 
 BLOCK_BYTES = 4 * 2**20
+PARTS_PER_TASK = 4
 
 # A shard's number, a 32-bit fingerprint and an 8-bit row tag are sorted as one 64-bit integer.
 _TAG_BITS = 8
 _MAX_SHARDS = 2**24
 
 _COUNTS = "shard long, block long, fingerprints binary, counts binary, tags binary"
-_ANSWERS = "shard long, block long, fingerprints binary, counts binary, homes binary"
+_ANSWERS = "shard int, block long, fingerprints binary, counts binary, homes binary"
 
 
 class KeyedBlock(Protocol):
@@ -55,6 +56,12 @@ def part_count(spark: SparkSession, amount: int, per_part: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_part))
 
 
+def evenly_grouped(rows: DataFrame, part: str, n_parts: int) -> GroupedData:
+    """Group by a `part` number below `n_parts`. Parts go to tasks in turn rather than by hash."""
+    tasks = part_count(rows.sparkSession, n_parts, PARTS_PER_TASK)
+    return rows.withColumn(part, F.col(part).cast("int")).repartitionById(tasks, part).groupBy(part)
+
+
 def apply_with_shared_keys[Block: KeyedBlock](
     rows: DataFrame,
     row_hash: Column,
@@ -77,9 +84,11 @@ def apply_with_shared_keys[Block: KeyedBlock](
         block = read_block(table)
         return finish_block(block, _sharing(_slots(block.keys, n_shards), answers))
 
-    blocks = rows.withColumn("block", F.pmod(row_hash, F.lit(n_blocks))).groupBy("block")
-    answers = blocks.applyInArrow(count, _COUNTS).groupBy("shard").applyInArrow(_answer, _ANSWERS)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    numbered = rows.withColumn("block", F.pmod(row_hash, F.lit(n_blocks)))
+    blocks = evenly_grouped(numbered, "block", n_blocks)
+    shards = evenly_grouped(blocks.applyInArrow(count, _COUNTS), "shard", n_shards)
+    answers = evenly_grouped(shards.applyInArrow(_answer, _ANSWERS), "block", n_blocks)
+    return blocks.cogroup(answers).applyInArrow(finish, schema)
 
 
 def _slots(keys: np.ndarray, n_shards: int) -> np.ndarray:
