@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -57,13 +58,19 @@ class PieceMemo:
         self._known: dict[bytes, object] = {}
         self._used_bytes = 0
 
-    def look_up(self, pieces: pa.Array) -> tuple[list, np.ndarray]:
-        """The results for the distinct pieces, and for each piece the number of its result."""
+    def look_up(
+        self, pieces: pa.Array, min_count: int = 1, missing: object = None
+    ) -> tuple[list, np.ndarray]:
+        """The results for the distinct pieces, and for each piece the number of its result.
+
+        A new piece is encoded only if it occurs `min_count` times. Otherwise it gets `missing`.
+        """
         if self._used_bytes > self._max_bytes:
             self._known, self._used_bytes = {}, 0
         coded, known = pieces.dictionary_encode(), self._known
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [piece for piece in distinct if piece not in known]:
+        distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        frequent = distinct[np.bincount(codes) >= min_count].tolist()
+        if new := [piece for piece in frequent if piece not in known]:
             known.update(zip(new, self._encode(new), strict=True))
             self._used_bytes += _ENTRY_OVERHEAD * len(new) + 4 * sum(map(len, new))
-        return list(map(known.__getitem__, distinct)), coded.indices.to_numpy()
+        return list(map(known.get, distinct.tolist(), repeat(missing))), codes

@@ -1,7 +1,12 @@
-"""Count the tokens of whole texts with a public tokenizer, without keeping the tokens."""
+"""Count the tokens of whole texts with a public tokenizer, without keeping the tokens.
+
+Where a tokenizer starts afresh, as at a space between words, the counts of the two sides add up. So
+a long text is encoded in parts, and a recurring word is encoded once and then counted by lookup.
+"""
 
 from __future__ import annotations
 
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +16,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rxcadence.llm.arrays import portions, sums_between
+from rxcadence.llm.arrays import (
+    binary_array,
+    byte_view,
+    owners,
+    portions,
+    run_offsets,
+    sums_between,
+)
 from rxcadence.llm.pieces import PieceMemo, cut_at_safe_spaces
 from rxcadence.llm.texts import BATCH_BYTES, balanced_function, utf8_bytes
 
@@ -19,8 +31,9 @@ TOKEN_LIMIT = 2048
 
 # The libraries keep about a hundred bytes for each token of a call.
 _BYTES_PER_CALL = 64 * 2**10
+_PART_BYTES = 4 * 2**10
 _WORD_MARK = "▁"
-_PROBES = ("One of the 12 cats' toys, isn't it?", " a  b \n c\td ", "Ça va à l'été ́ 1 2 3")
+_PROBES = ("One of the 12 cats' toys, isn't it?", " a  b \n c\td ", "Ça va l'été \u0301 1 2")
 
 
 def count_tokens(
@@ -44,7 +57,7 @@ def count_tokens(
     encoder, model = _ENCODERS[path.suffix], path.read_bytes()
     may_cut = _counts_add_up(encoder(model))
     count = balanced_function(
-        documents.sparkSession, lambda: _Counter(encoder(model), may_cut), "long", batch_bytes
+        documents.sparkSession, lambda: _counter(encoder, model, may_cut), "long", batch_bytes
     )
     sizes = {"n_bytes": F.octet_length(utf8_bytes()).cast("long"), "n_tokens": count(utf8_bytes())}
     return documents.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > token_limit)
@@ -94,18 +107,27 @@ class _Counter:
     def __init__(self, encoder: _Encoder, may_cut: bool):
         self._encoder = encoder
         self._may_cut = may_cut
-        self._later_pieces = PieceMemo(self._lengths_within_text)
+        self._recurring = PieceMemo(self._lengths_within_text)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._may_cut:
             return pa.array(self._lengths(texts.to_pylist()), pa.int64())
         pieces, offsets = cut_at_safe_spaces(texts)
-        distinct_lengths, codes = self._later_pieces.look_up(pieces)
+        distinct_lengths, codes = self._recurring.look_up(pieces, min_count=2, missing=-1)
         lengths = np.array(distinct_lengths, np.int64)[codes]
-        if self._encoder.opens_with_space:
-            openers = offsets[:-1][np.diff(offsets) > 0]
-            lengths[openers] = self._lengths(pieces.take(openers).to_pylist())
-        return pa.array(sums_between(lengths, offsets))
+        lengths[offsets[:-1][np.diff(offsets) > 0]] = -1
+        counts, is_left = sums_between(lengths.clip(min=0), offsets), lengths < 0
+
+        # What is left of each text, its first piece always among it, is encoded in short parts.
+        data, bounds = byte_view(pieces.filter(is_left))
+        text_of_piece = owners(offsets)[is_left]
+        cuts = run_offsets(text_of_piece, bounds[:-1] // _PART_BYTES)
+        parts, text_of_part = binary_array(data, bounds[cuts]), text_of_piece[cuts[:-1]]
+        is_first = np.diff(text_of_part, prepend=-1) > 0
+        for chosen, measure in ((is_first, self._lengths), (~is_first, self._lengths_within_text)):
+            measured = np.array(measure(parts.filter(chosen).to_pylist()), np.int64)
+            np.add.at(counts, text_of_part[chosen], measured)
+        return pa.array(counts)
 
     def _lengths_within_text(self, pieces: list[bytes]) -> list[int]:
         if self._encoder.opens_with_space:
@@ -119,6 +141,12 @@ class _Counter:
         return lengths
 
 
+@lru_cache(maxsize=1)
+def _counter(encoder: type[_Encoder], model: bytes, may_cut: bool) -> _Counter:
+    """A worker keeps its last counter, and so what that has learned, from task to task."""
+    return _Counter(encoder(model), may_cut)
+
+
 def _counts_add_up(encoder: _Encoder) -> bool:
     """Whether the spaces between words are safe boundaries for this tokenizer."""
     probes = pa.array(_PROBES).cast(pa.binary())
