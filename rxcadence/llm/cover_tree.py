@@ -15,7 +15,7 @@ LEAF_SIZE = 64
 
 _MAX_CHILDREN = 16
 _FIRST_SCAN, _LONGEST_SCAN = 256, 8192
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _MAX_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 # Bounds are doubles. They are widened by this share of the largest possible score.
 _ROUNDING_SLACK = 1e-9
@@ -81,7 +81,7 @@ class DualTreeSearch:
         self._center_norms = _lengths(self._data_centers)
         largest_score = queries.max_norm[0] * data.max_norm[0]
         self._slack = _ROUNDING_SLACK * largest_score
-        self._exact_type = np.float64 if largest_score < 2**52 else np.int64
+        self._doubles_are_exact = largest_score < 2**52
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._matches = np.zeros_like(self._scores)
         self.n_scored = 0
@@ -143,7 +143,7 @@ class DualTreeSearch:
 
     def _score(self, rows: slice, points: np.ndarray) -> None:
         left, right = self._query_points[rows], self._data_points[points]
-        scores = left.astype(self._exact_type) @ right.astype(self._exact_type, copy=False).T
+        scores = left @ right.T if self._doubles_are_exact else _long_products(left, right)
         self.n_scored += scores.size
         needed, k = self._scores[rows, -1], self._k
         if len(points) > k and needed.min() == _NO_SCORE:
@@ -177,5 +177,12 @@ def _net(
     return added, nearest
 
 
+def _long_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products in integers. Doubles tell which of them wrapped around."""
+    exact, rough = left.astype(np.int64) @ right.astype(np.int64).T, left @ right.T
+    fits = np.abs(rough - exact) < _MAX_SCORE
+    return np.where(fits, exact, np.where(rough > 0, _MAX_SCORE, -_MAX_SCORE)).clip(min=-_MAX_SCORE)
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))

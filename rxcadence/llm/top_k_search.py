@@ -22,8 +22,8 @@ TOP_K = 5
 SCALE = 256
 BLOCK_ROWS = 32_768
 
-# Inner products of vectors that are shorter than this fit a long.
-MAX_LENGTH = 3e9
+# Integers below this size are exact as doubles.
+MAX_COMPONENT = 2**53
 
 _MATCHES = "query_id long, vec_id long, score long"
 
@@ -33,7 +33,7 @@ def quantized(embedding: str = "embedding", scale: int = SCALE) -> Column:
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < MAX_LENGTH, F.floor(scaled))
+        return F.when(F.abs(scaled) < MAX_COMPONENT, F.floor(scaled))
 
     return F.transform(embedding, whole)
 
@@ -46,16 +46,18 @@ def top_inner_products(
     Both tables have a `vec_id` and a `vector` of integers. The score is the exact inner product,
     and ties go to the smaller id. A query never matches the vector with its own id.
 
-    Rows take no part if the id or the vector is null, a component is null, or the vector is so
-    long that scores could overflow (`MAX_LENGTH`). Missing last components count as 0. Of the rows
-    that share an id, the greatest vector stands for it. Other columns are not read.
+    Rows take no part if the id or the vector is null, or a component is null or beyond
+    `MAX_COMPONENT`. A score that no long can hold becomes the nearest one. Missing last components
+    count as 0. Of the rows that share an id, the greatest vector stands for it. Without queries or
+    candidates the result is empty. Other columns are not read.
     """
     if k < 1:
         raise ValueError("k must be positive")
     spark = vectors.sparkSession
     ship_package(spark)
     n_query_blocks = max(1, math.ceil(queries.count() / block_rows))
-    n_data_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(vectors.count() / block_rows))
+    cores = spark.sparkContext.defaultParallelism
+    n_data_blocks = max(cores, math.ceil(vectors.count() / block_rows))
 
     def search(query_trees: pa.Table, data_trees: pa.Table) -> pa.Table:
         columns = [np.zeros(0, np.int64)] * 3
@@ -89,9 +91,9 @@ def _trees(rows: DataFrame, n_blocks: int, n_partners: int) -> DataFrame:
 
 
 def _build_tree(block: pa.Table) -> pa.Table:
-    # Null components arrive as NaN, which fails the test of the length.
+    # Null components arrive as NaN, which fails the test of their size.
     points = padded_matrix(block["vector"], np.float64)
-    usable = block["vector"].is_valid().to_numpy() & (np.linalg.norm(points, axis=1) < MAX_LENGTH)
+    usable = block["vector"].is_valid().to_numpy() & (np.abs(points) < MAX_COMPONENT).all(axis=1)
     ids, points = _one_per_id(block["vec_id"].to_numpy()[usable], points[usable].astype(np.int64))
     trees = [pickle.dumps(CoverTree.build(ids, points))] if len(ids) else []
     return pa.table({"block": block["block"][: len(trees)], "tree": pa.array(trees, pa.binary())})

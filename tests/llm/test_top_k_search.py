@@ -76,10 +76,16 @@ def test_blocks_and_ties_equal_brute_force(spark, spread, block_rows):
 def test_odd_rows_take_part_as_defined(spark):
     big = 2**30 + 1
     usable = {0: [big, 1], 1: [big, 0], 2: [big, 1], 3: [], 4: [2, 0, 7], 10: [0, 0]}
-    others = [(20, None), (30, [1, None]), (None, [5, 5]), (40, [2**40, 0]), (4, [1, 9]), (3, [])]
+    others = [(20, None), (30, [1, None]), (None, [5, 5]), (40, [2**60, 0]), (4, [1, 9]), (3, [])]
     assert searched(spark, [*usable.items(), *others], k=9) == brute_force(usable, [0, 10], 9)
 
 
+def test_scores_are_exact_up_to_the_ends_of_a_long(spark):
+    rows = [(0, [2**40 + 1]), (1, [2**22 + 1]), (2, [2**40]), (3, [-(2**40)])]
+    scores = [row.score for row in searched(spark, rows)]
+    assert scores == [2**63 - 1, (2**40 + 1) * (2**22 + 1), 1 - 2**63]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1])], [(1, [1]), (2, [1])]])
 def test_no_queries_or_no_candidates_give_no_rows(spark, rows):
     assert searched(spark, rows) == []
