@@ -1,9 +1,9 @@
 """Remove every passage that already stands earlier in the corpus, by sharded suffix arrays.
 
 A window is a string of `min_bytes` bytes. Its anchor is the least hash of the shorter strings in
-it, so equal windows have equal anchors, and neighbouring windows mostly share theirs. A window whose
-anchor occurs only once is unique. The others go to the shard of their anchor's home, where they meet
-all their copies, and a suffix array of the shard tells which of them comes first.
+it, so equal windows have equal anchors, and neighbouring windows mostly share theirs. A window
+whose anchor occurs only once is unique. The others go to the shard of their anchor's home, where
+they meet all their copies, and a suffix array of the shard tells which of them comes first.
 
 A home that is too large for one shard is sliced. What repeats within a slice is settled there, and
 the rest is sharded again with whole windows as anchors. So a passage that a third of all documents
@@ -12,7 +12,7 @@ hold shrinks to one copy per slice before its copies meet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -22,7 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxcadence.llm.arrays import byte_view, owners, run_offsets
-from rxcadence.llm.shared_keys import BLOCK_BYTES, Sharing, apply_with_shared_keys, part_count
+from rxcadence.llm.shared_keys import (
+    BLOCK_BYTES,
+    Sharing,
+    apply_with_shared_keys,
+    evenly_grouped,
+    part_count,
+)
 from rxcadence.llm.suffix_array import permuted_common_prefixes, suffix_array
 from rxcadence.llm.texts import utf8_bytes
 from rxcadence.operators.skew import Lookup
@@ -38,6 +44,9 @@ _PLACE = (*_DOCUMENT, "start")
 _SEGMENTS = "doc_id long, text_hash long, start long, bytes binary, home long"
 _VERDICTS = "doc_id long, text_hash long, start long, end long, bytes binary"
 
+_CONTINUATION_BYTES = (b"\x80", b"\xbf")
+
+# An anchor is this share of a window. Shorter ones change less often but repeat more by chance.
 _ANCHOR_SHARE = 0.32
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_IN_CACHE = 2**14
@@ -78,32 +87,36 @@ def find_repeats(
 
 def kept_bytes() -> Column:
     """What the `repeats` leave of the `text`. A cut can fall within a character."""
-    return _kept_parts(lambda position, _: position).cast("binary")
+    return _joined_parts(_bytes_between).cast("binary")
 
 
 def kept_text() -> Column:
     """Like `kept_bytes`, but as valid text: a character goes if any of its bytes does."""
+    is_whole = F.size("repeats") == 0
+    return F.when(is_whole, F.col("text")).otherwise(_joined_parts(_characters_between))
+
 
-    def to_character_boundary(position: Column, step: int) -> Column:
-        def is_boundary(moved: Column) -> Column:
-            return ~F.substring(utf8_bytes(), moved + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+def _joined_parts(between: Callable[[Column, Column, Column], Column]) -> Column:
+    def join(data: Column) -> Column:
+        starts = F.array_prepend(F.col("repeats.end"), 0)
+        ends = F.array_append(F.col("repeats.start"), F.length(data))
+        return F.array_join(F.zip_with(starts, ends, lambda a, b: between(data, a, b)), "")
 
-        tried = [position + step * distance for distance in range(4)]
-        return F.coalesce(*(F.when(is_boundary(moved), moved) for moved in tried), position)
+    # As the variable of a lambda, the bytes are copied from the text once, not for every part.
+    return F.transform(F.array(utf8_bytes()), join)[0]
 
-    return F.when(F.size("repeats") == 0, F.col("text")).otherwise(_kept_parts(to_character_boundary))
 
+def _bytes_between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start).cast("string")
 
-def _kept_parts(adjust) -> Column:
-    """Join the parts between the repeats. `adjust` may move a part's ends inwards."""
-    starts = F.array_prepend(F.col("repeats.end"), 0)
-    ends = F.array_append(F.col("repeats.start"), F.length(utf8_bytes()))
 
-    def part(start: Column, end: Column) -> Column:
-        start, end = adjust(start, 1), adjust(end, -1)
-        return F.substring(utf8_bytes(), start + 1, end - start).cast("string")
+def _characters_between(data: Column, start: Column, end: Column) -> Column:
+    def first_boundary(places: list[Column]) -> Column:
+        is_inside = [F.substring(data, p + 1, 1).between(*_CONTINUATION_BYTES) for p in places]
+        return F.coalesce(*(F.when(~inside, p) for inside, p in zip(is_inside, places)), places[0])
 
-    return F.array_join(F.zip_with(starts, ends, part), "")
+    inwards = [start + step for step in range(4)], [end - step for step in range(4)]
+    return _bytes_between(data, *map(first_boundary, inwards))
 
 
 def _pieces(texts: DataFrame, window: int, piece_bytes: int) -> DataFrame:
@@ -127,7 +140,9 @@ def _repeated_spans(pieces: DataFrame, window: int, shard_bytes: int) -> Iterato
             partial(_shared_segments, window=window),
             _SEGMENTS,
         )
-        shards = _with_shard(*materialize_with_total(segments, size), shard_bytes).groupBy("shard")
+        segments, shared_bytes = materialize_with_total(segments, size)
+        n_shards = part_count(pieces.sparkSession, shared_bytes, shard_bytes)
+        shards = evenly_grouped(_with_shard(segments, n_shards, shard_bytes), "shard", n_shards)
         verdicts = shards.applyInArrow(lambda shard: _judge_shard(shard, window), _VERDICTS)
         verdicts, open_bytes = materialize_with_total(verdicts, size)
         yield verdicts.where("bytes IS NULL").drop("bytes")
@@ -145,8 +160,8 @@ def _block_bytes(window: int, anchor: int) -> int:
     return BLOCK_BYTES * min(8, window - anchor + 1) // 8
 
 
-def _with_shard(segments: DataFrame, total_bytes: int, shard_bytes: int) -> DataFrame:
-    n_shards = part_count(segments.sparkSession, total_bytes, shard_bytes)
+def _with_shard(segments: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
+    """A home of over half a shard is cut into slices, which go to consecutive shards."""
     slices = F.ceil(2 * F.sum(F.length("bytes")) / shard_bytes).alias("slices")
     crowded = Lookup(segments.groupBy("home").agg(slices).where("slices > 1"), ["home"])
     placed = segments.withColumn("place", F.xxhash64(*_PLACE))
@@ -237,7 +252,8 @@ def _shared_segments(block: _AnchoredBlock, sharing: Sharing, window: int) -> pa
     first, last = runs[:-1][is_shared], runs[1:][is_shared] - 1
     starts, ends = block.starts[first], block.ends[last] + window - 1
     places = _places(block.pieces, block.bounds, block.rows[first], starts)
-    return pa.table(places | {"bytes": _cut(block.data, starts, ends), "home": sharing.homes[first]})
+    contents = {"bytes": _cut(block.data, starts, ends), "home": sharing.homes[first]}
+    return pa.table(places | contents)
 
 
 def _judge_shard(shard: pa.Table, window: int) -> pa.Table:

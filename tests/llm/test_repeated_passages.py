@@ -32,7 +32,8 @@ def found(spark, texts, **sizes) -> list[tuple[list, bytes]]:
 
 def test_repeats_equal_brute_force(spark):
     generator = random.Random(4)
-    passage, book, plain = prose(60, generator), prose(9000, generator), generator.randbytes(60).hex()
+    passage, book = prose(60, generator), prose(9000, generator)
+    plain = generator.randbytes(60).hex()
     texts = [
         *AWKWARD_TEXTS,
         f"{prose(30, generator)} {passage}",
@@ -96,7 +97,8 @@ def test_odd_rows_and_columns(spark):
 
 def test_kept_text_drops_the_characters_that_a_cut_splits(spark):
     # The passage starts with the last byte of a letter and ends with the first bytes of a smiley.
-    rows = find_repeats(documents(spark, ["aé-shared-🙂b", "cĩ-shared-🙃d", None]), min_bytes=8)
+    texts = ["aé-shared-🙂b", "cĩ-shared-🙃d", None]
+    rows = find_repeats(documents(spark, texts), min_bytes=8)
     kept = sorted(rows.select("doc_id", kept_bytes(), kept_text()).collect())
     assert kept[1:] == [(1, b"c\xc4\x83d", "cd"), (2, b"", None)]
 
