@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ _VERDICTS = "doc_id long, text_hash long, start long, end long, bytes binary"
 _CONTINUATION_BYTES = (b"\x80", b"\xbf")
 
 # An anchor is this share of a window. Shorter ones change less often but repeat more by chance.
-_ANCHOR_SHARE = 0.32
+_ANCHOR_SHARE = 0.64
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_IN_CACHE = 2**14
 
@@ -237,10 +238,10 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return _over_windows(combine, words * _HASH_MULTIPLIER, width, length)
 
 
-def _over_windows(combine, values: np.ndarray, width: int, wanted_width: int) -> np.ndarray:
+def _over_windows(combine: Callable, values: np.ndarray, width: int, wanted: int) -> np.ndarray:
     """From values that each cover `width` positions to values that cover more, by doubling."""
-    while width < wanted_width:
-        step = min(width, wanted_width - width)
+    while width < wanted:
+        step = min(width, wanted - width)
         values, width = combine(values[:-step], values[step:]), width + step
     return values
 
@@ -257,8 +258,21 @@ def _shared_segments(block: _AnchoredBlock, sharing: Sharing, window: int) -> pa
 
 
 def _judge_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The spans that repeat, and with their `bytes` those that may yet do so in another slice."""
+    """The spans that repeat, and with their `bytes` those that may yet do so in another slice.
+
+    Equal segments are sorted once. All but the first of them repeat from end to end.
+    """
     segments = _in_corpus_order(shard)
+    contents = segments["bytes"].combine_chunks()
+    is_first = pc.index_in(contents, contents).to_numpy() == np.arange(len(contents))
+    copies = segments.filter(~is_first)
+    ends = pc.add(copies["start"], pc.binary_length(copies["bytes"]))
+    repeated = copies.select(_PLACE).append_column("end", ends)
+    judged = _judge_segments(segments.filter(is_first), window)
+    return pa.concat_tables([judged, repeated], promote_options="default")
+
+
+def _judge_segments(segments: pa.Table, window: int) -> pa.Table:
     data, bounds = byte_view(segments["bytes"])
     rows = owners(bounds)
     starts_window = np.arange(len(data)) <= (bounds[1:] - window)[rows]
