@@ -85,7 +85,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, learned from four fifths of the labels."""
-    return classify_quality(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    labels = read_table(spark, data_dir, "labels")
+    return classify_quality(read_table(spark, data_dir, "documents"), labels)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,14 @@ TEMPLATES = (
     ),
     ("cc-by", "Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    (
+        "cc-by-nc-nd",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
+    (
+        "cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
     ("cc-by-nd", "CC BY-ND"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -65,6 +73,9 @@ TEMPLATES = (
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
         " publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )

@@ -42,8 +42,8 @@ class ProductQuantizer:
         n_subspaces = math.ceil(sample.shape[1] / subspace_dimensions)
         sample = with_width(sample, n_subspaces * subspace_dimensions).astype(np.float32)
         centroids = np.unique(_kmeans(sample, n_lists), axis=0)
-        residuals = sample - centroids[_nearest(sample, centroids)]
-        codebooks = [_kmeans(part, CODES_PER_SUBSPACE) for part in np.hsplit(residuals, n_subspaces)]
+        residuals = np.hsplit(sample - centroids[_nearest(sample, centroids)], n_subspaces)
+        codebooks = [_kmeans(part, CODES_PER_SUBSPACE) for part in residuals]
         margin = _sufficient_margin(sample, centroids, radius, recall)
         return cls(centroids, np.stack(codebooks), margin)
 

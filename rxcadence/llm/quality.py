@@ -30,6 +30,8 @@ _ROWS_PER_PRODUCT = 4096
 _RIDGE_RANGE = (-1.0, 2.0)
 _RIDGE_STEP = 0.001
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class KernelSettings:
@@ -84,7 +86,9 @@ class FourierFeatures:
     frequencies: np.ndarray
 
     @classmethod
-    def draw(cls, mean: np.ndarray, spread: np.ndarray, settings: KernelSettings) -> FourierFeatures:
+    def draw(
+        cls, mean: np.ndarray, spread: np.ndarray, settings: KernelSettings
+    ) -> FourierFeatures:
         shape = len(mean), settings.features // 2
         directions = np.random.default_rng(settings.seed).standard_normal(shape)
         widths = settings.bandwidth * np.where(spread > 1e-9, spread, 1.0)
@@ -177,7 +181,7 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndar
     """The matrix [Z'Z | Z'y]. A shuffle by matrix row adds up the partitions' sums."""
     width = features.width
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_partition(batches: _Batches) -> _Batches:
         sums = np.zeros((width, width + 1))
         for design, quality in _design_blocks(batches, features):
             sums[:, :-1] += design.T @ design
@@ -186,9 +190,9 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndar
             terms = list_array(sums.ravel(), np.arange(width + 1) * (width + 1))
             yield pa.record_batch({"row": np.arange(width), "terms": terms})
 
-    def sum_row(parts: pa.Table) -> pa.Table:
-        terms = padded_matrix(parts["terms"], np.float64).sum(axis=0)
-        return pa.table({"row": parts["row"][:1], "terms": [terms]})
+    def sum_row(key: tuple[pa.Scalar, ...], parts: _Batches) -> _Batches:
+        terms = sum(padded_matrix(part["terms"], np.float64).sum(axis=0) for part in parts)
+        yield pa.record_batch({"row": [key[0].as_py()], "terms": [terms]})
 
     schema = "row long, terms array<double>"
     rows = examples.mapInArrow(sum_partition, schema).groupBy("row").applyInArrow(sum_row, schema)
@@ -203,7 +207,7 @@ def _left_out_scores(
     Ridge regression gives those scores in closed form, so no rows are set aside for calibration.
     """
 
-    def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def leave_out(batches: _Batches) -> _Batches:
         for design, quality in _design_blocks(batches, features):
             leverage = np.einsum("ij,ij->i", design @ inverse, design)
             ridge = (design @ weights - leverage * quality) / (1 - leverage)

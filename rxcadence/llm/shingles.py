@@ -82,9 +82,9 @@ def overlap_counts(
         overlaps += (ones.strip(strip) @ others.strip(strip).T).astype(np.int64)
 
     sparse = np.flatnonzero(~is_dense & (n_pairs > 0))
-    for step in portions(n_pairs[sparse], _CELLS_PER_STEP):
-        column_of_entry = np.repeat(sparse[step], ones.counts[sparse[step]])
-        cells = np.repeat(ones.rows_in(sparse[step]) * others.n_rows, others.counts[column_of_entry])
+    for some in (sparse[step] for step in portions(n_pairs[sparse], _CELLS_PER_STEP)):
+        column_of_entry = np.repeat(some, ones.counts[some])
+        cells = np.repeat(ones.rows_in(some) * others.n_rows, others.counts[column_of_entry])
         np.add.at(overlaps.reshape(-1), cells + others.rows_in(column_of_entry), 1)
     return overlaps
 

@@ -122,5 +122,5 @@ def test_dense_and_sparse_columns_add_up_to_the_matrix_product():
     generator = np.random.default_rng(11)
     density = np.concatenate([np.full(20, 0.6), np.full(500, 0.01)])
     left, right = (generator.random((rows, len(density))) < density for rows in (150, 90))
-    sparse = ((np.nonzero(m)[1].astype(np.uint64), offsets_of(m.sum(axis=1))) for m in (left, right))
+    sparse = ((np.nonzero(m)[1].astype(np.uint64), offsets_of(m.sum(1))) for m in (left, right))
     assert np.array_equal(overlap_counts(*sparse), left.astype(int) @ right.T)

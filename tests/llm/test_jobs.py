@@ -77,8 +77,8 @@ def test_quality_scores_predict_held_out_labels(spark, data_dir):
 
 def test_every_page_is_judged_without_python(spark, data_dir):
     judged = jobs.url_verdicts(spark, data_dir)
-    rows = judged.collect()
-    assert sorted(row.page_id for row in rows) == sorted(load(data_dir, "pages")["page_id"].to_pylist())
+    rows, page_ids = judged.collect(), load(data_dir, "pages")["page_id"].to_pylist()
+    assert sorted(row.page_id for row in rows) == sorted(page_ids)
     assert {(r.rule, r.verdict) for r in rows} >= {(r.name, r.verdict) for r in recipe.URL_RULES}
     assert not uses_python(judged)
 

@@ -46,7 +46,7 @@ def test_matching_statistics_equal_brute_force(seed):
 
 def test_phrases_are_found_exactly_where_their_words_stand(spark):
     generator = random.Random(3)
-    parts = ["Under the", "MIT_license", "Apache License,", "version", "2.0", "CC", "BY-NC", "é", "2"]
+    parts = "Under the|MIT_license|Apache License,|version|2.0|CC|BY-NC|é|2".split("|")
     texts = [" ".join(generator.choices(parts, k=generator.randint(0, 80))) for _ in range(300)]
     texts += [*AWKWARD_TEXTS, "cc by", "nc", "écc by nc", f"{prose(30_000, generator)} cc by nc"]
     for text, row in zip(texts, scanned(spark, texts), strict=True):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxcadence.llm.mixing import Mixture, mix_sources, plan_mixture
 from rxcadence.sources.tables import small_table
-from tests.llm.corpora import uses_python, with_clashes
+from tests.llm.corpora import identified, uses_python, with_clashes
 
 SCHEMA = "doc_id long, domain string, lang string, source string, size long"
 WEIGHTS = {"domain": {"web": 1, "books": 3}, "lang": {"de": 4, "xx": 0}, "source": {"c": 0.1}}
@@ -81,15 +81,16 @@ def test_each_leaf_draws_a_prefix_of_its_seeded_epochs(spark, at_any_size):
 
 def test_odd_rows_and_columns(spark):
     texts = [(1, "a b"), (1, "a b"), (2, None), (3, " "), (None, "c"), (4, "w " * 50_000)]
-    rows = small_table(spark, [(*row, None) for row in texts], "doc_id long, text string, lang string")
+    rows = identified(spark, texts).withColumn("lang", F.lit(None))
     clashing = with_clashes(rows, "path", "n_tokens", "epoch", "budget", "order")
     drawn = mix_sources(clashing, Mixture(levels=["lang"]))
     assert sorted(drawn.collect()) == [(1, None, 4, 0, 50_004), (4, None, 50_000, 0, 50_004)]
 
 
-@pytest.mark.parametrize("rows, options", [([], {}), ([(1, "a", "b", "c", 5)], {"default_weight": 0})])
-def test_nothing_to_draw(spark, rows, options):
-    assert mix_sources(small_table(spark, rows, SCHEMA), Mixture(**options), F.col("size")).isEmpty()
+@pytest.mark.parametrize("rows, weight", [([], 1), ([(1, "a", "b", "c", 5)], 0)])
+def test_nothing_to_draw(spark, rows, weight):
+    table = small_table(spark, rows, SCHEMA)
+    assert mix_sources(table, Mixture(default_weight=weight), F.col("size")).isEmpty()
 
 
 @pytest.mark.parametrize(

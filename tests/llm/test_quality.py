@@ -74,9 +74,8 @@ def test_statistics_describe_each_text_alone():
     empty, row, _ = text_statistics(pa.array([b"", b"Go go GO 1234!", b"1234!"]))
     shares = dict(zip(STATISTICS, np.square(row)))
     assert not empty.any()
-    assert [shares[f"{name}_share"] for name in ("upper_case", "digit", "top_word")] == pytest.approx(
-        [3 / 14, 4 / 14, 3 / 4]
-    )
+    found = [shares[f"{name}_share"] for name in ("upper_case", "digit", "top_word")]
+    assert found == pytest.approx([3 / 14, 4 / 14, 3 / 4])
     assert shares["distinct_word_share"] == shares["echoed_word_share"] == pytest.approx(1 / 2)
 
 
@@ -86,16 +85,16 @@ def test_odd_rows_are_scored_and_equal_texts_tie(spark):
     rows = [*enumerate(texts), (None, texts[0]), (0, texts[0])]
     labels = label_table(spark, [*enumerate(quality), (None, 1), (100, None), (101, 7), (999, 0)])
     clashing = with_clashes(identified(spark, rows), "statistics", "score", "quality")
-    scored = classify_quality(clashing, with_clashes(labels, "statistics"), settings=SMALL).collect()
+    labels = with_clashes(labels, "statistics")
+    scored = classify_quality(clashing, labels, settings=SMALL).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
     assert scores[None] == scores[0] and scores[100] == scores[101]
 
 
-@pytest.mark.parametrize(
-    "texts, label, score", [([], 1, None), (["a", "b c"] * 5, None, 0.5), (["a", "b c"] * 5, 0, 0.0)]
-)
-def test_without_two_classes_the_score_is_constant(spark, texts, label, score):
+@pytest.mark.parametrize("pairs, label, score", [(0, 1, None), (5, None, 0.5), (5, 0, 0.0)])
+def test_without_two_classes_the_score_is_constant(spark, pairs, label, score):
+    texts = ["a", "b c"] * pairs
     labels = label_table(spark, [(doc_id, label) for doc_id in range(10)])
     scored = classify_quality(documents(spark, texts), labels, settings=SMALL)
     assert [row.score for row in scored.collect()] == [score] * len(texts)

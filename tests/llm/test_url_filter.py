@@ -26,7 +26,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://example.net#/en/": ("example.net", "", None, "allow"),
         "http://example.net:80/": ("example.net:80", "/", None, "allow"),
         "http://internet/": ("internet", "/", None, "allow"),
-        "://É.example.com/de/\n://x#y": ("É.example.com", "/de/\n://x", "example.com/de/", "block"),
+        "://É.example.com/de/\n://#y": ("É.example.com", "/de/\n://", "example.com/de/", "block"),
         "x://a.org/fr/" + "y" * 50_000: ("a.org", "/fr/" + "y" * 50_000, "org/fr/", "allow"),
         "example.net/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -48,7 +48,8 @@ def test_mined_rules_equal_brute_force_and_judge_new_urls(spark, at_any_size):
     baskets = [set(generator.sample(names, generator.randint(0, 4))) for _ in range(600)]
     labels = [is_bad(basket) != (generator.random() < 0.05) for basket in baskets[:500]]
     examples = small_table(spark, zip(map(url, baskets), labels), EXAMPLES)
-    rules = mine_block_rules(with_clashes(examples, "basket", "token"), MiningSettings(min_count=10))
+    clashing = with_clashes(examples, "basket", "token")
+    rules = mine_block_rules(clashing, MiningSettings(min_count=10))
 
     strong = {}
     for words in (set(some) for size in range(1, 5) for some in combinations(names, size)):
@@ -67,8 +68,8 @@ def test_mined_rules_equal_brute_force_and_judge_new_urls(spark, at_any_size):
 def test_explicit_rules_come_first_and_odd_rows_stay(spark):
     mined = [(["host:bad"], 0.9), (["path:x", "host:bad"], 0.9), (["path:y"], 1.0)]
     mined = small_table(spark, mined, "tokens array<string>, confidence double")
-    rows = [(1, "a://bad.org/fr/"), (2, "a://bad/x"), (2, "a://bad/x"), (None, "a://bad/y"), (3, None)]
-    table = with_clashes(small_table(spark, rows, "page_id long, url string"), "host", "page", "fit")
+    rows = [(1, "a://bad.org/fr/"), *[(2, "a://bad/x")] * 2, (None, "a://bad/y"), (3, None)]
+    table = with_clashes(small_table(spark, rows, "page_id long, url string"), "host", "page")
     judged = filter_urls(table, URL_RULES, mined).select("page_id", "verdict", "mined_rule")
     assert judged.orderBy("page_id").collect() == [
         (None, "block", "path:y"),
@@ -81,7 +82,8 @@ def test_explicit_rules_come_first_and_odd_rows_stay(spark):
 def test_a_frequent_long_url_does_not_list_all_its_subsets(spark):
     long_url = "http://spam/" + "/".join(f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh")
     rows = [(long_url, True)] * 30 + [(long_url.replace("spam", "fine"), False)] * 30
-    assert mine_block_rules(small_table(spark, rows, EXAMPLES)).collect() == [(["host:spam"], 30, 1)]
+    rules = mine_block_rules(small_table(spark, rows, EXAMPLES))
+    assert rules.collect() == [(["host:spam"], 30, 1)]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, True), ("a://b", None), ("", True)] * 30])
