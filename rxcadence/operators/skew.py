@@ -19,9 +19,12 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 MAX_HEAVY_KEYS = 50_000
 STREAM_SLICES = 32
 
+# What a row takes in a broadcast hash table beyond its columns and a second copy of its key.
+_HASH_ENTRY_BYTES = 48
+
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of uncompressed rows that may be sent to every executor."""
+    """The most bytes, as held in memory, that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
@@ -55,9 +58,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, uncompressed_bytes = materialize_with_total(table, _row_bytes(table))
+        entry_bytes = _row_bytes(table) + _row_bytes(table.select(*keys)) + _HASH_ENTRY_BYTES
+        self.table, bytes_in_memory = materialize_with_total(table, entry_bytes)
         self.keys = list(keys)
-        self.is_small = uncompressed_bytes <= broadcast_limit(table.sparkSession)
+        self.is_small = bytes_in_memory <= broadcast_limit(table.sparkSession)
 
     def attach(
         self,
