@@ -92,7 +92,6 @@ def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return exports.load_wide_exports(
         spark,
         locations,
-        options.multi_line,
         options.date_format,
         options.output,
         segment=options.segment,

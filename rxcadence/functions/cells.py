@@ -13,7 +13,7 @@ CELL_FORMS = {
     "bigint": r"[+-]?[0-9]+",
     "double": r"[+-]?[0-9]{1,200}(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([0-9]{2}:){2}[0-9]{2}(\.[0-9]+)?",
+    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 # What inference tells apart from text.
 INFERRED_TYPES = ("bigint", "double", "date")

@@ -25,38 +25,48 @@ from rxcadence.sources.tables import OrderData, small_table
 from rxcadence.sources.workspace import materialize
 
 TRAIN_PART, VALIDATION_PART = 0, 1
+TRAIN_ROWS, ALL_ROWS = "split = 'train'", "true"
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """Numeric `rows` with a `split` column, and the folder for all that is learned from them."""
+    """Numeric `rows` with a `split` column, and the folder for all that is learned from them.
+
+    Category codes and components, which need no labels, come from the rows that meet `learn_where`.
+    """
 
     rows: DataFrame
     features: Sequence[str]
     output: OutputFolder
     label: str = LABEL
     key: Sequence[str] = ROW_KEY
+    learn_where: str = TRAIN_ROWS
 
     @classmethod
     def on_activity(
-        cls, data: OrderData, output: OutputFolder, customer_features: DataFrame | None = None
+        cls,
+        data: OrderData,
+        output: OutputFolder,
+        customer_features: DataFrame | None = None,
+        learn_where: str = TRAIN_ROWS,
     ) -> Experiment:
-        """Order features split by customer, with category codes learned from train rows only."""
+        """Order features split by customer, with codes in place of categories."""
         table = build_training_table(
             data,
             output,
             split=True,
-            learn_where="split = 'train'",
+            learn_where=learn_where,
             customer_features=customer_features,
         )
-        return cls(materialize(table.rows.drop("transaction_dte")), table.features, output)
+        rows = materialize(table.rows.drop("transaction_dte"))
+        return cls(rows, table.features, output, learn_where=learn_where)
 
     def of(self, *splits: str) -> DataFrame:
         return self.rows.where(F.col("split").isin(*splits))
 
     def reduced(self, count: int) -> Experiment:
-        """The same rows on their leading principal components, learned from the train rows."""
-        components = Components.fit(self.of("train"), self.features).leading(count)
+        """The same rows on their leading principal components."""
+        components = Components.fit(self.rows.where(self.learn_where), self.features).leading(count)
         components.save(self.output)
         rows = materialize(components.projected(self.rows, (*LABELLED_ROW, "split")))
         return replace(self, rows=rows, features=components.names)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxcadence.functions.activity import ACTIVE_DAYS, days_until
+from rxcadence.operators.adherence import HAS_PRODUCT
 from rxcadence.operators.customers import full_profile
 
 LAPSE = "lapse_flag"
@@ -26,12 +27,16 @@ def active_profiles(purchases: DataFrame, day: datetime.date) -> DataFrame:
 
 
 def observed_lapses(purchases: DataFrame, as_of: datetime.date, horizon: int) -> DataFrame:
-    """The `active_profiles` of `horizon` days before `as_of`, flagged if no purchase followed."""
+    """The `active_profiles` of `horizon` days before `as_of`, flagged if no purchase followed.
+
+    As for a profile's last order date, only purchases of known products count.
+    """
     if horizon < 1:
         raise ValueError("the horizon must be at least one day")
     cut_off = as_of - datetime.timedelta(days=horizon)
     date = F.col("transaction_dte")
-    returned = purchases.where((date >= cut_off) & (date < as_of)).select("cust_no").distinct()
+    since = purchases.where(HAS_PRODUCT).where((date >= cut_off) & (date < as_of))
+    returned = since.select("cust_no").distinct()
     return (
         active_profiles(purchases, cut_off)
         .join(returned.withColumn(LAPSE, F.lit(0)), "cust_no", "left")

@@ -77,7 +77,7 @@ _CUT_OFF = "(DATE '2024-01-01' - 180)"
 LAPSE_EXAMPLES_SQL = f"""
 WITH returned AS (
         {REFILL_STEPS_SQL}
-        SELECT DISTINCT cust_no FROM enriched
+        SELECT DISTINCT cust_no FROM known
         WHERE transaction_dte >= {_CUT_OFF} AND transaction_dte < DATE '2024-01-01'),
      earlier_lines AS (FROM order_lines WHERE transaction_dte < {_CUT_OFF}),
      profiles AS (WITH order_lines AS (FROM earlier_lines) FROM ({CUSTOMER_FEATURES_SQL}))

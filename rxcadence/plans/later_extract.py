@@ -6,10 +6,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxcadence.models.experiment import ALL_ROWS, Experiment
 from rxcadence.models.growth import Setting
 from rxcadence.plans import modelling, scoring
 from rxcadence.plans.exports import Exports, load_by_header
 from rxcadence.sources.outputs import OutputFolder
+from rxcadence.sources.tables import read_order_data
 from rxcadence.sources.workspace import frees_scratch
 
 LATER_AS_OF = datetime.date(2024, 7, 1)
@@ -37,15 +39,21 @@ def score_extract_customers(
     return scoring.score_customers(load_by_header(spark, extract, output), model_dir, as_of, output)
 
 
+@frees_scratch
 def score_later_orders(
     spark: SparkSession,
     data_dir: str,
     setting: Setting = modelling.DEFAULT_SETTING,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save the activity model on principal components, then score the later extract with it."""
+    """Save an activity model on principal components, then score the later extract with it.
+
+    Its category codes, scaling and components are learned from all of `order_lines`.
+    """
     output = OutputFolder(spark, output_dir, "score_later_orders")
-    modelling.pca_activity_model(spark, data_dir, setting, output_dir=output.path("model"))
+    data, model_folder = read_order_data(spark, data_dir), OutputFolder(spark, output.path("model"))
+    experiment = Experiment.on_activity(data, model_folder, learn_where=ALL_ROWS)
+    experiment.reduced(modelling.COMPONENTS).train(setting, stop_early=True)
     return score_extract_orders(spark, output.path("model"), data_dir, output.root)
 
 

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Boosting runs hundreds of short Python tasks, and TCP can stall each of them for 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Without the web page, describing each adaptive re-plan in full only costs time.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for each column expression slows down building wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

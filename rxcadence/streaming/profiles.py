@@ -40,25 +40,23 @@ class ProfileStore:
 
     def __init__(self, output: OutputFolder, catalog: Lookup):
         self.catalog = catalog
-        self.ledger = AppendTable(output, "loaded_lines", "load int, line_id bigint")
+        self.ledger = AppendTable(output, "loaded_lines", "line_id bigint, loaded_at timestamp_ntz")
         self.history, self.medians = PurchaseHistory(output, "profile"), ProductMedians(output)
         self.buyers = AppendTable(output, "product_buyers", f"cust_no bigint, {PRODUCT_SCHEMA}")
         self.tallies = UpsertTable(output, "class_tallies", tallies.TALLY_SCHEMA, tallies.TALLY_KEY)
         self.profiles = UpsertTable(output, "customer_profiles", _PROFILE_SCHEMA, ["cust_no"])
 
-    def lines_per_load(self) -> dict[int, int]:
-        return dict(self.ledger.read().groupBy("load").count().collect())
-
-    def apply(self, load: int, lines: DataFrame) -> None:
-        """Take in the lines of a load that have not been taken in before, as a further batch."""
+    def apply(self, lines: DataFrame) -> None:
+        """Take in those lines of a load that have not been taken in before, as a further batch."""
         if self._unfinished():
             raise ValueError("an earlier batch was stopped; finish it with `resume` first")
-        seen = self.ledger.read().where(F.col("load") == load)
-        new = lines.select("line_id").join(seen, "line_id", "left_anti")
+        first, last = lines.selectExpr("string(min(loaded_at))", "string(max(loaded_at))").first()
+        seen = self.ledger.read().where(F.col("loaded_at").between(first, last))
+        new = lines if seen.isEmpty() else lines.join(seen, "line_id", "left_anti")
         if not new.isEmpty():
-            batch, is_whole = len(self.ledger.batches()), seen.isEmpty()
-            named = self.ledger.add(batch, new.withColumn("load", F.lit(load)))
-            self._take_in(batch, lines if is_whole else lines.join(named, "line_id", "left_semi"))
+            batch = len(self.ledger.batches())
+            self.ledger.add(batch, new.select("line_id", "loaded_at"))
+            self._take_in(batch, new)
 
     def resume(self, lines: DataFrame) -> None:
         """Finish a batch that was stopped, if there is one. `lines` must include its lines."""
@@ -115,18 +113,20 @@ def incremental_customer_profile(
 ) -> DataFrame:
     """Apply all that `output_dir` lacks of each monthly load, and return the stored profiles.
 
-    Lines may still arrive for a month that was applied. Keep `first_before` the same in every run.
+    Lines may still arrive for a month that was applied. They are taken in by the next run.
     """
     data = read_order_data(spark, data_dir)
     output = OutputFolder(spark, output_dir, "incremental_customer_profile")
     store = ProfileStore(output, product_catalog(data.articles, data.molecules))
     store.resume(data.lines)
-    month = "year(loaded_at) * 100 + month(loaded_at)"
-    load_of_line = F.expr(f"if(loaded_at < TIMESTAMP_NTZ '{first_before}', {FIRST_LOAD}, {month})")
-    present = dict(data.lines.groupBy(load_of_line).count().collect())
-    taken = store.lines_per_load()
-    if any(count > present.get(load, 0) for load, count in taken.items()):
-        raise ValueError("a load has lost lines since it was applied, or first_before has changed")
-    for load in sorted(load for load, count in present.items() if count != taken.get(load)):
-        store.apply(load, lines_of_load(data.lines, load, first_before))
+    present, taken = (_loads(lines, first_before) for lines in (data.lines, store.ledger.read()))
+    for load, _ in sorted(present - taken):
+        store.apply(lines_of_load(data.lines, load, first_before))
     return store.profiles.read()
+
+
+def _loads(lines: DataFrame, first_before: datetime.date) -> set[tuple[int, int]]:
+    """The number of each load among `lines`, with a checksum of its lines."""
+    month = "year(loaded_at) * 100 + month(loaded_at)"
+    load = F.expr(f"if(loaded_at < TIMESTAMP_NTZ '{first_before}', {FIRST_LOAD}, {month})")
+    return set(lines.groupBy(load).agg(F.bit_xor(F.xxhash64("line_id"))).collect())

@@ -26,6 +26,7 @@ def test_features_end_and_labels_begin_at_the_cut_off(spark):
         (line_id, 1, customer, day(date), 10, "A10", 30.0 if date and date < "2023-07" else 900.0)
         for line_id, (customer, date) in enumerate(dates)
     ]
+    rows.append((99, 1, 4, day("2023-07-15"), None, "A10", 30.0))
     found = observed_lapses(small_table(spark, rows, PURCHASE_SCHEMA), day("2023-07-31"), 30)
     examples = found.collect()
     outcomes = {row.cust_no: (row.idle_days, row.lapse_flag) for row in examples}

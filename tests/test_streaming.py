@@ -118,16 +118,17 @@ def test_profiles_follow_each_load_and_survive_a_stop(spark, rough_dir, tmp_path
     first_load = run_sql("FROM order_lines WHERE loaded_at < '2023-12-10'", rough_dir)
     first_dir = copy_tables(rough_dir, tmp_path / "first", order_lines=first_load)
     assert_same_rows(store.profiles.read(), run_sql(customers_sql.BASIC_PROFILE_SQL, first_dir))
+    with pytest.raises(ValueError, match="was stopped"):
+        store.apply(data.lines)
 
     expected = run_sql(customers_sql.BASIC_PROFILE_SQL, rough_dir)
     assert_same_rows(profiles.incremental_customer_profile(*arguments), expected)
     files = sorted(tmp_path.rglob("*"))
-    store.apply(202312, profiles.lines_of_load(data.lines, 202312, day("2023-12-10")))
+    store.apply(data.lines)
+    profiles.incremental_customer_profile(*arguments[:3], day("2023-11-01"))
     assert sorted(tmp_path.rglob("*")) == files
     upserted = load(tmp_path, "customer_profiles/changes/1")
     assert 0 < upserted.num_rows < expected.num_rows
-    with pytest.raises(ValueError, match="first_before has changed"):
-        profiles.incremental_customer_profile(*arguments[:3], day("2023-11-01"))
 
 
 RESUMABLE = [

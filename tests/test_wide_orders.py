@@ -9,7 +9,7 @@ import pytest
 from rxcadence.cli import main
 from rxcadence.plans import exports, exports_sql
 from rxcadence.sources.exports import ExportLocations, read_raw_lines
-from rxcadence.sources.outputs import OutputFolder
+from rxcadence.sources.outputs import CSV_OPTIONS
 from rxcadence.sources.tables import read_table, table_path
 from rxcadence.sources.wide_orders import WIDE_ORDER_FIELDS, HeaderError, WideOrders
 from tests.building import day, load, raw_lines, read_report, session_settings, write_csv_files
@@ -17,10 +17,10 @@ from tests.comparing import assert_same_rows, run_sql
 
 
 def test_all_columns_survive_a_round_trip_through_csv_files(spark, rough_dir, tmp_path):
-    export = OutputFolder(spark, str(tmp_path))
-    export.write_csv("orders", read_table(spark, rough_dir, "order_lines").drop("line_id"))
+    writer = read_table(spark, rough_dir, "order_lines").drop("line_id").write
+    writer.options(**CSV_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(f"{tmp_path}/csv")
     masters = (table_path(rough_dir, name) for name in ("articles", "molecules"))
-    loaded = exports.load_wide_exports(spark, ExportLocations(export.current("orders"), *masters))
+    loaded = exports.load_wide_exports(spark, ExportLocations(f"{tmp_path}/csv", *masters))
     # CSV cannot tell empty text from null.
     texts = (f"nullif({n}, '') AS {n}" for n, kind in WIDE_ORDER_FIELDS.items() if kind == "string")
     expected = f"SELECT * EXCLUDE (line_id) REPLACE ({', '.join(texts)}) FROM order_lines"
