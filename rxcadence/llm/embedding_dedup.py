@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rxcadence.llm.arrays import binary_array, byte_view, list_array, offsets_of, padded_matrix
 from rxcadence.llm.links import STARS, link_stars, with_links
 from rxcadence.llm.product_quantizer import ProductQuantizer
+from rxcadence.operators.skew import Lookup
 from rxcadence.session import ship_package
 from rxcadence.sources.workspace import materialize, materialize_with_total, stored_result
 
@@ -28,6 +29,8 @@ THRESHOLD = 0.93
 _TILE = ("label", "list_no", "seeker_block", "member_block")
 _SAMPLE_ROWS_PER_LIST = 16
 _ROWS_PER_ENCODING = 2048
+_TILES_PER_TASK = 4
+_SMALLEST_BLOCK = 128
 
 # Covers the rounding of the single-precision lookups, as a squared distance.
 _LOOKUP_SLACK = 1e-4
@@ -39,14 +42,14 @@ class IndexSettings:
 
     Probes are set to find `recall` of the pairs that lie right at the threshold; closer pairs are
     found more surely, and at 1 none is missed. `n_lists` defaults to a quarter of the square root
-    of the number of vectors, as far as the sample allows. A tile has about `block_rows` a side.
+    of the number of vectors, as far as the sample allows. A tile has up to `block_rows` a side.
     """
 
     sample_rows: int = 16_384
     n_lists: int | None = None
     subspace_dimensions: int = 8
     recall: float = 0.999
-    block_rows: int = 1024
+    block_rows: int = 1536
     seed: int = 42
 
 
@@ -148,13 +151,20 @@ def _indexed(distinct: DataFrame, quantizer: ProductQuantizer) -> DataFrame:
 
 
 def _tiles(index: DataFrame, block_rows: int) -> tuple[GroupedData, GroupedData]:
-    """Group the vectors that probe a list and its members such that each two meet once."""
+    """Group the vectors that probe a list and its members such that each two meet once.
+
+    Blocks are smaller than `block_rows` where one tile would else be much of a task's work.
+    """
     visits = index.withColumn("list_no", F.explode("probes")).drop("probes")
-    lists = visits.groupBy("label", "list_no").agg(
-        F.expr(f"ceil(count(*) / {block_rows}) AS seeker_blocks"),
-        F.expr(f"ceil(count_if(list_no = own_list) / {block_rows}) AS member_blocks"),
+    counts = F.count("*").alias("seekers"), F.expr("count_if(list_no = own_list) AS members")
+    lists, n_pairs = materialize_with_total(
+        visits.groupBy("label", "list_no").agg(*counts).where("members > 0"),
+        F.expr("double(seekers) * members"),
     )
-    sized = visits.join(materialize(lists.where("member_blocks > 0")), ["label", "list_no"])
+    n_tiles = _TILES_PER_TASK * int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = min(block_rows, max(_SMALLEST_BLOCK, math.sqrt(n_pairs / n_tiles)))
+    blocks = {f"{kind}_blocks": F.ceil(F.col(f"{kind}s") / size) for kind in ("seeker", "member")}
+    sized = Lookup(lists, ["label", "list_no"]).attach(visits, salt_by="id").withColumns(blocks)
 
     def dealt(rows: DataFrame, side: str, other_side: str, *columns: str) -> GroupedData:
         own = f"pmod(xxhash64(id), {side}_blocks) AS {side}_block"
