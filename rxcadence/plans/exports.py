@@ -128,7 +128,7 @@ def load_by_header(
     exports: Exports,
     output: OutputFolder,
     date_format: str | None = None,
-    keep_unknown: bool = False,
+    as_exported: bool = False,
 ) -> OrderData:
     """Load order files of any width, each by its own header, and the two master tables.
 
@@ -145,7 +145,7 @@ def load_by_header(
         return _accepted(parse(table), name, output) if "raw_line" in table.columns else table
 
     masters = master("articles", parse_articles), master("molecules", parse_molecules)
-    return OrderData(materialize(orders.lines(keep_unknown)), *masters)
+    return OrderData(materialize(orders.lines(as_exported)), *masters)
 
 
 @frees_scratch
@@ -160,12 +160,12 @@ def load_wide_exports(
     address_type: str | None = None,
     excluded_type: str | None = None,
 ) -> DataFrame:
-    """Store `load_by_header` as input for other jobs. Unknown columns are kept as text.
+    """Store `load_by_header` as input for other jobs, with every column that the files have.
 
     The keyword arguments narrow the lines to a cohort, less its buyers of `excluded_type`.
     """
     output = OutputFolder(spark, output_dir, "load_wide_exports")
-    data = load_by_header(spark, exports, output, date_format, keep_unknown=True)
+    data = load_by_header(spark, exports, output, date_format, as_exported=True)
     cohort = in_cohort(data.lines, start_date, address_type, segment)
     data = data._replace(lines=without_buyers_of(cohort, excluded_type))
     return output.write_order_data(data).lines

@@ -55,8 +55,8 @@ FEATURE_SOURCES = (
     "mixed_dot",
 )
 
-# More unknown titles than this mean that some files start with data, not with a header.
-MAX_UNKNOWN_COLUMNS = 1_000
+# More distinct titles than this mean that some files start with data, not with a header.
+MAX_COLUMNS = 2_000
 
 
 class HeaderError(ValueError):
@@ -81,14 +81,13 @@ class WideOrders:
         self._headers = titles.select("file_name", names.alias("names"))
         self._refuse_bad_headers(required)
 
-    def lines(self, keep_unknown: bool = False) -> DataFrame:
+    def lines(self, as_exported: bool = False) -> DataFrame:
         """The `line_id` and all `WIDE_ORDER_FIELDS`. Absent and unparsable cells are null.
 
-        No type is guessed, so codes keep their leading zeros. With `keep_unknown`, all other
-        columns follow as text.
+        `as_exported` gives the columns that any file has instead, with the unknown ones as text. No
+        type is guessed, so codes keep their leading zeros.
         """
-        unknown = self._unknown() if keep_unknown else []
-        fields = WIDE_ORDER_FIELDS | dict.fromkeys(unknown, "string")
+        fields = self._exported_fields() if as_exported else WIDE_ORDER_FIELDS
         typed = (self._typed(name, data_type).alias(name) for name, data_type in fields.items())
         return self._cells(fields).select("line_id", *typed)
 
@@ -122,13 +121,13 @@ class WideOrders:
     def _typed(self, name: str, data_type: str) -> Column:
         return typed_cell(F.col(name), data_type, self._date_format)
 
-    def _unknown(self) -> list[str]:
-        taken = text_array(["", "line_id", *WIDE_ORDER_FIELDS])
-        others = self._headers.selectExpr(f"explode(array_except(names, {taken}))").dropna()
-        found = others.distinct().take(MAX_UNKNOWN_COLUMNS + 1)
-        if len(found) > MAX_UNKNOWN_COLUMNS:
-            raise HeaderError(f"the headers name over {MAX_UNKNOWN_COLUMNS} unknown columns")
-        return sorted(name for (name,) in found)
+    def _exported_fields(self) -> dict[str, str]:
+        named = self._headers.selectExpr("explode(names) AS name").where("name <> ''")
+        names = sorted(name for (name,) in named.distinct().take(MAX_COLUMNS + 1))
+        if len(names) > MAX_COLUMNS:
+            raise HeaderError(f"the headers name over {MAX_COLUMNS} columns")
+        known = {name: kind for name, kind in WIDE_ORDER_FIELDS.items() if name in names}
+        return known | {name: "string" for name in names if name not in (*known, "line_id")}
 
     def _refuse_bad_headers(self, required: Collection[str]) -> None:
         lacking = f"array_except({text_array(required)}, names)"

@@ -40,7 +40,7 @@ def test_an_extract_keeps_every_column_and_gets_a_report(spark, data_root, tmp_p
 
 def test_codes_stay_text_wherever_a_letter_first_appears(spark):
     raw = raw_lines(spark, *["007,01.10"] * 5_000, *["A7,x"] * 3_000, header="hp_cde,Own Code")
-    lines = WideOrders(raw, required=[]).lines(keep_unknown=True)
+    lines = WideOrders(raw, required=[]).lines(as_exported=True)
     found = lines.groupBy("hp_cde", "own_code").count().collect()
     assert sorted(found) == [("007", "01.10", 5_000), ("A7", "x", 3_000)]
 
