@@ -132,7 +132,8 @@ def _stars(
     multiply = partial(_multiply_tiles, threshold=threshold, only_once=count_links)
 
     def products(tiles: DataFrame) -> DataFrame:
-        dealt = tiles.join(shingles, "id").repartition(*_TILE)
+        # Both sides grow with the corpus, so neither is ever broadcast.
+        dealt = tiles.hint("merge").join(shingles, "id").repartition(*_TILE)
         return dealt.sortWithinPartitions(*_TILE).mapInArrow(multiply, STARS)
 
     entries = _entries(distinct, block_rows * _FIRST_ROUND_SHARE)

@@ -83,7 +83,8 @@ def find_repeats(
     spans = stored_result(documents.sparkSession, spans_by_document)
     rows = documents.drop("repeats").select(*identity, F.struct("*").alias("row"))
     repeats = F.coalesce("repeats", F.array()).alias("repeats")
-    return rows.join(spans, list(_DOCUMENT), "left").select("row.*", repeats)
+    # The spans grow with the corpus and their files understate them, so they are never broadcast.
+    return rows.join(spans.hint("merge"), list(_DOCUMENT), "left").select("row.*", repeats)
 
 
 def kept_bytes() -> Column:
