@@ -144,7 +144,11 @@ def _repeated_spans(pieces: DataFrame, window: int, shard_bytes: int) -> Iterato
         )
         segments, shared_bytes = materialize_with_total(segments, size)
         n_shards = part_count(pieces.sparkSession, shared_bytes, shard_bytes)
-        shards = evenly_grouped(_with_shard(segments, n_shards, shard_bytes), "shard", n_shards)
+        slice_bytes = shard_bytes / 2
+        if anchor < window:
+            # With many tasks for little text, shards are smaller, and slices shrink with them.
+            slice_bytes = min(slice_bytes, max(shared_bytes / n_shards, shard_bytes / 16))
+        shards = evenly_grouped(_with_shard(segments, n_shards, slice_bytes), "shard", n_shards)
         verdicts = shards.applyInArrow(lambda shard: _judge_shard(shard, window), _VERDICTS)
         verdicts, open_bytes = materialize_with_total(verdicts, size)
         yield verdicts.where("bytes IS NULL").drop("bytes")
@@ -162,9 +166,9 @@ def _block_bytes(window: int, anchor: int) -> int:
     return BLOCK_BYTES * min(8, window - anchor + 1) // 8
 
 
-def _with_shard(segments: DataFrame, n_shards: int, shard_bytes: int) -> DataFrame:
-    """A home of over half a shard is cut into slices, which go to consecutive shards."""
-    slices = F.ceil(2 * F.sum(F.length("bytes")) / shard_bytes).alias("slices")
+def _with_shard(segments: DataFrame, n_shards: int, slice_bytes: float) -> DataFrame:
+    """A home of over `slice_bytes` is cut into slices, which go to consecutive shards."""
+    slices = F.ceil(F.sum(F.length("bytes")) / slice_bytes).alias("slices")
     crowded = Lookup(segments.groupBy("home").agg(slices).where("slices > 1"), ["home"])
     placed = segments.withColumn("place", F.xxhash64(*_PLACE))
     return crowded.attach(placed, "left", salt_by="place").selectExpr(
