@@ -71,7 +71,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     docs = docs.select(*DOCUMENT_COLUMNS)
     document = F.struct("doc_id", "lang", "source").alias("document")
     draws = mix_sources(recipe.with_domain(docs), recipe.MIXTURE).select(document)
-    drawn = Lookup(draws, ["document"]).attach(docs.select("*", document), salt_by="text")
+    # There are about as many draws as documents, and the shuffle also interleaves the sources.
+    drawn = docs.select("*", document).join(draws.hint("merge"), "document")
     return drawn.select(*DOCUMENT_COLUMNS)
 
 
