@@ -55,8 +55,8 @@ def tile_entries(monkeypatch) -> list[int]:
     """The number of rows that each round of products is given."""
     counts, deal = [], module._tiles
 
-    def counted(*arguments):
-        tiles = deal(*arguments)
+    def counted(entries, n_leading):
+        tiles = deal(entries, n_leading)
         counts.append(tiles.count())
         return tiles
 
