@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,9 +57,7 @@ class LineFeatures:
 
     def table(self) -> DataFrame:
         """All columns of the lines and all features, with 0 for null numbers and clean names."""
-        molecule_key = NAME_KEYS["moltext"]("moltext")
-        catalog = Lookup(self.catalog.table.withColumn("moltext", molecule_key), self.catalog.keys)
-        return replace(self, lines=with_name_keys(self.lines), catalog=catalog).joined()
+        return with_name_keys(self.joined(), spelled_in=self.catalog.attach(self.lines))
 
     def select(self, columns: Sequence[str]) -> DataFrame:
         """Some columns of the `table`. The lines are not joined unless a column needs them."""
@@ -89,17 +87,19 @@ def zero_filled(rows: DataFrame, exempt: Collection[str] = ()) -> DataFrame:
     return rows.selectExpr(*(f"zeroifnull({n}) AS {n}" if n in filled else n for n in names))
 
 
-def with_name_keys(rows: DataFrame) -> DataFrame:
+def with_name_keys(rows: DataFrame, spelled_in: DataFrame | None = None) -> DataFrame:
     """Replace whichever company, product and molecule names the lines `rows` have by their keys.
 
     Cleaning takes several regular expressions, so each combination of spellings is cleaned once.
+    `spelled_in` is a table with the same combinations that is cheaper to read.
     """
     names = [name for name in NAME_KEYS if name in rows.columns]
-    spelled = rows.withColumn("_names", F.struct(*names))
+    spelling = F.struct(*names).alias("_names")
     keys = F.struct(*(NAME_KEYS[name](f"_names.{name}").alias(name) for name in names))
-    cleaned = Lookup(spelled.select("_names").distinct().withColumn("_keys", keys), ["_names"])
+    spellings = (rows if spelled_in is None else spelled_in).select(spelling).distinct()
+    cleaned = Lookup(spellings.withColumn("_keys", keys), ["_names"])
     columns = (f"_keys.{name}" if name in names else f"`{name}`" for name in rows.columns)
-    return cleaned.attach(spelled).select(*columns)
+    return cleaned.attach(rows.select("*", spelling)).selectExpr(*columns)
 
 
 def _bundled(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
