@@ -86,7 +86,7 @@ class Lookup:
             table, keys = table.withColumnsRenamed(rename), [rename.get(key, key) for key in keys]
         if self.is_small:
             return rows.join(F.broadcast(table), keys, how)
-        return _salted_join(rows, table, keys, how, salt_by)
+        return salted_join(rows, table, keys, how, salt_by=salt_by)
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -98,9 +98,13 @@ def _row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join(sizes))
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, salt_by: str
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, salt_by: str
 ) -> DataFrame:
+    """Join such that the `rows` of a heavy key are spread over tasks by their `salt_by` column.
+
+    The rows are read once more, to count their keys. `how` is as in `Lookup.attach`.
+    """
     if rows.isStreaming:
         # A stream's heavy keys cannot be counted in advance, so every key is spread.
         rows, table = (side.withColumn("_slices", F.lit(STREAM_SLICES)) for side in (rows, table))
