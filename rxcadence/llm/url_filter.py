@@ -5,6 +5,7 @@ Everything here runs in the JVM: DataFrame functions and Spark's FP-growth.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 # After the first "://": the host, the path and the query.
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# FP-growth lists every subset of a frequent basket, so it gets long ones in parts of this size.
+_TOKENS_PER_PART = 9
+
 
 class UrlRule(NamedTuple):
     """A verdict for a host and its subdomains, where the URL's path starts with `path`."""
@@ -39,15 +43,18 @@ class UrlRule(NamedTuple):
 class MiningSettings:
     """A rule needs `min_count` unwanted URLs, and `min_support` as their share of all unwanted.
 
-    Of the labelled URLs that it fits, `min_confidence` must be unwanted. FP-growth lists every
-    subset of a frequent combination, so each URL proposes combinations of its `tokens_per_url` most
-    telling tokens. Support and confidence are then counted on all tokens of all labelled URLs.
+    Of the labelled URLs that it fits, `min_confidence` must be unwanted. It combines up to
+    `rule_length` tokens, from anywhere in a URL of any length.
     """
 
     min_count: int = 20
     min_support: float = 0.001
     min_confidence: float = 0.8
-    tokens_per_url: int = 10
+    rule_length: int = 3
+
+    def __post_init__(self):
+        if self.rule_length < 1:
+            raise ValueError("a rule needs a token")
 
 
 def filter_urls(
@@ -85,24 +92,31 @@ def mine_block_rules(examples: DataFrame, settings: MiningSettings = MiningSetti
     """Learn which combinations of tokens mark a `url` as `unwanted`, a boolean column.
 
     Returns each rule's `tokens`, rarest first, its `support` in unwanted URLs and its `confidence`.
-    A rule that only adds tokens to another is left out. Each row is one example, so repeated rows
-    weigh more. Rows with a null URL or label are ignored; without examples there are no rules.
+    Only redundant rules are left out: one that adds tokens to another, and a combination that swaps
+    a token for one later by name that stands in exactly the same labelled URLs.
+
+    Each row is one example, so repeated rows weigh more. Rows with a null URL or label are ignored;
+    without examples there are no rules.
     """
 
     def mine() -> DataFrame:
         baskets, n_unwanted = materialize_with_total(_baskets(examples), F.col("unwanted"))
-        least = max(settings.min_count, settings.min_support * n_unwanted, 1)
-        tokens = _tallied(baskets.withColumn("token", F.explode("basket")), "token")
-        frequent = Lookup(tokens.where(F.col("support") >= least), ["token"])
-        candidates = _frequent_combinations(baskets, frequent, least, settings.tokens_per_url)
+        least = math.ceil(max(settings.min_count, settings.min_support * n_unwanted, 1))
+        is_frequent = F.col("support") >= least
+        is_confident = F.col("confidence") >= settings.min_confidence
+        postings = baskets.withColumn("token", F.explode("basket"))
+        tokens = materialize(_tallied(postings, "token").where(is_frequent))
+        alone = tokens.where(is_confident).withColumn("tokens", F.array("token"))
+        weak = tokens.where(~is_confident).groupBy("n_urls", "baskets_hash")
+        partners = Lookup(weak.agg(F.min("token").alias("token")), ["token"])
+        candidates = _candidates(baskets, partners, least, settings.rule_length)
         strong = materialize(
-            _tallied(_matches(baskets, candidates), "tokens")
-            .where(F.col("confidence") >= settings.min_confidence)
-            .select("tokens", "support", "confidence")
+            _tallied(_matches(baskets, candidates), "tokens").where(is_frequent & is_confident)
         )
         extensions = _matches(strong.select(F.col("tokens").alias("basket")), strong)
         redundant = extensions.where("size(tokens) < size(basket)").selectExpr("basket AS tokens")
-        return strong.join(redundant, "tokens", "left_anti")
+        rules = strong.join(redundant, "tokens", "left_anti").unionByName(alone.drop("token"))
+        return rules.select("tokens", "support", "confidence")
 
     return stored_result(examples.sparkSession, mine)
 
@@ -152,6 +166,7 @@ def _baskets(examples: DataFrame) -> DataFrame:
         .select(url_tokens("url").alias("basket"), "unwanted")
         .groupBy("basket")
         .agg(F.count("*").alias("labelled"), F.count_if("unwanted").alias("unwanted"))
+        .withColumn("basket_no", F.xxhash64("basket"))
     )
 
 
@@ -160,28 +175,64 @@ def _tallied(baskets: DataFrame, key: str) -> DataFrame:
         F.sum("unwanted").alias("support"),
         (F.sum("unwanted") / F.sum("labelled")).alias("confidence"),
         F.sum("labelled").alias("n_urls"),
+        F.bit_xor("basket_no").alias("baskets_hash"),
     )
 
 
-def _frequent_combinations(
-    baskets: DataFrame, frequent: Lookup, least: float, tokens_per_url: int
-) -> DataFrame:
-    """The combinations of `tokens`, rarest first, that `least` or more unwanted URLs propose."""
+def _candidates(baskets: DataFrame, partners: Lookup, least: int, rule_length: int) -> DataFrame:
+    """Combinations of `tokens`, rarest first, among them all that `least` unwanted URLs hold."""
     postings = baskets.where("unwanted > 0").select(
-        F.xxhash64("basket").alias("basket_no"), "unwanted", F.explode("basket").alias("token")
+        "basket_no", "unwanted", F.explode("basket").alias("token")
     )
-    telling_first = "sort_array(collect_list(struct(-confidence, struct(n_urls, token) AS item)))"
-    proposals, count = materialize_with_total(
-        frequent.attach(postings, salt_by="basket_no")
+    proposals = materialize(
+        partners.attach(postings, salt_by="basket_no")
         .groupBy("basket_no", "unwanted")
-        .agg(F.expr(f"slice({telling_first}.item, 1, {tokens_per_url}) AS items")),
-        F.col("unwanted"),
+        .agg(F.expr("sort_array(collect_list(struct(n_urls, token))) AS items"))
+        .where("size(items) > 1")
     )
-    if count < least:
-        return proposals.selectExpr("items.token AS tokens").limit(0)
+    proposals, needed = _crediting_longest(proposals, least)
+    # A part that is frequent on its own need not weigh more, as support is counted afterwards.
+    weight = F.least(F.sum("unwanted"), F.lit(needed)).alias("unwanted")
+    parts, count = materialize_with_total(
+        _in_parts(proposals, rule_length).groupBy("items").agg(weight), F.col("unwanted")
+    )
+    if count < needed:
+        return parts.selectExpr("items.token AS tokens").limit(0)
     # Half a URL less keeps rounding from raising the least count, which FP-growth takes as a share.
-    model = FPGrowth(minSupport=(least - 0.5) / count).fit(_one_row_per_url(proposals))
-    return materialize(model.freqItemsets.selectExpr("sort_array(items).token AS tokens"))
+    model = FPGrowth(minSupport=(needed - 0.5) / count).fit(_one_row_per_url(parts))
+    found = model.freqItemsets.where(F.size("items").between(2, rule_length))
+    return materialize(found.selectExpr("sort_array(items).token AS tokens"))
+
+
+def _crediting_longest(proposals: DataFrame, least: int) -> tuple[DataFrame, int]:
+    """Take the few longest URLs to hold every combination, which spares cutting them into parts.
+
+    Returns the other URLs, and how many of those a combination needs to have a chance of `least`.
+    """
+    length = F.size("items")
+    long_urls = proposals.where(length > _TOKENS_PER_PART).groupBy(length).agg(F.sum("unwanted"))
+    needed = least
+    for n_tokens, n_urls in sorted(long_urls.collect(), reverse=True):
+        if 2 * (needed - n_urls) < least:
+            return proposals.where(length <= n_tokens), needed
+        needed -= n_urls
+    return proposals.where(length <= _TOKENS_PER_PART), needed
+
+
+def _in_parts(proposals: DataFrame, rule_length: int) -> DataFrame:
+    """Replace long `items` by short parts, such that any `rule_length` of them share a part.
+
+    The items are cut into groups, and each choice of `rule_length` groups is a part.
+    """
+    size = max(1, _TOKENS_PER_PART // rule_length)
+    n_groups = F.greatest(F.ceil(F.size("items") / size), F.lit(rule_length)).cast("int")
+    parts = proposals.withColumns({"part": F.slice("items", 1, 0), "group": F.lit(-1)})
+    for to_choose in range(rule_length, 0, -1):
+        later_groups = F.sequence(F.col("group") + 1, n_groups - to_choose)
+        parts = parts.withColumn("group", F.explode(later_groups)).withColumn(
+            "part", F.concat("part", F.slice("items", F.col("group") * size + 1, size))
+        )
+    return parts.selectExpr("part AS items", "unwanted")
 
 
 def _one_row_per_url(proposals: DataFrame, portion: int = 10_000) -> DataFrame:

@@ -86,6 +86,35 @@ def test_a_frequent_long_url_does_not_list_all_its_subsets(spark):
     assert rules.collect() == [(["host:spam"], 30, 1)]
 
 
+def test_a_rule_is_found_among_many_tokens_that_each_tell_more(spark):
+    generator, fillers = random.Random(3), [f"{a}{b}" for a in "abcd" for b in "abcd"]
+
+    def url(n_fillers: int, *words: str) -> str:
+        return "http://1/" + "/".join([*generator.sample(fillers, n_fillers), *words])
+
+    telling = ("buy", "cheap", "pills")
+    rows = [(url(13, *telling), True) for _ in range(25)]
+    rows += [(url(16), False), *((url(0, *two), False) for two in combinations(telling, 2))] * 40
+    rules = mine_block_rules(small_table(spark, rows, EXAMPLES), MiningSettings(min_count=25))
+    found = [(sorted(row.tokens), *row[1:]) for row in rules.collect()]
+    assert found == [([f"path:{word}" for word in telling], 25, 1)]
+
+
+def test_a_few_very_long_urls_count_towards_support(spark):
+    generator = random.Random(4)
+    fillers = ["".join(letters) for letters in combinations("abcdefghijklmnopqrst", 3)]
+
+    def url(*words: str) -> str:
+        return "http://1/" + "/".join(words)
+
+    rows = [(url(*fillers, "free", "pills"), True), (url("free", "pills"), True)] * 2
+    rows += [(url(word), True) for word in fillers] * 2
+    rows += [(url(*generator.sample(fillers, 600)), False) for _ in range(40)]
+    rows += [(url("free"), False), (url("pills"), False)] * 5
+    rules = mine_block_rules(small_table(spark, rows, EXAMPLES), MiningSettings(min_count=4))
+    assert rules.collect() == [(["path:free", "path:pills"], 4, 1)]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, True), ("a://b", None), ("", True)] * 30])
 def test_without_usable_examples_there_are_no_rules(spark, rows):
     rules = mine_block_rules(small_table(spark, rows, EXAMPLES))
