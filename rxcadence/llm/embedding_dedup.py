@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rxcadence.llm.arrays import binary_array, byte_view, list_array, offsets_of, padded_matrix
-from rxcadence.llm.links import STARS, link_stars, with_links
+from rxcadence.llm.links import STARS, Copies, link_stars
 from rxcadence.llm.product_quantizer import ProductQuantizer
 from rxcadence.operators.skew import Lookup
 from rxcadence.session import ship_package
@@ -71,19 +71,14 @@ def dedup_embeddings(
 
     def dedup() -> DataFrame:
         rows = materialize(_one_row_per_id(embeddings))
-        usable, equal = rows.where("is_usable"), ["label", "vector"]
-        distinct, count = materialize_with_total(
-            usable.groupBy(*equal).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        )
-        quantizer = _fit_quantizer(distinct, count, threshold, settings)
-        index = materialize(_indexed(distinct, quantizer))
+        copies = Copies(rows, "vec_id", ["label", "vector"], F.col("is_usable"))
+        quantizer = _fit_quantizer(copies.distinct, copies.n_distinct, threshold, settings)
+        index = materialize(_indexed(copies.distinct, quantizer))
         seekers, members = _tiles(index, settings.block_rows)
         stars = seekers.cogroup(members).applyInArrow(
             lambda left, right: _link_tile(left, right, quantizer, threshold), STARS
         )
-        represented = usable.join(distinct.withColumnRenamed("id", "representative"), equal)
-        every_row = represented.unionByName(rows.where("NOT is_usable"), allowMissingColumns=True)
-        return with_links(every_row, stars, "vec_id").selectExpr(
+        return copies.with_links(stars).selectExpr(
             "vec_id", "n_links", "component_id", "vec_id = component_id AS kept"
         )
 

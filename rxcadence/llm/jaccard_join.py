@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rxcadence.llm.arrays import byte_view, list_view, offsets_of, sorted_groups, sums_between
-from rxcadence.llm.links import STARS, connected_components, link_stars, with_links
+from rxcadence.llm.links import STARS, Copies, connected_components, link_stars
 from rxcadence.llm.shared_keys import BLOCK_BYTES, Sharing, apply_with_shared_keys, part_count
 from rxcadence.llm.shingles import ShingleSets, overlap_counts, shingle_sets
 from rxcadence.llm.texts import utf8_bytes
-from rxcadence.operators.skew import Lookup
+from rxcadence.operators.skew import Lookup, salted_join
 from rxcadence.sources.workspace import materialize, materialize_with_total, stored_result
 
 WORDS_PER_SHINGLE = 5
@@ -83,17 +83,9 @@ def jaccard_join(
                 _ROWS,
             )
         )
-        distinct = materialize(
-            rows.where("digest IS NOT NULL")
-            .groupBy("digest")
-            .agg(
-                F.min("doc_id").alias("id"),
-                F.count("*").alias("copies"),
-                *(F.first(name).alias(name) for name in ("n_shingles", "homes")),
-            )
-        )
-        stars = _stars(distinct, rows, share, count_links, block_rows)
-        classes = with_links(_with_representative(rows, distinct), stars, "doc_id")
+        may_link = F.col("digest").isNotNull()
+        copies = Copies(rows, "doc_id", ["digest"], may_link, carried=["n_shingles", "homes"])
+        classes = copies.with_links(_stars(copies.distinct, rows, share, count_links, block_rows))
         return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
     return stored_result(spark, join)
@@ -132,9 +124,9 @@ def _stars(
     multiply = partial(_multiply_tiles, threshold=threshold, only_once=count_links)
 
     def products(tiles: DataFrame) -> DataFrame:
-        # Both sides grow with the corpus, so neither is ever broadcast.
-        dealt = tiles.hint("merge").join(shingles, "id").repartition(*_TILE)
-        return dealt.sortWithinPartitions(*_TILE).mapInArrow(multiply, STARS)
+        # Both sides grow with the corpus, and a row of a first block is in every tile of its home.
+        filled = salted_join(tiles, shingles.hint("merge"), ["id"], salt_by="second_block")
+        return filled.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(multiply, STARS)
 
     entries = _entries(distinct, block_rows * _FIRST_ROUND_SHARE)
     entries, n_later = materialize_with_total(entries, F.expr("int(block > 0)"))
@@ -225,9 +217,3 @@ def _similar(left: pa.Table, right: pa.Table, threshold: Fraction) -> np.ndarray
 def _homes_before(rows: pa.Table, home: int) -> tuple[np.ndarray, np.ndarray]:
     homes, offsets = list_view(rows["homes"])
     return homes[homes < home], offsets_of(homes < home)[offsets]
-
-
-def _with_representative(rows: DataFrame, distinct: DataFrame) -> DataFrame:
-    sizes = rows.select("doc_id", "n_shingles", "digest")
-    equal = sizes.join(distinct.selectExpr("digest", "id AS representative", "copies"), "digest")
-    return equal.unionByName(sizes.where("digest IS NULL"), allowMissingColumns=True)

@@ -8,19 +8,23 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxcadence.operators.skew import salted_join
 from rxcadence.session import ship_package
 from rxcadence.sources.workspace import materialize, materialize_with_total
 
 STARS = "node long, root long, n_links long"
 LINKS_PER_TASK = 1_000_000
 
+# The copies of one row are spread over up to so many tasks.
+_SALTS = 4096
+
 
 def link_stars(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Table:
     """Condense a tile's links to `STARS`. A row has an `id`, and stands for so many `copies`."""
@@ -37,21 +41,55 @@ def link_stars(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[used], "root": roots[used], "n_links": n_links[used]})
 
 
-def with_links(rows: DataFrame, stars: DataFrame, id_column: str) -> DataFrame:
-    """Add `n_links` and `component_id` to rows that name their `representative` and its `copies`.
+class Copies:
+    """Groups the rows that `may_link` by their `equal` columns, so that each is compared once.
 
-    The copies of a representative link with each other. A row without one links with nothing.
+    `distinct` has a row for each of the `n_distinct` groups: those columns, its least `id`, its
+    number of `copies` and the `carried` columns. The rows are read again later, so store them.
     """
-    stars = materialize(stars)
-    degrees = stars.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = degrees.join(connected_components(stars), "node")
-    return (
-        rows.withColumn("node", F.coalesce("representative", id_column))
-        .join(materialize(linked), "node", "left")
-        .withColumn("n_links", F.expr("zeroifnull(n_links) + zeroifnull(copies - 1)"))
-        .withColumn("component_id", F.coalesce("root", "node"))
-        .drop("node", "root", "representative", "copies")
-    )
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        id_column: str,
+        equal: Sequence[str],
+        may_link: Column,
+        carried: Sequence[str] = (),
+    ):
+        self._equal = list(equal)
+        self._salted = rows.where(may_link).withColumn(
+            "salt", F.pmod(F.hash(id_column), F.lit(_SALTS))
+        )
+        self._alone = rows.where(~may_link).withColumns(
+            {"n_links": F.lit(0).cast("long"), "component_id": F.col(id_column)}
+        )
+        self._groups, self.n_distinct = materialize_with_total(
+            self._salted.groupBy(*equal).agg(
+                F.min(id_column).alias("id"),
+                F.count("*").alias("copies"),
+                *(F.first(name).alias(name) for name in carried),
+                F.collect_set("salt").alias("salts"),
+            )
+        )
+        self.distinct = self._groups.drop("salts")
+
+    def with_links(self, stars: DataFrame) -> DataFrame:
+        """Every row with its `n_links` and `component_id`, given the stars among the distinct.
+
+        Copies link with each other. A group's result is repeated for each salt that its copies
+        have, so no task gets all of a large group, and the join never has more rows than they do.
+        """
+        stars = materialize(stars)
+        degrees = stars.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        linked = degrees.join(connected_components(stars), "node").withColumnRenamed("node", "id")
+        results = self._groups.join(linked.hint("merge"), "id", "left").selectExpr(
+            *self._equal,
+            "explode(salts) AS salt",
+            "zeroifnull(n_links) + copies - 1 AS n_links",
+            "coalesce(root, id) AS component_id",
+        )
+        copies = self._salted.join(results.hint("merge"), [*self._equal, "salt"])
+        return copies.drop("salt").unionByName(self._alone)
 
 
 def connected_components(stars: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -59,15 +97,15 @@ def connected_components(stars: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     The input lists stars: each member `node`, the centre included, with the least one as `root`.
     A node in several stars bridges their roots. The bridges form a much smaller graph, which tasks
-    of about `links_per_task` contract to stars again.
+    of about `links_per_task` contract to stars again. Hubs and large components are salted.
     """
     parents = stars.groupBy("node").agg(F.min("root").alias("parent"))
-    bridges = stars.join(parents, "node").where("root != parent").select("root", "parent")
-    bridges, count = materialize_with_total(bridges.distinct())
+    bridges = salted_join(stars, parents, ["node"], salt_by="root").where("root != parent")
+    bridges, count = materialize_with_total(bridges.select("root", "parent").distinct())
     if not count:
         return parents.withColumnRenamed("parent", "root")
     above = _bridge_components(bridges, count, links_per_task).withColumnRenamed("node", "parent")
-    joined = parents.join(above, "parent", "left")
+    joined = salted_join(parents, above, ["parent"], "left", salt_by="node")
     return joined.select("node", F.coalesce("root", "parent").alias("root"))
 
 
@@ -88,7 +126,7 @@ def _bridge_components(bridges: DataFrame, count: int, links_per_task: int) -> D
     stars = materialize(dealt.mapInArrow(_contract, "node long, root long"))
     classes = materialize(flipped(connected_components(stars, links_per_task)))
     least = classes.groupBy("root").agg(F.min("node").alias("least"))
-    return classes.join(materialize(least), "root").selectExpr("node", "least AS root")
+    return salted_join(classes, least, ["root"], salt_by="node").selectExpr("node", "least AS root")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from rxcadence.llm.links import connected_components, link_stars
+from rxcadence.llm.links import STARS, Copies, connected_components, link_stars
 from rxcadence.sources.tables import small_table
 
 
@@ -28,6 +30,29 @@ def test_a_graph_larger_than_one_task_is_contracted_in_rounds(spark):
     assert sorted(components.collect()) == sorted(least_reachable(dict(stars), links).items())
 
 
+def largest_task_share(rows) -> float:
+    tasks = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_no_task_gets_all_copies_of_a_row(spark, as_if_large):
+    rows = spark.range(1002).selectExpr("id AS doc_id", "nullif(id DIV 1000 * id, 1001) AS digest")
+    copies = Copies(rows, "doc_id", ["digest"], F.col("digest").isNotNull())
+    linked = copies.with_links(small_table(spark, [(0, 0, 1), (1000, 0, 1000)], STARS))
+    assert sorted(linked.select("doc_id", "n_links", "component_id").collect()) == [
+        *((doc_id, 1000, 0) for doc_id in range(1001)),
+        (1001, 0, 1001),
+    ]
+    assert largest_task_share(linked) < 0.25
+
+
+def test_no_task_gets_all_of_a_large_component(spark, as_if_large):
+    stars = [(0, 0), (1, 0), *((node, 1) for node in range(1, 1000))]
+    components = connected_components(small_table(spark, stars, "node long, root long"))
+    assert sorted(components.collect()) == [(node, 0) for node in range(1000)]
+    assert largest_task_share(components) < 0.25
+
+
 def test_a_dense_tile_gives_one_row_per_node_and_counts_copies():
     rows = pa.table({"id": [7, 3, 5, 9], "copies": [1, 10, 100, 1]})
     linked = np.triu(np.outer([1, 1, 1, 0], [1, 1, 1, 0]), 1).astype(bool)
