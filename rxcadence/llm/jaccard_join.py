@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from rxcadence.llm.arrays import byte_view, list_view, offsets_of, sorted_groups, sums_between
 from rxcadence.llm.links import STARS, Copies, connected_components, link_stars
-from rxcadence.llm.shared_keys import BLOCK_BYTES, Sharing, apply_with_shared_keys, part_count
+from rxcadence.llm.shared_keys import Sharing, apply_with_shared_keys, block_count
 from rxcadence.llm.shingles import ShingleSets, overlap_counts, shingle_sets
 from rxcadence.llm.texts import utf8_bytes
 from rxcadence.operators.skew import Lookup, salted_join
@@ -77,7 +77,7 @@ def jaccard_join(
             apply_with_shared_keys(
                 texts,
                 F.xxhash64("doc_id"),
-                part_count(spark, total_bytes, BLOCK_BYTES),
+                block_count(spark, total_bytes),
                 partial(shingle_sets, words_per_shingle=words_per_shingle),
                 partial(_bounded_rows, threshold=share),
                 _ROWS,
@@ -143,7 +143,7 @@ def _stars(
 def _entries(distinct: DataFrame, block_rows: float) -> DataFrame:
     """Each distinct row once for each home that it shares with another, with its block there."""
     entries = distinct.drop("digest").withColumn("home", F.explode("homes"))
-    sizes = F.count("*").alias("n_rows"), _block_count(F.lit(True), block_rows).alias("n_blocks")
+    sizes = F.count("*").alias("n_rows"), _home_blocks(F.lit(True), block_rows).alias("n_blocks")
     homes = entries.groupBy("home").agg(*sizes).where("n_rows > 1").drop("n_rows")
     sized = Lookup(homes, ["home"]).attach(entries, salt_by="id")
     return sized.withColumn("block", F.expr("pmod(xxhash64(id), n_blocks)"))
@@ -164,8 +164,8 @@ def _remaining_tiles(later: DataFrame, connected: DataFrame | None, block_rows:
         later = later.withColumn("leads", F.expr("(root = largest) IS NOT TRUE"))
     leads, lot = F.col("leads"), F.xxhash64("id", "home")
     counts = later.groupBy("home").agg(
-        _block_count(leads, block_rows).alias("n_leading"),
-        _block_count(~leads, block_rows).alias("n_others"),
+        _home_blocks(leads, block_rows).alias("n_leading"),
+        _home_blocks(~leads, block_rows).alias("n_others"),
     )
     n_leading, n_others = F.col("n_leading"), F.col("n_others")
     block = F.when(leads, F.pmod(lot, n_leading)).otherwise(n_leading + F.pmod(lot, n_others))
@@ -173,7 +173,7 @@ def _remaining_tiles(later: DataFrame, connected: DataFrame | None, block_rows:
     return _tiles(sized.withColumns({"block": block, "n_blocks": n_leading + n_others}), n_leading)
 
 
-def _block_count(is_counted: Column, block_rows: float) -> Column:
+def _home_blocks(is_counted: Column, block_rows: float) -> Column:
     weight = F.when(is_counted, F.ceil(F.col("n_shingles") / _SHINGLES_PER_BLOCK_ROW)).otherwise(0)
     return F.least(F.ceil(F.sum(weight) / block_rows), F.count_if(is_counted))
 

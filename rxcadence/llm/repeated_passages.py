@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from rxcadence.llm.arrays import byte_view, owners, run_offsets
 from rxcadence.llm.shared_keys import (
-    BLOCK_BYTES,
     Sharing,
     apply_with_shared_keys,
+    block_count,
     evenly_grouped,
     part_count,
 )
@@ -137,7 +137,7 @@ def _repeated_spans(pieces: DataFrame, window: int, shard_bytes: int) -> Iterato
         segments = apply_with_shared_keys(
             pieces,
             F.xxhash64(*_PLACE),
-            part_count(pieces.sparkSession, total_bytes, _block_bytes(window, anchor)),
+            block_count(pieces.sparkSession, _weighted_bytes(total_bytes, window, anchor)),
             partial(_read_anchors, window=window, anchor=anchor),
             partial(_shared_segments, window=window),
             _SEGMENTS,
@@ -161,9 +161,9 @@ def _repeated_spans(pieces: DataFrame, window: int, shard_bytes: int) -> Iterato
         anchor = window
 
 
-def _block_bytes(window: int, anchor: int) -> int:
-    """Blocks are smaller where nearly every window has an anchor of its own."""
-    return BLOCK_BYTES * min(8, window - anchor + 1) // 8
+def _weighted_bytes(total_bytes: int, window: int, anchor: int) -> int:
+    """Text takes more of a block where nearly every window has an anchor of its own."""
+    return total_bytes * 8 // min(8, window - anchor + 1)
 
 
 def _with_shard(segments: DataFrame, n_shards: int, slice_bytes: float) -> DataFrame:

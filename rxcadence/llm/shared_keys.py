@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 from rxcadence.llm.arrays import binary_array, byte_view, offsets_of, run_offsets, scrambled
 from rxcadence.session import ship_package
 
+MAX_BLOCK_BYTES_SETTING = "spark.rxcadence.maxBlockBytes"
+DEFAULT_MAX_BLOCK_BYTES = 32 * 2**20
 BLOCK_BYTES = 4 * 2**20
 PARTS_PER_TASK = 4
+MAX_TASKS = 100_000
+
+# The keys of so many bytes of text outweigh what the cell around them costs in a shuffle.
+_BYTES_PER_CELL = 256
 
 # A shard's number, a 32-bit fingerprint and an 8-bit row tag are sorted as one 64-bit integer.
 _TAG_BITS = 8
@@ -56,9 +62,23 @@ def part_count(spark: SparkSession, amount: int, per_part: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_part))
 
 
+def block_count(spark: SparkSession, total_bytes: int) -> int:
+    """How many blocks to deal so much text into. The number changes no result.
+
+    n blocks exchange n * n cells. To keep those full, blocks grow with the square root of a large
+    corpus, up to the size that the session allows a task to hold.
+    """
+    allowed = int(spark.conf.get(MAX_BLOCK_BYTES_SETTING, str(DEFAULT_MAX_BLOCK_BYTES)))
+    wanted = max(BLOCK_BYTES, math.isqrt(total_bytes * _BYTES_PER_CELL))
+    return part_count(spark, total_bytes, min(wanted, allowed))
+
+
 def evenly_grouped(rows: DataFrame, part: str, n_parts: int) -> GroupedData:
-    """Group by a `part` number below `n_parts`. Parts go to tasks in turn rather than by hash."""
-    tasks = part_count(rows.sparkSession, n_parts, PARTS_PER_TASK)
+    """Group by a `part` number below `n_parts`. Parts go to tasks in turn rather than by hash.
+
+    A task holds one part at a time, so beyond `MAX_TASKS` each just gets more of them.
+    """
+    tasks = part_count(rows.sparkSession, min(n_parts, MAX_TASKS * PARTS_PER_TASK), PARTS_PER_TASK)
     return rows.withColumn(part, F.col(part).cast("int")).repartitionById(tasks, part).groupBy(part)
 
 
