@@ -68,7 +68,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A null language or source is a leaf of its own. Rows without an id or without words are never
     drawn, and repeated rows are drawn together.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = docs.select(*DOCUMENT_COLUMNS).where("doc_id IS NOT NULL")
     document = F.struct("doc_id", "lang", "source").alias("document")
     draws = mix_sources(recipe.with_domain(docs), recipe.MIXTURE).select(document)
     # There are about as many draws as documents, and the shuffle also interleaves the sources.
