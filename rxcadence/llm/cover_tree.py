@@ -65,15 +65,31 @@ class CoverTree:
         return ranges(self.first_child[nodes], self.n_children[nodes])
 
 
+class BestMatches:
+    """For each of the `queries`, its `k` best `scores` so far, falling, and their data `ids`."""
+
+    def __init__(self, queries: CoverTree, k: int):
+        self.queries, self.k = queries, k
+        self.scores = np.full((len(queries.ids), k), _NO_SCORE)
+        self.ids = np.zeros_like(self.scores)
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query id, data id and score of every match."""
+        is_found = self.scores > _NO_SCORE
+        return self.queries.ids[np.nonzero(is_found)[0]], self.ids[is_found], self.scores[is_found]
+
+
 class DualTreeSearch:
-    """Finds each query's `k` highest inner products with data points of another id.
+    """Improves the queries' `best` matches by their inner products with `data` of another id.
 
     Ties go to the smaller id. A pair of nodes is pruned when the covering radii show that none of
-    its scores reaches the worst kth score of the query node. `n_scored` counts the other pairs.
+    its scores reaches the worst kth score of the query node, so what earlier data trees gave prunes
+    this one from its root. `n_scored` counts the pairs of points that were not pruned.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
-        self._queries, self._data, self._k = queries, data, k
+    def __init__(self, best: BestMatches, data: CoverTree):
+        queries = best.queries
+        self._queries, self._data, self._k = queries, data, best.k
         width = max(queries.points.shape[1], data.points.shape[1])
         self._query_points = with_width(queries.points, width).astype(np.float64)
         self._data_points = with_width(data.points, width).astype(np.float64)
@@ -82,22 +98,20 @@ class DualTreeSearch:
         largest_score = queries.max_norm[0] * data.max_norm[0]
         self._slack = _ROUNDING_SLACK * largest_score
         self._doubles_are_exact = largest_score < 2**52
-        self._scores = np.full((len(queries.ids), k), _NO_SCORE)
-        self._matches = np.zeros_like(self._scores)
+        self._scores, self._matches = best.scores, best.ids
         self.n_scored = 0
 
-    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query id, data id and score of every match."""
+    def run(self) -> None:
         pending = [(0, np.array([0]), -np.inf)]
         while pending:
             group, nodes, floor = pending.pop()
             nodes, bounds, floor = self._descend(group, nodes, floor)
+            if not len(nodes):
+                continue
             if self._queries.n_children[group]:
                 pending += [(child, nodes, floor) for child in self._queries.children([group])]
             else:
                 self._scan_leaves(group, nodes, bounds)
-        found = self._scores > _NO_SCORE
-        return self._queries.ids[np.nonzero(found)[0]], self._matches[found], self._scores[found]
 
     def _descend(
         self, group: int, nodes: np.ndarray, floor: float
@@ -108,6 +122,8 @@ class DualTreeSearch:
         """
         queries, data = self._queries, self._data
         center, radius = self._query_points[queries.center[group]], queries.radius[group]
+        own = slice(queries.start[group], queries.start[group] + queries.size[group])
+        floor = max(floor, float(self._scores[own, -1].min()))
         while True:
             between = self._data_centers[nodes] @ center
             sway = radius * self._center_norms[nodes]
@@ -117,8 +133,9 @@ class DualTreeSearch:
             reach = queries.max_norm[group]
             bounds = np.minimum(
                 between + sway + reach * data.radius[nodes], reach * data.max_norm[nodes]
-            )
-            promising = bounds + self._slack >= floor
+            ).clip(min=-_MAX_SCORE)
+            # All scores beyond either end of a long tie there.
+            promising = bounds + self._slack >= min(floor, _MAX_SCORE)
             nodes, bounds = nodes[promising], bounds[promising]
             is_wider = (data.radius[nodes] >= radius) | (queries.n_children[group] == 0)
             opens = is_wider & (data.n_children[nodes] > 0)

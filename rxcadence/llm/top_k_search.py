@@ -1,13 +1,18 @@
 """Exact top-k inner product search of a set of queries against all vectors.
 
-Both sides are hashed into blocks, and each block is indexed once as a cover tree. Every query tree
-meets every data tree in a task of its own, and the best of those results are kept.
+Both sides are hashed into blocks, and each block is indexed once as a cover tree. A task holds one
+query tree while a band of data trees streams past it. The kth scores rise from tree to tree and
+prune ever more, and only k matches per query leave the band. The best of all bands are kept.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxcadence.llm.arrays import padded_matrix
-from rxcadence.llm.cover_tree import CoverTree, DualTreeSearch
+from rxcadence.llm.cover_tree import BestMatches, CoverTree, DualTreeSearch
+from rxcadence.llm.shared_keys import MAX_TASKS, evenly_grouped
 from rxcadence.session import ship_package
 
 TOP_K = 5
 SCALE = 256
 BLOCK_ROWS = 32_768
+BLOCKS_PER_BAND = 32
 
 # Integers below this size are exact as doubles.
 MAX_COMPONENT = 2**53
@@ -56,38 +63,57 @@ def top_inner_products(
     spark = vectors.sparkSession
     ship_package(spark)
     n_query_blocks = max(1, math.ceil(queries.count() / block_rows))
-    cores = spark.sparkContext.defaultParallelism
-    n_data_blocks = max(cores, math.ceil(vectors.count() / block_rows))
-
-    def search(query_trees: pa.Table, data_trees: pa.Table) -> pa.Table:
-        columns = [np.zeros(0, np.int64)] * 3
-        if query_trees.num_rows and data_trees.num_rows:
-            trees = (pickle.loads(side["tree"][0].as_py()) for side in (query_trees, data_trees))
-            columns = DualTreeSearch(*trees, k).run()
-        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
-
-    tile = ("query_block", "data_block")
-    query_tiles = _trees(queries, n_query_blocks, n_data_blocks).toDF(*tile, "tree")
-    data_tiles = _trees(vectors, n_data_blocks, n_query_blocks).toDF(*tile[::-1], "tree")
-    matches = query_tiles.groupBy(*tile).cogroup(data_tiles.groupBy(*tile))
+    least_bands = math.ceil(spark.sparkContext.defaultParallelism / n_query_blocks)
+    n_data_blocks = max(least_bands, math.ceil(vectors.count() / block_rows))
+    n_bands = max(least_bands, math.ceil(n_data_blocks / BLOCKS_PER_BAND))
+
+    # A tile is a query block with a band, and has the number query block * n_bands + band.
+    n_tiles = n_query_blocks * n_bands
+    query_tiles = _trees(queries, n_query_blocks).selectExpr(
+        f"explode(sequence(block * {n_bands}L, (block + 1) * {n_bands}L - 1)) AS tile",
+        "false AS is_data",
+        "tree",
+    )
+    data_tiles = _trees(vectors, n_data_blocks).selectExpr(
+        f"explode(sequence(block % {n_bands}L, {n_tiles - 1}L, {n_bands}L)) AS tile",
+        "true AS is_data",
+        "tree",
+    )
+    n_tasks = min(n_tiles, MAX_TASKS)
+    tiles = (
+        query_tiles.unionByName(data_tiles)
+        .repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int"))
+        .sortWithinPartitions("tile", "is_data")
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        matches.applyInArrow(search, _MATCHES)
+        tiles.mapInArrow(partial(_search_tiles, k=k), _MATCHES)
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
-def _trees(rows: DataFrame, n_blocks: int, n_partners: int) -> DataFrame:
-    """Each block's tree, once for every block of the other side."""
-    return (
+def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Search the tiles of a partition. Each opens with its query tree, if that has any rows."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, tile in groupby(rows, itemgetter("tile")):
+        first = next(tile)
+        if not first["is_data"]:
+            best = BestMatches(pickle.loads(first["tree"]), k)
+            for row in tile:
+                DualTreeSearch(best, pickle.loads(row["tree"])).run()
+            yield pa.record_batch(list(best.found()), names=["query_id", "vec_id", "score"])
+
+
+def _trees(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """The `tree` of each `block` that has usable rows."""
+    blocks = (
         rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
         .where("vec_id IS NOT NULL")
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-        .groupBy("block")
-        .applyInArrow(_build_tree, "block long, tree binary")
-        .selectExpr("block", f"explode(sequence(0L, {n_partners - 1}L))", "tree")
     )
+    grouped = evenly_grouped(blocks, "block", n_blocks)
+    return grouped.applyInArrow(_build_tree, "block int, tree binary")
 
 
 def _build_tree(block: pa.Table) -> pa.Table:

@@ -4,7 +4,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rxcadence.llm.cover_tree import CoverTree, DualTreeSearch
+from rxcadence.llm import top_k_search
+from rxcadence.llm.cover_tree import BestMatches, CoverTree, DualTreeSearch
 from rxcadence.llm.top_k_search import quantized, top_inner_products
 from rxcadence.sources.tables import small_table
 from tests.llm.corpora import with_clashes
@@ -36,6 +37,12 @@ def searched(spark, rows, **options) -> list:
     return sorted(top_inner_products(table.where("vec_id % 10 = 0"), table, **options).collect())
 
 
+def pairs_scored(best: BestMatches, data: CoverTree) -> int:
+    search = DualTreeSearch(best, data)
+    search.run()
+    return search.n_scored
+
+
 def test_trees_nest_cover_and_separate():
     points = clustered(2000, 6, seed=0)
     tree = CoverTree.build(np.arange(len(points)), points, leaf_size=8)
@@ -54,14 +61,41 @@ def test_trees_nest_cover_and_separate():
 @pytest.mark.parametrize("dimensions", [2, 16])
 def test_pruning_skips_most_pairs_of_clustered_data_and_stays_exact(dimensions):
     points, ids = clustered(8000, dimensions, seed=1), np.arange(8000)
-    trees = CoverTree.build(ids[::5], points[::5], 16), CoverTree.build(ids, points)
-    search = DualTreeSearch(*trees, k=5)
-    queries, matches, _ = search.run()
+    best = BestMatches(CoverTree.build(ids[::5], points[::5], 16), k=5)
+    n_scored = pairs_scored(best, CoverTree.build(ids, points))
+    queries, matches, _ = best.found()
     scores = points[::5].astype(float) @ points.T
     scores[np.arange(1600), ids[::5]] = -np.inf
     expected = np.argsort(-scores, axis=1, kind="stable")[:, :5]
     assert np.array_equal(matches[np.argsort(queries, kind="stable")], expected.ravel())
-    assert search.n_scored < scores.size / 4
+    assert n_scored < scores.size / 4
+
+
+def test_the_matches_of_earlier_trees_prune_a_later_one_at_its_root():
+    points, ids = np.abs(clustered(3000, 4, seed=3)) + 300, np.arange(3000)
+    queries = CoverTree.build(ids[:200], points[:200], 16)
+    long, short = CoverTree.build(ids, points), CoverTree.build(ids + 3000, points // 8)
+    best = BestMatches(queries, k=5)
+    assert pairs_scored(BestMatches(queries, k=5), short) > 0
+    assert pairs_scored(best, long) > 0
+    assert pairs_scored(best, short) == 0
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_scores_beyond_a_long_tie_in_a_deep_tree(sign):
+    ids = np.arange(1, 2001)
+    points = (sign * 2**45 + ids * 2**30)[:, None]
+    best = BestMatches(CoverTree.build(np.array([0]), np.array([[2**40]])), k=3)
+    pairs_scored(best, CoverTree.build(ids, points, leaf_size=8))
+    assert best.ids.tolist() == [[1, 2, 3]]
+
+
+def test_several_bands_of_uneven_length_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(top_k_search, "BLOCKS_PER_BAND", 4)
+    monkeypatch.setattr(top_k_search, "MAX_TASKS", 5)
+    vectors = dict(enumerate(clustered(690, 3, seed=4).tolist()))
+    expected = brute_force(vectors, range(0, 690, 10), 5)
+    assert searched(spark, vectors.items(), block_rows=30) == expected
 
 
 @pytest.mark.parametrize("spread, block_rows", [(2, 25), (200, 1000)])
