@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, pre_tokenizers
 
 from rxcadence.llm.arrays import byte_view, list_array, offsets_of, portions
-from rxcadence.llm.pieces import PieceMemo, cut_at_safe_spaces
+from rxcadence.llm.pieces import PieceMemo, before_words, cut_texts
 from rxcadence.llm.texts import Kernel, balanced_function, utf8_bytes
 
 # The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space.
@@ -159,7 +159,7 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         whole = texts, np.arange(len(texts) + 1)
-        pieces, offsets = cut_at_safe_spaces(texts) if self._may_cut else whole
+        pieces, offsets = cut_texts(texts, before_words) if self._may_cut else whole
         distinct_ids, codes = self._memo.look_up(pieces)
         packed, bounds = byte_view(pa.array(distinct_ids, pa.large_binary()).take(codes))
         return list_array(packed.view(np.int32), bounds[offsets] // 4)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import repeat
 from pathlib import Path
 
@@ -18,14 +18,22 @@ MEMO_BYTES = 64 * 2**20
 # What a dictionary entry costs in Python besides the piece and its tokens.
 _ENTRY_OVERHEAD = 120
 
-# The first UTF-8 bytes of all non-ASCII white space and of sentencepiece's word mark U+2581,
-# and the last byte of that mark.
-_BLANK_FIRST_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
-_WORD_MARK_LAST_BYTE = 0x81
+# What ends a word besides a space: a line break or tab, or these signs after a letter or digit.
+BREAKS, SIGNS = "\t\n\r", ".,;:!?"
+WORD_MARK = "▁"
+
+# All white space beyond ASCII, and the mark by which sentencepiece spells a space, in UTF-8.
+_BLANKS = [c.encode() for c in map(chr, range(0x80, 0x3001)) if c.isspace() or c == WORD_MARK]
+_BLANK_CODES = list(map(int.from_bytes, _BLANKS))
 
 _BYTES = np.arange(256)
-_MAY_PRECEDE_CUT = (_BYTES > 0x20) & (_BYTES != _WORD_MARK_LAST_BYTE)
-_MAY_FOLLOW_CUT = (_BYTES > 0x20) & ~np.isin(_BYTES, _BLANK_FIRST_BYTES)
+_STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [blank[0] for blank in _BLANKS])
+_IS_BREAK = np.isin(_BYTES, list(BREAKS.encode()))
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_ENDS_WORD = bytes(chr(byte) in BREAKS + SIGNS for byte in range(256))
+
+# Tells for each place in some bytes, their end included, whether a text may be cut there.
+Boundaries = Callable[[np.ndarray], np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -33,16 +41,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ[TOKENIZER_DIR_VARIABLE], name)
 
 
-def cut_at_safe_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the offsets of each text's pieces. Empty texts have none.
+def before_words(data: np.ndarray) -> np.ndarray:
+    """The boundaries before each space that follows a character and opens a word.
 
-    A text is cut before each space that follows a character and opens a word. Longer runs of white
-    space are never cut, as their tokens depend on the whole run. The pieces add up to the text.
+    Longer runs of white space are never cut, as their tokens depend on the whole run.
     """
-    data, bounds = byte_view(texts)
     spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = _MAY_PRECEDE_CUT[data[spaces - 1]] & _MAY_FOLLOW_CUT[data[spaces + 1]]
+    is_cut[spaces] = _follows_visible(data, spaces) & _STARTS_VISIBLE[data[spaces + 1]]
+    return is_cut
+
+
+def around_words(data: np.ndarray) -> np.ndarray:
+    """The boundaries `before_words`, and those before the `BREAKS` and `SIGNS` that end a word.
+
+    These also divide texts without spaces, such as tables, minified code or lines of Chinese.
+    """
+    places = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_ENDS_WORD), bool)) + 1
+    is_cut = before_words(data)
+    is_cut[places] = np.where(
+        _IS_BREAK[data[places]], _follows_visible(data, places), _IS_ALPHANUMERIC[data[places - 1]]
+    )
+    return is_cut
+
+
+def cut_texts(texts: pa.Array, boundaries: Boundaries) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and the offsets of each text's pieces. Empty texts have none."""
+    data, bounds = byte_view(texts)
+    is_cut = boundaries(data)
     is_cut[bounds[1:] - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
@@ -50,7 +76,10 @@ def cut_at_safe_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class PieceMemo:
-    """Remembers what a batch encoder gave for each piece. It starts afresh when it is full."""
+    """Remembers what a batch encoder gave for each piece.
+
+    When it is full, it keeps only what the batch at hand needs, and so the commonest pieces.
+    """
 
     def __init__(self, encode: Callable[[list[bytes]], Sequence], max_bytes: int = MEMO_BYTES):
         self._encode = encode
@@ -65,12 +94,27 @@ class PieceMemo:
 
         A new piece is encoded only if it occurs `min_count` times. Otherwise it gets `missing`.
         """
-        if self._used_bytes > self._max_bytes:
-            self._known, self._used_bytes = {}, 0
         coded, known = pieces.dictionary_encode(), self._known
         distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        if self._used_bytes > self._max_bytes:
+            self._known = known = {piece: known[piece] for piece in distinct if piece in known}
+            self._used_bytes = _memo_bytes(known)
         frequent = distinct[np.bincount(codes) >= min_count].tolist()
         if new := [piece for piece in frequent if piece not in known]:
             known.update(zip(new, self._encode(new), strict=True))
-            self._used_bytes += _ENTRY_OVERHEAD * len(new) + 4 * sum(map(len, new))
+            self._used_bytes += _memo_bytes(new)
         return list(map(known.get, distinct.tolist(), repeat(missing))), codes
+
+
+def _memo_bytes(pieces: Collection[bytes]) -> int:
+    return _ENTRY_OVERHEAD * len(pieces) + 4 * sum(map(len, pieces))
+
+
+def _follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is neither a blank nor an ASCII control."""
+    last = data[places - 1]
+    is_visible, wide = last > 0x20, np.flatnonzero(last >= 0x80)
+    last_two = data[places[wide] - 2].astype(np.int32) << 8 | last[wide]
+    last_three = data[places[wide] - 3].astype(np.int32) << 16 | last_two
+    is_visible[wide] = ~np.isin([last_two, last_three], _BLANK_CODES).any(axis=0)
+    return is_visible

@@ -6,6 +6,7 @@ a long text is encoded in parts, and a recurring word is encoded once and then c
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,7 +25,16 @@ from rxcadence.llm.arrays import (
     run_offsets,
     sums_between,
 )
-from rxcadence.llm.pieces import PieceMemo, cut_at_safe_spaces
+from rxcadence.llm.pieces import (
+    BREAKS,
+    SIGNS,
+    WORD_MARK,
+    Boundaries,
+    PieceMemo,
+    around_words,
+    before_words,
+    cut_texts,
+)
 from rxcadence.llm.texts import BATCH_BYTES, balanced_function, utf8_bytes
 
 TOKEN_LIMIT = 2048
@@ -32,8 +42,23 @@ TOKEN_LIMIT = 2048
 # The libraries keep about a hundred bytes for each token of a call.
 _BYTES_PER_CALL = 64 * 2**10
 _PART_BYTES = 4 * 2**10
-_WORD_MARK = "▁"
-_PROBES = ("One of the 12 cats' toys, isn't it?", " a  b \n c\td ", "Ça va l'été \u0301 1 2")
+_PROBES = (
+    "One of the 12 cats' toys, isn't it?",
+    " a  b \n c\td ",
+    "Ça va l'été \u0301 1 2",
+    "Yes.\n\nNo!\r\n  3.14;x:y,1,000... 日本語。\n中文\n",
+)
+
+# Spaces and breaks as vocabularies spell them: plainly, by the word mark, or by a letter per byte.
+_SPACES, _BREAKS = f" {WORD_MARK}Ġ", f"{BREAKS}ĉĊč"
+_NO_BREAK_SPACE = "Âł"
+_AFTER_VISIBLE = f"(?<=[^{_SPACES}{_BREAKS}])(?<!{_NO_BREAK_SPACE})"
+
+# The boundaries to try, the finest first, each with the tokens that would reach across them.
+_CROSSING_TOKENS = {
+    around_words: re.compile(f"{_AFTER_VISIBLE}[{_SPACES}{_BREAKS}]|[0-9A-Za-z][{SIGNS}]"),
+    before_words: re.compile(f"{_AFTER_VISIBLE}[{_SPACES}]"),
+}
 
 
 def count_tokens(
@@ -49,15 +74,16 @@ def count_tokens(
     and special strings in a text are treated as the library does by default.
 
     A null text counts as empty, with no bytes or tokens. Each row is counted on its own, so
-    repeated rows stay, and nothing is shuffled. Long texts are counted in full.
+    repeated rows stay, and nothing is shuffled. Long texts are counted in full: in parts if the
+    tokenizer has safe boundaries, and else in one call.
     """
     path = Path(tokenizer_path)
     if path.suffix not in _ENCODERS:
         raise ValueError(f"expected a .json or .model tokenizer, not {path.name}")
     encoder, model = _ENCODERS[path.suffix], path.read_bytes()
-    may_cut = _counts_add_up(encoder(model))
+    boundaries = _safe_boundaries(encoder(model))
     count = balanced_function(
-        documents.sparkSession, lambda: _counter(encoder, model, may_cut), "long", batch_bytes
+        documents.sparkSession, lambda: _counter(encoder, model, boundaries), "long", batch_bytes
     )
     sizes = {"n_bytes": F.octet_length(utf8_bytes()).cast("long"), "n_tokens": count(utf8_bytes())}
     return documents.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > token_limit)
@@ -76,10 +102,8 @@ class _JsonEncoder:
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    def spans_words(self) -> bool:
-        """Whether a token holds a space after another character, in any spelling of the space."""
-        blanks = {" ", _WORD_MARK, "Ġ"}
-        return any(_has_inner_blank(token, blanks) for token in self._tokenizer.get_vocab())
+    def tokens(self) -> list[str]:
+        return list(self._tokenizer.get_vocab())
 
 
 class _SentencePieceEncoder:
@@ -87,14 +111,13 @@ class _SentencePieceEncoder:
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
-        self.opens_with_space = self._processor.normalize("a").startswith(_WORD_MARK)
+        self.opens_with_space = self._processor.normalize("a").startswith(WORD_MARK)
 
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._processor.encode(texts, num_threads=1)))
 
-    def spans_words(self) -> bool:
-        tokens = self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
-        return any(_has_inner_blank(token, {" ", _WORD_MARK}) for token in tokens)
+    def tokens(self) -> list[str]:
+        return self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
 
 
 _Encoder = _JsonEncoder | _SentencePieceEncoder
@@ -104,24 +127,26 @@ _ENCODERS = {".json": _JsonEncoder, ".model": _SentencePieceEncoder}
 class _Counter:
     """Counts the tokens of a batch of texts, piece by piece if the tokenizer allows it."""
 
-    def __init__(self, encoder: _Encoder, may_cut: bool):
+    def __init__(self, encoder: _Encoder, boundaries: Boundaries | None):
         self._encoder = encoder
-        self._may_cut = may_cut
+        self._boundaries = boundaries
         self._recurring = PieceMemo(self._lengths_within_text)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self._may_cut:
+        if self._boundaries is None:
             return pa.array(self._lengths(texts.to_pylist()), pa.int64())
-        pieces, offsets = cut_at_safe_spaces(texts)
+        pieces, offsets = cut_texts(texts, self._boundaries)
         distinct_lengths, codes = self._recurring.look_up(pieces, min_count=2, missing=-1)
         lengths = np.array(distinct_lengths, np.int64)[codes]
         lengths[offsets[:-1][np.diff(offsets) > 0]] = -1
         counts, is_left = sums_between(lengths.clip(min=0), offsets), lengths < 0
 
         # What is left of each text, its first piece always among it, is encoded in short parts.
+        # Pieces that were apart share a part only if they meet at a boundary there too.
         data, bounds = byte_view(pieces.filter(is_left))
         text_of_piece = owners(offsets)[is_left]
-        cuts = run_offsets(text_of_piece, bounds[:-1] // _PART_BYTES)
+        would_fuse = ~self._boundaries(data)[bounds[:-1]]
+        cuts = run_offsets(text_of_piece, bounds[:-1] // _PART_BYTES, np.cumsum(would_fuse))
         parts, text_of_part = binary_array(data, bounds[cuts]), text_of_piece[cuts[:-1]]
         is_first = np.diff(text_of_part, prepend=-1) > 0
         for chosen, measure in ((is_first, self._lengths), (~is_first, self._lengths_within_text)):
@@ -142,17 +167,18 @@ class _Counter:
 
 
 @lru_cache(maxsize=1)
-def _counter(encoder: type[_Encoder], model: bytes, may_cut: bool) -> _Counter:
+def _counter(encoder: type[_Encoder], model: bytes, boundaries: Boundaries | None) -> _Counter:
     """A worker keeps its last counter, and so what that has learned, from task to task."""
-    return _Counter(encoder(model), may_cut)
-
-
-def _counts_add_up(encoder: _Encoder) -> bool:
-    """Whether the spaces between words are safe boundaries for this tokenizer."""
-    probes = pa.array(_PROBES).cast(pa.binary())
-    in_pieces, whole = (_Counter(encoder, may_cut)(probes) for may_cut in (True, False))
-    return in_pieces.equals(whole) and not encoder.spans_words()
-
-
-def _has_inner_blank(token: str, blanks: set[str]) -> bool:
-    return not blanks.isdisjoint(token.lstrip("".join(blanks)))
+    return _Counter(encoder(model), boundaries)
+
+
+def _safe_boundaries(encoder: _Encoder) -> Boundaries | None:
+    """The finest boundaries that no token crosses and at which the counts of the probes add up."""
+    # Each probe comes twice, since only a piece that recurs is counted on its own.
+    probes, tokens = pa.array(_PROBES * 2).cast(pa.binary()), encoder.tokens()
+    whole = _Counter(encoder, None)(probes)
+    for boundaries, crossing in _CROSSING_TOKENS.items():
+        adds_up = _Counter(encoder, boundaries)(probes).equals(whole)
+        if adds_up and not any(map(crossing.search, tokens)):
+            return boundaries
+    return None

@@ -51,6 +51,12 @@ def junk(count: int, generator: random.Random) -> str:
     return generator.choice(spoiled)
 
 
+def sign_runs(count: int, generator: random.Random) -> list[str]:
+    """Short texts in which letters, signs and every kind of white space meet in all orders."""
+    parts = [*"aZ1é語.,!?'-  \n\n\r\t\x1c\x85\xa0\u2028\u3000\u0301▁", "'s", "<|endoftext|>"]
+    return ["".join(generator.choices(parts, k=generator.randint(1, 24))) for _ in range(count)]
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts, with their positions as `doc_id`."""
     return identified(spark, enumerate(texts))

@@ -6,10 +6,10 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rxcadence.llm.pieces import PieceMemo, cut_at_safe_spaces, tokenizer_file
+from rxcadence.llm.pieces import PieceMemo, around_words, before_words, cut_texts, tokenizer_file
 from rxcadence.llm.texts import balanced_function, utf8_bytes
 from rxcadence.llm.token_counts import count_tokens
-from tests.llm.corpora import AWKWARD_TEXTS, documents, identified, prose, with_clashes
+from tests.llm.corpora import AWKWARD_TEXTS, documents, identified, prose, sign_runs, with_clashes
 
 
 def library_counts(path, texts) -> list[int]:
@@ -24,7 +24,7 @@ def library_counts(path, texts) -> list[int]:
 def test_counts_equal_those_of_the_library_on_whole_texts(spark, name):
     generator, letters = random.Random(1), "".join(AWKWARD_TEXTS[3:13]) + " " * 60
     scrambled = ["".join(generator.choices(letters, k=40)) for _ in range(500)]
-    texts = [*AWKWARD_TEXTS, *scrambled, prose(20_000, generator)]
+    texts = [*AWKWARD_TEXTS, *scrambled, *sign_runs(2000, generator), prose(20_000, generator)]
     rows = count_tokens(documents(spark, texts), tokenizer_file(name), batch_bytes=2000)
     expected = library_counts(tokenizer_file(name), texts)
     assert [(r.n_bytes, r.n_tokens, r.over_limit) for r in sorted(rows.collect())] == [
@@ -42,6 +42,15 @@ def test_a_tokenizer_with_tokens_across_words_gets_uncut_texts(spark, tmp_path):
     assert [row.n_tokens for row in counted] == library_counts(path, texts)
 
 
+def test_a_tokenizer_that_opens_each_text_with_a_mark_gets_uncut_texts(spark, tmp_path):
+    settings = json.loads(tokenizer_file("word_bpe_49k.json").read_text())
+    path = tmp_path / "marking.json"
+    path.write_text(json.dumps(settings | {"normalizer": {"type": "Prepend", "prepend": "▁"}}))
+    texts = ["a b b b", "so, so, so, so"]
+    counted = count_tokens(documents(spark, texts), path).collect()
+    assert [row.n_tokens for row in counted] == library_counts(path, texts)
+
+
 def test_the_limit_is_exclusive_and_odd_rows_and_columns_stay(spark):
     rows = identified(spark, [(1, "a b"), (1, "a b"), (None, "a b c")])
     clashing = with_clashes(rows, "n_tokens", "over_limit", "note")
@@ -72,15 +81,21 @@ def test_batches_hold_the_byte_limit_unless_one_text_is_longer(spark):
 
 
 def test_texts_are_cut_only_at_single_spaces_between_words():
-    pieces, offsets = cut_at_safe_spaces(pa.array([b"a b  c\n d ", b"", b"e f"]))
+    pieces, offsets = cut_texts(pa.array([b"a b  c\n d ", b"", b"e f"]), before_words)
     assert pieces.to_pylist() == [b"a", b" b  c\n d ", b"e", b" f"]
     assert offsets.tolist() == [0, 2, 2, 4]
 
 
-def test_a_memo_encodes_each_piece_once_until_it_is_full():
+def test_texts_without_spaces_are_cut_where_words_end():
+    pieces = ["a", ",1", ";b", "...", "\n\n日本。", "\r\n中\u3000\n\nc", "\td"]
+    found, _ = cut_texts(pa.array(["".join(pieces).encode()]), around_words)
+    assert found.to_pylist() == [piece.encode() for piece in pieces]
+
+
+def test_a_memo_encodes_each_piece_once_and_when_full_keeps_those_in_use():
     calls = []
     memo = PieceMemo(lambda pieces: calls.append(pieces) or list(map(len, pieces)), max_bytes=300)
-    for pieces in ([b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"a"]):
+    for pieces in ([b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"bb"], [b"a", b"bb"]):
         results, codes = memo.look_up(pa.array(pieces))
         assert [results[code] for code in codes] == list(map(len, pieces))
     assert calls == [[b"a", b"bb"], [b"ccc"], [b"a"]]
