@@ -14,7 +14,7 @@ import struct
 import unicodedata
 from array import array
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, pre_tokenizers
 
 from rxcadence.llm.arrays import byte_view, list_array, offsets_of, portions
-from rxcadence.llm.pieces import PieceMemo, before_words, cut_texts
+from rxcadence.llm.pieces import PieceMemo, around_words, cut_texts
 from rxcadence.llm.texts import Kernel, balanced_function, utf8_bytes
 
 # The pre-tokens of GPT-2: contractions, letters, digits, other signs and white space.
@@ -101,7 +101,7 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, verify: bool = False) -> D
     """
 
     def make_kernel() -> Kernel:
-        encoder = Encoder(vocabulary)
+        encoder = _encoder(vocabulary)
         return partial(_verified_ids, encoder, Decoder(vocabulary)) if verify else encoder
 
     to_ids = balanced_function(documents.sparkSession, make_kernel, "array<int>")
@@ -125,7 +125,7 @@ def audit_round_trip(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """
 
     def make_kernel() -> Kernel:
-        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        encoder, decoder = _encoder(vocabulary), Decoder(vocabulary)
         numerals = pa.array(np.arange(decoder.n_ids)).cast(pa.string()).cast(pa.binary())
 
         def audit(texts: pa.Array) -> pa.Array:
@@ -153,13 +153,13 @@ class Encoder:
         self._pattern = regex.compile(vocabulary.pattern)
         self._splitter = pre_tokenizers.Split(Regex(vocabulary.pattern), "removed", invert=True)
         self._whole_tokens = {piece: [rank] for rank, piece in _token_pieces(self._processor)}
-        # Only of the standard pattern is it known that a space between words opens a pre-token.
+        # Only of the standard pattern is it known that no pre-token reaches beyond a word.
         self._may_cut = vocabulary.pattern == SPLIT_PATTERN
         self._memo = PieceMemo(self._packed_ids)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         whole = texts, np.arange(len(texts) + 1)
-        pieces, offsets = cut_texts(texts, before_words) if self._may_cut else whole
+        pieces, offsets = cut_texts(texts, around_words) if self._may_cut else whole
         distinct_ids, codes = self._memo.look_up(pieces)
         packed, bounds = byte_view(pa.array(distinct_ids, pa.large_binary()).take(codes))
         return list_array(packed.view(np.int32), bounds[offsets] // 4)
@@ -207,6 +207,12 @@ class Decoder:
         return pc.if_else(token_ids.is_valid(), joined, None) if token_ids.null_count else joined
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: ByteBpe) -> Encoder:
+    """A worker keeps its last encoder, and so the pieces that it knows, from task to task."""
+    return Encoder(vocabulary)
+
+
 def _verified_ids(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.Array:
     ids = encoder(texts)
     if not decoder(ids).cast(texts.type).equals(texts):
