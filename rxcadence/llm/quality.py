@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxcadence.llm.arrays import list_array, padded_matrix
 from rxcadence.llm.text_statistics import STATISTICS, text_statistics
 from rxcadence.llm.texts import balanced_function, utf8_bytes
+from rxcadence.sources.tables import small_table
 from rxcadence.sources.workspace import materialize, materialize_with_total, scratch_scope
 
 THRESHOLD = 0.3
@@ -30,6 +31,11 @@ _ROWS_PER_PRODUCT = 4096
 _RIDGE_RANGE = (-1.0, 2.0)
 _RIDGE_STEP = 0.001
 
+_MODEL_SCHEMA = (
+    "statistics array<string>, mean array<double>, frequencies array<array<double>>,"
+    " weights array<double>, ridge_scores array<double>, chances array<double>"
+)
+
 _Batches = Iterator[pa.RecordBatch]
 
 
@@ -133,6 +139,21 @@ class QualityModel:
             steps = _left_out_scores(examples, features, weights, inverse)
         return cls(features, weights, *isotonic_curve(steps))
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> QualityModel:
+        """Read what `to_table` gave, to score a corpus that has no labels."""
+        saved = table.first()
+        if saved is None or tuple(saved.statistics) != STATISTICS:
+            raise ValueError("the table holds no model of the statistics that are measured here")
+        features = FourierFeatures(np.array(saved.mean), np.array(saved.frequencies))
+        return cls(features, *map(np.array, (saved.weights, saved.ridge_scores, saved.chances)))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The whole model as one row, to be saved like any other table."""
+        features = self.features
+        parts = features.mean, features.frequencies, self.weights, self.ridge_scores, self.chances
+        return small_table(spark, [(STATISTICS, *(part.tolist() for part in parts))], _MODEL_SCHEMA)
+
     def with_score(self, measured: DataFrame) -> DataFrame:
         """Add the `score` of each row's `statistics`, replacing a column of that name."""
 

@@ -57,6 +57,18 @@ def test_summed_normal_equations_give_the_ridge_solution(spark):
     assert np.abs(gradient).max() < 1e-8
 
 
+def test_a_saved_model_scores_other_texts_as_the_fitted_one_does(spark, tmp_path):
+    texts, quality = labelled_texts(120)
+    measured, others = (with_statistics(documents(spark, t)) for t in (texts[:80], texts[80:]))
+    model = QualityModel.fit(measured, label_table(spark, enumerate(quality)), SMALL)
+    model.to_table(spark).write.parquet(f"{tmp_path}/model")
+    saved = spark.read.parquet(f"{tmp_path}/model")
+    scored = QualityModel.from_table(saved).with_score(others)
+    assert scored.collect() == model.with_score(others).collect()
+    with pytest.raises(ValueError, match="no model"):
+        QualityModel.from_table(saved.selectExpr("array('log_words') AS statistics"))
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points = np.random.default_rng(14).normal(size=(20, 3))
     features = FourierFeatures.draw(np.zeros(3), np.ones(3), KernelSettings(8000, bandwidth=2))
