@@ -7,8 +7,6 @@ their names. An empty table stays empty, and texts of any length are processed w
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,10 @@ from rxcadence.llm.mixing import mix_sources
 from rxcadence.llm.pieces import tokenizer_file
 from rxcadence.llm.quality import classify_quality
 from rxcadence.llm.repeated_passages import find_repeats, kept_text
+from rxcadence.llm.stages import resume_stages, run_stages, stage_report
 from rxcadence.operators.skew import Lookup
+from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import read_table
-from rxcadence.sources.workspace import stored_result
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -97,17 +96,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written as Parquet and read again."""
-
-    def output_of(stages: list) -> DataFrame:
-        *earlier, (_, last) = stages
-        if not earlier:
-            return last(spark, read_table(spark, sf_dir, "documents"), sf_dir)
-        return last(spark, stored_result(spark, partial(output_of, earlier)), sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`. Each is written as Parquet and read again.
 
-    # A stage's table is scratch of the next stage, so no more than two are stored at a time.
-    return stored_result(spark, partial(output_of, STAGES))
+    With an `output_dir`, the stages' tables stay there, with a `report` of what each left of every
+    source. A run that was stopped then goes on after its last complete stage.
+    """
+    if output_dir is None:
+        return run_stages(spark, STAGES, sf_dir)
+    output = OutputFolder(spark, output_dir)
+    tokens = resume_stages(output, STAGES, sf_dir, inputs=("documents", "labels"))
+    output.write_table("report", stage_report(output, STAGES, sf_dir))
+    return tokens
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
