@@ -77,6 +77,14 @@ def test_the_run_encodes_every_draw_and_leaves_only_its_result(spark, corpus_dir
     ]
 
 
+def test_a_run_with_a_folder_keeps_and_reports_every_stage(spark, corpus_dir, outputs, tmp_path):
+    tokens = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    assert sorted(tokens.collect()) == outputs["byte_bpe"]
+    report = read_table(spark, str(tmp_path), "report").where("step > 0")
+    reported = dict(report.groupBy("stage").sum("n_rows").collect())
+    assert reported == {name: len(rows) for name, rows in outputs.items()}
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_an_empty_table_stays_empty(spark, corpus_dir, name, stage):
     assert stage(spark, small_table(spark, [], SCHEMA), corpus_dir).isEmpty()
