@@ -129,9 +129,9 @@ def build_training_table(
     features = LineFeatures.of(data._replace(lines=without_complaints(data.lines)), facts)
     added = {}
     if split:
-        customers = materialize(features.summaries.select("cust_no").distinct())
+        customers = materialize(features.summaries.table.select("cust_no").distinct())
         added["split"] = customer_split(customers)
-    table = TrainingTable.of(features.joined())
+    table = TrainingTable.of(features.empty())
     sources = [features.catalog.attach(features.lines, "left_semi"), features.refills]
     is_learned = F.expr(learn_where)
     marked = (rows.withColumns(added).withColumn("is_learned", is_learned) for rows in sources)
@@ -174,10 +174,11 @@ def _learn_codes(
 def _encoded(features: LineFeatures, codes: CategoryCodes) -> LineFeatures:
     """Encode the parts before they are joined, so that no text goes through the wide shuffle."""
     lines = codes.apply(features.lines)
+    numbers = columns_of_type(lines, NumericType)
     catalog = codes.apply(features.catalog.table, salt_by="official_pharmacode")
     return replace(
         features,
-        lines=lines.selectExpr("transaction_dte", *quoted(columns_of_type(lines, NumericType))),
+        lines=lines.selectExpr("transaction_dte", "product_atc", *quoted(numbers)),
         catalog=Lookup(catalog, features.catalog.keys),
-        measures=codes.apply(features.measures),
+        encode=codes.apply,
     )
