@@ -52,3 +52,9 @@ def test_saved_splits_are_gzipped_csv_with_a_header(spark, tmp_path):
     OutputFolder(spark, str(tmp_path)).write_splits(rows)
     files = saved(tmp_path, "splits") / "sets/split=train/*.csv.gz"
     assert_same_rows(rows, run_sql(f"SELECT id, dose, split FROM '{files}'", tmp_path))
+
+
+def test_a_customers_rows_are_stored_side_by_side(spark, rough_dir, large_summaries):
+    spark.conf.set(SLICE_ROWS_SETTING, "100000")
+    customers = training.pca_project(spark, rough_dir).select("cust_no").toPandas().cust_no
+    assert (customers != customers.shift()).sum() == customers.nunique()
