@@ -16,11 +16,11 @@ from rxcadence.operators.customers import customer_labels
 from rxcadence.operators.encoding import CategoryCodes, category_columns, category_values
 from rxcadence.operators.features import LABEL_SOURCE, LineFeatures, columns_of_type
 from rxcadence.operators.ordering import with_group_position
-from rxcadence.operators.skew import Lookup
+from rxcadence.operators.skew import Lookup, part_count
 from rxcadence.operators.splits import customer_split
 from rxcadence.sources.outputs import OutputFolder
 from rxcadence.sources.tables import OrderData
-from rxcadence.sources.workspace import materialize
+from rxcadence.sources.workspace import materialize, materialize_with_total
 
 LABELLED_ROW = (*ROW_KEY, "cust_no", LABEL)
 SEQUENCE_CHUNK = 1_000
@@ -80,19 +80,22 @@ class TrainingTable:
 
     def sequences(self, chunk_rows: int = SEQUENCE_CHUNK) -> DataFrame:
         """Each history as aligned lists, one per feature, continued every `chunk_rows` rows."""
-        keys = self.rows.select("cust_no", *HISTORY_ORDER)
-        # A line's matches are neighbours. Joining by line alone reuses the wide rows' partitioning.
-        starts = (
-            with_group_position(keys, ["cust_no"], HISTORY_ORDER)
-            .where("match_no = 1")
-            .selectExpr("line_id", "position - 1 AS rows_before")
-        )
-        step = f"struct(position, {', '.join((*ROW_KEY, *_PACKED_TYPES))})"
+        keys, size = materialize_with_total(self.rows.select("cust_no", *HISTORY_ORDER))
+        lengths = keys.groupBy("cust_no").agg(F.expr("count(*) AS length"))
+        long = Lookup(lengths.where(f"length > {chunk_rows:d}"), ["cust_no"])
+        rows = self.packed("transaction_dte")
+        chunked = rows.withColumn("chunk_no", F.lit(0))
+        # Only a history of several chunks needs positions, and a shuffle of its rows to get them.
+        if not long.table.isEmpty():
+            placed = with_group_position(long.attach(keys, "left_semi"), ["cust_no"], HISTORY_ORDER)
+            chunk_no = f"int((position - 1) DIV {chunk_rows:d}) AS chunk_no"
+            chunks = placed.selectExpr(*ROW_KEY, chunk_no).hint("merge")
+            marked = long.attach(chunked, "left")
+            continued = marked.where(f"zeroifnull(length) > {chunk_rows:d}").drop("chunk_no")
+            chunked = marked.where("length IS NULL").unionByName(continued.join(chunks, [*ROW_KEY]))
+        step = f"struct({', '.join((*HISTORY_ORDER, *_PACKED_TYPES))})"
         return (
-            self.packed()
-            .join(starts, "line_id")
-            .withColumn("position", F.expr("rows_before + match_no"))
-            .withColumn("chunk_no", F.expr(f"int((position - 1) DIV {chunk_rows:d})"))
+            chunked.repartition(part_count(rows.sparkSession, size), "cust_no", "chunk_no")
             .groupBy("cust_no", "chunk_no", LABEL)
             .agg(F.expr(f"sort_array(collect_list({step})) AS steps"))
             .selectExpr(
