@@ -53,3 +53,12 @@ def test_explaining_reads_a_feature_once_per_threshold():
     base_value = sum(tree.value[tree.feature == LEAF].mean() for tree in model)
     assert_allclose(shares.sum(axis=0) + base_value, Ensemble("abc", model).margins(matrix))
     assert counted.reads <= 3 * 4
+
+
+@pytest.mark.parametrize("count", [0, 20])
+def test_scoring_reads_a_feature_once_per_threshold(count):
+    model, matrix = full_trees(count, 15, 4), values(4)
+    counted = matrix.view(CountedMatrix)
+    expected = sum(tree.value[tree.leaves_of(matrix)] for tree in model)
+    assert (Ensemble("abc", model).margins(counted) == expected).all()
+    assert counted.reads <= 3 * 4
