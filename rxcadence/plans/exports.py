@@ -138,14 +138,14 @@ def load_by_header(
     places = _locate(spark, exports, WIDE_EXPORTS)
     raw = read_raw_lines(spark, places.orders, multi_line=True)
     orders = WideOrders(raw, date_format=date_format)
-    output.write_csv("order_files", orders.report())
+    output.write_csv("order_files", orders.report(as_exported))
 
     def master(name: str, parse: Callable[[DataFrame], ValidatedExport]) -> DataFrame:
         table = read_raw_lines(spark, getattr(places, name))
         return _accepted(parse(table), name, output) if "raw_line" in table.columns else table
 
     masters = master("articles", parse_articles), master("molecules", parse_molecules)
-    return OrderData(materialize(orders.lines(as_exported)), *masters)
+    return OrderData(orders.lines(as_exported), *masters)
 
 
 @frees_scratch

@@ -80,25 +80,25 @@ class WideOrders:
         names = F.transform(cell_array("raw_line", self._width), lambda title: snake_case(title))
         self._headers = titles.select("file_name", names.alias("names"))
         self._refuse_bad_headers(required)
+        self._stored: dict[bool, DataFrame] = {}
 
     def lines(self, as_exported: bool = False) -> DataFrame:
         """The `line_id` and all `WIDE_ORDER_FIELDS`. Absent and unparsable cells are null.
 
         `as_exported` gives the columns that any file has instead, with the unknown ones as text. No
-        type is guessed, so codes keep their leading zeros.
+        type is guessed, so codes keep their leading zeros. The lines are stored as a scratch table.
         """
-        fields = self._exported_fields() if as_exported else WIDE_ORDER_FIELDS
-        typed = (self._typed(name, data_type).alias(name) for name, data_type in fields.items())
-        return self._cells(fields).select("line_id", *typed)
-
-    def report(self) -> DataFrame:
-        """Per file, its absent and unknown columns, its records and its unparsable cells."""
-        fields = {name: kind for name, kind in WIDE_ORDER_FIELDS.items() if kind != "string"}
-        is_bad = (F.isnotnull(name) & F.isnull(self._typed(name, fields[name])) for name in fields)
-        counts = (
-            self._cells(fields)
-            .groupBy("file_name")
-            .agg(F.count("*").alias("records"), sum(map(F.count_if, is_bad)).alias("bad"))
+        return self._parsed(as_exported).drop("_file", "_filled")
+
+    def report(self, as_exported: bool = False) -> DataFrame:
+        """Per file, its absent and unknown columns, its records and its unparsable cells.
+
+        It is counted from the table of the `lines`, so that no record is parsed twice.
+        """
+        parsed = self._parsed(as_exported)
+        bad = F.col("_filled") - _filled_typed_cells(parsed.columns)
+        counts = parsed.groupBy(F.col("_file").alias("file_name")).agg(
+            F.count("*").alias("records"), F.sum(bad).alias("bad")
         )
         known = text_array(WIDE_ORDER_FIELDS)
         return self._headers.join(counts, "file_name", "left").selectExpr(
@@ -109,6 +109,16 @@ class WideOrders:
             "zeroifnull(bad) AS unparsable_cells",
         )
 
+    def _parsed(self, as_exported: bool) -> DataFrame:
+        """The typed lines with their `_file`, and how many typed cells were `_filled` as text."""
+        if as_exported not in self._stored:
+            fields = self._exported_fields() if as_exported else WIDE_ORDER_FIELDS
+            typed = (self._typed(name, data_type).alias(name) for name, data_type in fields.items())
+            filled = _filled_typed_cells(fields).alias("_filled")
+            rows = self._cells(fields).select("line_id", *typed, "_file", filled)
+            self._stored[as_exported] = materialize(rows)
+        return self._stored[as_exported]
+
     def _cells(self, fields: Mapping[str, str]) -> DataFrame:
         """Each record's text under the names of `fields`."""
         places = f"transform({text_array(fields)}, name -> int(array_position(names, name) - 1))"
@@ -116,7 +126,7 @@ class WideOrders:
         placed = Lookup(layouts, ["file_name"]).attach(self._records, "left")
         split = placed.withColumn("cells", cell_array("raw_line", self._width))
         named = (f"get(cells, places[{number}]) AS `{name}`" for number, name in enumerate(fields))
-        return split.selectExpr("line_id", *{"file_name"}.difference(fields), *named)
+        return split.selectExpr("line_id", "file_name AS _file", *named)
 
     def _typed(self, name: str, data_type: str) -> Column:
         return typed_cell(F.col(name), data_type, self._date_format)
@@ -140,3 +150,9 @@ class WideOrders:
         faults = self._headers.selectExpr("file_name", f"{fault} AS fault").dropna()
         if first := faults.orderBy("file_name").first():
             raise HeaderError(f"the header of {first.file_name} {first.fault}")
+
+
+def _filled_typed_cells(columns: Collection[str]) -> Column:
+    """How many of the `columns` that stand for numbers, dates or times are not null."""
+    typed = (name for name in columns if WIDE_ORDER_FIELDS.get(name, "string") != "string")
+    return sum((F.isnotnull(name).cast("int") for name in typed), F.lit(0))
