@@ -66,7 +66,7 @@ class TrainingTable:
 
     def stored(self) -> TrainingTable:
         """The same table, computed once for several passes over it."""
-        return self.with_rows(materialize(self.rows))
+        return self.with_rows(materialize(self.rows, compression="zstd"))
 
     def packed(self, *more_columns: str) -> DataFrame:
         """Keys and label, with the features in one array per kind."""
