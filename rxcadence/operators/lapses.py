@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxcadence.functions.activity import ACTIVE_DAYS, days_until
 from rxcadence.operators.adherence import HAS_PRODUCT
 from rxcadence.operators.customers import full_profile
+from rxcadence.operators.skew import never_broadcast
 
 LAPSE = "lapse_flag"
 # The features that are shown beside a forecast.
@@ -39,6 +40,6 @@ def observed_lapses(purchases: DataFrame, as_of: datetime.date, horizon: int) ->
     returned = since.select("cust_no").distinct()
     return (
         active_profiles(purchases, cut_off)
-        .join(returned.withColumn(LAPSE, F.lit(0)), "cust_no", "left")
+        .join(never_broadcast(returned.withColumn(LAPSE, F.lit(0))), "cust_no", "left")
         .fillna({LAPSE: 1})
     )
